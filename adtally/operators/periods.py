@@ -1,0 +1,84 @@
+"""Turning a log of states into periods of validity."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from adtally.functions.time import slot_number
+from adtally.operators.joins import TIME_SLICE
+
+
+def validity_periods(
+    states: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    time_slice: timedelta = TIME_SLICE,
+) -> DataFrame:
+    """One row per stretch of time in which a key kept the same `value`; null equals null.
+
+    `states` has one row per key and non-null `time`. The result has the keys, `version_no` from 1,
+    `value`, `valid_from`, and `valid_to`, which is null for a key's last period.
+
+    A key's states are sorted only within short slices of time. What a slice needs to know about
+    the others comes from a summary with one row per slice, so no task holds a whole busy key.
+    """
+    slice_keys = [*keys, "_slice"]
+    in_slice = Window.partitionBy(slice_keys).orderBy(time)
+    state = F.struct(value)
+    candidates = (
+        states.withColumn("_slice", slot_number(time, time_slice))
+        .withColumn("_before", F.lag(state).over(in_slice))
+        .where(~state.eqNullSafe(F.col("_before")))
+        .select(
+            *slice_keys,
+            time,
+            value,
+            F.row_number().over(in_slice).alias("_place"),
+            F.lead(time).over(in_slice).alias("_next_in_slice"),
+        )
+    )
+    return (
+        candidates.join(_slice_context(candidates, keys, time, value), slice_keys)
+        .where(F.col("_place") > F.col("_continued"))
+        .select(
+            *keys,
+            (F.col("_earlier") + F.col("_place") - F.col("_continued")).alias("version_no"),
+            value,
+            F.col(time).alias("valid_from"),
+            F.coalesce("_next_in_slice", "_next_after_slice").alias("valid_to"),
+        )
+    )
+
+
+def _slice_context(candidates: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Per slice: whether its first state only continues a period (1 or 0), how many periods
+    started in earlier slices, and when the first period of a later slice starts."""
+    is_first, is_last = F.col("_place") == 1, F.col("_next_in_slice").isNull()
+    slices = candidates.groupBy(*keys, "_slice").agg(
+        F.count("*").alias("_candidates"),
+        F.min(time).alias("_first_time"),
+        F.max(F.when(is_first, F.col("_next_in_slice"))).alias("_second_time"),
+        F.max(F.when(is_first, F.struct(value))).alias("_first_state"),
+        F.max(F.when(is_last, F.struct(value))).alias("_last_state"),
+    )
+    forward = Window.partitionBy(*keys).orderBy("_slice")
+    backward = Window.partitionBy(*keys).orderBy(F.desc("_slice"))
+    passed = (Window.unboundedPreceding, -1)
+
+    continues = F.col("_first_state").eqNullSafe(F.lag("_last_state").over(forward))
+    started = F.col("_candidates") - F.col("_continued")
+    first_start = F.when(F.col("_continued") == 0, F.col("_first_time")).otherwise(
+        F.col("_second_time")
+    )
+    return slices.withColumn("_continued", continues.cast("int")).select(
+        *keys,
+        "_slice",
+        "_continued",
+        F.coalesce(F.sum(started).over(forward.rowsBetween(*passed)), F.lit(0)).alias("_earlier"),
+        F.min(first_start).over(backward.rowsBetween(*passed)).alias("_next_after_slice"),
+    )
