@@ -23,7 +23,7 @@ class StoppingWarehouse(Warehouse):
     """A handle on `warehouse` through which every job stops once it has written `table`."""
 
     def __init__(self, warehouse: Warehouse, table: Table) -> None:
-        super().__init__(warehouse.spark, warehouse.root.path)
+        super().__init__(warehouse.spark, warehouse.root.path, overlap_writes=False)
         self._last_table = table.name
 
     def after_write(self, table: Table, path: str) -> None:

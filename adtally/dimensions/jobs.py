@@ -15,7 +15,7 @@ from adtally.audit_log import logged_runs, logged_span
 from adtally.dimensions.merge import CHANGE_TIME, Merge, MergePlan, null_key_rejects, plan_merge
 from adtally.errors import ConstraintError, SettingError
 from adtally.intervals import Interval, Outcome, Runs
-from adtally.operators.constraints import not_null
+from adtally.operators.constraints import not_null, require_key
 from adtally.operators.dedup import first_per_key, rows_of_lone_keys
 from adtally.operators.joins import in_intervals, outside_intervals
 from adtally.operators.upsert import newer_than_stored, upsert
@@ -49,6 +49,15 @@ def merge_runs(
     return plan.outcome(runs)
 
 
+def recover_failed_runs(warehouse: Warehouse, job: Merge, runs: Runs) -> Outcome:
+    """Merge those of `runs` that never succeeded, setting the changes with a null key aside.
+
+    Later runs may have stored newer rows meanwhile, so a change replaces only an older row.
+    """
+    tolerant = replace(job, null_keys="set_aside", only_if_newer=True)
+    return merge_runs(warehouse, tolerant, runs, resume=True)
+
+
 def plan_in(tables: Snapshot, job: Merge, runs: Runs, *, resume: bool = False) -> MergePlan:
     """Plan `runs` on the stored tables. With `resume`, leave out those in the audit log."""
     if resume:
@@ -62,11 +71,14 @@ def apply_merge(tx: Transaction, plan: MergePlan) -> None:
     job = plan.job
     if not plan.succeeded:
         return
-    tx.overwrite(job.destination, upsert(plan.stored, plan.winners(), job.keys))
+    steps = [
+        lambda: tx.overwrite(job.destination, upsert(plan.stored, plan.winners(), job.keys)),
+        lambda: tx.append(job.log, plan.audit()),
+        lambda: tx.delete(job.staging, plan.consumed),
+    ]
     if job.null_keys == "set_aside":
-        tx.append(rejects_of(job.staging), plan.set_aside())
-    tx.append(job.log, plan.audit())
-    tx.delete(job.staging, plan.consumed)
+        steps.append(lambda: tx.append(rejects_of(job.staging), plan.set_aside()))
+    tx.side_by_side(*steps)
 
 
 def merge_whole_staging(warehouse: Warehouse, job: Merge) -> None:
@@ -84,18 +96,21 @@ def merge_whole_staging(warehouse: Warehouse, job: Merge) -> None:
 
 
 def load_unambiguous_changes(
-    warehouse: Warehouse, job: Merge, columns: Sequence[str] | None = None
+    warehouse: Warehouse, job: Merge, columns: Sequence[str] | None = None, *, strict: bool = False
 ) -> None:
     """Load the whole staging table without ever choosing between changes, then empty it.
 
-    Only a key that is staged exactly once can be loaded that way; all other rows are set aside.
-    With `columns`, a loaded row brings only those, and its other columns become null.
+    Only a key that is staged exactly once can be loaded that way. All other rows are set aside or,
+    if `strict`, fail the job. With `columns`, a loaded row brings only those, and its other columns
+    become null.
     """
     columns = list(columns or job.destination.columns)
     if not set(job.keys) <= set(columns) <= set(job.destination.columns):
         raise SettingError(f"{columns} must be columns of {job.destination.name}, with all keys")
     with warehouse.transaction(job.destination) as tx:
         stored, staged = tx.read(job.destination), tx.read(job.staging)
+        if strict:
+            require_key(staged, job.keys, job.staging.name)
         lone = materialize(rows_of_lone_keys(staged.select(columns), job.keys), "lone-changes")
         reason = F.when(not_null(*job.keys), "repeated key").otherwise("null key")
         refused = staged.join(lone, list(job.keys), "left_anti")

@@ -66,6 +66,15 @@ def lineitem_upsert_catch_up(
     return _merged_copy(spark, data_dir, LINEITEM_MERGE, runs).read(LINEITEMS)
 
 
+def failed_merge_recovery(
+    spark: SparkSession, data_dir: str, runs: Runs = HOURLY_RUNS
+) -> DataFrame:
+    """The line items after catching up, and then also merging the hours that null ids failed."""
+    warehouse = _merged_copy(spark, data_dir, LINEITEM_MERGE, runs)
+    jobs.recover_failed_runs(warehouse, LINEITEM_MERGE, runs)
+    return warehouse.read(LINEITEMS)
+
+
 def upsert_audit_log(spark: SparkSession, data_dir: str, runs: Runs = HOURLY_RUNS) -> DataFrame:
     """The audit rows of many hourly line item merges: ids staged against rows stored."""
     return _merged_copy(spark, data_dir, LINEITEM_MERGE, runs).read(LINEITEM_LOG)

@@ -1,4 +1,4 @@
-"""Arithmetic on zone-less timestamps.
+"""Arithmetic on zone-less timestamp columns.
 
 All times in the warehouse are UTC wall-clock values without a zone. Spark's `date_trunc` and
 Python `datetime` literals both pass through a time zone, which moves values near a clock change.
@@ -12,8 +12,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adtally.tables import TIME
-
 MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -22,33 +20,42 @@ DAY = timedelta(days=1)
 DAY_OFFSET = timedelta(hours=15)
 
 
+def sql_literal(value: datetime | timedelta) -> str:
+    """A zone-less timestamp or a length of time as Spark SQL."""
+    if isinstance(value, timedelta):
+        return f"INTERVAL '{value // MICROSECOND} microseconds'"
+    return f"TIMESTAMP_NTZ '{value}'"
+
+
 def moment(value: datetime) -> Column:
     """A zone-less timestamp literal."""
-    return F.lit(value.isoformat(sep=" ")).cast(TIME)
+    return F.expr(sql_literal(value))
 
 
-def slot_number(time: Column | str, width: timedelta) -> Column:
-    """How many whole `width`s lie between the start of the calendar and `time`."""
-    return _whole_steps(moment(datetime.min), time, width)
+def slot_number(time: str, width: timedelta, origin: datetime = datetime.min) -> Column:
+    """How many whole `width`s lie between `origin` and the later `time`."""
+    return F.expr(f"(`{time}` - {sql_literal(origin)}) div {sql_literal(width)}")
 
 
-def micros(time: Column | str) -> Column:
+def micros(time: str) -> Column:
     """`time` as a count of microseconds, for differences and range frames."""
     return slot_number(time, MICROSECOND)
 
 
-def floor_time(time: Column | str, step: timedelta, anchor: datetime = datetime.min) -> Column:
+def floor_time(time: str, step: timedelta, anchor: datetime = datetime.min) -> Column:
     """The latest point at or before `time` of the grid that passes through `anchor`."""
-    origin = moment(datetime.min) + F.lit((anchor - datetime.min) % step - step)
-    return origin + F.lit(step) * _whole_steps(origin, time, step)
+    # Division truncates towards zero, so steps are counted from a point before all times.
+    lead = step - (anchor - datetime.min) % step
+    origin, width = f"({sql_literal(datetime.min)} - {sql_literal(lead)})", sql_literal(step)
+    return F.expr(f"{origin} + {width} * ((`{time}` - {origin}) div {width})")
 
 
-def hour_start(time: Column | str) -> Column:
+def hour_start(time: str) -> Column:
     """The start of the clock hour that `time` lies in."""
     return floor_time(time, HOUR)
 
 
-def day_start(time: Column | str) -> Column:
+def day_start(time: str) -> Column:
     """The start of the mart day that `time` lies in."""
     return floor_time(time, DAY, datetime.min + DAY_OFFSET)
 
@@ -56,8 +63,3 @@ def day_start(time: Column | str) -> Column:
 def is_day_start(value: datetime) -> bool:
     """Whether a mart day starts at `value`."""
     return (value - datetime.min) % DAY == DAY_OFFSET
-
-
-def _whole_steps(origin: Column, time: Column | str, step: timedelta) -> Column:
-    time = F.col(time) if isinstance(time, str) else time
-    return F.call_function("div", time - origin, F.lit(step))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +20,13 @@ def load_warehouse(
     """Fill each of `tables` from `<folder>/<table>.parquet`, in place of whatever it held.
 
     Rows with overlong text go to the table's rejects; nothing is trimmed. If any input has other
-    columns or types, or breaks its table's key, no table changes. The tables load side by side, as
-    most are too small to keep a cluster busy. Returns each table's rows read, rejected and stored.
+    columns or types, or breaks its table's key, no table changes. Returns each table's rows read,
+    rejected and stored.
     """
     spark = warehouse.spark
     exports = [_read_export(spark, folder, table) for table in tables]
-    with warehouse.transaction() as tx, ThreadPoolExecutor(len(tables)) as pool:
-        loads = [
-            pool.submit(inheritable_thread_target(spark)(_load_table), tx, table, rows)
-            for table, rows in zip(tables, exports)
-        ]
-        for load in loads:
-            load.result()
+    with warehouse.transaction() as tx:
+        tx.side_by_side(*(partial(_load_table, tx, *load) for load in zip(tables, exports)))
 
     def by_table(frames: Iterable[DataFrame]) -> DataFrame:
         return stack_named("table_name", {t.name: rows.select() for t, rows in zip(tables, frames)})

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.errors import IntervalError, NotDueError
-from adtally.functions.time import floor_time, moment
+from adtally.functions.time import floor_time, moment, sql_literal
 
 
 def utc_now() -> datetime:
@@ -46,13 +46,7 @@ class Interval:
         return self.end - self.start
 
     def contains(self, time: str) -> Column:
-        """A filter that file and database scans can use. A null time is in no interval."""
-        bounds = F.col(time).isNotNull()
-        if self.start != datetime.min:
-            bounds &= F.col(time) >= moment(self.start)
-        if self.end != datetime.max:
-            bounds &= F.col(time) < moment(self.end)
-        return bounds
+        return Period((self,)).contains(time)
 
     def every(self, step: timedelta) -> Runs:
         """Cut this interval into runs of length `step`."""
@@ -101,22 +95,30 @@ class Period:
         return any(own.start <= other.start and other.end <= own.end for own in self.intervals)
 
     def contains(self, time: str) -> Column:
-        """True or false, never null, so that its negation keeps exactly the other rows."""
-        dated = _in_any(time, self.intervals) if self.intervals else F.lit(False)
-        return dated | F.col(time).isNull() if self.undated else dated
+        """A filter that file and database scans can use.
+
+        It is never null, so that its negation keeps exactly the other rows.
+        """
+        dated = _in_any(f"`{time}`", self.intervals) if self.intervals else "false"
+        if self.undated:
+            return F.expr(f"`{time}` IS NULL OR {dated}")
+        return F.expr(f"`{time}` IS NOT NULL AND {dated}")
 
 
 ALWAYS = Interval(datetime.min, datetime.max)
 ALL_TIME = Period((ALWAYS,), undated=True)
 
 
-def _in_any(time: str, intervals: Sequence[Interval]) -> Column:
+def _in_any(time: str, intervals: Sequence[Interval]) -> str:
     """Test ordered intervals by halving, which keeps both the filter's depth and its cost low."""
-    hull = Interval(intervals[0].start, intervals[-1].end).contains(time)
-    if len(intervals) == 1:
-        return hull
-    half = len(intervals) // 2
-    return hull & (_in_any(time, intervals[:half]) | _in_any(time, intervals[half:]))
+    tests = []
+    if intervals[0].start != datetime.min:
+        tests.append(f"{time} >= {sql_literal(intervals[0].start)}")
+    if intervals[-1].end != datetime.max:
+        tests.append(f"{time} < {sql_literal(intervals[-1].end)}")
+    if half := len(intervals) // 2:
+        tests.append(f"({_in_any(time, intervals[:half])} OR {_in_any(time, intervals[half:])})")
+    return " AND ".join(tests) or "true"
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,7 @@ class Runs:
         """Consecutive groups of at most `size` runs."""
         return [Runs(self.starts[at : at + size], self.step) for at in range(0, len(self), size)]
 
-    def start_of(self, time: Column | str) -> Column:
+    def start_of(self, time: str) -> Column:
         """The start of the schedule's interval that `time` lies in."""
         return floor_time(time, self.step, self._anchor)
 
@@ -185,6 +187,10 @@ class Outcome:
     failed: tuple[Interval, ...] = ()
     skipped: tuple[Interval, ...] = ()
 
+    def __str__(self) -> str:
+        counts = f"{len(self.succeeded)} succeeded, {len(self.skipped)} skipped"
+        return " ".join([f"{counts}, {len(self.failed)} failed", *map(str, self.failed)])
+
     def __add__(self, other: Outcome) -> Outcome:
         return Outcome(
             tuple(sorted(self.succeeded + other.succeeded)),

@@ -17,10 +17,11 @@ from adtally.operators.constraints import not_null
 from adtally.operators.joins import asof_join
 from adtally.operators.stacking import stack_named
 from adtally.sources.warehouse import Snapshot
-from adtally.tables import BIGINT, CLICKS, IMPRESSIONS, LINEITEM, MART, UNIT, Dimension
+from adtally.tables import BIGINT, CLICKS, IMPRESSIONS, LINEITEM, MART, UNIT, Dimension, schema_of
 
 MART_KEY = ["data_at", "lineitem_id", "unit_id"]
 MEASURES = ["impression_count", "click_count", "revenue_sum"]
+TOTALS_SCHEMA = schema_of(**{name: MART.types[name] for name in (*MART_KEY, *MEASURES)})
 
 # The mart's columns that loads fill. Its own two timestamps stay null.
 LOADED_COLUMNS = [name for name in MART.columns if name not in ("created_at", "updated_at")]

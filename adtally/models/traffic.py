@@ -38,7 +38,7 @@ def forecast_day(impressions: DataFrame, day: datetime) -> DataFrame:
     forecasts are scaled to the trend of the whole network. Nothing from `day` on affects them.
     """
     span = forecast_span(day)
-    hours_in = slot_number("created_at", HOUR) - slot_number(moment(span.start), HOUR)
+    hours_in = slot_number("created_at", HOUR, span.start)
     day_no, hour_no = F.floor(hours_in / 24).alias("day_no"), F.pmod(hours_in, 24).alias("hour_no")
     seen = impressions.where(not_null("unit_id") & span.contains("created_at"))
     seen = seen.select("unit_id", day_no, hour_no)

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.time import DAY, MICROSECOND, slot_number
+from adtally.functions.time import DAY, slot_number
 from adtally.operators.constraints import not_null
 from adtally.operators.stacking import stack
 
@@ -40,8 +40,7 @@ def outside_intervals(rows: DataFrame, time: str, intervals: DataFrame) -> DataF
 
 def _match_intervals(rows: DataFrame, time: str, intervals: DataFrame, how: str) -> DataFrame:
     """File each interval under the dates it touches, which makes the range test an equi-join."""
-    last = F.col("end_at") - F.lit(MICROSECOND)
-    dates = F.sequence(slot_number("started_at", DAY), slot_number(last, DAY))
+    dates = F.sequence(slot_number("started_at", DAY), slot_number("end_at", DAY))
     filed = (
         intervals.where(F.col("started_at") < F.col("end_at"))
         .select(

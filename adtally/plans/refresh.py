@@ -7,6 +7,7 @@ also tells which type every id had on each day, and the facts are read a single
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,17 +54,17 @@ def refresh_warehouse(
 
 
 def _refresh(tx: Transaction, days: Runs, start_date: datetime | None) -> dict[str, Outcome]:
-    outcomes = {}
+    outcomes, merges = {}, []
     rows = hourly_totals(read_facts(tx, days.period))
     mergeable = days
     for dimension in (LINEITEM, UNIT):
         job = Merge(dimension.table, dimension.staging, start_date=start_date)
         plan = plan_in(tx, job, mergeable, resume=True)
-        apply_merge(tx, plan)
+        merges.append(partial(apply_merge, tx, plan))
         outcomes[dimension.table.name] = plan.outcome(days)
         rows = _with_label_of_the_day(rows, dimension, plan)
         mergeable = mergeable.without(plan.failed)
-    replace_and_log(tx, MART, days, MART.conform(rows))
+    tx.side_by_side(*merges, partial(replace_and_log, tx, MART, days, MART.conform(rows)))
     return {**outcomes, MART.name: Outcome(succeeded=tuple(days))}
 
 

@@ -74,7 +74,7 @@ def traffic_anomalies(impressions: DataFrame, judged: Interval) -> DataFrame:
     """
     seen = with_history(judged)
     days = range(len(seen.every(DAY)))
-    hours_in = slot_number("created_at", HOUR) - slot_number(moment(seen.start), HOUR)
+    hours_in = slot_number("created_at", HOUR, seen.start)
     series = (
         impressions.where(not_null("unit_id") & seen.contains("created_at"))
         .select("unit_id", F.pmod(hours_in, 24).alias("hour"), F.floor(hours_in / 24).alias("day"))

@@ -16,7 +16,6 @@ from adtally.functions.measures import money_total, total
 from adtally.functions.time import day_start, hour_start
 from adtally.mart.build import MART_KEY, MEASURES, measure_sums, with_labels_if_known
 from adtally.operators.constraints import not_null
-from adtally.operators.joins import in_intervals
 from adtally.operators.stacking import stack_named
 
 _TOTALS = ("impressions", "clicks", "revenue")
@@ -49,9 +48,9 @@ def reconcile_days(
 
 
 def diff_rows(
-    facts: DataFrame, lineitems: DataFrame, units: DataFrame, mart: DataFrame, log: DataFrame
+    facts: DataFrame, lineitems: DataFrame, units: DataFrame, mart: DataFrame
 ) -> DataFrame:
-    """The keys in the intervals of `log` for which the mart isn't what a load would give now.
+    """The keys for which the mart isn't what a load of the facts would give now.
 
     `status` is 'missing', 'extra', 'repeated' or 'different': the first that applies. Facts and
     mart rows share one aggregation, which also lets null ids match each other.
@@ -79,7 +78,7 @@ def diff_rows(
         .when(F.array(stored) != F.array(expected), "different")
     )
     return (
-        with_labels_if_known(in_intervals(keys, "data_at", log), lineitems, units)
+        with_labels_if_known(keys, lineitems, units)
         .where(F.col("is_known") | (F.col("stored_rows") > 0))
         .withColumns(loadable)
         .select(*MART_KEY, status.alias("status"), "stored_rows", *stored, *expected)

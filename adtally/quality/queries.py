@@ -1,4 +1,4 @@
-"""Ready-made checks of the tables in `data_dir`. None of them writes anything."""
+"""Ready-made checks of the tables in `data_dir`."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from adtally.dimensions.queries import UNIT_MERGE
 from adtally.functions.time import DAY, HOUR
 from adtally.intervals import Interval, Period, Runs
 from adtally.mart.build import read_facts
+from adtally.operators.joins import in_intervals
 from adtally.operators.stacking import stack_named
 from adtally.quality import facts, mart
+from adtally.quality.recheck import reload_inconsistent_days
 from adtally.quality.runs import log_health, readiness
 from adtally.schedules import DAILY_RUNS, FORTNIGHT, HOURLY_RUNS
-from adtally.sources.datasets import open_tables
+from adtally.sources.datasets import open_tables, working_copy
 from adtally.tables import (
+    CLICKS,
     DIMENSIONS,
     IMPRESSIONS,
     LINEITEM_LOG,
@@ -64,10 +67,16 @@ def mart_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     span = logged_span(log)
     # An hour that starts inside the span counts whole, even if the span ends within it.
     whole_hours = Period.of(Interval(part.start, part.end + HOUR) for part in span.intervals)
-    lineitems, units = tables.read(LINEITEMS), tables.read(UNITS)
-    return mart.diff_rows(
-        read_facts(tables, whole_hours), lineitems, units, tables.read(MART, span), log
-    )
+    lineitems, units, stored = tables.read(LINEITEMS), tables.read(UNITS), tables.read(MART, span)
+    differences = mart.diff_rows(read_facts(tables, whole_hours), lineitems, units, stored)
+    return in_intervals(differences, "data_at", log)
+
+
+def mart_recheck(spark: SparkSession, data_dir: str, days: Runs = DAILY_RUNS) -> DataFrame:
+    """A working copy of the mart after reloading the days on which it disagrees with the facts."""
+    warehouse = working_copy(spark, data_dir, IMPRESSIONS, CLICKS, LINEITEMS, UNITS, MART)
+    reload_inconsistent_days(warehouse, days)
+    return warehouse.read(MART)
 
 
 def audit_log_health(spark: SparkSession, data_dir: str) -> DataFrame:

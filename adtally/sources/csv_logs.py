@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.sources.folders import ANY_FILE_AGE
 from adtally.tables import TEXT, Table, schema_of
 
 # The column that holds the text of a line that doesn't fit the schema. It is null otherwise.
@@ -41,6 +42,7 @@ def csv_stream(
     """The lines of the files in `folder` as they arrive: `table`'s columns and `MALFORMED_LINE`."""
     reader = spark.readStream.schema(schema_of(**table.types, **{MALFORMED_LINE: TEXT})).options(
         **_DIALECT,
+        **ANY_FILE_AGE,
         multiLine=True,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=MALFORMED_LINE,

@@ -10,6 +10,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a new file that is a week older than the newest it has seen, as
+# a copy that keeps its modification time can be. This reader option turns that off.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on a file system that the session can reach. It need not exist yet."""

@@ -16,9 +16,11 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.errors import ConflictError, SchemaError
@@ -107,8 +109,7 @@ class _RunMark:
 class Transaction(Snapshot):
     """A snapshot that can be changed. It reads its own writes; others see them on commit.
 
-    A DataFrame obtained from `read` keeps showing the rows of that moment. Several threads may
-    write different tables at once.
+    A DataFrame obtained from `read` keeps showing the rows of that moment.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -158,6 +159,17 @@ class Transaction(Snapshot):
         removed = self.parts(table, period)
         self._apply(_Swap(table, removed, self._rewrite(table, period, sparing)))
 
+    def side_by_side(self, *steps: Callable[[], object]) -> None:
+        """Do steps that write different tables at once, so that small writes hide behind large."""
+        if not self._warehouse.overlap_writes:
+            for step in steps:
+                step()
+            return
+        with ThreadPoolExecutor(len(steps)) as pool:
+            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+        for step in running:
+            step.result()
+
     def _write(self, table: Table, rows: DataFrame) -> list[Part]:
         """Write `rows` to a new folder, without making them part of `table` yet."""
         table.require_schema(rows.schema)
@@ -191,10 +203,14 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The tables under one root folder, on a file system that renames folders atomically."""
+    """The tables under one root folder, on a file system that renames folders atomically.
+
+    Without `overlap_writes`, a job's writes run one after the other and use less of the cluster.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, overlap_writes: bool = True) -> None:
         self.spark = spark
+        self.overlap_writes = overlap_writes
         self.root = Folder(spark, root)
         self._versions = self.root / "_versions"
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,17 @@ from adtally.operators.constraints import not_null
 from adtally.operators.dedup import first_per_key
 from adtally.operators.stacking import stack, stack_named
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
-from adtally.streaming.runtime import cached, start_stream
-from adtally.tables import BIGINT, TEXT, TIME, Table, rejects_of, schema_of
+from adtally.streaming.runtime import Landing, cached, start_stream
+from adtally.tables import (
+    BIGINT,
+    LINEITEM_STAGING,
+    TEXT,
+    TIME,
+    UNIT_STAGING,
+    Table,
+    rejects_of,
+    schema_of,
+)
 
 STAGING_COUNTS = Table(
     "staging_hourly_counts",
@@ -58,9 +67,7 @@ def newest_rows(job: Merge, stored: DataFrame, changes: DataFrame) -> DataFrame:
     return first_per_key(stored.unionByName(usable), job.keys, replace(job, keep="latest").order())
 
 
-def follow_changes(
-    warehouse: Warehouse, job: Merge, changes: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def follow_changes(warehouse: Warehouse, landing: Landing, job: Merge) -> StreamingQuery:
     """Keep the destination of `job` at each key's newest change, however late that arrives."""
     is_usable = not_null(*job.keys, CHANGE_TIME)
     reason = F.when(not_null(*job.keys), "null time").otherwise("null key")
@@ -69,7 +76,7 @@ def follow_changes(
         audit = batch.agg(
             F.count("*").alias("staged_rows"),
             F.count_if(~is_usable).alias("rejected_rows"),
-            F.count_distinct(*(F.when(is_usable, F.col(k)) for k in job.keys)).alias("staging_count"),
+            F.count_distinct(F.when(is_usable, F.struct(*job.keys))).alias("staging_count"),
             F.min(CHANGE_TIME).alias("first_updated_at"),
             F.max(CHANGE_TIME).alias("last_updated_at"),
         )
@@ -79,20 +86,23 @@ def follow_changes(
             tx.append(rejects_of(job.staging), rejects)
             tx.append(batch_log_of(job.destination), audit)
 
-    return start_stream(changes, warehouse, job.destination.name, apply, every)
+    changes = landing.stream(job.staging)
+    return start_stream(changes, warehouse, job.destination.name, apply, landing.every)
 
 
 def count_staged_changes(
-    warehouse: Warehouse, streams: Mapping[str, DataFrame], every: str | None = None
+    warehouse: Warehouse,
+    landing: Landing,
+    tables: Sequence[Table] = (LINEITEM_STAGING, UNIT_STAGING),
 ) -> StreamingQuery:
-    """Keep exact counts of rows, ids and null ids per named staging stream and hour.
+    """Keep exact counts of rows, ids and null ids per staging table and hour.
 
     The ids seen so far are a table kept by day, not stream state. So no row is too late, and a
     batch reads only the days that it touches.
     """
     hour, id_key = ["staging_table", "started_at"], STAGED_IDS.columns
     started_at = hour_start(CHANGE_TIME).alias("started_at")
-    tagged = {name: rows.select(started_at, "id") for name, rows in streams.items()}
+    tagged = {table.name: landing.stream(table).select(started_at, "id") for table in tables}
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         with cached(batch.groupBy(id_key).agg(F.count("*").alias("staged_rows"))) as ids:
@@ -109,4 +119,4 @@ def count_staged_changes(
             tx.replace(STAGING_COUNTS, days, counts.groupBy(hour).agg(*sums))
 
     rows = stack_named("staging_table", tagged)
-    return start_stream(rows, warehouse, STAGING_COUNTS.name, apply, every)
+    return start_stream(rows, warehouse, STAGING_COUNTS.name, apply, landing.every)

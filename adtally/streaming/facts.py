@@ -9,21 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.time import MICROSECOND, hour_start, micros, slot_number
-from adtally.mart.build import MART_KEY, MEASURES, measure_sums, pool_facts
+from adtally.mart.build import MART_KEY, TOTALS_SCHEMA, measure_sums, pool_facts
 from adtally.mart.jobs import LOG_DELAY
 from adtally.operators.constraints import not_null
 from adtally.reports.clicks import EVENT, EXPOSURE
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
-from adtally.streaming.runtime import cached, start_stream
-from adtally.tables import BIGINT, MART, MONEY, TEXT, TIME, Table, rejects_of, schema_of
+from adtally.streaming.runtime import Landing, cached, start_stream
+from adtally.tables import (
+    BIGINT,
+    CLICKS,
+    IMPRESSIONS,
+    MONEY,
+    TEXT,
+    TIME,
+    Table,
+    rejects_of,
+    schema_of,
+)
 
 MATCH_WINDOW = timedelta(minutes=10)
 
-CLOSED_HOURS = Table(
-    "closed_hourly_metrics",
-    schema_of(**{name: MART.types[name] for name in (*MART_KEY, *MEASURES)}),
-    time_column="data_at",
-)
+CLOSED_HOURS = Table("closed_hourly_metrics", TOTALS_SCHEMA, time_column="data_at")
 CLICK_MATCHES = Table(
     "click_matches",
     schema_of(
@@ -62,31 +68,25 @@ def _start_appending(
 
 
 def publish_closed_hours(
-    warehouse: Warehouse,
-    impressions: DataFrame,
-    clicks: DataFrame,
-    every: str | None = None,
-    delay: timedelta = LOG_DELAY,
+    warehouse: Warehouse, landing: Landing, delay: timedelta = LOG_DELAY
 ) -> StreamingQuery:
     """Append each hour's totals once, when either stream is `delay` past the hour's end.
 
     The hour's state is then dropped, and rows that come even later are ignored.
     """
-    facts = pool_facts(impressions, clicks).where(not_null("created_at"))
+    facts = pool_facts(landing.stream(IMPRESSIONS), landing.stream(CLICKS))
     totals = (
-        _with_watermark(facts, "event_time", delay)
+        _with_watermark(facts.where(not_null("created_at")), "event_time", delay)
         .withColumn("data_at", hour_start("created_at"))
         .groupBy(F.window("event_time", "1 hour"), *MART_KEY)
         .agg(*measure_sums())
     )
-    return _start_appending(totals, warehouse, CLOSED_HOURS, every)
+    return _start_appending(totals, warehouse, CLOSED_HOURS, landing.every)
 
 
 def match_clicks(
     warehouse: Warehouse,
-    impressions: DataFrame,
-    clicks: DataFrame,
-    every: str | None = None,
+    landing: Landing,
     window: timedelta = MATCH_WINDOW,
     delay: timedelta = LOG_DELAY,
 ) -> StreamingQuery:
@@ -96,6 +96,7 @@ def match_clicks(
     part of the join key, so a busy user is spread over tasks, and a click is compared only with the
     impressions of its own slot and the one before.
     """
+    impressions, clicks = landing.stream(IMPRESSIONS), landing.stream(CLICKS)
     slot = slot_number("created_at", window)
     shown = _with_watermark(impressions.where(not_null(*EVENT)), "shown", delay).select(
         *EXPOSURE, slot.alias("slot"), "shown", F.col("created_at").alias("impression_at")
@@ -112,13 +113,11 @@ def match_clicks(
     pairs = shown.join(clicked, [*same_keys, in_time]).select(
         *(shown[key] for key in EXPOSURE), "impression_at", "click_at", "click_revenue"
     )
-    return _start_appending(pairs, warehouse, CLICK_MATCHES, every)
+    return _start_appending(pairs, warehouse, CLICK_MATCHES, landing.every)
 
 
-def land_once(
-    warehouse: Warehouse, table: Table, rows: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Append the rows of a stream that `table` doesn't hold yet. Undated rows are set aside.
+def land_once(warehouse: Warehouse, landing: Landing, table: Table) -> StreamingQuery:
+    """Append the arriving rows that `table` doesn't hold yet. Undated rows are set aside.
 
     A copy has its original's time, so a batch is compared only with the stored days that it
     touches. That needs no stream state, and no copy is too late to be recognised.
@@ -131,4 +130,4 @@ def land_once(
             tx.append(table, dated.subtract(tx.read(table, days_of(dated, time))))
             tx.append(rejects_of(table), undated.withColumn("reject_reason", F.lit("null time")))
 
-    return start_stream(rows.select(table.columns), warehouse, table.name, apply, every)
+    return start_stream(landing.stream(table), warehouse, table.name, apply, landing.every)

@@ -14,6 +14,7 @@ from adtally.dimensions.merge import Merge
 from adtally.mart.build import (
     MART_KEY,
     MEASURES,
+    TOTALS_SCHEMA,
     hourly_totals,
     measure_sums,
     pool_facts,
@@ -25,47 +26,31 @@ from adtally.operators.constraints import not_null
 from adtally.operators.stacking import stack_named
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
 from adtally.streaming.dimensions import newest_rows
-from adtally.streaming.runtime import cached, start_stream
-from adtally.tables import DIMENSIONS, LINEITEMS, MART, UNITS, Table, schema_of
+from adtally.streaming.runtime import Landing, cached, start_stream
+from adtally.tables import CLICKS, DIMENSIONS, IMPRESSIONS, LINEITEMS, MART, UNITS, Table
 
 # The hourly totals that wait for their line item or unit to become known.
-HELD_TOTALS = Table(
-    "held_fact_totals",
-    schema_of(**{name: MART.types[name] for name in (*MART_KEY, *MEASURES)}),
-    time_column="data_at",
-)
+HELD_TOTALS = Table("held_fact_totals", TOTALS_SCHEMA, time_column="data_at")
 
 
-def maintain_mart(
-    warehouse: Warehouse, impressions: DataFrame, clicks: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def maintain_mart(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     """Add each batch of facts to the mart. Those with an id that isn't stored are left out."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         with cached(hourly_totals(batch)) as totals:
             _add_to_mart(tx, with_labels(totals, tx.read(LINEITEMS), tx.read(UNITS)))
 
-    return start_stream(_usable_facts(impressions, clicks), warehouse, MART.name, apply, every)
+    return start_stream(_usable_facts(landing), warehouse, MART.name, apply, landing.every)
 
 
-def maintain_warehouse(
-    warehouse: Warehouse,
-    impressions: DataFrame,
-    clicks: DataFrame,
-    lineitem_changes: DataFrame,
-    unit_changes: DataFrame,
-    every: str | None = None,
-) -> StreamingQuery:
+def maintain_warehouse(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     """Keep both dimensions and the mart current, whatever the order in which rows arrive.
 
     Facts with an unknown id are held back until it appears, and the mart's rows follow every later
     change of type. The four streams share one query, so each batch moves all tables together.
     """
-    streams = {
-        "facts": _usable_facts(impressions, clicks),
-        LINEITEMS.name: lineitem_changes,
-        UNITS.name: unit_changes,
-    }
+    change_streams = {each.table.name: landing.stream(each.staging) for each in DIMENSIONS}
+    rows = stack_named("stream", {"facts": _usable_facts(landing), **change_streams})
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         with cached(batch):
@@ -80,12 +65,13 @@ def maintain_warehouse(
             totals = hourly_totals(batch.where(F.col("stream") == "facts"))
             _publish_or_hold(tx, totals, review_held=bool(changed))
 
-    return start_stream(stack_named("stream", streams), warehouse, "warehouse", apply, every)
+    return start_stream(rows, warehouse, "warehouse", apply, landing.every)
 
 
-def _usable_facts(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+def _usable_facts(landing: Landing) -> DataFrame:
     keys = ["created_at", "lineitem_id", "unit_id"]
-    return pool_facts(impressions, clicks).where(not_null(*keys)).select(*keys, *MEASURES)
+    facts = pool_facts(landing.stream(IMPRESSIONS), landing.stream(CLICKS))
+    return facts.where(not_null(*keys)).select(*keys, *MEASURES)
 
 
 def _publish_or_hold(tx: Transaction, totals: DataFrame, review_held: bool) -> None:

@@ -11,75 +11,55 @@ from adtally.dimensions.merge import Merge
 from adtally.mart.build import LOADED_COLUMNS
 from adtally.sources.datasets import working_copy
 from adtally.streaming import dimensions, facts, mart
-from adtally.streaming.runtime import table_stream
-from adtally.tables import (
-    CLICKS,
-    IMPRESSIONS,
-    LINEITEM_STAGING,
-    LINEITEMS,
-    MART,
-    UNIT_STAGING,
-    UNITS,
-    Table,
-)
-
-
-def _streams(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [table_stream(spark, data_dir, table) for table in tables]
+from adtally.streaming.runtime import Landing
+from adtally.tables import IMPRESSIONS, LINEITEM_STAGING, LINEITEMS, MART, UNITS
 
 
 def stream_lineitem_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items as kept current from changes that come late, out of order or twice."""
     warehouse = working_copy(spark, data_dir, LINEITEMS)
     job = Merge(LINEITEMS, LINEITEM_STAGING)
-    changes = table_stream(spark, data_dir, LINEITEM_STAGING)
-    dimensions.follow_changes(warehouse, job, changes).awaitTermination()
+    dimensions.follow_changes(warehouse, Landing(spark, data_dir), job).awaitTermination()
     return warehouse.read(LINEITEMS)
 
 
 def stream_staging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly counts of staged rows and ids; an hour with null ids would fail its merge."""
     warehouse = working_copy(spark, data_dir)
-    streams = {t.name: table_stream(spark, data_dir, t) for t in (LINEITEM_STAGING, UNIT_STAGING)}
-    dimensions.count_staged_changes(warehouse, streams).awaitTermination()
+    dimensions.count_staged_changes(warehouse, Landing(spark, data_dir)).awaitTermination()
     return warehouse.read(dimensions.STAGING_COUNTS)
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals of the fact streams, each hour published once after an hour's wait."""
     warehouse = working_copy(spark, data_dir)
-    streams = _streams(spark, data_dir, IMPRESSIONS, CLICKS)
-    facts.publish_closed_hours(warehouse, *streams).awaitTermination()
+    facts.publish_closed_hours(warehouse, Landing(spark, data_dir)).awaitTermination()
     return warehouse.read(facts.CLOSED_HOURS)
 
 
 def stream_click_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed click paired with the views of the same ad in the ten minutes before it."""
     warehouse = working_copy(spark, data_dir)
-    streams = _streams(spark, data_dir, IMPRESSIONS, CLICKS)
-    facts.match_clicks(warehouse, *streams).awaitTermination()
+    facts.match_clicks(warehouse, Landing(spark, data_dir)).awaitTermination()
     return warehouse.read(facts.CLICK_MATCHES)
 
 
 def stream_impression_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact table that holds each row once, though the stream delivers some several times."""
     warehouse = working_copy(spark, data_dir)
-    impressions = table_stream(spark, data_dir, IMPRESSIONS)
-    facts.land_once(warehouse, IMPRESSIONS, impressions).awaitTermination()
+    facts.land_once(warehouse, Landing(spark, data_dir), IMPRESSIONS).awaitTermination()
     return warehouse.read(IMPRESSIONS)
 
 
 def stream_mart_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new mart as kept current from the fact streams, with past hours corrected by late rows."""
     warehouse = working_copy(spark, data_dir, LINEITEMS, UNITS)
-    streams = _streams(spark, data_dir, IMPRESSIONS, CLICKS)
-    mart.maintain_mart(warehouse, *streams).awaitTermination()
+    mart.maintain_mart(warehouse, Landing(spark, data_dir)).awaitTermination()
     return warehouse.read(MART).select(LOADED_COLUMNS)
 
 
 def stream_mart_with_changing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new mart fed by fact and change streams, which loses no fact that precedes its ids."""
     warehouse = working_copy(spark, data_dir, LINEITEMS, UNITS)
-    streams = _streams(spark, data_dir, IMPRESSIONS, CLICKS, LINEITEM_STAGING, UNIT_STAGING)
-    mart.maintain_warehouse(warehouse, *streams).awaitTermination()
+    mart.maintain_warehouse(warehouse, Landing(spark, data_dir)).awaitTermination()
     return warehouse.read(MART).select(LOADED_COLUMNS)

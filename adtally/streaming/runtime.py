@@ -4,24 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.errors import ConflictError
+from adtally.sources.folders import ANY_FILE_AGE
 from adtally.sources.warehouse import Transaction, Warehouse
 from adtally.tables import Table
 
 
-def table_stream(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of `<folder>/<table>.parquet`, a file or a growing folder, as they arrive."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The braces make the path a pattern, the only form in which a stream accepts a single file.
-    return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
+@dataclass(frozen=True)
+class Landing:
+    """A folder in which each table's rows arrive as `<table>.parquet`: a file or a growing folder.
+
+    A stream looks for new files `every` so often, such as "1 minute". By default it works off what
+    has arrived and ends. Without `files_per_batch` a backlog is one batch, so none of it is late.
+    """
+
+    spark: SparkSession
+    folder: str
+    files_per_batch: int | None = None
+    every: str | None = None
+
+    def stream(self, table: Table) -> DataFrame:
+        """The rows of `table` as they arrive, with its declared schema."""
+        reader = self.spark.readStream.schema(table.schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # Braces make the path a pattern, the only form in which a stream accepts a single file.
+        return reader.options(**ANY_FILE_AGE).parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
 
 def start_stream(
@@ -34,8 +47,7 @@ def start_stream(
     """Apply each batch of `rows` in a transaction of its own.
 
     The batch's number is committed with its changes, so the batch that Spark replays after a stop
-    is recognised and skipped. The stream looks for new rows `every` so often, such as "1 minute";
-    by default it works off what has arrived and ends.
+    is recognised and skipped. `every` is as in `Landing`.
     """
     checkpoints = warehouse.root / "_streams"
     writer = f"stream {name}"

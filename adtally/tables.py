@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DecimalType,
@@ -55,12 +54,7 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns from `rows` by name. Those that `rows` lacks become null."""
-        present = set(rows.columns)
-        columns = [
-            (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name)
-            for name, kind in self.types.items()
-        ]
-        return rows.select(columns)
+        return rows.to(self.schema)
 
     def require_schema(self, schema: StructType) -> None:
         """Refuse a schema whose names or types differ. Column order doesn't matter."""
