@@ -11,6 +11,7 @@ from adtally.mart.build import LOADED_COLUMNS, MART_KEY, hourly_totals, read_fac
 from adtally.operators.constraints import not_null
 from adtally.operators.dedup import first_per_key
 from adtally.operators.joins import lookup
+from adtally.operators.skew import salted_joins
 from adtally.operators.stacking import stack
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
 from adtally.tables import DIMENSIONS, LINEITEM, LINEITEMS, MART, UNIT, UNITS, Dimension
@@ -46,18 +47,15 @@ def relabelled(mart: DataFrame, lineitems: DataFrame, units: DataFrame) -> DataF
 
     A row keeps the label of an id that isn't given.
     """
-    rows = mart.withColumn("was_stale", F.lit(False))
-    for dimension, current in ((LINEITEM, lineitems), (UNIT, units)):
-        key, label = dimension.fact_key, F.col(dimension.label)
-        labels = current.select(F.col("id").alias("_id"), label.alias("_label"))
-        fresh = F.when(not_null("_id"), F.col("_label")).otherwise(label)
-        was_stale = F.col("was_stale") | ~fresh.eqNullSafe(label)
-        rows = (
-            rows.join(labels, F.col(key) == F.col("_id"), "left")
-            .withColumns({dimension.label: fresh, "was_stale": was_stale})
-            .drop("_id", "_label")
-        )
-    return rows
+    lookups, labels, was_stale = [], {}, F.lit(False)
+    for dimension, given in ((LINEITEM, lineitems), (UNIT, units)):
+        key, label = dimension.fact_key, dimension.label
+        # Inside a struct, a null label can be told from an id that wasn't found.
+        lookups.append((given.select("id", F.struct(label)).toDF(key, f"given_{label}"), [key]))
+        labels[label] = F.coalesce(f"given_{label}", F.struct(label))[label]
+        was_stale |= ~labels[label].eqNullSafe(F.col(label))
+    found = salted_joins(mart, lookups, "left")
+    return found.withColumns({**labels, "was_stale": was_stale}).select(*mart.columns, "was_stale")
 
 
 def apply_labels(tx: Transaction, lineitems: DataFrame, units: DataFrame) -> Period:

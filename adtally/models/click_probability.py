@@ -107,6 +107,7 @@ def score_later_impressions(
 
     is_later = time >= moment(cutoff)
     later = labelled_examples(impressions.where(is_later), clicks.where(is_later))
+    later_pairs = impressions.where(is_later).select(PAIR).distinct()
+    rates = model.with_click_rate(with_types(later_pairs, lineitems, units))
     chance = F.least(F.greatest("click_rate", F.lit(_LOWEST_CHANCE)), F.lit(_HIGHEST_CHANCE))
-    scored = model.with_click_rate(with_types(later, lineitems, units))
-    return scored.select(*later.columns, chance.alias("click_probability"))
+    return lookup(later, rates, PAIR).select(*later.columns, chance.alias("click_probability"))

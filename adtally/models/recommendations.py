@@ -39,8 +39,9 @@ def recommend_units(
     billed elsewhere. A unit type is considered if the line item's revenue type has ever run on it.
     """
     history = materialize(with_types(pair_history(facts), lineitems, units), "pairs")
-    model = ClickRateModel.fit(history.where(F.col("impressions") > 0))
-    prospects = materialize(format_prospects(history, model, lineitems), "prospects")
+    shown = history.where(F.col("impressions") > 0)
+    model = ClickRateModel.fit(shown)
+    prospects = materialize(format_prospects(shown, model, lineitems), "prospects")
     ranking = unit_ranking(units, model)
 
     used = history.select("lineitem_id", "unit_id").join(ranking, "unit_id")
@@ -49,7 +50,7 @@ def recommend_units(
         .join(prospects, _PLACEMENT)
         .join(ranking, ["format", "position"])
     )
-    order = [F.desc("expected_revenue_per_thousand"), F.desc("expected_click_rate"), F.asc("unit_id")]
+    order = [*map(F.desc, ("expected_revenue_per_thousand", "expected_click_rate")), "unit_id"]
     best = top_per_key(with_expectations(candidates), ["lineitem_id"], order, count, "unit_rank")
     return best.select(
         "lineitem_id",
@@ -80,13 +81,13 @@ def unit_ranking(units: DataFrame, model: ClickRateModel) -> DataFrame:
     return with_position(rated, ["format"], [F.desc("unit_factor"), F.asc("unit_id")], "position")
 
 
-def format_prospects(history: DataFrame, model: ClickRateModel, lineitems: DataFrame) -> DataFrame:
+def format_prospects(shown: DataFrame, model: ClickRateModel, lineitems: DataFrame) -> DataFrame:
     """Per line item and `format`: its click rate on a unit of factor 1, and what its events pay."""
-    shown = history.where(F.col("impressions") > 0)
+    totals = ("impressions", "clicks", "impression_revenue", "click_revenue")
     per_lineitem = (
         shown.join(lineitems.select(F.col("id").alias("lineitem_id")), "lineitem_id", "left_semi")
         .groupBy("lineitem_id", F.struct("types.revenue_type").alias("billing"))
-        .agg(*(F.sum(name).alias(name) for name in shown.drop("lineitem_id", "unit_id", "types").columns))
+        .agg(*(F.sum(name).alias(name) for name in totals))
         .select(
             "lineitem_id",
             "billing",

@@ -8,7 +8,7 @@ from statistics import median
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import total
@@ -52,7 +52,7 @@ def forecast_day(impressions: DataFrame, day: datetime) -> DataFrame:
         F.count_if(~is_past).alias("actual"),
     )
 
-    def by_hour(name: str):
+    def by_hour(name: str) -> Column:
         return F.array([total(F.when(F.col("hour_no") == h, F.col(name))) for h in HOURS])
 
     units = hours.groupBy("unit_id").agg(
@@ -112,8 +112,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 0) -> DataF
         grouped = profiles.withColumn("cluster_no", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster_no")
-        grouped = means.fit(points).transform(points)
+        # The block solver fails when there are fewer different points than clusters.
+        means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row")
+        grouped = means.setPredictionCol("cluster_no").fit(points).transform(points)
 
     mean_profile = F.array([F.avg(F.col("profile")[hour]) for hour in HOURS])
     centres = grouped.groupBy("cluster_no").agg(mean_profile.alias("centre"))

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.constraints import not_null
+from adtally.operators.skew import salted_join
+from adtally.operators.stacking import stack
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in the column `rank`.
 
@@ -36,7 +38,7 @@ def rows_at_max(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     on = [*keys, column]
     counted = rows.where(not_null(*on)).groupBy(on).agg(F.count("*").alias("tied_rows"))
     greatest = first_per_key(counted, keys, [F.desc(column)])
-    return rows.join(greatest, on).select(*rows.columns, "tied_rows")
+    return salted_join(rows, greatest, on).select(*rows.columns, "tied_rows")
 
 
 def rows_of_lone_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,3 +50,13 @@ def rows_of_lone_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col("_copies") == 1)
         .select("_row.*")
     )
+
+
+def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct `rows` that `known` doesn't hold; null equals null.
+
+    Unlike `subtract`, this is one aggregation, so copies are merged before they are shuffled.
+    """
+    both = stack(rows, known.withColumn("_is_known", F.lit(True)))
+    seen = both.groupBy(rows.columns).agg(F.max("_is_known").alias("_is_known"))
+    return seen.where(F.isnull("_is_known")).drop("_is_known")

@@ -5,20 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.time import slot_number
 from adtally.operators.constraints import not_null
 
 
-def with_session_start(
-    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta
+def session_pieces(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: timedelta,
+    aggregates: Sequence[Column],
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `session_start`, the first time of each event's session. A pause over `gap` ends one.
+    """Partial `aggregates` of each key's sessions, to be combined per key and `session_start`.
 
-    Events with a null key or time are left out. All events within one slot of length `gap` share a
-    session, so only a slot's first and last time are put in order: a few dozen rows per key and
+    A pause of more than `gap` ends a session; events with a null key or time are left out. All
+    events within one slot of length `gap` share a session, so a piece is a slot, divided further by
+    `also_by`. Only each slot's first and last time are put in order: a few dozen rows per key and
     day, however many events the key has.
     """
     slot_keys = [*keys, "_slot"]
@@ -31,4 +37,5 @@ def with_session_start(
     starts = slots.withColumn("_opening", opening).select(
         *slot_keys, F.max("_opening").over(in_order).alias("session_start")
     )
-    return slotted.join(starts, slot_keys).select(*events.columns, "session_start")
+    pieces = slotted.groupBy(*slot_keys, *also_by).agg(*aggregates)
+    return pieces.join(starts, slot_keys).drop("_slot")

@@ -9,7 +9,7 @@ from adtally.functions.measures import money_total
 from adtally.functions.time import DAY, HOUR, day_start, moment, slot_number
 from adtally.intervals import Interval
 from adtally.operators.constraints import not_null
-from adtally.operators.joins import lookup
+from adtally.operators.skew import salted_joins
 from adtally.operators.stacking import stack_named
 from adtally.tables import IMPRESSIONS
 
@@ -33,13 +33,17 @@ def orphans(facts: DataFrame, lineitem_ids: DataFrame, unit_ids: DataFrame) -> D
 
     Besides those of `id_statuses`, the status can be 'no_id' for null and 'unknown'.
     """
-    rows = facts.select(FACT_COLUMNS)
+    lookups, statuses = [], {}
     for name, ids in (("lineitem", lineitem_ids), ("unit", unit_ids)):
-        key = F.col(f"{name}_id")
-        status = F.when(key.isNull(), "no_id").otherwise(F.coalesce("status", F.lit("unknown")))
-        found = lookup(rows, ids, key == F.col("id"), "left")
-        rows = found.select(*rows.columns, status.alias(f"{name}_status"))
-    return rows.where((F.col("lineitem_status") != "known") | (F.col("unit_status") != "known"))
+        key, status = f"{name}_id", f"{name}_status"
+        lookups.append((ids.toDF(key, status), [key]))
+        statuses[status] = F.coalesce(status, F.when(F.isnull(key), "no_id").otherwise("unknown"))
+    return (
+        salted_joins(facts.select(FACT_COLUMNS), lookups, "left")
+        .withColumns(statuses)
+        .where((F.col("lineitem_status") != "known") | (F.col("unit_status") != "known"))
+        .select(*FACT_COLUMNS, *statuses)
+    )
 
 
 def duplicate_impact(facts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.mart.build import measure_sums
 from adtally.operators.constraints import not_null
-from adtally.operators.sessions import with_session_start
+from adtally.operators.sessions import session_pieces
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -34,12 +34,10 @@ def frequency_distribution(facts: DataFrame) -> DataFrame:
 
 def sessions(facts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per visit of a user, with its ad load and revenue. A pause over `gap` ends one."""
-    return (
-        with_session_start(facts, ["user_id"], "created_at", gap)
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("created_at").alias("session_end"),
-            F.count_distinct("unit_id").alias("unit_count"),
-            *measure_sums(),
-        )
+    partial_sums = [F.max("created_at").alias("last_at"), *measure_sums()]
+    pieces = session_pieces(facts, ["user_id"], "created_at", gap, partial_sums, ["unit_id"])
+    return pieces.groupBy("user_id", "session_start").agg(
+        F.max("last_at").alias("session_end"),
+        F.count_distinct("unit_id").alias("unit_count"),
+        *measure_sums(),
     )

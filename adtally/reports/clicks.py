@@ -12,6 +12,7 @@ from adtally.functions.time import HOUR, day_start, micros, slot_number
 from adtally.operators.components import component_roots
 from adtally.operators.constraints import not_null
 from adtally.operators.joins import asof_join, lookup
+from adtally.operators.skew import salted_join
 from adtally.session import materialize
 
 # A click can only answer an impression of the same user, line item and unit.
@@ -22,6 +23,8 @@ ATTRIBUTION_WINDOW = timedelta(hours=1)
 REPEAT_GAP = timedelta(seconds=10)
 BURST_CLICKS = 4
 
+_SLOTS_PER_STRETCH = 360
+
 
 def attribute(
     clicks: DataFrame, impressions: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
@@ -35,7 +38,7 @@ def attribute(
     slot = slot_number("created_at", window)
     near = moments.select(*EXPOSURE, F.explode(F.array(slot - 1, slot)).alias("slot")).distinct()
     shown = impressions.where(not_null(*EVENT)).withColumn("slot", slot)
-    candidates = lookup(shown, near, [*EXPOSURE, "slot"], "left_semi").select(EVENT).distinct()
+    candidates = salted_join(shown, near, [*EXPOSURE, "slot"], "left_semi").select(EVENT).distinct()
 
     causes = (
         asof_join(moments, candidates, EXPOSURE, "created_at", into="shown")
@@ -43,7 +46,8 @@ def attribute(
         .where(F.col("created_at") - F.col("impression_at") <= F.lit(window))
     )
     delay = (micros("created_at") - micros("impression_at")).alias("delay_micros")
-    return clicks.join(causes, EVENT, "left").select(*clicks.columns, "impression_at", delay)
+    attributed = salted_join(clicks, causes, EVENT, "left")
+    return attributed.select(*clicks.columns, "impression_at", delay)
 
 
 def gross_and_net(clicks: DataFrame, gap: timedelta = REPEAT_GAP) -> DataFrame:
@@ -54,6 +58,7 @@ def gross_and_net(clicks: DataFrame, gap: timedelta = REPEAT_GAP) -> DataFrame:
     all clicks but the first are repeats, so a burst is reduced to its slots before any sorting.
     """
     revenue = F.col("revenue")
+    first_click = F.struct("created_at", revenue.isNull(), -revenue)
     slots = (
         clicks.where(not_null("created_at"))
         .withColumn("day_start", day_start("created_at"))
@@ -63,11 +68,17 @@ def gross_and_net(clicks: DataFrame, gap: timedelta = REPEAT_GAP) -> DataFrame:
             F.sum(revenue).alias("slot_revenue"),
             F.min("created_at").alias("first_at"),
             F.max("created_at").alias("last_at"),
-            F.min_by(revenue, F.struct("created_at", revenue.isNull(), -revenue)).alias("first_pay"),
+            F.min_by(revenue, first_click).alias("first_pay"),
         )
     )
-    previous = F.lag("last_at").over(Window.partitionBy(EXPOSURE).orderBy("first_at"))
-    slots = slots.withColumn("repeats", F.col("first_at") - previous <= F.lit(gap))
+    # Slots are sorted in short stretches. A stretch's last slot is also shown to the next one.
+    own, next_slots = (F.floor((F.col("slot") + ahead) / _SLOTS_PER_STRETCH) for ahead in (0, 1))
+    in_stretch = Window.partitionBy(*EXPOSURE, "stretch").orderBy("first_at")
+    slots = (
+        slots.withColumn("stretch", F.explode(F.sequence(own, next_slots)))
+        .withColumn("repeats", F.col("first_at") - F.lag("last_at").over(in_stretch) <= gap)
+        .where(F.col("stretch") == own)
+    )
 
     anonymous, repeats = ~not_null(*EXPOSURE), F.col("repeats")
     net_clicks = F.when(anonymous, F.col("clicks")).when(repeats, 0).otherwise(1)

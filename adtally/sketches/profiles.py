@@ -1,23 +1,12 @@
-"""What a table's columns hold: nulls, numbers of values, dominant values and quantiles."""
+"""What a table's columns hold: nulls and numbers of different values."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import total
 from adtally.functions.sketches import distinct_sketch, task_group
-from adtally.operators.constraints import not_null
-from adtally.operators.joins import lookup
-
-# With this many counters, an estimated frequency is off by less than 0.03% of all rows.
-_TRACKED_VALUES = 10_000
-
-# A quantile's rank is off by at most the group's size divided by this.
-_QUANTILE_ACCURACY = 10_000
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -41,74 +30,3 @@ def column_profile(rows: DataFrame) -> DataFrame:
         for name in names
     ]
     return partial.agg(F.array(profiles).alias("profiles")).select(F.inline("profiles"))
-
-
-def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The non-null values, as text, that hold at least `share` of all rows in one of `columns`.
-
-    It takes one scan, and only fixed sets of counters are shuffled. Their estimates never fall
-    short, so no heavy value is missed.
-    """
-    if not 10 / _TRACKED_VALUES <= share <= 1:
-        raise ValueError(f"a share of {share} is beyond what the counters can tell")
-    cells = F.array([F.struct(F.lit(name), F.col(name).cast("string")) for name in columns])
-    tracked = F.lit(_TRACKED_VALUES)
-    counters = (
-        rows.select(F.inline(cells).alias("key_column", "key_value"))
-        .groupBy("key_column", task_group())
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", "key_value", tracked).alias("counters"),
-        )
-        .groupBy("key_column")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.call_function("approx_top_k_combine", "counters", tracked).alias("counters"),
-        )
-    )
-    leaders = F.call_function("approx_top_k_estimate", "counters", F.lit(2 * math.ceil(1 / share)))
-    return (
-        counters.select("*", F.inline(leaders).alias("key_value", "estimated_rows"))
-        .where(not_null("key_value") & (F.col("estimated_rows") / F.col("rows") >= share))
-        .select("key_column", "key_value", "estimated_rows")
-    )
-
-
-def quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
-) -> DataFrame:
-    """Per group, its `row_count` and one column per level with a `value` that occurs in it.
-
-    Spark's quantile summary works on doubles, which can't hold every decimal. So a second pass
-    finds the true values behind each estimate, and picks among them by their exact ranks.
-    """
-    # Structs compare null as equal to null, so a group with a null key joins like any other.
-    grouped = rows.where(not_null(value)).select(F.struct(*keys).alias("group"), value)
-    rough = F.col(value).cast("double")
-    estimates = grouped.groupBy("group").agg(
-        F.percentile_approx(rough, list(levels.values()), _QUANTILE_ACCURACY).alias("estimates")
-    )
-
-    # All values between two estimates fall into one cell, so a group has only a handful of cells.
-    estimate_of = {name: F.col("estimates")[place] for place, name in enumerate(levels)}
-    band = sum(F.signum(rough - estimate) for estimate in estimate_of.values())
-    candidate = F.when(F.array_contains("estimates", rough), F.col(value))
-    cells = (
-        lookup(grouped, estimates, "group")
-        .groupBy("group", "estimates", band.alias("band"), candidate.alias(value))
-        .count()
-    )
-    whole_group = Window.partitionBy("group")
-    ranked = cells.withColumns(
-        {
-            "row_count": F.sum("count").over(whole_group),
-            "rank": F.sum("count").over(whole_group.orderBy("band", value)),
-        }
-    )
-
-    picks = []
-    for name, level in levels.items():
-        match = F.when(rough == estimate_of[name], F.col(value))
-        reaching_level = F.when(F.col("rank") >= level * F.col("row_count"), match)
-        picks.append(F.coalesce(F.min(reaching_level), F.max(match)).alias(name))
-    return ranked.groupBy("group", "row_count").agg(*picks).select("group.*", "row_count", *levels)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.mart.build import read_facts, with_labels
+from adtally.mart.build import labels_of, read_facts
+from adtally.operators.skew import heavy_values, salted_joins
 from adtally.operators.stacking import stack_named
 from adtally.sketches import profiles, reach
+from adtally.sketches.quantiles import paid_quantiles
 from adtally.sources.datasets import open_tables, working_copy
-from adtally.tables import CLICKS, IMPRESSIONS, LINEITEM_STAGING, LINEITEMS, UNIT_STAGING, UNITS
+from adtally.tables import CLICKS, DIMENSIONS, IMPRESSIONS, LINEITEM_STAGING, UNIT_STAGING, UNITS
 
 
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +35,20 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme revenue of a paid impression or click, per revenue type and unit type."""
     tables = open_tables(spark, data_dir)
-    paid = read_facts(tables).where(F.col("revenue") > 0)
-    return profiles.quantiles(
-        with_labels(paid, tables.read(LINEITEMS), tables.read(UNITS)),
+    labels = [(labels_of(d, tables.read(d.table)), [d.fact_key]) for d in DIMENSIONS]
+    return paid_quantiles(
+        read_facts(tables),
+        with_keys=lambda facts: salted_joins(facts, labels),
         keys=["source", "revenue_type", "unit_type"],
-        value="revenue",
+        amount="revenue",
         levels={"p50": 0.5, "p90": 0.9, "p99": 0.99},
-    ).withColumnRenamed("row_count", "paid_rows")
+    )
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """The users, line items and units that each hold a large share of all impressions."""
-    impressions = open_tables(spark, data_dir).read(IMPRESSIONS)
-    return profiles.heavy_values(impressions, ["user_id", "lineitem_id", "unit_id"], share)
+    keys = [F.col(name).cast("string") for name in ("user_id", "lineitem_id", "unit_id")]
+    return heavy_values(open_tables(spark, data_dir).read(IMPRESSIONS).select(keys), share)
 
 
 def approx_input_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,17 +65,19 @@ def trailing_reach(audiences: DataFrame, key: str, days: int) -> DataFrame:
 def audience_overlap(impressions: DataFrame, units: DataFrame) -> DataFrame:
     """For each two unit types, the estimated users that either reached and that both did.
 
-    Users are never paired or joined. Each type's audience is reduced to one sketch, and only those
-    are compared.
+    Users are never paired or joined. Each unit's audience is reduced to a sketch, the sketches of a
+    type are merged, and only the merged ones are compared.
     """
-    types = labels_of(UNIT, units).where(not_null("unit_type"))
+    merged = F.hll_union_agg("users").alias("users")
     audiences = (
         impressions.where(not_null("user_id"))
-        .join(types, "unit_id")
-        .groupBy("unit_type", task_group())
+        .groupBy("unit_id")
         .agg(distinct_sketch("user_id", _OVERLAP_BITS).alias("users"))
+        .join(labels_of(UNIT, units).where(not_null("unit_type")), "unit_id")
+        .groupBy("unit_type", task_group())
+        .agg(merged)
         .groupBy("unit_type")
-        .agg(F.hll_union_agg("users").alias("users"))
+        .agg(merged)
     )
     size_a, size_b = F.hll_sketch_estimate("users_a"), F.hll_sketch_estimate("users_b")
     either = F.greatest(F.hll_sketch_estimate(F.hll_union("users_a", "users_b")), size_a, size_b)

@@ -13,7 +13,7 @@ from adtally.dimensions.merge import CHANGE_TIME, Merge
 from adtally.functions.measures import total
 from adtally.functions.time import hour_start
 from adtally.operators.constraints import not_null
-from adtally.operators.dedup import first_per_key
+from adtally.operators.dedup import first_per_key, new_rows
 from adtally.operators.stacking import stack, stack_named
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
 from adtally.streaming.runtime import Landing, cached, start_stream
@@ -109,7 +109,7 @@ def count_staged_changes(
             days = days_of(ids, "started_at")
             if not days:
                 return
-            new_ids = ids.where(not_null("id")).select(id_key).subtract(tx.read(STAGED_IDS, days))
+            new_ids = new_rows(ids.where(not_null("id")).select(id_key), tx.read(STAGED_IDS, days))
             counts = stack(
                 tx.read(STAGING_COUNTS, days),
                 ids.withColumn("null_id_rows", F.when(F.isnull("id"), F.col("staged_rows"))),

@@ -12,9 +12,10 @@ from adtally.functions.time import MICROSECOND, hour_start, micros, slot_number
 from adtally.mart.build import MART_KEY, TOTALS_SCHEMA, measure_sums, pool_facts
 from adtally.mart.jobs import LOG_DELAY
 from adtally.operators.constraints import not_null
+from adtally.operators.dedup import new_rows
 from adtally.reports.clicks import EVENT, EXPOSURE
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
-from adtally.streaming.runtime import Landing, cached, start_stream
+from adtally.streaming.runtime import Landing, start_stream
 from adtally.tables import (
     BIGINT,
     CLICKS,
@@ -125,9 +126,11 @@ def land_once(warehouse: Warehouse, landing: Landing, table: Table) -> Streaming
     time = table.time_column
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        with cached(batch):
-            dated, undated = batch.where(not_null(time)), batch.where(F.isnull(time))
-            tx.append(table, dated.subtract(tx.read(table, days_of(dated, time))))
-            tx.append(rejects_of(table), undated.withColumn("reject_reason", F.lit("null time")))
+        dated = batch.where(not_null(time))
+        undated = batch.where(F.isnull(time)).withColumn("reject_reason", F.lit("null time"))
+        tx.side_by_side(
+            lambda: tx.append(table, new_rows(dated, tx.read(table, days_of(dated, time)))),
+            lambda: tx.append(rejects_of(table), undated),
+        )
 
     return start_stream(landing.stream(table), warehouse, table.name, apply, landing.every)
