@@ -1,6 +1,7 @@
 """Runs the warehouse's jobs and queries. All times are UTC, such as 2022-09-01T15:00.
 
-The exit status is 0 on success, 1 if some intervals failed, and 2 if the job refused to run.
+The exit status is 0 on success, 1 if some intervals failed, and 2 if a job or check raised an
+error, such as for an unusable setting.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def build_parser() -> ArgumentParser:
             add_options(parser)
         return parser
 
-    command(commands.init, _warehouse).add_argument("source", help="a folder of <table>.parquet")
+    command(commands.init, _warehouse, _origin)
+    command(commands.verify, _warehouse, _origin)
 
     ingest = command(commands.ingest, _warehouse)
     ingest.add_argument("table", choices=commands.LOG_TABLES)
@@ -60,12 +62,17 @@ def build_parser() -> ArgumentParser:
     merge.add_argument("--null-keys", choices=get_args(NullKeys), default="fail")
     merge.add_argument("--only-if-newer", action="store_true", help="never replace a newer row")
 
+    recover = command(commands.recover, _warehouse, _dimension, _range, _first_run)
+    recover.add_argument("--every", choices=commands.STEPS, required=True)
+
     drain = command(commands.drain, _warehouse, _dimension)
     drain.add_argument("mode", choices=commands.DRAINS)
 
     command(commands.load_mart, _warehouse, _range, _retries)
     command(commands.append_mart, _warehouse, _range).add_argument("--run-id")
     command(commands.recheck_mart, _warehouse, _range)
+    command(commands.remove_repeats, _warehouse, _range)
+    command(commands.summarize_audiences, _warehouse, _range)
     command(commands.repair_mart, _warehouse).add_argument("repair", choices=commands.REPAIRS)
     command(commands.refresh, _warehouse, _range, _first_run)
 
@@ -76,6 +83,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     command(commands.compact, _warehouse)
+    superseded = command(commands.superseded, _warehouse)
+    superseded.add_argument("--keep-versions", type=int, required=True)
+    superseded.add_argument("--since", type=int, default=1, help="the first version to look at")
 
     query = command(commands.query)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
@@ -88,6 +98,12 @@ def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="the warehouse's root folder")
 
 
+def _origin(parser: ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--exports", help="a folder of <table>.parquet")
+    origin.add_argument("--connection", help="the name of a database connection")
+
+
 def _dimension(parser: ArgumentParser) -> None:
     parser.add_argument("dimension", choices=commands.MERGES)
 

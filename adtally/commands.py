@@ -8,20 +8,25 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from adtally.catalog import ready_made_queries
+from adtally.database.connection import Database
 from adtally.database.sync import sync_job
 from adtally.dimensions import jobs as dimension_jobs
 from adtally.dimensions.merge import Merge
+from adtally.errors import ConstraintError
 from adtally.functions.time import DAY, HOUR
 from adtally.ingest.fact_logs import ingest_csv
-from adtally.ingest.initial_load import load_warehouse
-from adtally.intervals import Interval, Outcome
+from adtally.ingest.initial_load import load_from_database, load_warehouse
+from adtally.ingest.verification import compare_tables
+from adtally.intervals import Interval, Outcome, Period
 from adtally.mart import jobs as mart_jobs
 from adtally.mart import repair
 from adtally.plans.job_files import load_jobs
 from adtally.plans.refresh import refresh_warehouse
 from adtally.plans.runner import run_job
 from adtally.quality.recheck import reload_inconsistent_days
+from adtally.sketches.reach import summarize_unit_audiences
 from adtally.sources import maintenance
+from adtally.sources.datasets import open_tables
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.jobs import STREAMS
 from adtally.streaming.runtime import Landing
@@ -45,8 +50,27 @@ REPAIRS = {
 
 
 def init(spark: SparkSession, options: Namespace) -> None:
-    """Create the ten tables from Parquet exports."""
-    load_warehouse(Warehouse(spark, options.warehouse), options.source).show(truncate=False)
+    """Create the ten tables from Parquet exports or from a database."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.connection:
+        counts = load_from_database(warehouse, Database.named(spark, options.connection))
+    else:
+        counts = load_warehouse(warehouse, options.exports)
+    counts.show(truncate=False)
+
+
+def verify(spark: SparkSession, options: Namespace) -> None:
+    """Check that the ten tables hold the same rows as Parquet exports or a database."""
+    if options.connection:
+        source = Database.named(spark, options.connection)
+    else:
+        source = open_tables(spark, options.exports)
+    days = compare_tables(source, Warehouse(spark, options.warehouse).snapshot())
+    differing = days.where("NOT is_equal").orderBy("table_name", "day_start").collect()
+    for table_name, day_start, source_rows, copy_rows, _ in differing:
+        print(f"{table_name}, day {day_start}: {source_rows} rows there, {copy_rows} here")
+    if differing:
+        raise ConstraintError("the warehouse differs from its source")
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -87,6 +111,14 @@ def merge(spark: SparkSession, options: Namespace) -> Outcomes:
     return {options.dimension: dimension_jobs.merge_runs(warehouse, job, runs, **retries)}
 
 
+def recover(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Merge the intervals of a range that null ids made fail, setting those rows aside."""
+    warehouse = Warehouse(spark, options.warehouse)
+    job = replace(MERGES[options.dimension], start_date=options.start_date)
+    runs = _range(options).every(STEPS[options.every])
+    return {options.dimension: dimension_jobs.recover_failed_runs(warehouse, job, runs)}
+
+
 def drain(spark: SparkSession, options: Namespace) -> None:
     """Merge staged changes without an interval: the late ones, or all."""
     DRAINS[options.mode](Warehouse(spark, options.warehouse), MERGES[options.dimension])
@@ -112,6 +144,17 @@ def recheck_mart(spark: SparkSession, options: Namespace) -> Outcomes:
     return {MART.name: reload_inconsistent_days(warehouse, _range(options).every(DAY))}
 
 
+def remove_repeats(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Remove repeated impressions and clicks from a range of days, and reload those days."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return {MART.name: mart_jobs.reload_without_repeats(warehouse, _range(options).every(DAY))}
+
+
+def summarize_audiences(spark: SparkSession, options: Namespace) -> None:
+    """Store the daily audience sketches of each unit for a range of days."""
+    summarize_unit_audiences(Warehouse(spark, options.warehouse), Period.of([_range(options)]))
+
+
 def repair_mart(spark: SparkSession, options: Namespace) -> None:
     """Put the stored mart right without reloading it."""
     REPAIRS[options.repair](Warehouse(spark, options.warehouse))
@@ -136,6 +179,13 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         maintenance.compact(warehouse, table)
 
 
+def superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the data folders that only old versions use. Nothing is removed."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for path in maintenance.superseded_folders(warehouse, options.keep_versions, options.since):
+        print(path)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of a ready-made query, or write all. The data is never changed."""
     rows = ready_made_queries()[options.name](spark, options.data)

@@ -1,21 +1,19 @@
-"""Reading a SQL database in parallel, and changing it in one transaction.
+"""Reading a SQL database in parallel, and changing it in transactions.
 
 Spark writes through many connections, which can't share a transaction. So results first go to
-scratch tables in the database, and a single connection then moves them into place. The SQL used
-for that is plain enough for PostgreSQL and for Derby.
+scratch tables in the database, and a single connection then moves them into place.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.database.statements import ROW_NO, Statement, Upload, period_condition, sql_value
 from adtally.errors import ConflictError, SettingError
 from adtally.intervals import ALL_TIME, Period
 from adtally.session import materialize
@@ -31,14 +29,6 @@ _DEFAULT_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class Statement:
-    """SQL that changes the database, and the number of rows that it must affect, if known."""
-
-    sql: str
-    expected_rows: int | None = None
-
-
 class Database:
     """A database behind a JDBC `url`. `options` are those of Spark's JDBC source."""
 
@@ -71,12 +61,18 @@ class Database:
         return rows.select(table.columns)
 
     @contextmanager
-    def transaction(self) -> Iterator[DatabaseTransaction]:
-        """Apply the block's changes together at its end, or none of them if anything raises."""
-        with ExitStack() as scratch_tables:
-            transaction = DatabaseTransaction(self, scratch_tables)
-            yield transaction
-            self.execute(transaction.statements)
+    def uploaded(self, table: Table, rows: DataFrame, time: str) -> Iterator[Upload]:
+        """Put `rows` for `table` into a new scratch table, which is dropped after the block."""
+        table.require_schema(rows.schema)
+        scratch = f"adtally_{uuid.uuid4().hex}"
+        numbered = materialize(rows.withColumn(ROW_NO, F.monotonically_increasing_id()), "upload")
+        numbered.where(F.lit(False)).write.jdbc(self.url, scratch, properties=self.options)
+        try:
+            numbered.write.jdbc(self.url, scratch, mode="append", properties=self.options)
+            self.execute([Statement(f'CREATE INDEX {scratch}_by_time ON {scratch} ("{time}")')])
+            yield Upload(table, scratch, time, self._large_objects(table))
+        finally:
+            self.execute([Statement(f"DROP TABLE {scratch}")])
 
     def execute(self, statements: Iterable[Statement]) -> None:
         """Run `statements` in one serializable transaction."""
@@ -101,16 +97,21 @@ class Database:
         finally:
             connection.close()
 
+    def _large_objects(self, table: Table) -> list[str]:
+        """The columns that Spark uploads as large objects, which it does with text for Derby."""
+        is_derby = self.url.startswith("jdbc:derby:")
+        return [name for name, kind in table.types.items() if is_derby and kind == TEXT]
+
     def _query(self, sql: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, f"({sql}) AS fetched", properties=self.options)
 
     def _ranges(self, table: Table, period: Period) -> list[str]:
         """Conditions that together select each row of `period` exactly once."""
-        wanted = period_condition(table, period)
+        wanted = period_condition(table.time_column, period)
         numeric_keys = [key for key in table.key if table.types[key] == BIGINT]
         if not table.time_column and not numeric_keys:
             return [wanted]
-        column = quoted([table.time_column or numeric_keys[0]])
+        column = f'"{table.time_column or numeric_keys[0]}"'
         extent = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table.name}"
         low, high = self._query(f"{extent} WHERE {wanted}").first()
         count = int(self.options["numPartitions"])
@@ -123,74 +124,3 @@ class Database:
             f"{column} >= {cuts[-1]}",
         ]
         return [f"({wanted}) AND ({condition})" for condition in ranges]
-
-
-class DatabaseTransaction:
-    """Collects changes. Their rows are uploaded at once; their statements run at the commit."""
-
-    def __init__(self, database: Database, scratch_tables: ExitStack) -> None:
-        self._database = database
-        self._scratch_tables = scratch_tables
-        self.statements: list[Statement] = []
-
-    def append(self, table: Table, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
-        """Insert `rows`, after deleting the stored rows that equal one in the `replacing` key."""
-        scratch, count = self._upload(table, rows)
-        if replacing:
-            same = " AND ".join(f'{scratch}."{key}" = {table.name}."{key}"' for key in replacing)
-            known = f"EXISTS (SELECT 1 FROM {scratch} WHERE {same})"
-            self.statements.append(Statement(f"DELETE FROM {table.name} WHERE {known}"))
-
-        # A task that was lost just after its upload is run again, so a row may be there twice.
-        values = ", ".join(self._comparable(name, table) for name in table.columns)
-        once = f'(SELECT DISTINCT "row_no", {values} FROM {scratch}) AS uploaded'
-        names = quoted(table.columns)
-        insert = f"INSERT INTO {table.name} ({names}) SELECT {names} FROM {once}"
-        self.statements.append(Statement(insert, count))
-
-    def delete(self, table: Table, period: Period, expected_rows: int | None = None) -> None:
-        """Delete the rows in `period`. With `expected_rows`, any other number fails the commit."""
-        sql = f"DELETE FROM {table.name} WHERE {period_condition(table, period)}"
-        self.statements.append(Statement(sql, expected_rows))
-
-    def _upload(self, table: Table, rows: DataFrame) -> tuple[str, int]:
-        """Put `rows`, each with a fixed `row_no`, into a new table that is dropped at the end."""
-        table.require_schema(rows.schema)
-        database, name = self._database, f"adtally_{uuid.uuid4().hex}"
-        numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()), "upload")
-        numbered.limit(0).write.jdbc(database.url, name, properties=database.options)
-        self._scratch_tables.callback(database.execute, [Statement(f"DROP TABLE {name}")])
-        numbered.write.jdbc(database.url, name, mode="append", properties=database.options)
-        return name, numbered.count()
-
-    def _comparable(self, column: str, table: Table) -> str:
-        """A scratch column that DISTINCT accepts. In Derby, Spark stores text as large objects."""
-        if table.types[column] == TEXT and self._database.url.startswith("jdbc:derby:"):
-            return f'CAST("{column}" AS VARCHAR(32672)) AS "{column}"'
-        return f'"{column}"'
-
-
-def quoted(columns: Iterable[str]) -> str:
-    return ", ".join(f'"{name}"' for name in columns)
-
-
-def sql_value(value: int | datetime) -> str:
-    """A number or a time as a literal that every JDBC connector understands."""
-    return f"{{ts '{value}'}}" if isinstance(value, datetime) else str(value)
-
-
-def period_condition(table: Table, period: Period) -> str:
-    """The SQL condition for the rows of `table` that lie in `period`."""
-    if period == ALL_TIME:
-        return "1 = 1"
-    time = quoted([table.time_column])
-    choices = [f"{time} IS NULL"] if period.undated else []
-    for interval in period.intervals:
-        bounds = {">=": interval.start, "<": interval.end}
-        tests = [
-            f"{time} {comparison} {sql_value(bound)}"
-            for comparison, bound in bounds.items()
-            if bound not in (datetime.min, datetime.max)
-        ]
-        choices.append(" AND ".join(tests) or f"{time} IS NOT NULL")
-    return " OR ".join(choices) or "1 = 0"

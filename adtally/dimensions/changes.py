@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from adtally.dimensions.merge import CHANGE_TIME, MergePlan
 from adtally.functions.time import micros, slot_number
+from adtally.operators.compare import describe_pairs, pair_by_key
 from adtally.operators.constraints import not_null
-from adtally.operators.periods import validity_periods
+from adtally.operators.skew import has_hot_key
+from adtally.operators.timelines import validity_periods
 
 
 def preview_changes(plan: MergePlan) -> DataFrame:
@@ -18,18 +20,14 @@ def preview_changes(plan: MergePlan) -> DataFrame:
 
     The kind is 'insert', 'unchanged', 'overwrites_newer' or 'update': the first that applies.
     """
-    keys = list(plan.job.keys)
-    values = [name for name in plan.stored.columns if name not in keys]
-    new = plan.winners().select(*keys, F.struct(*plan.stored.columns).alias("new"))
-    old = plan.stored.select(*keys, F.struct(*plan.stored.columns).alias("old"))
+    pairs = pair_by_key(plan.stored, plan.winners(), plan.job.keys, "right")
     kind = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("old") == F.col("new"), "unchanged")
         .when(F.col(f"old.{CHANGE_TIME}") > F.col(f"new.{CHANGE_TIME}"), "overwrites_newer")
         .otherwise("update")
     )
-    sides = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in values]
-    return new.join(old, keys, "left").select(*keys, kind.alias("change_kind"), *sides)
+    return describe_pairs(pairs, plan.job.keys, kind)
 
 
 def key_conflicts(staged: DataFrame, key: str = "id") -> DataFrame:
@@ -87,5 +85,5 @@ def label_versions(stored: DataFrame, staged: DataFrame, label: str) -> DataFram
 def label_history(stored: DataFrame, staged: DataFrame, label: str) -> DataFrame:
     """The periods in which each id kept one label: the history that merges overwrite."""
     dated = label_versions(stored, staged, label).where(not_null(CHANGE_TIME))
-    periods = validity_periods(dated, ["id"], CHANGE_TIME, label)
+    periods = validity_periods(dated, ["id"], CHANGE_TIME, label, busy=has_hot_key(staged, ["id"]))
     return periods.withColumn("is_current", F.col("valid_to").isNull())

@@ -18,6 +18,7 @@ from adtally.intervals import Interval, Outcome, Runs
 from adtally.operators.constraints import not_null, require_key
 from adtally.operators.dedup import first_per_key, rows_of_lone_keys
 from adtally.operators.joins import in_intervals, outside_intervals
+from adtally.operators.skew import salted_join
 from adtally.operators.upsert import newer_than_stored, upsert
 from adtally.session import materialize
 from adtally.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -71,11 +72,12 @@ def apply_merge(tx: Transaction, plan: MergePlan) -> None:
     job = plan.job
     if not plan.succeeded:
         return
-    steps = [
-        lambda: tx.overwrite(job.destination, upsert(plan.stored, plan.winners(), job.keys)),
-        lambda: tx.append(job.log, plan.audit()),
-        lambda: tx.delete(job.staging, plan.consumed),
-    ]
+
+    def store_and_log() -> None:
+        tx.overwrite(job.destination, upsert(plan.stored, plan.winners(), job.keys))
+        tx.append(job.log, plan.audit(written=tx.read(job.destination)))
+
+    steps = [store_and_log, lambda: tx.delete(job.staging, plan.consumed)]
     if job.null_keys == "set_aside":
         steps.append(lambda: tx.append(rejects_of(job.staging), plan.set_aside()))
     tx.side_by_side(*steps)
@@ -90,8 +92,10 @@ def merge_whole_staging(warehouse: Warehouse, job: Merge) -> None:
     with warehouse.transaction(job.destination) as tx:
         stored, staged = tx.read(job.destination), tx.read(job.staging)
         winners = first_per_key(staged.where(not_null(*job.keys)), job.keys, order)
-        tx.overwrite(job.destination, upsert(stored, winners, job.keys))
-        tx.append(rejects_of(job.staging), null_key_rejects(staged, job))
+        tx.side_by_side(
+            lambda: tx.overwrite(job.destination, upsert(stored, winners, job.keys)),
+            lambda: tx.append(rejects_of(job.staging), null_key_rejects(staged, job)),
+        )
         tx.delete(job.staging)
 
 
@@ -113,9 +117,12 @@ def load_unambiguous_changes(
             require_key(staged, job.keys, job.staging.name)
         lone = materialize(rows_of_lone_keys(staged.select(columns), job.keys), "lone-changes")
         reason = F.when(not_null(*job.keys), "repeated key").otherwise("null key")
-        refused = staged.join(lone, list(job.keys), "left_anti")
-        tx.append(rejects_of(job.staging), refused.withColumn("reject_reason", reason))
-        tx.overwrite(job.destination, upsert(stored, job.destination.conform(lone), job.keys))
+        refused = salted_join(staged, lone.select(*job.keys), job.keys, "left_anti")
+        loaded = job.destination.conform(lone)
+        tx.side_by_side(
+            lambda: tx.append(rejects_of(job.staging), refused.withColumn("reject_reason", reason)),
+            lambda: tx.overwrite(job.destination, upsert(stored, loaded, job.keys)),
+        )
         tx.delete(job.staging)
 
 

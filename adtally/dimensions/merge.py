@@ -7,6 +7,7 @@ them one by one: a key simply ends with the winner of the last run that took it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal, get_args
@@ -23,6 +24,8 @@ from adtally.operators.stacking import count_per, stack
 from adtally.operators.upsert import newer_than_stored
 from adtally.tables import TIME, Table, merge_log_of
 
+log = logging.getLogger(__name__)
+
 CHANGE_TIME = "updated_at"
 RUN = "_run_start"
 
@@ -125,30 +128,39 @@ class MergePlan:
         """The consumed rows that can't be stored, with the reason."""
         return null_key_rejects(self.staged.where(self.consumed.contains(CHANGE_TIME)), self.job)
 
-    def audit(self) -> DataFrame:
+    def audit(self, written: DataFrame) -> DataFrame:
         """One row per run: the keys it took, and the rows in its scope right after it.
 
-        The latter are the rows that the run stored, plus the original rows in its scope that
-        neither it nor an earlier run has replaced.
+        The last run's rows are counted in the destination as it was `written`, so that a faulty
+        write shows in the log. The states after earlier runs are never stored, only derived.
         """
-        job, keys = self.job, self.job.keys
+        job, runs = self.job, self.succeeded
         winning_time = (F.min if job.keep == "earliest" else F.max)(CHANGE_TIME)
-        taken = self._changes().groupBy(*keys, RUN).agg(winning_time.alias("_winning_time"))
-        applied = self._effective(taken.withColumn(CHANGE_TIME, F.col("_winning_time")))
+        taken = self._changes().groupBy(*job.keys, RUN).agg(winning_time.alias("_winning_time"))
+        taken = taken.withColumn(CHANGE_TIME, F.col("_winning_time"))
+        last = Runs(runs.starts[-1:], runs.step)
+        in_scope = job.with_run(written, last).select(RUN)
+        if earlier := runs.without(last):
+            in_scope = stack(in_scope, self._rows_after(earlier, taken))
+
+        starts = runs.to_frame(self.stored.sparkSession).select(F.col("started_at").alias(RUN))
+        counts = count_per(starts, staging_count=taken, query_count=in_scope)
+        bounds = {"started_at": F.col(RUN), "end_at": F.col(RUN) + F.lit(runs.step)}
+        return job.log.conform(counts.withColumns(bounds))
 
-        replaced = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
+    def _rows_after(self, runs: Runs, taken: DataFrame) -> DataFrame:
+        """The `RUN` of each row that lies in the scope of one of `runs` right after it.
+
+        Those are the rows that the run stored, plus the original rows in its scope that neither it
+        nor an earlier run has replaced.
+        """
+        applied = self._effective(taken)
+        replaced = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.job.keys]
         replaced.append(F.col(f"new.{RUN}") <= F.col(f"old.{RUN}"))
-        originals = job.with_run(self.stored, self.succeeded).alias("old")
+        originals = self.job.with_run(self.stored, runs).alias("old")
         surviving = originals.join(applied.alias("new"), replaced, "left_anti")
-
-        runs = self.succeeded.to_frame(self.stored.sparkSession)
-        counts = count_per(
-            runs.select(F.col("started_at").alias(RUN)),
-            staging_count=taken,
-            query_count=stack(applied.select(RUN), surviving.select(RUN)),
-        )
-        bounds = {"started_at": F.col(RUN), "end_at": F.col(RUN) + F.lit(self.succeeded.step)}
-        return job.log.conform(counts.withColumns(bounds))
+        stored = applied.where(self.job.scope(runs).contains(CHANGE_TIME))
+        return stack(stored.select(RUN), surviving.select(RUN))
 
     def _changes(self) -> DataFrame:
         return self.job.with_run(self.staged.where(not_null(*self.job.keys)), self.succeeded)
@@ -172,6 +184,8 @@ def plan_merge(job: Merge, runs: Runs, stored: DataFrame, staged: DataFrame) ->
     if failed and job.stop_at_failure:
         failed = Runs(failed.starts[:1], runs.step)
         runs = runs.where(lambda run: run.start < failed.starts[0])
+    for run in failed:
+        log.warning("not merging %s: %s has a null key there", run, job.staging.name)
     return MergePlan(job, runs.without(failed), failed, stored, staged)
 
 

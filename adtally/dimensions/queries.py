@@ -14,9 +14,10 @@ from adtally.dimensions.drill import rehearse_recovery
 from adtally.dimensions.merge import CHANGE_TIME, Merge
 from adtally.functions.time import HOUR
 from adtally.intervals import Interval, Runs
+from adtally.operators.compare import changed_rows
 from adtally.operators.dedup import first_per_key, rows_at_max
 from adtally.operators.stacking import stack_named
-from adtally.schedules import FORTNIGHT, HOURLY_RUNS, HOURLY_START, ONE_DAY, ONE_HOUR
+from adtally.schedules import FIRST_HOUR, FORTNIGHT, HOURLY_RUNS, HOURLY_START, ONE_DAY, ONE_HOUR
 from adtally.sources.datasets import open_tables, working_copy
 from adtally.sources.warehouse import Warehouse
 from adtally.tables import (
@@ -56,7 +57,12 @@ def unit_upsert_hourly(
 
 def lineitem_upsert_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items after the hourly job's first run, which also loads the older backlog."""
-    return lineitem_upsert_hourly(spark, data_dir, Interval(HOURLY_START, HOURLY_START + HOUR))
+    return lineitem_upsert_hourly(spark, data_dir, FIRST_HOUR)
+
+
+def unit_upsert_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units after the hourly job's first run, which also loads the older backlog."""
+    return unit_upsert_hourly(spark, data_dir, FIRST_HOUR)
 
 
 def lineitem_upsert_catch_up(
@@ -75,6 +81,24 @@ def failed_merge_recovery(
     return warehouse.read(LINEITEMS)
 
 
+def lineitem_upsert_out_of_order(
+    spark: SparkSession, data_dir: str, runs: Runs = HOURLY_RUNS
+) -> DataFrame:
+    """The line items after merging recent hours first and older ones later; none goes back."""
+    job = replace(LINEITEM_MERGE, only_if_newer=True)
+    warehouse = working_copy(spark, data_dir, LINEITEMS, LINEITEM_STAGING)
+    for half in reversed(runs.batches(len(runs) // 2 + 1)):
+        jobs.merge_runs(warehouse, job, half)
+    return warehouse.read(LINEITEMS)
+
+
+def lineitem_change_feed(spark: SparkSession, data_dir: str, runs: Runs = HOURLY_RUNS) -> DataFrame:
+    """The net inserts and updates of many merges, for consumers that keep a copy of line items."""
+    before = open_tables(spark, data_dir).read(LINEITEMS)
+    after = _merged_copy(spark, data_dir, LINEITEM_MERGE, runs).read(LINEITEMS)
+    return changed_rows(before, after, LINEITEMS.key)
+
+
 def upsert_audit_log(spark: SparkSession, data_dir: str, runs: Runs = HOURLY_RUNS) -> DataFrame:
     """The audit rows of many hourly line item merges: ids staged against rows stored."""
     return _merged_copy(spark, data_dir, LINEITEM_MERGE, runs).read(LINEITEM_LOG)

@@ -10,7 +10,7 @@ class SchemaError(JobError):
 
 
 class ConstraintError(JobError):
-    """Rows would break a table's key or lie outside the interval being loaded."""
+    """Rows would break a table's key, or aren't the rows that a check expects."""
 
 
 class IntervalError(JobError, ValueError):

@@ -15,15 +15,21 @@ from pyspark.sql import functions as F
 MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1)
 
 # A mart day runs from 15:00 UTC up to the next 15:00.
 DAY_OFFSET = timedelta(hours=15)
 
 
+def duration_text(length: timedelta) -> str:
+    """A length of time in the words that windows, watermarks and interval literals take."""
+    return f"{length // MICROSECOND} microseconds"
+
+
 def sql_literal(value: datetime | timedelta) -> str:
     """A zone-less timestamp or a length of time as Spark SQL."""
     if isinstance(value, timedelta):
-        return f"INTERVAL '{value // MICROSECOND} microseconds'"
+        return f"INTERVAL '{duration_text(value)}'"
     return f"TIMESTAMP_NTZ '{value}'"
 
 
@@ -51,8 +57,14 @@ def floor_time(time: str, step: timedelta, anchor: datetime = datetime.min) -> C
 
 
 def hour_start(time: str) -> Column:
-    """The start of the clock hour that `time` lies in."""
-    return floor_time(time, HOUR)
+    """The start of the clock hour that `time` lies in.
+
+    Every fact passes through this, so it is a tumbling window, which Spark computes several times
+    faster than `floor_time`. A projection or grouping can hold it for only one column, though.
+    """
+    # A window drops rows without a time, so it is shown a stand-in for null.
+    hour = F.window(F.coalesce(time, moment(EPOCH)), "1 hour")
+    return F.when(F.isnotnull(time), hour.start)
 
 
 def day_start(time: str) -> Column:

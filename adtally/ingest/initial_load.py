@@ -1,4 +1,4 @@
-"""Creating a warehouse's tables from a folder of Parquet exports."""
+"""Creating a warehouse's tables from a folder of Parquet exports, or from a database."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.database.connection import Database
 from adtally.operators.constraints import not_null, overlong_text, require_key
 from adtally.operators.stacking import count_per, stack_named
+from adtally.session import materialize
 from adtally.sources.warehouse import Transaction, Warehouse
 from adtally.tables import CORE_TABLES, TEXT_LIMITS, Table, rejects_of
 
@@ -23,8 +25,24 @@ def load_warehouse(
     columns or types, or breaks its table's key, no table changes. Returns each table's rows read,
     rejected and stored.
     """
-    spark = warehouse.spark
-    exports = [_read_export(spark, folder, table) for table in tables]
+    exports = [_read_export(warehouse.spark, folder, table) for table in tables]
+    return _load_tables(warehouse, tables, exports)
+
+
+def load_from_database(
+    warehouse: Warehouse, database: Database, tables: Sequence[Table] = CORE_TABLES
+) -> DataFrame:
+    """`load_warehouse` from the tables of the same names in a database.
+
+    Each table is fetched once, but not all at the same moment, so pause the jobs that change them.
+    """
+    exports = [materialize(database.read(table), table.name) for table in tables]
+    return _load_tables(warehouse, tables, exports)
+
+
+def _load_tables(
+    warehouse: Warehouse, tables: Sequence[Table], exports: Sequence[DataFrame]
+) -> DataFrame:
     with warehouse.transaction() as tx:
         tx.side_by_side(*(partial(_load_table, tx, *load) for load in zip(tables, exports)))
 
@@ -33,7 +51,7 @@ def load_warehouse(
 
     stored = warehouse.snapshot()
     return count_per(
-        spark.tvf.explode(F.lit([table.name for table in tables])).toDF("table_name"),
+        warehouse.spark.tvf.explode(F.lit([table.name for table in tables])).toDF("table_name"),
         rows_read=by_table(exports),
         rows_rejected=by_table(stored.read(rejects_of(table)) for table in tables),
         rows_stored=by_table(stored.read(table) for table in tables),

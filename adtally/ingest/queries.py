@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.ingest.initial_load import load_warehouse
+from adtally.ingest.verification import compare_tables
 from adtally.session import scratch_folder
+from adtally.sources.datasets import open_tables
 from adtally.sources.warehouse import Warehouse
 
 
 def warehouse_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows read, rejected and stored when all ten tables are loaded into a new warehouse."""
     return load_warehouse(Warehouse(spark, scratch_folder(spark, "warehouse")), data_dir)
+
+
+def warehouse_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and day, whether a newly loaded warehouse holds exactly the rows of its source."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    load_warehouse(warehouse, data_dir)
+    return compare_tables(open_tables(spark, data_dir), warehouse.snapshot())

@@ -48,6 +48,10 @@ class Interval:
     def contains(self, time: str) -> Column:
         return Period((self,)).contains(time)
 
+    def extended(self, extra: timedelta) -> Interval:
+        """This interval with a later end, which is open if the calendar ends sooner."""
+        return Interval(self.start, self.end + min(extra, datetime.max - self.end))
+
     def every(self, step: timedelta) -> Runs:
         """Cut this interval into runs of length `step`."""
         if step <= timedelta(0) or self.length % step:

@@ -14,8 +14,9 @@ from adtally.functions.measures import money_sum
 from adtally.functions.time import hour_start
 from adtally.intervals import ALL_TIME, Period
 from adtally.operators.constraints import not_null
-from adtally.operators.joins import asof_join
-from adtally.operators.stacking import stack_named
+from adtally.operators.skew import has_hot_key
+from adtally.operators.stacking import stack, stack_named
+from adtally.operators.timelines import asof_join
 from adtally.sources.warehouse import Snapshot
 from adtally.tables import BIGINT, CLICKS, IMPRESSIONS, LINEITEM, MART, UNIT, Dimension, schema_of
 
@@ -111,11 +112,20 @@ def point_in_time_rows(
     and a fact that is older than every version of one of its ids is left out.
     """
     instant = ["created_at", "lineitem_id", "unit_id"]
-    rows = facts.where(not_null(*instant)).groupBy(instant).agg(*measure_sums())
+    facts = facts.where(not_null(*instant)).select(*instant, *MEASURES)
+    timelines, both_busy = [], F.lit(True)
     for dimension, versions in ((LINEITEM, lineitem_versions), (UNIT, unit_versions)):
         key, label = dimension.fact_key, dimension.label
         versions = versions.withColumnsRenamed({"id": key, "updated_at": "created_at"})
-        rows = asof_join(rows, versions, [key], "created_at", into=f"{label}_version")
-        rows = rows.withColumn(label, F.col(f"{label}_version.{label}"))
-    matched = rows.where(not_null("revenue_type_version", "unit_type_version"))
-    return hourly_totals(matched, "revenue_type", "unit_type").select(LOADED_COLUMNS)
+        busy = has_hot_key(stack(facts, versions), [key])
+        timelines.append((versions, key, label, busy))
+        both_busy &= busy
+
+    # A mass of copies makes both of its ids busy, so only such facts need combining beforehand.
+    combined = facts.where(both_busy).groupBy(instant).agg(*measure_sums())
+    rows = stack(facts.where(~both_busy), combined)
+    for versions, key, label, busy in timelines:
+        rows = asof_join(rows, versions, [key], "created_at", into="version", busy=busy)
+        rows = rows.where(not_null("version")).withColumn(label, F.col("version")[label])
+        rows = rows.drop("version")
+    return hourly_totals(rows, "revenue_type", "unit_type").select(LOADED_COLUMNS)

@@ -14,7 +14,7 @@ from adtally.intervals import Interval, Outcome, Runs
 from adtally.mart.build import mart_rows, read_facts, separate_mart_rows
 from adtally.operators.stacking import count_per
 from adtally.sources.warehouse import Transaction, Warehouse
-from adtally.tables import LINEITEMS, MART, MART_LOG, UNITS, Table, load_log_of
+from adtally.tables import CLICKS, IMPRESSIONS, LINEITEMS, MART, MART_LOG, UNITS, Table, load_log_of
 
 # How long after an interval's end its logs are taken to be complete.
 LOG_DELAY = timedelta(seconds=3600)
@@ -41,11 +41,30 @@ def load_mart(
             return Outcome(skipped=tuple(runs))
         due = runs.without(clean_runs(tx.read(MART_LOG), runs)) if resume else runs
         if due:
-            rows = mart_rows(read_facts(tx, due.period), tx.read(LINEITEMS), tx.read(UNITS))
-            replace_and_log(tx, MART, due, MART.conform(rows))
+            _load(tx, due)
     return Outcome(succeeded=tuple(due), skipped=tuple(runs.without(due)))
 
 
+def reload_without_repeats(
+    warehouse: Warehouse, days: Runs, *, now: datetime | None = None
+) -> Outcome:
+    """Keep one of each group of identical facts in `days`, and load those days of the mart anew.
+
+    Facts and mart change in one commit, so they never disagree. A second run changes neither.
+    """
+    require_loadable(days, LOG_DELAY, now)
+    with warehouse.transaction() as tx:
+        for table in (IMPRESSIONS, CLICKS):
+            tx.delete(table, days.period, sparing=tx.read(table, days.period).distinct())
+        _load(tx, days)
+    return Outcome(succeeded=tuple(days))
+
+
+def _load(tx: Transaction, runs: Runs) -> None:
+    rows = mart_rows(read_facts(tx, runs.period), tx.read(LINEITEMS), tx.read(UNITS))
+    replace_and_log(tx, MART, runs, MART.conform(rows))
+
+
 def append_to_mart(
     warehouse: Warehouse,
     interval: Interval,

@@ -96,6 +96,15 @@ def mart_resume(spark: SparkSession, data_dir: str, runs: Runs = DAILY_RUNS) ->
     return warehouse.read(MART)
 
 
+def mart_reload_without_repeats(
+    spark: SparkSession, data_dir: str, days: Runs = DAILY_RUNS
+) -> DataFrame:
+    """The mart's rows of many days after repeated log rows were removed from their facts."""
+    warehouse = working_copy(spark, data_dir, MART, *_LOAD_INPUTS)
+    jobs.reload_without_repeats(warehouse, days)
+    return warehouse.read(MART, days.period)
+
+
 def mart_legacy_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mart filled by appending loads, converted to one row per hour, line item and unit."""
     warehouse = working_copy(spark, data_dir, MART)

@@ -18,7 +18,6 @@ from adtally.functions.measures import ratio, total
 from adtally.models.click_probability import ClickRateModel, with_types
 from adtally.models.factors import pair_totals, shrunk_ratio
 from adtally.operators.dedup import top_per_key
-from adtally.operators.joins import lookup
 from adtally.operators.ranking import with_position
 from adtally.operators.stacking import stack
 from adtally.session import materialize

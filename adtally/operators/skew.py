@@ -1,27 +1,49 @@
-"""Finding the keys that hold a large share of the rows, and joining in spite of them."""
+"""Finding the keys that hold a large share of the rows, and joining in spite of them.
+
+Which keys count as hot decides only how work is spread over tasks, never what it returns.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.sketches import task_group
 from adtally.operators.constraints import not_null
 
-# With this many counters, an estimated frequency is off by less than 0.03% of all rows.
-_COUNTERS = 10_000
-SMALLEST_SHARE = 0.001
+# No smaller share is looked for, so about 10,000 values at most are ever heavy.
+SMALLEST_SHARE = 0.0001
+
+# This many counters per possible heavy value keep an estimate's error below a seventh of the share.
+_COUNTERS_PER_VALUE = 20
+
+# One task easily handles a key with fewer rows than this, whatever its share.
+HOT_ROWS = 10_000
+
+_ROWS_PER_SALT = 2_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Values of `keys` that are too large for one task: the hash of each, and about its rows."""
 
-# A key with at least `HOT_ROWS` gets about one salt per `_ROWS_PER_SALT`, up to `_MOST_SALTS`.
-HOT_ROWS = 50_000
-_ROWS_PER_SALT = 5_000
-_MOST_SALTS = 4_096
+    keys: Sequence[str]
+    row_counts: Mapping[int, int]
 
-# The hash of each hot key, and about how many rows have it.
-HotKeys = dict[int, int]
+    def __bool__(self) -> bool:
+        return bool(self.row_counts)
+
+    def matches(self) -> Column:
+        """Whether a row has one of these keys. It is never null."""
+        if not self:
+            return F.lit(False)
+        # As text, thousands of literals reach the JVM in one call rather than in one each.
+        columns = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, self.row_counts))})")
 
 
 def heavy_values(rows: DataFrame, share: float) -> DataFrame:
@@ -37,7 +59,8 @@ def heavy_values(rows: DataFrame, share: float) -> DataFrame:
         F.struct(F.lit(name).alias("key_column"), F.col(name).alias("key_value"))
         for name in rows.columns
     ]
-    size = F.lit(_COUNTERS)
+    most_values = math.ceil(1 / share)
+    size = F.lit(_COUNTERS_PER_VALUE * most_values)
     counters = (
         rows.select(F.inline(F.array(cells)))
         .groupBy("key_column", task_group())
@@ -51,7 +74,7 @@ def heavy_values(rows: DataFrame, share: float) -> DataFrame:
             F.call_function("approx_top_k_combine", "counters", size).alias("counters"),
         )
     )
-    leaders = F.call_function("approx_top_k_estimate", "counters", F.lit(2 * math.ceil(1 / share)))
+    leaders = F.call_function("approx_top_k_estimate", "counters", F.lit(2 * most_values))
     return (
         counters.select("*", F.inline(leaders).alias("key_value", "estimated_rows"))
         .where(not_null("key_value") & (F.col("estimated_rows") / F.col("rows") >= share))
@@ -59,6 +82,28 @@ def heavy_values(rows: DataFrame, share: float) -> DataFrame:
     )
 
 
+def find_hot_keys(
+    rows: DataFrame, key_lists: Sequence[Sequence[str]], hot_rows: int = HOT_ROWS
+) -> list[HotKeys]:
+    """For each list of key columns, the values that would fill half a shuffle partition alone.
+
+    One scan of the key columns serves all lists, and `SMALLEST_SHARE` bounds what is fetched.
+    """
+    share = max(0.5 / _shuffle_partitions(rows), SMALLEST_SHARE)
+    hashes = rows.select([F.xxhash64(*keys).alias(str(no)) for no, keys in enumerate(key_lists)])
+    heavy = heavy_values(hashes, share).where(F.col("estimated_rows") >= hot_rows).collect()
+    return [
+        HotKeys(keys, {value: count for column, value, count in heavy if column == str(no)})
+        for no, keys in enumerate(key_lists)
+    ]
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's `keys` have a value that is hot in `rows`."""
+    (hot,) = find_hot_keys(rows, [keys])
+    return hot.matches()
+
+
 def salted_joins(
     rows: DataFrame,
     lookups: Sequence[tuple[DataFrame, Sequence[str]]],
@@ -68,15 +113,16 @@ def salted_joins(
     """Join unaggregated `rows` to each of `lookups`, a DataFrame and its keys, in turn.
 
     Adaptive execution sees skew in compressed bytes, and a mass of identical rows compresses to
-    almost nothing. So unless a side is small, one scan of the key columns finds the hot keys. Their
-    rows are spread over salts, and only their lookup rows are repeated. `how` is "inner" or one of
-    the left joins, and keys have the same types on both sides. The result is that of plain joins.
+    almost nothing. So unless all lookups are small enough to be broadcast, the rows of hot keys are
+    spread over salts, and only their lookup rows are repeated. `how` is "inner" or one of the left
+    joins, and keys have the same types on both sides. The result is that of plain joins.
     """
-    hot_keys = [{} for _ in lookups]
-    if not _fits_broadcast(rows) and not all(_fits_broadcast(other) for other, _ in lookups):
-        hot_keys = _hot_keys(rows, [keys for _, keys in lookups], hot_rows)
+    if all(_fits_broadcast(other) for other, _ in lookups):
+        hot_keys = [HotKeys(keys, {}) for _, keys in lookups]
+    else:
+        hot_keys = find_hot_keys(rows, [keys for _, keys in lookups], hot_rows)
     for (other, keys), hot in zip(lookups, hot_keys):
-        rows = _salted(rows, other, keys, how, hot) if hot else rows.join(other, list(keys), how)
+        rows = _salted(rows, other, hot, how) if hot else rows.join(other, list(keys), how)
     return rows
 
 
@@ -87,32 +133,23 @@ def salted_join(
     return salted_joins(rows, [(other, keys)], how)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's estimate of `rows` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_keys(rows: DataFrame, key_lists: Sequence[Sequence[str]], hot_rows: int) -> list[HotKeys]:
-    """The hot values of each key. There are at most about 1 / `SMALLEST_SHARE` per key."""
-    hashes = rows.select([F.xxhash64(*keys).alias(str(no)) for no, keys in enumerate(key_lists)])
-    heavy = heavy_values(hashes, SMALLEST_SHARE).where(F.col("estimated_rows") >= hot_rows)
-    found: list[HotKeys] = [{} for _ in key_lists]
-    for row in heavy.collect():
-        found[int(row.key_column)][row.key_value] = row.estimated_rows
-    return found
-
-
-def _salted(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: HotKeys
-) -> DataFrame:
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    salts = min(max(hot.values()) // _ROWS_PER_SALT + 2, _MOST_SALTS)
+def _salted(rows: DataFrame, other: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+    salts = min(max(hot.row_counts.values()) // _ROWS_PER_SALT, _shuffle_partitions(rows)) + 2
     # Unlike a random number, a row's partition is the same when a lost task is run again.
-    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), salts)).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    own_salt = F.when(hot.matches(), F.pmod(F.spark_partition_id(), salts)).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(hot.matches(), salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", own_salt)
-        .join(other.withColumn("_salt", all_salts), [*keys, "_salt"], how)
+        .join(other.withColumn("_salt", all_salts), [*hot.keys, "_salt"], how)
         .drop("_salt")
     )

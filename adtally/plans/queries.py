@@ -13,6 +13,7 @@ from adtally.plans.refresh import refresh_warehouse
 from adtally.plans.runner import run_job
 from adtally.schedules import DAILY_RUNS, FORTNIGHT
 from adtally.sources.datasets import working_copy
+from adtally.sources.maintenance import compact
 from adtally.tables import (
     CLICKS,
     DIMENSIONS,
@@ -54,9 +55,11 @@ def spec_sql_transform_load(
 ) -> DataFrame:
     """Hourly impressions and users per unit type, loaded day by day from a job file's SQL text.
 
-    The first day is then loaded again, which leaves the table as it was.
+    The first day is then loaded again, which leaves the table as it was. Impressions that don't
+    lie in day folders yet are put there first, so that each run reads only its own day.
     """
     warehouse = working_copy(spark, data_dir, IMPRESSIONS, UNITS)
+    compact(warehouse, IMPRESSIONS)
     jobs = load_jobs(BUNDLED_JOBS / "daily")
     name = "sql_transform_load_unit_type_audience"
     run_job(warehouse, jobs, name, within)

@@ -1,4 +1,4 @@
-"""Comparing the stored mart with the facts.
+"""Comparing the stored mart with the facts, and with its own earlier state.
 
 A load's own audit row compares a query with its result, so it can't notice facts that the joins
 lose or rows that were loaded twice. These checks start from the facts again.
@@ -17,6 +17,7 @@ from adtally.functions.time import day_start, hour_start
 from adtally.mart.build import MART_KEY, MEASURES, measure_sums, with_labels_if_known
 from adtally.operators.constraints import not_null
 from adtally.operators.stacking import stack_named
+from adtally.tables import MONEY
 
 _TOTALS = ("impressions", "clicks", "revenue")
 
@@ -86,6 +87,23 @@ def diff_rows(
     )
 
 
+def restatement(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The days and line items whose totals differ between two states of the mart.
+
+    A reload silently changes figures that may have been invoiced; `revenue_change` is the amount
+    to correct.
+    """
+    is_old = F.col("side") == "old"
+    totals = (
+        stack_named("side", {"old": old, "new": new})
+        .groupBy(day_start("data_at").alias("day_start"), "lineitem_id")
+        .agg(*_totals("old", is_old), *_totals("new", ~is_old))
+    )
+    before, after = (F.array([f"{side}_{t}" for t in _TOTALS]) for side in ("old", "new"))
+    change = (F.col("new_revenue") - F.col("old_revenue")).cast(MONEY)
+    return totals.where(before != after).withColumn("revenue_change", change)
+
+
 def _totals(prefix: str, counts: Column) -> list[Column]:
     """The three measures added up over the rows for which `counts` holds, 0 if there are none."""
     impressions, clicks, revenue = (F.when(counts, F.col(name)) for name in MEASURES)

@@ -9,6 +9,7 @@ from adtally.dimensions.queries import UNIT_MERGE
 from adtally.functions.time import DAY, HOUR
 from adtally.intervals import Interval, Period, Runs
 from adtally.mart.build import read_facts
+from adtally.mart.jobs import load_mart
 from adtally.operators.joins import in_intervals
 from adtally.operators.stacking import stack_named
 from adtally.quality import facts, mart
@@ -66,7 +67,7 @@ def mart_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     log = tables.read(MART_LOG)
     span = logged_span(log)
     # An hour that starts inside the span counts whole, even if the span ends within it.
-    whole_hours = Period.of(Interval(part.start, part.end + HOUR) for part in span.intervals)
+    whole_hours = Period.of(part.extended(HOUR) for part in span.intervals)
     lineitems, units, stored = tables.read(LINEITEMS), tables.read(UNITS), tables.read(MART, span)
     differences = mart.diff_rows(read_facts(tables, whole_hours), lineitems, units, stored)
     return in_intervals(differences, "data_at", log)
@@ -79,6 +80,14 @@ def mart_recheck(spark: SparkSession, data_dir: str, days: Runs = DAILY_RUNS) ->
     return warehouse.read(MART)
 
 
+def mart_restatement(spark: SparkSession, data_dir: str, days: Runs = DAILY_RUNS) -> DataFrame:
+    """How reloading `days` changes each line item's daily totals, and so what it is billed."""
+    warehouse = working_copy(spark, data_dir, IMPRESSIONS, CLICKS, LINEITEMS, UNITS, MART)
+    before = warehouse.read(MART, days.period)
+    load_mart(warehouse, days)
+    return mart.restatement(before, warehouse.read(MART, days.period))
+
+
 def audit_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled run of the three jobs: missing, repeated or mismatched, with a new count."""
     tables = open_tables(spark, data_dir)

@@ -11,8 +11,9 @@ from adtally.functions.measures import money_total, total
 from adtally.functions.time import HOUR, day_start, micros, slot_number
 from adtally.operators.components import component_roots
 from adtally.operators.constraints import not_null
-from adtally.operators.joins import asof_join, lookup
+from adtally.operators.joins import lookup
 from adtally.operators.skew import salted_join
+from adtally.operators.timelines import asof_join
 from adtally.session import materialize
 
 # A click can only answer an impression of the same user, line item and unit.
@@ -31,14 +32,16 @@ def attribute(
 ) -> DataFrame:
     """Every click with the time of the last impression at most `window` before it, and the delay.
 
-    Few impressions are ever clicked, so they are first thinned to those near a click. Clicks and
+    Few impressions are ever clicked, so they are first thinned to those near a click. That step
+    compares only hashes, as a chance match merely lets one more impression through. Clicks and
     impressions are never paired, and repeats of a click share one search.
     """
     moments = clicks.where(not_null(*EVENT)).select(EVENT).distinct()
     slot = slot_number("created_at", window)
-    near = moments.select(*EXPOSURE, F.explode(F.array(slot - 1, slot)).alias("slot")).distinct()
-    shown = impressions.where(not_null(*EVENT)).withColumn("slot", slot)
-    candidates = salted_join(shown, near, [*EXPOSURE, "slot"], "left_semi").select(EVENT).distinct()
+    own_slot, slot_before = F.xxhash64(*EXPOSURE, slot), F.xxhash64(*EXPOSURE, slot - 1)
+    near = clicks.select(F.explode(F.array(own_slot, slot_before)).alias("slot")).distinct()
+    shown = impressions.where(not_null(*EVENT)).withColumn("slot", own_slot)
+    candidates = salted_join(shown, near, ["slot"], "left_semi").select(EVENT).distinct()
 
     causes = (
         asof_join(moments, candidates, EXPOSURE, "created_at", into="shown")

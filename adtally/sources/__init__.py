@@ -1 +1 @@
-"""Reading and publishing tables: Parquet folders, the warehouse, CSV logs and databases."""
+"""Reading and publishing tables: Parquet folders, the warehouse and CSV logs."""

@@ -1,8 +1,8 @@
 """The CSV form in which logs are exported.
 
-A header names the table's columns in their order. Quotes inside a quoted field are doubled, and such
-a field may span lines. An unquoted empty field is null, a quoted one is empty text, and white space
-always counts.
+A header names the table's columns in their order. Quotes inside a quoted field are doubled, and
+such a field may span lines. An unquoted empty field is null, a quoted one is empty text, and white
+space always counts.
 """
 
 from __future__ import annotations

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.functions.time import DAY, DAY_OFFSET
+from adtally.functions.time import DAY, DAY_OFFSET, MICROSECOND
 from adtally.intervals import ALL_TIME, Interval, Period
 from adtally.tables import Table
 
@@ -20,8 +20,13 @@ UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def day_label(time: str) -> Column:
-    """The date on which the mart day of `time` starts. Day folders are named by it."""
-    return (F.col(time) - F.lit(DAY_OFFSET)).cast("date")
+    """The date on which the mart day of `time` starts. Day folders are named by it.
+
+    Placeholder times beyond either end of the calendar go with its first or last day.
+    """
+    day = (F.col(time) - F.lit(DAY_OFFSET)).cast("date")
+    first, last = (F.to_date(F.lit(end.isoformat())) for end in (date.min, date.max))
+    return F.when(day < first, first).when(day > last, last).otherwise(day)
 
 
 def labelled_days(labels: Iterable[str]) -> Period:
@@ -30,9 +35,20 @@ def labelled_days(labels: Iterable[str]) -> Period:
     return Period.of(map(_labelled_day, labels - {UNDATED}), undated=UNDATED in labels)
 
 
+def lies_in_one_day(period: Period) -> bool:
+    """Whether all times of `period` belong to the same mart day."""
+    if period.undated or not period.intervals:
+        return not period.intervals
+    first, last = period.intervals[0].start, period.intervals[-1].end - MICROSECOND
+    return len({(time - datetime.min - DAY_OFFSET) // DAY for time in (first, last)}) == 1
+
+
 def _labelled_day(label: str) -> Interval:
     start = datetime.fromisoformat(label) + DAY_OFFSET
-    return Interval(start, start + min(DAY, datetime.max - start))
+    return Interval(
+        datetime.min if start.date() == date.min else start,
+        datetime.max if start.date() == date.max else start + DAY,
+    )
 
 
 @dataclass(frozen=True)

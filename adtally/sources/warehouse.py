@@ -27,7 +27,14 @@ from adtally.errors import ConflictError, SchemaError
 from adtally.intervals import ALL_TIME, Period
 from adtally.sources.folders import Folder
 from adtally.sources.locks import hold_lock
-from adtally.sources.manifest import UNDATED, Manifest, Part, day_label, labelled_days
+from adtally.sources.manifest import (
+    UNDATED,
+    Manifest,
+    Part,
+    day_label,
+    labelled_days,
+    lies_in_one_day,
+)
 from adtally.tables import Table
 
 log = logging.getLogger(__name__)
@@ -170,7 +177,7 @@ class Transaction(Snapshot):
         for step in running:
             step.result()
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Part]:
+    def _write(self, table: Table, rows: DataFrame, one_day: bool = False) -> list[Part]:
         """Write `rows` to a new folder, without making them part of `table` yet."""
         table.require_schema(rows.schema)
         folder = self._warehouse.root / f"{table.name}/{uuid.uuid4().hex}"
@@ -179,9 +186,10 @@ class Transaction(Snapshot):
             rows.write.parquet(folder.path)
             parts = [Part(folder.path)]
         else:
-            # Rebalancing splits large days and joins small ones, so files come out of even size.
             by_day = rows.withColumn(_DAY_FOLDER, day_label(table.time_column))
-            by_day = by_day.hint("rebalance", _DAY_FOLDER)
+            if not one_day:
+                # This splits large days and joins small ones, so files come out of even size.
+                by_day = by_day.hint("rebalance", _DAY_FOLDER)
             by_day.write.partitionBy(_DAY_FOLDER).parquet(folder.path)
             names = folder.names(f"{_DAY_FOLDER}=*")
             parts = [Part(f"{folder.path}/{name}", name.partition("=")[2]) for name in names]
@@ -194,7 +202,8 @@ class Transaction(Snapshot):
         if cut:
             outside = self._scan(table, cut).where(~period.contains(table.time_column))
             rows = outside if rows is None else outside.unionByName(rows)
-        return [] if rows is None else self._write(table, rows)
+        one_day = lies_in_one_day(period) and all(part.day for part in cut)
+        return [] if rows is None else self._write(table, rows, one_day)
 
     def _apply(self, change: Callable[[Manifest], Manifest]) -> None:
         with self._changing:
@@ -213,10 +222,15 @@ class Warehouse:
         self.overlap_writes = overlap_writes
         self.root = Folder(spark, root)
         self._versions = self.root / "_versions"
+        self._known_version = 0
 
     def version(self) -> int:
-        """The number of commits so far."""
-        return int(self._versions.last_name("[0-9]*") or 0)
+        """The number of commits so far. They are listed once; later calls look only for newer."""
+        version = self._known_version or int(self._versions.last_name("[0-9]*") or 0)
+        while self._versions.exists(_version_name(version + 1)):
+            version += 1
+        self._known_version = version
+        return version
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as they are now, or as they were after an earlier commit."""

@@ -15,6 +15,7 @@ from adtally.functions.time import hour_start
 from adtally.operators.constraints import not_null
 from adtally.operators.dedup import first_per_key, new_rows
 from adtally.operators.stacking import stack, stack_named
+from adtally.operators.upsert import upsert
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
 from adtally.streaming.runtime import Landing, cached, start_stream
 from adtally.tables import (
@@ -58,13 +59,17 @@ def batch_log_of(table: Table) -> Table:
     return Table(f"{table.name}_batches", schema)
 
 
-def newest_rows(job: Merge, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each key's newest row among the stored ones and the changes that have a key and a time.
+def winning_changes(job: Merge, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes with a key and a time that are their key's newest row, stored ones included.
 
-    Both rank alike, so neither the order of arrival nor a repeat can alter the result.
+    Both rank alike, so neither the order of arrival nor a repeat can alter what is stored in the
+    end. Only the stored rows of changed keys are ranked, so a small batch shuffles little.
     """
-    usable = changes.where(not_null(*job.keys, CHANGE_TIME))
-    return first_per_key(stored.unionByName(usable), job.keys, replace(job, keep="latest").order())
+    keys, order = list(job.keys), replace(job, keep="latest").order()
+    latest = first_per_key(changes.where(not_null(*keys, CHANGE_TIME)), keys, order)
+    rivals = stack(stored.join(latest, keys, "left_semi"), latest.withColumn("_new", F.lit(True)))
+    newest = first_per_key(rivals, keys, [*order, F.asc_nulls_first("_new")])
+    return newest.where("_new").select(stored.columns)
 
 
 def follow_changes(warehouse: Warehouse, landing: Landing, job: Merge) -> StreamingQuery:
@@ -81,10 +86,13 @@ def follow_changes(warehouse: Warehouse, landing: Landing, job: Merge) -> Stream
             F.max(CHANGE_TIME).alias("last_updated_at"),
         )
         rejects = batch.where(~is_usable).withColumn("reject_reason", reason)
-        with cached(batch):
-            tx.overwrite(job.destination, newest_rows(job, tx.read(job.destination), batch))
-            tx.append(rejects_of(job.staging), rejects)
-            tx.append(batch_log_of(job.destination), audit)
+        stored = tx.read(job.destination)
+        with cached(winning_changes(job, stored, batch)) as winners:
+            tx.side_by_side(
+                lambda: tx.overwrite(job.destination, upsert(stored, winners, job.keys)),
+                lambda: tx.append(rejects_of(job.staging), rejects),
+                lambda: tx.append(batch_log_of(job.destination), audit),
+            )
 
     changes = landing.stream(job.staging)
     return start_stream(changes, warehouse, job.destination.name, apply, landing.every)

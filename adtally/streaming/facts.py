@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.time import MICROSECOND, hour_start, micros, slot_number
+from adtally.functions.time import (
+    EPOCH,
+    MICROSECOND,
+    duration_text,
+    hour_start,
+    micros,
+    slot_number,
+)
 from adtally.mart.build import MART_KEY, TOTALS_SCHEMA, measure_sums, pool_facts
 from adtally.mart.jobs import LOG_DELAY
 from adtally.operators.constraints import not_null
@@ -46,7 +53,7 @@ CLICK_MATCHES = Table(
 
 # Spark's first watermark is the start of 1970, which would drop the rows of a clock that was reset
 # to it. Event times therefore run 2000 years ahead: a watermark in 4022 is that date in 2022.
-_EVENT_TIME_OF_YEAR_ONE = (datetime(2001, 1, 1) - datetime(1970, 1, 1)) // MICROSECOND
+_EVENT_TIME_OF_YEAR_ONE = (datetime(2001, 1, 1) - EPOCH) // MICROSECOND
 
 
 def _event_time() -> Column:
@@ -55,8 +62,7 @@ def _event_time() -> Column:
 
 
 def _with_watermark(rows: DataFrame, name: str, delay: timedelta) -> DataFrame:
-    timed = rows.withColumn(name, _event_time())
-    return timed.withWatermark(name, f"{delay // MICROSECOND} microseconds")
+    return rows.withColumn(name, _event_time()).withWatermark(name, duration_text(delay))
 
 
 def _start_appending(

@@ -6,6 +6,8 @@ days that they fall in. No watermark is needed, and no row is ever too late.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from adtally.mart.build import (
     MEASURES,
     TOTALS_SCHEMA,
     hourly_totals,
+    mart_rows,
     measure_sums,
     pool_facts,
     with_labels,
@@ -23,9 +26,10 @@ from adtally.mart.build import (
 )
 from adtally.mart.repair import apply_labels
 from adtally.operators.constraints import not_null
-from adtally.operators.stacking import stack_named
+from adtally.operators.stacking import stack, stack_named
+from adtally.operators.upsert import upsert
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
-from adtally.streaming.dimensions import newest_rows
+from adtally.streaming.dimensions import winning_changes
 from adtally.streaming.runtime import Landing, cached, start_stream
 from adtally.tables import CLICKS, DIMENSIONS, IMPRESSIONS, LINEITEMS, MART, UNITS, Table
 
@@ -37,8 +41,8 @@ def maintain_mart(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     """Add each batch of facts to the mart. Those with an id that isn't stored are left out."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        with cached(hourly_totals(batch)) as totals:
-            _add_to_mart(tx, with_labels(totals, tx.read(LINEITEMS), tx.read(UNITS)))
+        with cached(mart_rows(batch, tx.read(LINEITEMS), tx.read(UNITS))) as rows:
+            _add_to_mart(tx, rows)
 
     return start_stream(_usable_facts(landing), warehouse, MART.name, apply, landing.every)
 
@@ -51,19 +55,18 @@ def maintain_warehouse(warehouse: Warehouse, landing: Landing) -> StreamingQuery
     """
     change_streams = {each.table.name: landing.stream(each.staging) for each in DIMENSIONS}
     rows = stack_named("stream", {"facts": _usable_facts(landing), **change_streams})
+    is_fact = F.col("stream") == "facts"
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        with cached(batch):
-            arrived = {row.stream for row in batch.select("stream").distinct().collect()}
-            changed = [dimension for dimension in DIMENSIONS if dimension.table.name in arrived]
-            for dimension in changed:
-                table, job = dimension.table, Merge(dimension.table, dimension.staging)
-                changes = batch.where(F.col("stream") == table.name).select(table.columns)
-                tx.overwrite(table, newest_rows(job, tx.read(table), changes))
-            if changed:
-                apply_labels(tx, tx.read(LINEITEMS), tx.read(UNITS))
-            totals = hourly_totals(batch.where(F.col("stream") == "facts"))
-            _publish_or_hold(tx, totals, review_held=bool(changed))
+        facts = batch.where(is_fact)
+        with cached(batch.where(~is_fact)) as changes:
+            if not changes.isEmpty():
+                _follow_changes(tx, changes)
+                facts = stack(facts, _take_held_totals(tx))
+        totals = with_labels_if_known(hourly_totals(facts), tx.read(LINEITEMS), tx.read(UNITS))
+        with cached(totals):
+            _add_to_mart(tx, totals.where("is_known"))
+            tx.append(HELD_TOTALS, totals.where(~F.col("is_known")).select(HELD_TOTALS.columns))
 
     return start_stream(rows, warehouse, "warehouse", apply, landing.every)
 
@@ -74,25 +77,33 @@ def _usable_facts(landing: Landing) -> DataFrame:
     return facts.where(not_null(*keys)).select(*keys, *MEASURES)
 
 
-def _publish_or_hold(tx: Transaction, totals: DataFrame, review_held: bool) -> None:
-    """Add the totals with known ids to the mart, and hold the others back.
-
-    With `review_held`, the days of held totals in which some have become known are sorted anew too.
-    """
-    lineitems, units = tx.read(LINEITEMS), tx.read(UNITS)
-    if review_held:
-        days = days_of(with_labels(tx.read(HELD_TOTALS), lineitems, units), "data_at")
-        totals = totals.unionByName(tx.read(HELD_TOTALS, days))
-        tx.delete(HELD_TOTALS, days)
-    with cached(with_labels_if_known(totals, lineitems, units)) as rows:
-        _add_to_mart(tx, rows.where("is_known"))
-        tx.append(HELD_TOTALS, rows.where(~F.col("is_known")).select(HELD_TOTALS.columns))
-
-
-def _add_to_mart(tx: Transaction, rows: DataFrame) -> None:
-    """Add labelled totals to the stored ones, rewriting only the days that they fall in."""
-    days = days_of(rows, "data_at")
+def _follow_changes(tx: Transaction, changes: DataFrame) -> None:
+    """Store each dimension's winning changes, and relabel the mart rows of just those ids."""
+    with ExitStack() as caches:
+        changed = []
+        for dimension in DIMENSIONS:
+            job, stored = Merge(dimension.table, dimension.staging), tx.read(dimension.table)
+            own = changes.where(F.col("stream") == dimension.table.name).select(stored.columns)
+            winners = caches.enter_context(cached(winning_changes(job, stored, own)))
+            tx.overwrite(dimension.table, upsert(stored, winners, job.keys))
+            changed.append(winners)
+        apply_labels(tx, *changed)
+
+
+def _take_held_totals(tx: Transaction) -> DataFrame:
+    """Remove the days of held totals in which some have become known, and return them as facts."""
+    known = with_labels(tx.read(HELD_TOTALS), tx.read(LINEITEMS), tx.read(UNITS))
+    days = days_of(known, "data_at")
+    held = tx.read(HELD_TOTALS, days)
+    tx.delete(HELD_TOTALS, days)
+    return held.withColumnRenamed("data_at", "created_at")
+
+
+def _add_to_mart(tx: Transaction, totals: DataFrame) -> None:
+    """Add labelled totals, one per key, to the stored ones. Only their days are rewritten."""
+    days, rows = days_of(totals, "data_at"), MART.conform(totals)
+    if tx.parts(MART, days):
+        both = tx.read(MART, days).unionByName(rows)
+        rows = both.groupBy(*MART_KEY, "revenue_type", "unit_type").agg(*measure_sums())
     if days:
-        both = tx.read(MART, days).unionByName(MART.conform(rows))
-        summed = both.groupBy(*MART_KEY, "revenue_type", "unit_type").agg(*measure_sums())
-        tx.replace(MART, days, MART.conform(summed))
+        tx.replace(MART, days, MART.conform(rows))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -65,6 +66,12 @@ class Table:
             )
 
 
+class TableReader(Protocol):
+    """Anything that holds tables: a warehouse, one of its snapshots, or a database."""
+
+    def read(self, table: Table) -> DataFrame: ...
+
+
 def _describe(schema: StructType) -> list[str]:
     return [f"{field.name} {field.dataType.simpleString()}" for field in schema]
 

@@ -8,9 +8,18 @@ from adtally.mart.queries import mart_backfill
 from adtally.plans.job_files import BUNDLED_JOBS
 from adtally.plans.queries import spec_upsert_daily
 from adtally.schedules import BACKFILL_RUNS
+from adtally.sketches.reach import UNIT_AUDIENCES
 from adtally.sources.datasets import working_copy
-from adtally.tables import CLICKS, IMPRESSIONS, LINEITEM_STAGING, LINEITEMS, MART, UNITS
-from tests.support import assert_matches_sql
+from adtally.tables import (
+    CLICKS,
+    CORE_TABLES,
+    IMPRESSIONS,
+    LINEITEM_STAGING,
+    LINEITEMS,
+    MART,
+    UNITS,
+)
+from tests.support import assert_matches_sql, at, bag, change, fact, mart_row, write_tables
 
 
 @pytest.fixture
@@ -48,3 +57,32 @@ def test_the_exit_status_tells_failed_intervals_from_refusals(stocked, capsys):
 
 def test_every_command_has_help():
     assert "repair-mart" in build_parser().format_help()
+
+
+def test_a_warehouse_from_its_first_load_to_its_housekeeping(warehouse, tmp_path, capsys):
+    tables = dict.fromkeys(CORE_TABLES, []) | {
+        IMPRESSIONS: [fact(at("10:00"))] * 2,
+        LINEITEM_STAGING: [change(1, "cpm", at("09:00")), change(None, "cpm", at("09:30"))],
+        UNITS: [change(1, "banner", None)],
+    }
+    exports = write_tables(tmp_path / "exports", tables)
+    day = "--start 2022-09-05T15:00 --end 2022-09-06T15:00"
+    assert call(warehouse, f"init --exports {exports}") == 0
+    assert call(warehouse, f"verify --exports {exports}") == 0
+
+    assert call(warehouse, f"refresh {day}") == 1
+    assert call(warehouse, f"recover ad_lineitem --every day {day}") == 0
+    assert call(warehouse, f"recheck-mart {day}") == 0
+    assert bag(warehouse.read(MART)) == bag([mart_row(at("10:00"), 2, 0, "2")])
+    assert call(warehouse, f"remove-repeats {day}") == 0
+    assert bag(warehouse.read(MART)) == bag([mart_row(at("10:00"), 1, 0, "1")])
+    assert call(warehouse, f"summarize-audiences {day}") == 0
+    assert warehouse.read(UNIT_AUDIENCES).first().impressions == 1
+
+    capsys.readouterr()
+    assert call(warehouse, f"verify --exports {exports}") == 2
+    assert "ad_impression, day 2022-09-05 15:00:00: 2 rows there, 1 here" in capsys.readouterr().out
+    assert call(warehouse, "compact") == call(warehouse, "superseded --keep-versions 1") == 0
+    in_use = {part.path for parts in warehouse.snapshot().manifest.parts.values() for part in parts}
+    listed = set(capsys.readouterr().out.split())
+    assert listed and not listed & in_use

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from adtally.database.connection import CONNECTION_SETTINGS, Database, Statement
+from adtally.database.connection import CONNECTION_SETTINGS, Database
+from adtally.database.statements import Statement
 from adtally.database.sync import load_mart_in_database, merge_in_database, sync_job
 from adtally.dimensions.merge import Merge
 from adtally.errors import ConflictError, SettingError
+from adtally.functions.time import DAY
+from adtally.ingest.initial_load import load_from_database
 from adtally.intervals import Interval, Period
 from adtally.plans.job_files import BUNDLED_JOBS, load_jobs
 from adtally.tables import (
@@ -23,6 +25,7 @@ from adtally.tables import (
     MART,
     MART_LOG,
     UNITS,
+    rejects_of,
 )
 from tests.support import at, bag, change, fact, frame, mart_row, settings
 
@@ -50,11 +53,13 @@ def assert_holds(database, tables) -> None:
     """The database has exactly these tables with exactly these rows."""
     catalog = database.spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
     assert {row.TABLENAME.lower() for row in catalog.collect()} == {table.name for table in tables}
-    assert {t: bag(database.read(t)) for t in tables} == {t: bag(rows) for t, rows in tables.items()}
+    for table, rows in tables.items():
+        assert bag(database.read(table)) == bag(rows), table.name
 
 
 def test_parallel_reads_fetch_each_row_once(spark):
-    rows = [fact(at(f"10:00:00.00000{digit}")) for digit in "0011235"] + [fact(None), fact(FIFTH.end)]
+    rows = [fact(at(f"10:00:00.00000{digit}")) for digit in "0011235"]
+    rows += [fact(None), fact(FIFTH.end)]
     database = database_with(spark, {CLICKS: rows})
     assert database.read(CLICKS).rdd.getNumPartitions() == 8
     assert bag(database.read(CLICKS)) == bag(rows)
@@ -80,15 +85,60 @@ def test_a_failing_statement_undoes_the_whole_merge(spark):
     assert_holds(database, BEFORE_THE_MERGE)
 
 
+def test_each_interval_commits_on_its_own_and_a_restart_goes_on_from_there(spark):
+    database, job = database_with(spark, BEFORE_THE_MERGE), Merge(LINEITEMS, LINEITEM_STAGING)
+    two_days = Interval(FIFTH.start, FIFTH.end + DAY).every(DAY)
+    alter = f"ALTER TABLE {LINEITEM_LOG.name}"
+    database.execute([Statement(f'{alter} ADD CONSTRAINT busy CHECK ("staging_count" > 1)')])
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        merge_in_database(database, job, two_days)
+    merged, logged = [TAKEN[0], STORED[1], TAKEN[2]], [(2, 2, FIFTH.start, FIFTH.end)]
+    assert_holds(database, {LINEITEMS: merged, LINEITEM_STAGING: LEFT, LINEITEM_LOG: logged})
+
+    database.execute([Statement(f"{alter} DROP CONSTRAINT busy")])
+    assert merge_in_database(database, job, two_days, resume=True).skipped == (FIFTH,)
+    merged[1], logged = LEFT[0], [*logged, (1, 1, FIFTH.end, FIFTH.end + DAY)]
+    assert_holds(database, {LINEITEMS: merged, LINEITEM_STAGING: LEFT[1:], LINEITEM_LOG: logged})
+
+
+def test_a_key_with_text_in_it_and_rows_set_aside(spark):
+    again, rejects = change(2, "cpa", at("09:00")), rejects_of(LINEITEM_STAGING)
+    tables = {**BEFORE_THE_MERGE, LINEITEM_STAGING: [*TAKEN, again], rejects: []}
+    database = database_with(spark, tables)
+    job = Merge(LINEITEMS, LINEITEM_STAGING, ("id", "revenue_type"), null_keys="set_aside")
+    merge_in_database(database, job, FIFTH.as_run())
+    after = {
+        LINEITEMS: [STORED[0], again, *TAKEN[:2]],
+        LINEITEM_STAGING: [],
+        LINEITEM_LOG: [(3, 3, FIFTH.start, FIFTH.end)],
+        rejects: [(*TAKEN[2], "null key")],
+    }
+    assert_holds(database, after)
+
+
+def test_rows_that_a_repeated_task_uploads_again_are_inserted_once(spark):
+    rows = [fact(at("10:00"))] * 2
+    database = database_with(spark, {CLICKS: []})
+    with database.uploaded(CLICKS, frame(spark, CLICKS.schema, rows), "created_at") as upload:
+        repeat = Statement(f"INSERT INTO {upload.scratch} SELECT * FROM {upload.scratch}")
+        database.execute([repeat, upload.insert(Period.of([FIFTH]))])
+    assert_holds(database, {CLICKS: rows})
+
+
+def test_a_warehouse_starts_from_the_tables_of_a_database(spark, warehouse):
+    database = database_with(spark, BEFORE_THE_MERGE)
+    load_from_database(warehouse, database, list(BEFORE_THE_MERGE))
+    for table, rows in BEFORE_THE_MERGE.items():
+        assert bag(warehouse.read(table)) == bag(rows)
+
+
 def test_a_change_that_arrives_during_the_merge_is_not_lost(spark):
     late = change(4, "cpm", at("12:00"))
 
     class Busy(Database):
-        @contextmanager
-        def transaction(self):
+        def uploaded(self, *arguments):
             insert(self, LINEITEM_STAGING, [late])
-            with super().transaction() as tx:
-                yield tx
+            return super().uploaded(*arguments)
 
     database = Busy(spark, database_with(spark, BEFORE_THE_MERGE).url)
     with pytest.raises(ConflictError):

@@ -127,7 +127,7 @@ def test_consolidating_appended_rows_gives_those_of_a_replacing_load(ready):
 
 def test_relabelling_rewrites_only_days_with_a_stale_label(ready):
     def rows(types):
-        return [mart_row(None, 1, 0, "1", types=types), mart_row(at("15:00"), 1, 0, "1", types=types)]
+        return [mart_row(hour, 1, 0, "1", types=types) for hour in (None, at("15:00"))]
 
     unknown = mart_row(at("09:00"), 1, 0, "1", lineitem=None, unit=5, types=("old", "old"))
     fill(ready, {MART: [*rows((None, "Banner")), OLD, unknown]})

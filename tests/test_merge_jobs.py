@@ -29,7 +29,11 @@ TAKEN = [
     change(3, None, at("10:00")),
     change(3, None, at("10:00")),
 ]
-LEFT = [change(2, "at the end", at("11:00")), change(2, "undated", None), change(4, "", at("09:59"))]
+LEFT = [
+    change(2, "at the end", at("11:00")),
+    change(2, "undated", None),
+    change(4, "", at("09:59")),
+]
 MERGED = [TAKEN[1], STORED[1], TAKEN[4]]
 AFTER_ONE_RUN = {
     UNITS.name: bag(MERGED),
@@ -64,6 +68,12 @@ def test_a_stop_at_any_write_or_after_the_commit_is_safe_to_retry(staged):
     assert contents(staged) == AFTER_ONE_RUN
 
 
+def test_the_audit_row_shows_rows_that_the_write_lost(staged):
+    plan = jobs.plan_in(staged.snapshot(), JOB, TEN.as_run())
+    written = frame(staged.spark, UNITS.schema, MERGED[:1])
+    assert bag(plan.audit(written)) == bag([(2, 1, TEN.start, TEN.end)])
+
+
 def test_a_null_id_fails_the_run_before_any_write(warehouse):
     fill(warehouse, {UNITS: STORED, UNIT_STAGING: [*TAKEN, change(None, "video", at("10:59"))]})
     with pytest.raises(ConstraintError):
@@ -169,7 +179,8 @@ def test_many_runs_in_one_pass_equal_running_them_one_by_one(warehouse, rules):
 
     def state(key):
         time = at("06:00") + pick(range(60)) * timedelta(minutes=15)
-        return change(key, pick(["a", "b", "B", None]), pick([time] * 9 + [None]), pick([None, time]))
+        label = pick(["a", "b", "B", None])
+        return change(key, label, pick([time] * 9 + [None]), pick([None, time]))
 
     stored = [state(key) for key in range(0, 60, 2)]
     staged = [state(pick([1] * 20 + list(range(45)))) for _ in range(200)]

@@ -157,7 +157,8 @@ def test_recommendations_find_the_units_that_are_truly_best(spark, tmp_path):
     for lineitem in range(40):
         for unit in rng.sample(range(30), 8):
             impressions += [fact(at("10:00"), lineitem, unit, "0")] * 30
-            clicks += [fact(at("10:00"), lineitem, unit)] * rng.binomialvariate(30, true_rates[unit])
+            clicked = rng.binomialvariate(30, true_rates[unit])
+            clicks += [fact(at("10:00"), lineitem, unit)] * clicked
     tables = {
         IMPRESSIONS: impressions,
         CLICKS: clicks,

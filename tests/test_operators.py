@@ -11,20 +11,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.errors import ConstraintError
+from adtally.operators.compare import changed_rows, compare_contents
 from adtally.operators.components import component_roots
 from adtally.operators.constraints import overlong_text, require_key
 from adtally.operators.dedup import new_rows, rows_at_max, rows_of_lone_keys
-from adtally.operators.joins import asof_join, in_intervals, outside_intervals
-from adtally.operators.periods import validity_periods
+from adtally.operators.joins import in_intervals, outside_intervals
 from adtally.operators.ranking import with_position
 from adtally.operators.sessions import session_pieces
-from adtally.operators.skew import heavy_values, salted_joins
+from adtally.operators.skew import find_hot_keys, heavy_values, salted_joins
 from adtally.operators.stacking import count_per
+from adtally.operators.timelines import asof_join, validity_periods
 from adtally.operators.upsert import upsert
 from tests.support import at, bag, frame, settings
 
 MINUTE = timedelta(minutes=1)
 STATES = "k long, t timestamp_ntz, v string"
+SLICINGS = [
+    (MINUTE, "true"),
+    (7 * MINUTE, "true"),
+    (timedelta(days=400), "true"),
+    (7 * MINUTE, "k <=> 1"),
+    (7 * MINUTE, "false"),
+]
 
 
 def random_states(count: int, seed: int) -> list[tuple]:
@@ -36,8 +44,8 @@ def random_states(count: int, seed: int) -> list[tuple]:
     return [(key, time, pick(["a", "a", "a", "b", None])) for key, time in sorted(moments)]
 
 
-@pytest.mark.parametrize("time_slice", [MINUTE, 7 * MINUTE, timedelta(days=400)])
-def test_asof_join(spark, time_slice):
+@pytest.mark.parametrize(("time_slice", "busy"), SLICINGS)
+def test_asof_join(spark, time_slice, busy):
     versions = random_states(60, 1) + [(2, None, "first"), (None, at("09:00"), "keyless")]
     probes = [row[:2] for row in random_states(300, 2) + versions + versions] + [(9, at("12:00"))]
 
@@ -47,21 +55,21 @@ def test_asof_join(spark, time_slice):
         held = [(t, v) for k, t, v in versions if k == key and (t or datetime.min) <= time]
         return max(held, key=lambda version: version[0] or datetime.min, default=None)
 
-    rows = frame(spark, "k long, t timestamp_ntz", probes)
-    joined = asof_join(rows, frame(spark, STATES, versions), ["k"], "t", "held", time_slice)
+    rows, states = frame(spark, "k long, t timestamp_ntz", probes), frame(spark, STATES, versions)
+    joined = asof_join(rows, states, ["k"], "t", "held", time_slice, F.expr(busy))
     assert bag(joined) == bag([(*probe, expected(*probe)) for probe in probes])
 
 
-@pytest.mark.parametrize("time_slice", [MINUTE, 7 * MINUTE, timedelta(days=400)])
-def test_validity_periods(spark, time_slice):
+@pytest.mark.parametrize(("time_slice", "busy"), SLICINGS)
+def test_validity_periods(spark, time_slice, busy):
     states, expected = random_states(300, 3), []
     for key, of_key in groupby(states, key=lambda state: state[0]):
         starts = [next(same) for _, same in groupby(of_key, key=lambda state: state[2])]
         ends = [time for _, time, _ in starts[1:]] + [None]
         for number, ((_, time, value), end) in enumerate(zip(starts, ends), start=1):
             expected.append((key, number, value, time, end))
-    periods = validity_periods(frame(spark, STATES, states), ["k"], "t", "v", time_slice)
-    assert bag(periods) == bag(expected)
+    rows = frame(spark, STATES, states)
+    assert bag(validity_periods(rows, ["k"], "t", "v", time_slice, F.expr(busy))) == bag(expected)
 
 
 def test_sessions_continue_over_exactly_the_gap(spark):
@@ -82,7 +90,8 @@ def test_sessions_continue_over_exactly_the_gap(spark):
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(5).sample(range(-50, 70), 120)
     star, cycle = list(range(1000, 1060)), [2**40, 2001, 2002]
-    edges = [*zip(chain, chain[1:]), *((node, 1059) for node in star), *zip(cycle, cycle[1:] + cycle)]
+    spokes = [(node, 1059) for node in star]
+    edges = [*zip(chain, chain[1:]), *spokes, *zip(cycle, cycle[1:] + cycle)]
     roots = component_roots(frame(spark, "a long, b long", edges * 2 + [(7777, 7777)]), "a", "b")
     groups = (chain, star, cycle)
     assert bag(roots) == bag([(n, min(group)) for group in groups for n in group if n > min(group)])
@@ -134,11 +143,44 @@ def test_salted_joins_equal_plain_joins_and_spread_copies(spark, how):
 def test_heavy_values_among_more_values_than_counters(spark):
     number = F.col("id")
     value = F.when(number % 10 == 0, -1).when(number % 200 == 1, -2).when(number % 300 == 3, -3)
-    rows = spark.range(0, 300_000, numPartitions=3).select(value.when(number % 7 > 0, number).alias("v"))
+    value = value.when(number % 7 > 0, number)
+    rows = spark.range(0, 300_000, numPartitions=3).select(value.alias("v"))
     found = {row.key_value: row.estimated_rows for row in heavy_values(rows, 0.005).collect()}
     assert found == {-1: pytest.approx(30_000, abs=100), -2: pytest.approx(1_500, abs=100)}
 
 
+def test_a_key_is_hot_only_with_both_a_large_share_and_many_rows(spark):
+    number = F.col("id")
+    rows = spark.range(60_000).select(F.when(number % 3 > 0, number).alias("k"), number)
+    hot, even = find_hot_keys(rows, [["k"], ["k", "id"]])
+    assert bag(rows.where(hot.matches()).groupBy("k").count()) == bag([(None, 20_000)])
+    assert not even and rows.where(even.matches()).isEmpty()
+    assert not any(find_hot_keys(rows.where(number < 600), [["k"]]))
+
+
+def test_changed_rows(spark):
+    old = frame(spark, "k long, v string", [(1, None), (2, None), (3, "a"), (4, None)])
+    new = frame(spark, "v string, k long", [(None, 1), ("", 2), ("a", 3), (None, 5)])
+    expected = [(2, "update", None, ""), (4, "delete", None, None), (5, "insert", None, None)]
+    assert bag(changed_rows(old, new, ["k"])) == bag(expected)
+
+
+def test_contents_differ_by_a_value_a_moved_null_or_a_repeat_but_not_by_order(spark):
+    cases = {
+        "reordered": ([(1, 2), (None, None), (1, 2)], [(1, 2), (1, 2), (None, None)]),
+        "altered": ([(1, 2)], [(1, 3)]),
+        "moved null": ([(1, None)], [(None, 1)]),
+        "other repeat": ([(1, 1), (1, 1), (2, 2)], [(1, 1), (2, 2), (2, 2)]),
+        None: ([], [(1, 2)]),
+    }
+    source, copy = (
+        [(name, *row) for name, sides in cases.items() for row in sides[side]] for side in (0, 1)
+    )
+    frames = [frame(spark, "g string, a long, b long", rows) for rows in (source, copy)]
+    expected = [(name, len(a), len(b), bag(a) == bag(b)) for name, (a, b) in cases.items()]
+    assert bag(compare_contents(*frames, F.col("g"))) == bag(expected)
+
+
 def test_choosing_rows_of_a_key(spark):
     given = [(1, 5, "a"), (1, 5, "a"), (1, 5, "b"), (1, 4, "c"), (2, None, None), (None, 9, "d")]
     rows = frame(spark, "k long, t long, v string", given)

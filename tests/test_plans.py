@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adtally.catalog import ready_made_queries
 from adtally.dimensions.jobs import plan_in
 from adtally.dimensions.queries import LINEITEM_MERGE
-from adtally.mart.build import mart_rows, read_facts
+from adtally.mart.build import mart_rows, pool_facts, read_facts
 from adtally.operators.joins import lookup
 from adtally.schedules import HOURLY_RUNS, ONE_DAY
 from adtally.sources.datasets import open_tables
@@ -19,6 +19,10 @@ from adtally.tables import LINEITEMS, UNITS
 from tests.support import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_SIZES = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
 HAZARDS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|BroadcastExchange|SinglePartition"
 READ_ONLY_QUERIES = [
     "approx_audience_overlap",
@@ -77,11 +81,21 @@ def test_hundreds_of_merges_scan_once_and_thin_each_key_before_the_shuffle(
 def test_a_lookup_into_a_summary_splits_the_hot_key(spark, plan_of):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000).alias("k")
     rows = spark.range(0, 100_000, numPartitions=8).select(key, F.xxhash64("id").alias("v"))
-    small_sizes = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    }
-    with settings(spark, NO_BROADCASTS | small_sizes):
+    with settings(spark, NO_BROADCASTS | SMALL_SIZES):
         joined = lookup(rows, rows.groupBy("k").count(), "k")
         assert len(joined.collect()) == 100_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_the_mart_splits_a_hot_line_item_and_a_hot_unit(spark, plan_of):
+    facts = spark.range(0, 200_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 0, id % 4001) AS lineitem_id",
+        "if(id % 2 = 1, 0, id % 4003) AS unit_id",
+        "CAST(hash(id) AS DECIMAL(27, 9)) AS revenue",
+        "TIMESTAMP_NTZ '2022-09-01 00:00:00' + INTERVAL 1 MINUTE * id AS created_at",
+    )
+    ids = spark.range(4003).selectExpr("id", "'cpm' AS revenue_type", "'video' AS unit_type")
+    with settings(spark, NO_BROADCASTS | SMALL_SIZES | {"spark.sql.shuffle.partitions": "16"}):
+        rows = mart_rows(pool_facts(facts, facts.where("false")), ids, ids)
+        assert rows.toArrow().num_rows == 200_000
+        assert plan_of(rows).count("skew=true") == 2

@@ -104,7 +104,8 @@ def test_revenue_quantiles(spark, data_dir):
 @pytest.mark.parametrize("whole_part", [999_999, 97_789_810, 10**17])
 def test_quantiles_of_amounts_that_differ_only_in_the_last_decimals(spark, whole_part):
     amounts = [whole_part + Decimal(number).scaleb(-9) for number in range(500)]
-    rows = frame(spark, "k long, v decimal(27, 9)", [(None, v) for v in [*amounts, Decimal(0), None]])
+    with_unpaid = [(None, amount) for amount in [*amounts, Decimal(0), None]]
+    rows = frame(spark, "k long, v decimal(27, 9)", with_unpaid)
     row = paid_quantiles(rows, ["k"], "v", {"low": 0.1, "middle": 0.5, "high": 0.99}).first()
     for estimate, level in zip(row[2:], (0.1, 0.5, 0.99), strict=True):
         assert_is_quantile(estimate, level, amounts)

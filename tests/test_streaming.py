@@ -119,7 +119,8 @@ def test_each_batch_of_changes_logs_once_and_sets_unusable_rows_aside(warehouse,
 
 
 def test_an_hour_is_published_once_when_either_stream_is_an_hour_past_it(warehouse, arrive):
-    arrive("closed-hours", warehouse, {IMPRESSIONS: [fact(at("10:10")), fact(at("11:59:59.999999"))]})
+    just_too_early = [fact(at("10:10")), fact(at("11:59:59.999999"))]
+    arrive("closed-hours", warehouse, {IMPRESSIONS: just_too_early})
     assert warehouse.read(CLOSED_HOURS).isEmpty()
 
     with pytest.raises(StreamingQueryException):
@@ -138,7 +139,8 @@ def test_clicks_match_across_batches_and_old_rows_leave_the_state(warehouse, arr
     shown = [fact(at("10:00")), fact(at("10:00")), fact(at("10:05"), user="Ann"), fact(at("14:00"))]
     query = arrive("click-matches", warehouse, {IMPRESSIONS: shown, CLICKS: [fact(at("13:00"))]})
 
-    assert bag(warehouse.read(CLICK_MATCHES)) == bag([("ann", 1, 1, at("10:00"), at("10:10"), 1)] * 2)
+    pair = ("ann", 1, 1, at("10:00"), at("10:10"), 1)
+    assert bag(warehouse.read(CLICK_MATCHES)) == bag([pair] * 2)
     assert rows_in_state(query) == 3
 
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from adtally.sources.datasets import open_tables, working_copy
 from adtally.sources.folders import Folder
 from adtally.sources.locks import hold_lock
 from adtally.sources.maintenance import compact, superseded_folders
+from adtally.sources.warehouse import days_of
 from adtally.tables import BIGINT, TIME, UNITS, Table, schema_of
 from tests.support import at, bag, change, fill, frame, settings
 
@@ -53,6 +55,16 @@ def test_replacing_part_of_a_day_keeps_its_other_rows_and_the_other_files(wareho
     assert bag(before.read(EVENTS)) == bag(ROWS)
 
 
+def test_placeholder_times_at_both_ends_of_the_calendar_have_a_day(warehouse):
+    placeholders = [(8, datetime.min), (9, datetime.max)]
+    append(warehouse, ROWS + placeholders)
+    days = days_of(events(warehouse, placeholders), "t")
+    assert bag(warehouse.read(EVENTS, days)) == bag(placeholders)
+    with warehouse.transaction() as tx:
+        tx.delete(EVENTS, days)
+    assert bag(warehouse.read(EVENTS)) == bag(ROWS)
+
+
 def test_nothing_shows_before_the_commit_or_after_an_error(warehouse):
     with pytest.raises(ZeroDivisionError), warehouse.transaction() as tx:
         tx.append(EVENTS, events(warehouse, ROWS))
