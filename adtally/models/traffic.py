@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import combinations
 from statistics import median
@@ -12,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import total
-from adtally.functions.time import DAY, HOUR, moment, slot_number
+from adtally.functions.time import DAY, HOUR, moment
 from adtally.intervals import Interval
 from adtally.operators.constraints import not_null
+from adtally.quality.traffic import far_above, hourly_series, median_of
 from adtally.session import materialize
 
 HOURS = range(24)
@@ -24,6 +26,9 @@ LEARNING_DAYS = 14
 # Each day of history weighs this much of the day after it.
 _DAILY_DECAY = 0.9
 
+# One start of k-means can waste a group on a single odd unit, so the best of several is kept.
+_SEEDS = (0, 1, 2)
+
 
 def forecast_span(day: datetime) -> Interval:
     """The time whose impressions `forecast_day` reads: the history, and the day itself."""
@@ -34,23 +39,23 @@ def forecast_day(impressions: DataFrame, day: datetime) -> DataFrame:
     """Each active unit's forecast and actual impressions in the 24 hours from `day` on.
 
     The forecast is a mean of the same hour on earlier days, weighted towards recent ones and
-    blended with the two hours around it. One unit's traffic is too thin to show a trend, so all
-    forecasts are scaled to the trend of the whole network. Nothing from `day` on affects them.
+    blended with the two hours around it. A flood counts only as much as the smallest spike would.
+    One unit's traffic is too thin to show a trend, so all forecasts are scaled to the trend of the
+    whole network. Nothing from `day` on affects them.
     """
-    span = forecast_span(day)
-    hours_in = slot_number("created_at", HOUR, span.start)
-    day_no, hour_no = F.floor(hours_in / 24).alias("day_no"), F.pmod(hours_in, 24).alias("hour_no")
-    seen = impressions.where(not_null("unit_id") & span.contains("created_at"))
-    seen = seen.select("unit_id", day_no, hour_no)
-
-    is_past = F.col("day_no") < LEARNING_DAYS
-    daily = dict(seen.where(is_past).groupBy("day_no").count().collect())
-    weights = _day_weights([daily.get(number, 0) for number in range(LEARNING_DAYS)])
-    hours = seen.groupBy("unit_id", "hour_no").agg(
-        F.bool_or(is_past).alias("has_history"),
-        F.sum(F.get(F.lit(weights), F.col("day_no").cast("int"))).alias("level"),
-        F.count_if(~is_past).alias("actual"),
+    past = F.slice("counts", 1, LEARNING_DAYS)
+    series = (
+        hourly_series(impressions, forecast_span(day))
+        .withColumn("spike", far_above(median_of(past)))
+        .withColumn("past", F.transform(past, lambda count: F.least(count, "spike")))
+        .select("unit_id", "hour_no", "past", F.col("counts")[LEARNING_DAYS].alias("actual"))
     )
+    series = materialize(series, "traffic")
+
+    days = [F.col("past")[day_no] for day_no in range(LEARNING_DAYS)]
+    weights = _day_weights(series.agg(*map(total, days)).first())
+    level = sum(weight * count for weight, count in zip(weights, days))
+    hours = series.withColumns({"level": level, "has_history": F.array_max("past") > 0})
 
     def by_hour(name: str) -> Column:
         return F.array([total(F.when(F.col("hour_no") == h, F.col(name))) for h in HOURS])
@@ -73,7 +78,7 @@ def forecast_day(impressions: DataFrame, day: datetime) -> DataFrame:
     )
 
 
-def _day_weights(totals: list[int]) -> list[float]:
+def _day_weights(totals: Sequence[int]) -> list[float]:
     """Decaying weights under which the daily `totals` add up to their trend's next value.
 
     The trend is the Theil-Sen line, which one flood or outage doesn't tilt.
@@ -105,7 +110,7 @@ def daypart_profiles(impressions: DataFrame, min_impressions: int) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Replace each `profile` by its k-means group and its squared distance to that group's mean."""
     profiles = materialize(profiles, "profiles")
     if profiles.isEmpty():
@@ -113,8 +118,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 0) -> DataF
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
         # The block solver fails when there are fewer different points than clusters.
-        means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row")
-        grouped = means.setPredictionCol("cluster_no").fit(points).transform(points)
+        means = KMeans(k=clusters, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster_no")
+        models = [means.setSeed(seed).fit(points) for seed in _SEEDS]
+        grouped = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     mean_profile = F.array([F.avg(F.col("profile")[hour]) for hour in HOURS])
     centres = grouped.groupBy("cluster_no").agg(mean_profile.alias("centre"))

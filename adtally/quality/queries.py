@@ -15,6 +15,7 @@ from adtally.operators.stacking import stack_named
 from adtally.quality import facts, mart
 from adtally.quality.recheck import reload_inconsistent_days
 from adtally.quality.runs import log_health, readiness
+from adtally.quality.traffic import traffic_anomalies, with_history
 from adtally.schedules import DAILY_RUNS, FORTNIGHT, HOURLY_RUNS
 from adtally.sources.datasets import open_tables, working_copy
 from adtally.tables import (
@@ -49,8 +50,8 @@ def unit_traffic_anomalies(
     spark: SparkSession, data_dir: str, judged: Interval = SECOND_WEEK
 ) -> DataFrame:
     """The hours in which a unit's impressions spike or drop: signs of floods and of lost logs."""
-    needed = Period.of([facts.with_history(judged)])
-    return facts.traffic_anomalies(open_tables(spark, data_dir).read(IMPRESSIONS, needed), judged)
+    needed = Period.of([with_history(judged)])
+    return traffic_anomalies(open_tables(spark, data_dir).read(IMPRESSIONS, needed), judged)
 
 
 def fact_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
