@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.errors import SettingError
+from adtally.intervals import Interval, Runs
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = (
@@ -35,6 +40,22 @@ def ready_made_queries() -> dict[str, Query]:
     }
 
 
+def for_range(query: Query, interval: Interval) -> Query:
+    """`query` over `interval` in place of its default time.
+
+    Runs keep their length, and a query that takes a single time gets the interval's start.
+    """
+    for name, parameter in inspect.signature(query).parameters.items():
+        match parameter.default:
+            case Interval():
+                return partial(query, **{name: interval})
+            case Runs(step=step):
+                return partial(query, **{name: interval.every(step)})
+            case datetime():
+                return partial(query, **{name: interval.start})
+    raise SettingError(f"{query.__name__} always covers its whole tables")
+
+
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL with the same result as `query`, kept in the `sql` folder beside its code.
 

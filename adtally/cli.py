@@ -6,6 +6,7 @@ error, such as for an unusable setting.
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
@@ -24,6 +25,8 @@ from adtally.session import build_session
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("adtally").setLevel(logging.INFO)
     try:
         outcomes = options.command(spark or build_session(), options) or {}
     except JobError as refusal:
@@ -53,6 +56,11 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("table", choices=commands.LOG_TABLES)
     ingest.add_argument("source", help="a folder of CSV files")
 
+    append = command(commands.append, _warehouse, _run_id)
+    append.add_argument("table")
+    append.add_argument("source", help="a Parquet file or folder")
+    append.add_argument("--time-column", help="keep a new table by the day of this column")
+
     command(commands.run, _warehouse, _job_files)
     command(commands.sync, _job_files)
 
@@ -69,7 +77,7 @@ def build_parser() -> ArgumentParser:
     drain.add_argument("mode", choices=commands.DRAINS)
 
     command(commands.load_mart, _warehouse, _range, _retries)
-    command(commands.append_mart, _warehouse, _range).add_argument("--run-id")
+    command(commands.append_mart, _warehouse, _range, _run_id)
     command(commands.recheck_mart, _warehouse, _range)
     command(commands.remove_repeats, _warehouse, _range)
     command(commands.summarize_audiences, _warehouse, _range)
@@ -90,6 +98,7 @@ def build_parser() -> ArgumentParser:
     query = command(commands.query)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     query.add_argument("data", help="a warehouse's root, or a folder of <table>.parquet")
+    query.add_argument("--range", nargs=2, type=utc_time, metavar=("START", "END"))
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return root
 
@@ -121,6 +130,10 @@ def _first_run(parser: ArgumentParser) -> None:
 
 def _retries(parser: ArgumentParser) -> None:
     parser.add_argument("--resume", action="store_true", help="skip runs that the audit log shows")
+    _run_id(parser)
+
+
+def _run_id(parser: ArgumentParser) -> None:
     parser.add_argument("--run-id", help="a name under which a retry of this call does nothing")
 
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from adtally.catalog import ready_made_queries
+from adtally.catalog import for_range, ready_made_queries
 from adtally.database.connection import Database
 from adtally.database.sync import sync_job
 from adtally.dimensions import jobs as dimension_jobs
@@ -16,6 +16,7 @@ from adtally.errors import ConstraintError
 from adtally.functions.time import DAY, HOUR
 from adtally.ingest.fact_logs import ingest_csv
 from adtally.ingest.initial_load import load_from_database, load_warehouse
+from adtally.ingest.parquet_files import append_parquet
 from adtally.ingest.verification import compare_tables
 from adtally.intervals import Interval, Outcome, Period
 from adtally.mart import jobs as mart_jobs
@@ -78,6 +79,12 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     ingest_csv(Warehouse(spark, options.warehouse), LOG_TABLES[options.table], options.source)
 
 
+def append(spark: SparkSession, options: Namespace) -> None:
+    """Append Parquet files to any table, creating it if it is new."""
+    warehouse = Warehouse(spark, options.warehouse)
+    append_parquet(warehouse, options.table, options.source, options.time_column, options.run_id)
+
+
 def run(spark: SparkSession, options: Namespace) -> Outcomes:
     """Run what is due of the jobs that job files define."""
     warehouse, jobs = Warehouse(spark, options.warehouse), load_jobs(options.jobs)
@@ -188,7 +195,10 @@ def superseded(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of a ready-made query, or write all. The data is never changed."""
-    rows = ready_made_queries()[options.name](spark, options.data)
+    chosen = ready_made_queries()[options.name]
+    if options.range:
+        chosen = for_range(chosen, Interval(*options.range))
+    rows = chosen(spark, options.data)
     if options.output:
         rows.write.parquet(options.output)
     else:

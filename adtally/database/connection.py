@@ -17,7 +17,7 @@ from adtally.database.statements import ROW_NO, Statement, Upload, period_condit
 from adtally.errors import ConflictError, SettingError
 from adtally.intervals import ALL_TIME, Period
 from adtally.session import materialize
-from adtally.tables import BIGINT, TEXT, Table, schema_of
+from adtally.tables import BIGINT, TEXT, Table
 
 CONNECTION_SETTINGS = "spark.adtally.connection"
 
@@ -49,8 +49,7 @@ class Database:
 
     def describe(self, name: str, time_column: str | None = None) -> Table:
         """The declaration of a table with the columns that it has in the database."""
-        fields = self._query(f"SELECT * FROM {name}").schema
-        return Table(name, schema_of(**{f.name: f.dataType for f in fields}), (), time_column)
+        return Table.like(name, self._query(f"SELECT * FROM {name}").schema, time_column)
 
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
         """The rows of `table` in `period`, fetched in ranges of its time or of its numeric key."""

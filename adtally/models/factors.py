@@ -84,7 +84,7 @@ def fit_factors(pairs: DataFrame, iterations: int) -> Factors:
         if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
             lineitems = materialize(lineitems, "factors")
         units = _refit(pairs, "unit_id", lineitems)
-    return Factors(lineitems, units)
+    return Factors(lineitems, materialize(units, "factors"))
 
 
 def _refit(pairs: DataFrame, key: str, other_side: DataFrame | None) -> DataFrame:

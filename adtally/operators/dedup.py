@@ -55,8 +55,11 @@ def rows_of_lone_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct `rows` that `known` doesn't hold; null equals null.
 
-    Unlike `subtract`, this is one aggregation, so copies are merged before they are shuffled.
+    Unlike `subtract`, this merges copies before it shuffles them. Only the known rows that share a
+    hash with one of `rows` take part, so for a few `rows` the others are scanned but not shuffled.
     """
-    both = stack(rows, known.withColumn("_is_known", F.lit(True)))
+    row_hash = F.xxhash64(*rows.columns).alias("_hash")
+    similar = known.select("*", row_hash).join(rows.select(row_hash).distinct(), "_hash", "semi")
+    both = stack(rows, similar.withColumn("_is_known", F.lit(True)))
     seen = both.groupBy(rows.columns).agg(F.max("_is_known").alias("_is_known"))
     return seen.where(F.isnull("_is_known")).drop("_is_known")

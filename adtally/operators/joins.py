@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.time import DAY, slot_number
 
 
 def lookup(
-    rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to a `summary` that was just grouped or windowed by the join key.
 
     Adaptive execution broadcasts the summary if it measures small, and otherwise splits the hot
-    keys of `rows`. It can only split a join that has a shuffle right under both sides, though,
-    and a summary already partitioned by the key would get none. Rebalancing it restores that.
+    keys of `rows`. It can only split a join that has its own shuffle under both sides, though, and
+    a summary already partitioned by the key would get none. So it is spread by another hash of the
+    key, which unlike round robin puts a recomputed row where it was before.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
 
 
 def in_intervals(rows: DataFrame, time: str, intervals: DataFrame) -> DataFrame:

@@ -46,10 +46,11 @@ def refresh_warehouse(
     outcomes = {table.name: Outcome() for table in (LINEITEMS, UNITS, MART)}
     for batch in days.batches(days_per_commit):
         with warehouse.transaction(LINEITEMS, UNITS) as tx:
-            unfinished = batch.without(logged_runs(tx.read(MART_LOG), batch))
-            if unfinished:
-                for name, outcome in _refresh(tx, unfinished, start_date).items():
-                    outcomes[name] += outcome
+            finished = logged_runs(tx.read(MART_LOG), batch)
+            unfinished = batch.without(finished)
+            done = _refresh(tx, unfinished, start_date) if unfinished else {}
+        for name in outcomes:
+            outcomes[name] += Outcome(skipped=tuple(finished)) + done.get(name, Outcome())
     return outcomes
 
 
@@ -75,12 +76,8 @@ def _with_label_of_the_day(totals: DataFrame, dimension: Dimension, plan: MergeP
     """
     states = stack(plan.stored.withColumn(RUN, moment(datetime.min)), plan.winners_by_run())
     next_change = F.lead(RUN).over(Window.partitionBy("id").orderBy(RUN))
-    labels = states.select(
-        "id", dimension.label, RUN, F.coalesce(next_change, moment(datetime.max)).alias("until")
-    )
-    held = (
-        (F.col(dimension.fact_key) == F.col("id"))
-        & (F.col(RUN) <= F.col("data_at"))
-        & (F.col("data_at") < F.col("until"))
-    )
-    return lookup(totals, labels, held).select(*totals.columns, dimension.label)
+    until = F.coalesce(next_change, moment(datetime.max)).alias("until")
+    labels = states.select(F.col("id").alias(dimension.fact_key), dimension.label, RUN, until)
+    held = (F.col(RUN) <= F.col("data_at")) & (F.col("data_at") < F.col("until"))
+    labelled = lookup(totals, labels, dimension.fact_key).where(held)
+    return labelled.select(*totals.columns, dimension.label)

@@ -45,6 +45,11 @@ class Table:
     key: tuple[str, ...] = ()
     time_column: str | None = None
 
+    @classmethod
+    def like(cls, name: str, schema: StructType, time_column: str | None = None) -> Table:
+        """A table without a key that has the columns of `schema`, all of them nullable."""
+        return cls(name, schema_of(**{f.name: f.dataType for f in schema}), (), time_column)
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()

@@ -4,6 +4,7 @@ import pytest
 
 from adtally.catalog import equivalent_sql
 from adtally.cli import build_parser, main
+from adtally.functions.time import HOUR
 from adtally.mart.queries import mart_backfill
 from adtally.plans.job_files import BUNDLED_JOBS
 from adtally.plans.queries import spec_upsert_daily
@@ -17,9 +18,22 @@ from adtally.tables import (
     LINEITEM_STAGING,
     LINEITEMS,
     MART,
+    TEXT,
+    TIME,
     UNITS,
+    Table,
+    schema_of,
+)
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    change,
+    contents,
+    fact,
+    mart_row,
+    write_tables,
 )
-from tests.support import assert_matches_sql, at, bag, change, fact, mart_row, write_tables
 
 
 @pytest.fixture
@@ -86,3 +100,30 @@ def test_a_warehouse_from_its_first_load_to_its_housekeeping(warehouse, tmp_path
     in_use = {part.path for parts in warehouse.snapshot().manifest.parts.values() for part in parts}
     listed = set(capsys.readouterr().out.split())
     assert listed and not listed & in_use
+
+
+def test_a_new_dimension_needs_only_its_files_and_a_job_file(warehouse, tmp_path):
+    staging = Table("campaign_staging", schema_of(code=TEXT, updated_at=TIME))
+    changes = [("a", at("10:00")), ("a", at("09:00")), ("b", None)]
+    files = f"{write_tables(tmp_path / 'files', {staging: changes})}/{staging.name}.parquet"
+    template = (BUNDLED_JOBS / "first_week" / "lineitems.yaml").read_text()
+    job_file = template.replace("ad_lineitem", "campaign").replace("[id]", "[code]")
+    (tmp_path / "campaigns.yaml").write_text(job_file)
+
+    append = f"append {staging.name} {files} --run-id first --time-column"
+    assert call(warehouse, f"{append} code") == 2
+    assert call(warehouse, f"{append} updated_at") == call(warehouse, f"{append} updated_at") == 0
+    assert call(warehouse, f"run --jobs {tmp_path}") == 0
+    stored = contents(warehouse)
+    assert (stored["campaign"], stored[staging.name]) == (bag(changes[1:2]), bag(changes[2:]))
+
+
+def test_a_query_takes_another_range(spark, small_dir, tmp_path):
+    def query(name: str) -> int:
+        two_days = ["--range", "2022-09-03", "2022-09-05"]
+        return main(["query", name, small_dir, *two_days, "--output", str(tmp_path / name)], spark)
+
+    assert query("upstream_readiness") == 0
+    hours = spark.read.parquet(str(tmp_path / "upstream_readiness")).select("started_at").distinct()
+    assert bag(hours) == bag([(at("00:00", 3) + number * HOUR,) for number in range(48)])
+    assert query("orphan_facts") == 2

@@ -96,6 +96,15 @@ def test_the_forecast_covers_units_with_history_and_ignores_the_day_itself(spark
     assert sum(row.actual_impressions for row in rows) == 50
 
 
+def test_a_flood_in_the_history_barely_moves_the_forecast(spark, tmp_path):
+    history = [fact(at("14:30", day)) for day in range(1, 15)] * 40
+    flood, calm = [fact(at("14:30", 9))] * 20_000, [fact(time, unit=2) for *_, time in history]
+    data_dir = write_tables(tmp_path, {IMPRESSIONS: history + flood + calm})
+    rows = queries.unit_traffic_forecast(spark, data_dir)
+    per_unit = dict(rows.groupBy("unit_id").sum("forecast_impressions").collect())
+    assert per_unit == pytest.approx({1: 40, 2: 40}, rel=0.1)
+
+
 def test_forecasts_of_erratic_traffic_are_finite_and_not_negative(spark, odd_dir):
     forecasts = [row[2] for row in queries.unit_traffic_forecast(spark, odd_dir).collect()]
     assert forecasts and all(isfinite(forecast) and forecast >= 0 for forecast in forecasts)
