@@ -17,7 +17,7 @@ from adtally.functions.time import DAY, HOUR
 from adtally.ingest.fact_logs import ingest_csv
 from adtally.ingest.initial_load import load_from_database, load_warehouse
 from adtally.ingest.parquet_files import append_parquet
-from adtally.ingest.verification import compare_tables
+from adtally.ingest.verification import check_load
 from adtally.intervals import Interval, Outcome, Period
 from adtally.mart import jobs as mart_jobs
 from adtally.mart import repair
@@ -66,7 +66,7 @@ def verify(spark: SparkSession, options: Namespace) -> None:
         source = Database.named(spark, options.connection)
     else:
         source = open_tables(spark, options.exports)
-    days = compare_tables(source, Warehouse(spark, options.warehouse).snapshot())
+    days = check_load(source, Warehouse(spark, options.warehouse).snapshot())
     differing = days.where("NOT is_equal").orderBy("table_name", "day_start").collect()
     for table_name, day_start, source_rows, copy_rows, _ in differing:
         print(f"{table_name}, day {day_start}: {source_rows} rows there, {copy_rows} here")

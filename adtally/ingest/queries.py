@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.ingest.initial_load import load_warehouse
-from adtally.ingest.verification import compare_tables
+from adtally.ingest.verification import check_load
 from adtally.session import scratch_folder
 from adtally.sources.datasets import open_tables
 from adtally.sources.warehouse import Warehouse
@@ -17,7 +17,7 @@ def warehouse_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table and day, whether a newly loaded warehouse holds exactly the rows of its source."""
+    """Per table and day, whether a first load stored or rejected every row and altered none."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     load_warehouse(warehouse, data_dir)
-    return compare_tables(open_tables(spark, data_dir), warehouse.snapshot())
+    return check_load(open_tables(spark, data_dir), warehouse.snapshot())

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from adtally.functions.time import day_start
 from adtally.operators.compare import compare_contents
-from adtally.operators.stacking import stack_named
-from adtally.tables import CORE_TABLES, TIME, Table, TableReader
+from adtally.operators.stacking import stack, stack_named
+from adtally.sources.warehouse import Snapshot
+from adtally.tables import CORE_TABLES, TIME, Table, TableReader, rejects_of
 
 
-def compare_tables(
-    source: TableReader, copy: TableReader, tables: Sequence[Table] = CORE_TABLES
+def check_load(
+    source: TableReader, loaded: Snapshot, tables: Sequence[Table] = CORE_TABLES
 ) -> DataFrame:
-    """Per table and mart day: the rows on either side, and whether they are the same rows.
+    """Per table and mart day: whether the stored and rejected rows are exactly those of `source`.
 
     Undated rows, and all rows of a table that isn't kept by day, have a null `day_start`.
     """
 
     def compared(table: Table) -> DataFrame:
         day = day_start(table.time_column) if table.time_column else F.lit(None).cast(TIME)
-        return compare_contents(source.read(table), copy.read(table), day.alias("day_start"))
+        copy = stack(loaded.read(table), loaded.read(rejects_of(table)))
+        return compare_contents(source.read(table), copy, day.alias("day_start"))
 
     return stack_named("table_name", {table.name: compared(table) for table in tables})

@@ -34,7 +34,15 @@ SESSION_SETTINGS = {
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. Master and sizes come from the launcher."""
     options = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("adtally").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("adtally").config(map=options).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Streams keep a state store per partition, and one machine crawls under the default 200.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -45,7 +53,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
         shared = context.getCheckpointDir()
