@@ -26,10 +26,9 @@ class StoppingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.root.path, overlap_writes=False)
         self._last_table = table.name
 
-    def after_write(self, table: Table, path: str) -> None:
-        super().after_write(table, path)
+    def after_write(self, table: Table) -> None:
         if table.name == self._last_table:
-            raise DrillStop(f"stopped after writing {path}")
+            raise DrillStop(f"stopped after writing {table.name}")
 
 
 def rehearse_recovery(warehouse: Warehouse, job: Merge, interval: Interval) -> DataFrame:

@@ -19,8 +19,7 @@ from adtally.operators.constraints import not_null, require_key
 from adtally.operators.dedup import first_per_key, rows_of_lone_keys
 from adtally.operators.joins import in_intervals, outside_intervals
 from adtally.operators.skew import salted_join
-from adtally.operators.upsert import newer_than_stored, upsert
-from adtally.session import materialize
+from adtally.operators.upsert import newer_than_stored
 from adtally.sources.warehouse import Snapshot, Transaction, Warehouse
 from adtally.tables import rejects_of
 
@@ -74,7 +73,7 @@ def apply_merge(tx: Transaction, plan: MergePlan) -> None:
         return
 
     def store_and_log() -> None:
-        tx.overwrite(job.destination, upsert(plan.stored, plan.winners(), job.keys))
+        tx.upsert(job.destination, plan.winners(), job.keys)
         tx.append(job.log, plan.audit(written=tx.read(job.destination)))
 
     steps = [store_and_log, lambda: tx.delete(job.staging, plan.consumed)]
@@ -90,10 +89,10 @@ def merge_whole_staging(warehouse: Warehouse, job: Merge) -> None:
     """
     order = replace(job, keep="latest").order()
     with warehouse.transaction(job.destination) as tx:
-        stored, staged = tx.read(job.destination), tx.read(job.staging)
+        staged = tx.read(job.staging)
         winners = first_per_key(staged.where(not_null(*job.keys)), job.keys, order)
         tx.side_by_side(
-            lambda: tx.overwrite(job.destination, upsert(stored, winners, job.keys)),
+            lambda: tx.upsert(job.destination, winners, job.keys),
             lambda: tx.append(rejects_of(job.staging), null_key_rejects(staged, job)),
         )
         tx.delete(job.staging)
@@ -112,17 +111,14 @@ def load_unambiguous_changes(
     if not set(job.keys) <= set(columns) <= set(job.destination.columns):
         raise SettingError(f"{columns} must be columns of {job.destination.name}, with all keys")
     with warehouse.transaction(job.destination) as tx:
-        stored, staged = tx.read(job.destination), tx.read(job.staging)
+        staged = tx.read(job.staging)
         if strict:
             require_key(staged, job.keys, job.staging.name)
-        lone = materialize(rows_of_lone_keys(staged.select(columns), job.keys), "lone-changes")
+        lone = job.destination.conform(rows_of_lone_keys(staged.select(columns), job.keys))
+        loaded = tx.upsert(job.destination, lone, job.keys)
+        refused = salted_join(staged, loaded.select(*job.keys), job.keys, "left_anti")
         reason = F.when(not_null(*job.keys), "repeated key").otherwise("null key")
-        refused = salted_join(staged, lone.select(*job.keys), job.keys, "left_anti")
-        loaded = job.destination.conform(lone)
-        tx.side_by_side(
-            lambda: tx.append(rejects_of(job.staging), refused.withColumn("reject_reason", reason)),
-            lambda: tx.overwrite(job.destination, upsert(stored, loaded, job.keys)),
-        )
+        tx.append(rejects_of(job.staging), refused.withColumn("reject_reason", reason))
         tx.delete(job.staging)
 
 
@@ -142,6 +138,6 @@ def sweep_late_changes(warehouse: Warehouse, job: Merge) -> None:
         keyed, keyless = staged.where(not_null(*job.keys)), staged.where(~not_null(*job.keys))
         latest = first_per_key(in_intervals(keyed, CHANGE_TIME, log), job.keys, order)
         winners = newer_than_stored(latest, stored, job.keys, CHANGE_TIME)
-        tx.overwrite(job.destination, upsert(stored, winners, job.keys))
+        tx.upsert(job.destination, winners, job.keys)
         waiting = outside_intervals(keyed, CHANGE_TIME, log).unionByName(keyless)
         tx.delete(job.staging, span, sparing=waiting)

@@ -111,6 +111,7 @@ class Period:
 
 ALWAYS = Interval(datetime.min, datetime.max)
 ALL_TIME = Period((ALWAYS,), undated=True)
+NO_TIME = Period(())
 
 
 def _in_any(time: str, intervals: Sequence[Interval]) -> str:

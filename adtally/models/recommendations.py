@@ -18,6 +18,7 @@ from adtally.functions.measures import ratio, total
 from adtally.models.click_probability import ClickRateModel, with_types
 from adtally.models.factors import pair_totals, shrunk_ratio
 from adtally.operators.dedup import top_per_key
+from adtally.operators.joins import lookup
 from adtally.operators.ranking import with_position
 from adtally.operators.stacking import stack
 from adtally.session import materialize
@@ -44,11 +45,7 @@ def recommend_units(
     ranking = unit_ranking(units, model)
 
     used = history.select("lineitem_id", "unit_id").join(ranking, "unit_id")
-    candidates = (
-        _first_free_positions(prospects.select(_PLACEMENT), used, count)
-        .join(prospects, _PLACEMENT)
-        .join(ranking, ["format", "position"])
-    )
+    candidates = _with_free_positions(prospects, used, count).join(ranking, ["format", "position"])
     order = [*map(F.desc, ("expected_revenue_per_thousand", "expected_click_rate")), "unit_id"]
     best = top_per_key(with_expectations(candidates), ["lineitem_id"], order, count, "unit_rank")
     return best.select(
@@ -134,12 +131,14 @@ def with_expectations(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _first_free_positions(placements: DataFrame, used: DataFrame, count: int) -> DataFrame:
-    """The `count` lowest positions that each line item hasn't `used` in each format's ranking.
+def _with_free_positions(prospects: DataFrame, used: DataFrame, count: int) -> DataFrame:
+    """Each prospect at the `count` lowest positions of its format's ranking that it hasn't `used`.
 
-    Each of them lies at most `count` places behind a used position or the top of the ranking.
+    For most, those are the top ones. For the others, each lies at most `count` places behind a used
+    position or the top of the ranking.
     """
-    taken = stack(placements.withColumn("position", F.lit(0)), used.select(*_PLACEMENT, "position"))
+    blocked = used.where(F.col("position") <= count).select(_PLACEMENT).distinct()
+    taken = stack(blocked.withColumn("position", F.lit(0)), lookup(used, blocked, _PLACEMENT))
     nearby = F.posexplode(F.sequence("position", F.col("position") + count))
     free = (
         taken.select(*_PLACEMENT, nearby.alias("distance", "position"))
@@ -148,4 +147,6 @@ def _first_free_positions(placements: DataFrame, used: DataFrame, count: int) ->
         .where(F.col("distance") > 0)
     )
     lowest = top_per_key(free, _PLACEMENT, [F.asc("position")], count, "place")
-    return lowest.select(*_PLACEMENT, "position")
+    detours = lowest.groupBy(_PLACEMENT).agg(F.collect_list("position").alias("positions"))
+    positions = F.coalesce("positions", F.sequence(F.lit(1), F.lit(count)))
+    return prospects.join(detours, _PLACEMENT, "left").withColumn("position", F.explode(positions))

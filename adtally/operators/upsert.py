@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 def without_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key doesn't occur in `changes`. A key with a null matches nothing."""
-    changed_keys = changes.select(*keys).distinct()
-    return stored.join(changed_keys, list(keys), "left_anti").select(stored.columns)
+    return stored.join(changes.select(*keys), list(keys), "left_anti").select(stored.columns)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

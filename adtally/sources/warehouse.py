@@ -24,7 +24,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.errors import ConflictError, SchemaError
-from adtally.intervals import ALL_TIME, Period
+from adtally.intervals import ALL_TIME, NO_TIME, Period
+from adtally.operators.upsert import without_keys
 from adtally.sources.folders import Folder
 from adtally.sources.locks import hold_lock
 from adtally.sources.manifest import (
@@ -85,7 +86,7 @@ class _Swap:
     table: Table
     removed: Sequence[Part]
     added: Sequence[Part]
-    reserved: Period = Period(())
+    reserved: Period
 
     def __call__(self, manifest: Manifest) -> Manifest:
         current, removed = manifest.parts.get(self.table.name, ()), set(self.removed)
@@ -140,15 +141,30 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return them as written so that using them again computes nothing."""
         added = self._write(table, rows)
-        self._apply(_Swap(table, (), added))
+        self._swap(table, (), added)
         return self._scan(table, added)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self.attach(table, self._write(table, rows))
 
+    def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Insert `changes`, one row per key, in place of stored rows, and return them as written.
+
+        They are written first, so Spark knows their size before it plans the rest. While they are
+        few, it broadcasts their keys and copies the other stored rows without a shuffle.
+        """
+        added = self._write(table, changes)
+        written, stored = self._scan(table, added), self.parts(table)
+        if stored and written.isEmpty():
+            added = stored
+        elif stored:
+            added += self._write(table, without_keys(self._scan(table, stored), written, keys))
+        self.attach(table, added)
+        return written
+
     def attach(self, table: Table, parts: Sequence[Part]) -> None:
         """Make existing Parquet files the content of `table`. They are never altered."""
-        self._apply(_Swap(table, self.parts(table), parts, ALL_TIME))
+        self._swap(table, self.parts(table), parts, ALL_TIME)
 
     def replace(self, table: Table, period: Period, rows: DataFrame) -> DataFrame:
         """Put `rows` in place of the rows in `period`. Only the days it touches are rewritten.
@@ -156,15 +172,14 @@ class Transaction(Snapshot):
         Returns `rows` as written, so that they can be counted without computing them again.
         """
         removed, added = self.parts(table, period), self._rewrite(table, period, rows)
-        self._apply(_Swap(table, removed, added, period))
+        self._swap(table, removed, added, period)
         return self._scan(table, added, period)
 
     def delete(
         self, table: Table, period: Period = ALL_TIME, sparing: DataFrame | None = None
     ) -> None:
         """Remove the rows in `period` but for `sparing`. Rows that others append meanwhile stay."""
-        removed = self.parts(table, period)
-        self._apply(_Swap(table, removed, self._rewrite(table, period, sparing)))
+        self._swap(table, self.parts(table, period), self._rewrite(table, period, sparing))
 
     def side_by_side(self, *steps: Callable[[], object]) -> None:
         """Do steps that write different tables at once, so that small writes hide behind large."""
@@ -193,7 +208,7 @@ class Transaction(Snapshot):
             by_day.write.partitionBy(_DAY_FOLDER).parquet(folder.path)
             names = folder.names(f"{_DAY_FOLDER}=*")
             parts = [Part(f"{folder.path}/{name}", name.partition("=")[2]) for name in names]
-        self._warehouse.after_write(table, folder.path)
+        log.info("wrote rows of %s to %s", table.name, folder.path)
         return parts
 
     def _rewrite(self, table: Table, period: Period, rows: DataFrame | None) -> list[Part]:
@@ -205,6 +220,12 @@ class Transaction(Snapshot):
         one_day = lies_in_one_day(period) and all(part.day for part in cut)
         return [] if rows is None else self._write(table, rows, one_day)
 
+    def _swap(
+        self, table: Table, old: Sequence[Part], new: Sequence[Part], reserved: Period = NO_TIME
+    ) -> None:
+        self._apply(_Swap(table, old, new, reserved))
+        self._warehouse.after_write(table)
+
     def _apply(self, change: Callable[[Manifest], Manifest]) -> None:
         with self._changing:
             self.manifest = change(self.manifest)
@@ -257,9 +278,9 @@ class Warehouse:
             if transaction.changes:
                 self._commit(transaction.changes)
 
-    def after_write(self, table: Table, path: str) -> None:
-        """Called after each write of a transaction, before its commit."""
-        log.info("wrote rows of %s to %s", table.name, path)
+    def after_write(self, table: Table) -> None:
+        """Called when a transaction has written its change of a table, before its commit."""
+        log.debug("a change of %s waits for its commit", table.name)
 
     def _commit(self, changes: Sequence[Callable[[Manifest], Manifest]]) -> None:
         """Apply `changes` to the newest manifest, so that runs on other rows can commit too."""

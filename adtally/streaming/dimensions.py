@@ -15,7 +15,6 @@ from adtally.functions.time import hour_start
 from adtally.operators.constraints import not_null
 from adtally.operators.dedup import first_per_key, new_rows
 from adtally.operators.stacking import stack, stack_named
-from adtally.operators.upsert import upsert
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
 from adtally.streaming.runtime import Landing, cached, start_stream
 from adtally.tables import (
@@ -86,13 +85,12 @@ def follow_changes(warehouse: Warehouse, landing: Landing, job: Merge) -> Stream
             F.max(CHANGE_TIME).alias("last_updated_at"),
         )
         rejects = batch.where(~is_usable).withColumn("reject_reason", reason)
-        stored = tx.read(job.destination)
-        with cached(winning_changes(job, stored, batch)) as winners:
-            tx.side_by_side(
-                lambda: tx.overwrite(job.destination, upsert(stored, winners, job.keys)),
-                lambda: tx.append(rejects_of(job.staging), rejects),
-                lambda: tx.append(batch_log_of(job.destination), audit),
-            )
+        winners = winning_changes(job, tx.read(job.destination), batch)
+        tx.side_by_side(
+            lambda: tx.upsert(job.destination, winners, job.keys),
+            lambda: tx.append(rejects_of(job.staging), rejects),
+            lambda: tx.append(batch_log_of(job.destination), audit),
+        )
 
     changes = landing.stream(job.staging)
     return start_stream(changes, warehouse, job.destination.name, apply, landing.every)

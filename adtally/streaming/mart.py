@@ -6,8 +6,6 @@ days that they fall in. No watermark is needed, and no row is ever too late.
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +25,6 @@ from adtally.mart.build import (
 from adtally.mart.repair import apply_labels
 from adtally.operators.constraints import not_null
 from adtally.operators.stacking import stack, stack_named
-from adtally.operators.upsert import upsert
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
 from adtally.streaming.dimensions import winning_changes
 from adtally.streaming.runtime import Landing, cached, start_stream
@@ -79,15 +76,12 @@ def _usable_facts(landing: Landing) -> DataFrame:
 
 def _follow_changes(tx: Transaction, changes: DataFrame) -> None:
     """Store each dimension's winning changes, and relabel the mart rows of just those ids."""
-    with ExitStack() as caches:
-        changed = []
-        for dimension in DIMENSIONS:
-            job, stored = Merge(dimension.table, dimension.staging), tx.read(dimension.table)
-            own = changes.where(F.col("stream") == dimension.table.name).select(stored.columns)
-            winners = caches.enter_context(cached(winning_changes(job, stored, own)))
-            tx.overwrite(dimension.table, upsert(stored, winners, job.keys))
-            changed.append(winners)
-        apply_labels(tx, *changed)
+    changed = []
+    for dimension in DIMENSIONS:
+        job, stored = Merge(dimension.table, dimension.staging), tx.read(dimension.table)
+        own = changes.where(F.col("stream") == dimension.table.name).select(stored.columns)
+        changed.append(tx.upsert(dimension.table, winning_changes(job, stored, own), job.keys))
+    apply_labels(tx, *changed)
 
 
 def _take_held_totals(tx: Transaction) -> DataFrame:

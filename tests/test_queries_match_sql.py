@@ -6,20 +6,34 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from adtally.catalog import equivalent_sql, ready_made_queries
+from adtally.catalog import Query, equivalent_sql, ready_made_queries
 from tests.support import assert_matches_sql
 
 QUERIES = ready_made_queries()
 EXACT = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, name, small_dir, odd_dir, empty_dir):
-    def compare(data_dir: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(QUERIES[name]), data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir, empty_dir):
+    """The selected queries' comparisons, run side by side as small jobs leave most cores idle."""
+
+    def compare(query: Query, data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = (small_dir, odd_dir, empty_dir)
+    pool = ThreadPoolExecutor(8)
+    yield {
+        name: [pool.submit(compare, QUERIES[name], folder) for folder in folders]
+        for name in (item.callspec.params["name"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(compare, (small_dir, odd_dir, empty_dir)))
+
+@pytest.mark.parametrize("name", EXACT)
+def test_query_matches_its_sql(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
 
 
 def test_only_estimates_and_models_lack_sql():

@@ -65,6 +65,17 @@ def test_placeholder_times_at_both_ends_of_the_calendar_have_a_day(warehouse):
     assert bag(warehouse.read(EVENTS)) == bag(ROWS)
 
 
+def test_an_upsert_rewrites_the_table_only_if_there_are_changes(warehouse):
+    def upsert(rows):
+        with warehouse.transaction() as tx:
+            assert bag(tx.upsert(NOTES, events(warehouse, rows), ["n"])) == bag(rows)
+        return warehouse.snapshot().parts(NOTES)
+
+    upsert(ROWS[:2])
+    assert upsert([(2, None), (9, None)]) == upsert([])
+    assert bag(warehouse.read(NOTES)) == bag([ROWS[0], (2, None), (9, None)])
+
+
 def test_nothing_shows_before_the_commit_or_after_an_error(warehouse):
     with pytest.raises(ZeroDivisionError), warehouse.transaction() as tx:
         tx.append(EVENTS, events(warehouse, ROWS))
