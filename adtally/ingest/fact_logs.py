@@ -40,8 +40,7 @@ def ingest_csv(warehouse: Warehouse, table: Table, folder: str) -> None:
             tx.append(malformed_lines_of(table), malformed)
 
     name = f"{table.name}-from-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
-    with_file = lines.withColumn("file", F.col("_metadata.file_path"))
-    start_stream(with_file, warehouse, name, apply).awaitTermination()
+    start_stream(lines, warehouse, name, apply).awaitTermination()
 
 
 def daily_inventory(facts: DataFrame) -> DataFrame:

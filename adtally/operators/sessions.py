@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,32 +10,55 @@ from pyspark.sql import functions as F
 
 from adtally.functions.time import slot_number
 from adtally.operators.constraints import not_null
+from adtally.operators.stacking import stack
 
+_START, _END = "session_start", "session_end"
 
-def session_pieces(
+
+def session_totals(
     events: DataFrame,
     keys: Sequence[str],
     time: str,
     gap: timedelta,
-    aggregates: Sequence[Column],
-    also_by: Sequence[str] = (),
+    sums: Sequence[Column],
+    count_distinct: Mapping[str, str],
+    busy: Column | bool = True,
 ) -> DataFrame:
-    """Partial `aggregates` of each key's sessions, to be combined per key and `session_start`.
+    """One row per session: its key, `session_start`, `session_end`, distinct counts and `sums`.
+
+    A pause of more than `gap` ends a session; events with a null key or time are left out. `sums`
+    are aggregates that can be applied to their own results, and `count_distinct` gives the name of
+    each count and the column whose values it counts.
 
-    A pause of more than `gap` ends a session; events with a null key or time are left out. All
-    events within one slot of length `gap` share a session, so a piece is a slot, divided further by
-    `also_by`. Only each slot's first and last time are put in order: a few dozen rows per key and
-    day, however many events the key has.
+    All events within one slot of length `gap` share a session, so they are added up before anything
+    is sorted. Of a `busy` key, only one row per slot is sorted: a few dozen a day, however many
+    events and values it has.
     """
     slot_keys = [*keys, "_slot"]
-    slotted = events.where(not_null(*keys, time)).withColumn("_slot", slot_number(time, gap))
-    slots = slotted.groupBy(slot_keys).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-
-    in_order = Window.partitionBy(*keys).orderBy("_slot")
-    pause = F.col("_first") - F.lag("_last").over(in_order)
-    opening = F.when(F.coalesce(pause > F.lit(gap), F.lit(True)), F.col("_first"))
-    starts = slots.withColumn("_opening", opening).select(
-        *slot_keys, F.max("_opening").over(in_order).alias("session_start")
+    start, end = F.min(_START).alias(_START), F.max(_END).alias(_END)
+    pieces = (
+        events.where(not_null(*keys, time))
+        .withColumns({_START: F.col(time), _END: F.col(time)})
+        .withColumn("_slot", slot_number(time, gap))
+        .groupBy(*slot_keys, *count_distinct.values())
+        .agg(start, end, *sums)
+    )
+    of_busy_keys = pieces.where(F.lit(busy))
+    slots = _joined_up(of_busy_keys.groupBy(slot_keys).agg(start, end), keys, gap).drop(_END)
+    placed = (
+        _joined_up(pieces.where(~F.lit(busy)), keys, gap),
+        of_busy_keys.drop(_START).join(slots, slot_keys),
     )
-    pieces = slotted.groupBy(*slot_keys, *also_by).agg(*aggregates)
-    return pieces.join(starts, slot_keys).drop("_slot")
+
+    # Totalled apart, the pieces of ordinary keys stay where they were sorted.
+    counts = [F.count_distinct(column).alias(name) for name, column in count_distinct.items()]
+    return stack(*(rows.groupBy(*keys, _START).agg(end, *counts, *sums) for rows in placed))
+
+
+def _joined_up(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Move each span's `session_start` back to that of the first span of its session."""
+    in_order = Window.partitionBy(*keys).orderBy(_START)
+    earlier, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    pause = F.col(_START) - F.max(_END).over(earlier)
+    opening = F.when(F.coalesce(pause > F.lit(gap), F.lit(True)), F.col(_START))
+    return spans.withColumn("_opening", opening).withColumn(_START, F.max("_opening").over(so_far))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from adtally.mart.build import measure_sums
 from adtally.operators.constraints import not_null
-from adtally.operators.sessions import session_pieces
+from adtally.operators.sessions import session_totals
+from adtally.operators.skew import has_hot_key
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -34,10 +35,6 @@ def frequency_distribution(facts: DataFrame) -> DataFrame:
 
 def sessions(facts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per visit of a user, with its ad load and revenue. A pause over `gap` ends one."""
-    partial_sums = [F.max("created_at").alias("last_at"), *measure_sums()]
-    pieces = session_pieces(facts, ["user_id"], "created_at", gap, partial_sums, ["unit_id"])
-    return pieces.groupBy("user_id", "session_start").agg(
-        F.max("last_at").alias("session_end"),
-        F.count_distinct("unit_id").alias("unit_count"),
-        *measure_sums(),
-    )
+    keys, units = ["user_id"], {"unit_count": "unit_id"}
+    busy = has_hot_key(facts.where(not_null(*keys)), keys)
+    return session_totals(facts, keys, "created_at", gap, measure_sums(), units, busy)

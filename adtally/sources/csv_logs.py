@@ -2,17 +2,21 @@
 
 A header names the table's columns in their order. Quotes inside a quoted field are doubled, and
 such a field may span lines. An unquoted empty field is null, a quoted one is empty text, and white
-space always counts.
+space always counts. Times are written like 2022-09-06 10:00:00.000001, without a zone.
 """
 
 from __future__ import annotations
 
+import operator
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from adtally.sources.folders import ANY_FILE_AGE
-from adtally.tables import TEXT, Table, schema_of
+from adtally.tables import MONEY, TEXT, TIME, Table, schema_of
 
 # The column that holds the text of a line that doesn't fit the schema. It is null otherwise.
 MALFORMED_LINE = "malformed_line"
@@ -20,10 +24,15 @@ MALFORMED_LINE = "malformed_line"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FINER_MONEY = DecimalType(38, 20)
+_WALL_CLOCK_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6}0*)?$"
+
 # A file whose fields may span lines can't be split among tasks, so exports are kept this short.
 _ROWS_PER_FILE = 100_000
 
@@ -40,8 +49,13 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def csv_stream(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the files in `folder` as they arrive: `table`'s columns and `MALFORMED_LINE`."""
-    reader = spark.readStream.schema(schema_of(**table.types, **{MALFORMED_LINE: TEXT})).options(
+    """The lines that arrive in `folder`: `table`'s columns, `MALFORMED_LINE` and `file`.
+
+    Fields are read as text and converted afterwards, because the CSV reader would take "1,5" for 15
+    and round away decimals that don't fit.
+    """
+    as_text = schema_of(**dict.fromkeys([*table.columns, MALFORMED_LINE], TEXT))
+    reader = spark.readStream.schema(as_text).options(
         **_DIALECT,
         **ANY_FILE_AGE,
         multiLine=True,
@@ -54,4 +68,22 @@ def csv_stream(
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(folder)
+
+    fits = reduce(operator.and_, (_converts_exactly(*column) for column in table.types.items()))
+    line = F.to_csv(F.struct(*table.columns), _DIALECT)
+    return reader.csv(folder).select(
+        *(F.col(name).try_cast(kind) for name, kind in table.types.items()),
+        F.coalesce(MALFORMED_LINE, F.when(~fits, line)).alias(MALFORMED_LINE),
+        F.col("_metadata.file_path").alias("file"),
+    )
+
+
+def _converts_exactly(field: str, kind: DataType) -> Column:
+    """Whether a text field is null or stands for a value that `kind` holds without loss."""
+    text = F.col(field)
+    exact = text.try_cast(kind).isNotNull()
+    if kind == MONEY:
+        exact &= text.try_cast(MONEY) == text.try_cast(_FINER_MONEY)
+    elif kind == TIME:
+        exact &= text.rlike(_WALL_CLOCK_TIME)
+    return text.isNull() | exact

@@ -26,7 +26,7 @@ def day_label(time: str) -> Column:
     """
     day = (F.col(time) - F.lit(DAY_OFFSET)).cast("date")
     first, last = (F.to_date(F.lit(end.isoformat())) for end in (date.min, date.max))
-    return F.when(day < first, first).when(day > last, last).otherwise(day)
+    return F.when(F.isnotnull(time), F.least(F.greatest(day, first), last))
 
 
 def labelled_days(labels: Iterable[str]) -> Period:

@@ -17,7 +17,7 @@ from adtally.operators.constraints import overlong_text, require_key
 from adtally.operators.dedup import new_rows, rows_at_max, rows_of_lone_keys
 from adtally.operators.joins import in_intervals, outside_intervals
 from adtally.operators.ranking import with_position
-from adtally.operators.sessions import session_pieces
+from adtally.operators.sessions import session_totals
 from adtally.operators.skew import find_hot_keys, heavy_values, salted_joins
 from adtally.operators.stacking import count_per
 from adtally.operators.timelines import asof_join, validity_periods
@@ -72,19 +72,24 @@ def test_validity_periods(spark, time_slice, busy):
     assert bag(validity_periods(rows, ["k"], "t", "v", time_slice, F.expr(busy))) == bag(expected)
 
 
-def test_sessions_continue_over_exactly_the_gap(spark):
-    events, gap = sorted(row[:2] for row in random_states(120, 4) * 2), 3 * MINUTE
-    expected, previous = Counter(), (None, None)
-    for key, time in events:
+@pytest.mark.parametrize("busy", ["true", "k = 1", "false"])
+def test_sessions_continue_over_exactly_the_gap(spark, busy):
+    events, gap = random_states(120, 4) * 2 + random_states(30, 5), 3 * MINUTE
+    sessions, previous = [], (None, None)
+    for key, time, value in sorted(events, key=lambda event: event[:2]):
         if key != previous[0] or time - previous[1] > gap:
-            start = time
-        expected[key, start] += 1
+            sessions.append([])
+        sessions[-1].append((key, time, value))
         previous = (key, time)
+    expected = [
+        (*session[0][:2], session[-1][1], len({v for *_, v in session} - {None}), len(session))
+        for session in sessions
+    ]
 
-    rows = frame(spark, "k long, t timestamp_ntz", events + [(None, at("10:00")), (1, None)])
-    pieces = session_pieces(rows, ["k"], "t", gap, [F.count("*").alias("n")])
-    sessions = pieces.groupBy("k", "session_start").sum("n")
-    assert bag(sessions) == bag([(*session, size) for session, size in expected.items()])
+    rows = frame(spark, STATES, events + [(None, at("10:00"), "a"), (1, None, "a")])
+    rows, sums = rows.withColumn("n", F.lit(1)), [F.sum("n").alias("n")]
+    totals = session_totals(rows, ["k"], "t", gap, sums, {"values": "v"}, F.expr(busy))
+    assert bag(totals) == bag(expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
