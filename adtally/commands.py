@@ -180,10 +180,11 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Join the many small folders that appends have left."""
+    """Join the many small folders that appends have left. Merged tables never need it."""
     warehouse = Warehouse(spark, options.warehouse)
     for table in warehouse.snapshot().manifest.tables.values():
-        maintenance.compact(warehouse, table)
+        if not table.key:
+            maintenance.compact(warehouse, table)
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:

@@ -43,19 +43,18 @@ def forecast_day(impressions: DataFrame, day: datetime) -> DataFrame:
     One unit's traffic is too thin to show a trend, so all forecasts are scaled to the trend of the
     whole network. Nothing from `day` on affects them.
     """
-    past = F.slice("counts", 1, LEARNING_DAYS)
+    counts = F.col("counts")
+    past = {f"day_{no}": F.least(counts[no], "spike") for no in range(LEARNING_DAYS)}
     series = (
         hourly_series(impressions, forecast_span(day))
-        .withColumn("spike", far_above(median_of(past)))
-        .withColumn("past", F.transform(past, lambda count: F.least(count, "spike")))
-        .select("unit_id", "hour_no", "past", F.col("counts")[LEARNING_DAYS].alias("actual"))
+        .withColumn("spike", far_above(median_of(F.slice(counts, 1, LEARNING_DAYS))))
+        .withColumns({**past, "actual": counts[LEARNING_DAYS]})
     )
-    series = materialize(series, "traffic")
+    series = materialize(series.drop("counts", "spike"), "traffic")
 
-    days = [F.col("past")[day_no] for day_no in range(LEARNING_DAYS)]
-    weights = _day_weights(series.agg(*map(total, days)).first())
-    level = sum(weight * count for weight, count in zip(weights, days))
-    hours = series.withColumns({"level": level, "has_history": F.array_max("past") > 0})
+    weights = _day_weights(series.agg(*map(total, past)).first())
+    level = sum(weight * F.col(name) for weight, name in zip(weights, past))
+    hours = series.withColumns({"level": level, "has_history": F.greatest(*past) > 0})
 
     def by_hour(name: str) -> Column:
         return F.array([total(F.when(F.col("hour_no") == h, F.col(name))) for h in HOURS])

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import money_total
 from adtally.functions.time import day_start
-from adtally.operators.skew import salted_joins
+from adtally.operators.joins import lookup
+from adtally.operators.skew import salted_join
 from adtally.operators.stacking import stack_named
+from adtally.session import materialize
 from adtally.tables import IMPRESSIONS
 
 FACT_COLUMNS = ["source", *IMPRESSIONS.columns]
@@ -24,19 +26,21 @@ def id_statuses(stored: DataFrame, staged: DataFrame) -> DataFrame:
 def orphans(facts: DataFrame, lineitem_ids: DataFrame, unit_ids: DataFrame) -> DataFrame:
     """The pooled facts that the mart loses, with the status of each of their two ids.
 
-    Besides those of `id_statuses`, the status can be 'no_id' for null and 'unknown'.
+    Besides those of `id_statuses`, the status can be 'no_id' for null and 'unknown'. The pairs of
+    ids are judged first, so that the facts themselves go through one join, with the lost pairs.
     """
-    lookups, statuses = [], {}
-    for name, ids in (("lineitem", lineitem_ids), ("unit", unit_ids)):
-        key, status = f"{name}_id", f"{name}_status"
-        lookups.append((ids.toDF(key, status), [key]))
+    keys = ["lineitem_id", "unit_id"]
+    pairs, statuses = facts.select(keys).distinct(), {}
+    for key, status, ids in zip(keys, ("lineitem_status", "unit_status"), (lineitem_ids, unit_ids)):
+        pairs = lookup(pairs, ids.toDF(key, status), key, "left")
         statuses[status] = F.coalesce(status, F.when(F.isnull(key), "no_id").otherwise("unknown"))
-    return (
-        salted_joins(facts.select(FACT_COLUMNS), lookups, "left")
-        .withColumns(statuses)
-        .where((F.col("lineitem_status") != "known") | (F.col("unit_status") != "known"))
-        .select(*FACT_COLUMNS, *statuses)
-    )
+
+    # Structs compare null as equal to null, so a pair with a null id joins like any other.
+    pair = F.struct(keys).alias("pair")
+    is_lost = (F.col("lineitem_status") != "known") | (F.col("unit_status") != "known")
+    lost = materialize(pairs.withColumns(statuses).where(is_lost).select(pair, *statuses), "lost")
+    found = salted_join(facts.select(*FACT_COLUMNS, pair), lost, ["pair"])
+    return found.select(*FACT_COLUMNS, *statuses)
 
 
 def duplicate_impact(facts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -89,24 +89,34 @@ class Manifest:
     def with_run(self, writer: str, run_id: str) -> Manifest:
         return Manifest(self.tables, self.parts, {**self.last_runs, writer: run_id})
 
-    def to_json(self) -> str:
+    def to_json(self, root: str) -> str:
+        """Paths under `root` are stored relative to it, so a warehouse can be moved or copied."""
         tables = {
             name: {
                 "schema": table.schema.jsonValue(),
                 "key": table.key,
                 "time_column": table.time_column,
-                "parts": [asdict(part) for part in self.parts[name]],
+                "parts": [(_relative(part.path, root), part.day) for part in self.parts[name]],
             }
             for name, table in self.tables.items()
         }
         return json.dumps({"tables": tables, "last_runs": self.last_runs})
 
     @classmethod
-    def from_json(cls, text: str) -> Manifest:
+    def from_json(cls, text: str, root: str) -> Manifest:
         stored = json.loads(text)
         manifest = cls(last_runs=stored["last_runs"])
         for name, entry in stored["tables"].items():
             schema = StructType.fromJson(entry["schema"])
             table = Table(name, schema, tuple(entry["key"]), entry["time_column"])
-            manifest = manifest.with_table(table, (Part(**part) for part in entry["parts"]))
+            parts = (Part(_absolute(path, root), day) for path, day in entry["parts"])
+            manifest = manifest.with_table(table, parts)
         return manifest
+
+
+def _relative(path: str, root: str) -> str:
+    return f".{path.removeprefix(root)}" if path.startswith(f"{root}/") else path
+
+
+def _absolute(path: str, root: str) -> str:
+    return f"{root}{path.removeprefix('.')}" if path.startswith("./") else path

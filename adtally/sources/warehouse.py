@@ -259,7 +259,7 @@ class Warehouse:
         if version == 0:
             return Snapshot(self.spark, Manifest())
         text = self._versions.read_text(f"{_version_name(version)}/{_MANIFEST}")
-        return Snapshot(self.spark, Manifest.from_json(text))
+        return Snapshot(self.spark, Manifest.from_json(text, self.root.path))
 
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
         return self.snapshot().read(table, period)
@@ -289,7 +289,8 @@ class Warehouse:
             manifest = self.snapshot(version).manifest
             for change in changes:
                 manifest = change(manifest)
-            if self._versions.publish(_version_name(version + 1), _MANIFEST, manifest.to_json()):
+            text = manifest.to_json(self.root.path)
+            if self._versions.publish(_version_name(version + 1), _MANIFEST, text):
                 log.info("committed version %d of %s", version + 1, self.root.path)
                 return
         raise ConflictError(f"could not publish a new version in {self._versions.path}")

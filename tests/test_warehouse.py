@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -14,7 +15,7 @@ from adtally.sources.datasets import open_tables, working_copy
 from adtally.sources.folders import Folder
 from adtally.sources.locks import hold_lock
 from adtally.sources.maintenance import compact, superseded_folders
-from adtally.sources.warehouse import days_of
+from adtally.sources.warehouse import Warehouse, days_of
 from adtally.tables import BIGINT, TIME, UNITS, Table, schema_of
 from tests.support import at, bag, change, fill, frame, settings
 
@@ -165,6 +166,14 @@ def test_compaction_changes_folders_but_no_row(warehouse):
     assert superseded_folders(warehouse, keep_versions=3) == []
 
 
+def test_a_copied_warehouse_reads_its_own_files(warehouse, tmp_path):
+    append(warehouse, ROWS)
+    root = shutil.copytree(tmp_path / "warehouse", tmp_path / "copied elsewhere")
+    rows = Warehouse(warehouse.spark, f"{root}/").read(EVENTS)
+    assert bag(rows) == bag(ROWS)
+    assert all("elsewhere" in path for path in rows.inputFiles())
+
+
 def test_a_working_copy_leaves_its_source_alone(spark, warehouse):
     units = [change(1, "banner", None)]
     fill(warehouse, {UNITS: units})
