@@ -75,6 +75,7 @@ def build_parser() -> ArgumentParser:
 
     drain = command(commands.drain, _warehouse, _dimension)
     drain.add_argument("mode", choices=commands.DRAINS)
+    drain.add_argument("--columns", nargs="+", help="load only these; the others become null")
 
     command(commands.load_mart, _warehouse, _range, _retries)
     command(commands.append_mart, _warehouse, _range, _run_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ from adtally.database.connection import Database
 from adtally.database.sync import sync_job
 from adtally.dimensions import jobs as dimension_jobs
 from adtally.dimensions.merge import Merge
-from adtally.errors import ConstraintError
+from adtally.errors import ConstraintError, SettingError
 from adtally.functions.time import DAY, HOUR
 from adtally.ingest.fact_logs import ingest_csv
 from adtally.ingest.initial_load import load_from_database, load_warehouse
@@ -42,6 +43,7 @@ DRAINS = {
     "late": dimension_jobs.sweep_late_changes,
     "last-write-wins": dimension_jobs.merge_whole_staging,
     "unambiguous": dimension_jobs.load_unambiguous_changes,
+    "strict": partial(dimension_jobs.load_unambiguous_changes, strict=True),
 }
 REPAIRS = {
     "consolidate": repair.consolidate_mart,
@@ -128,7 +130,10 @@ def recover(spark: SparkSession, options: Namespace) -> Outcomes:
 
 def drain(spark: SparkSession, options: Namespace) -> None:
     """Merge staged changes without an interval: the late ones, or all."""
-    DRAINS[options.mode](Warehouse(spark, options.warehouse), MERGES[options.dimension])
+    rules = {"columns": options.columns} if options.columns else {}
+    if rules and options.mode not in ("unambiguous", "strict"):
+        raise SettingError(f"--columns doesn't go with {options.mode}")
+    DRAINS[options.mode](Warehouse(spark, options.warehouse), MERGES[options.dimension], **rules)
 
 
 def load_mart(spark: SparkSession, options: Namespace) -> Outcomes:

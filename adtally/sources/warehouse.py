@@ -202,8 +202,9 @@ class Transaction(Snapshot):
             parts = [Part(folder.path)]
         else:
             by_day = rows.withColumn(_DAY_FOLDER, day_label(table.time_column))
-            if not one_day:
-                # This splits large days and joins small ones, so files come out of even size.
+            if not one_day and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+                # This splits large days and joins small ones, so files come out of even size. It
+                # needs adaptive execution, which stateful streams turn off.
                 by_day = by_day.hint("rebalance", _DAY_FOLDER)
             by_day.write.partitionBy(_DAY_FOLDER).parquet(folder.path)
             names = folder.names(f"{_DAY_FOLDER}=*")

@@ -20,6 +20,7 @@ from adtally.tables import (
     MART,
     TEXT,
     TIME,
+    UNIT_STAGING,
     UNITS,
     Table,
     schema_of,
@@ -31,6 +32,7 @@ from tests.support import (
     change,
     contents,
     fact,
+    fill,
     mart_row,
     write_tables,
 )
@@ -118,6 +120,15 @@ def test_a_new_dimension_needs_only_its_files_and_a_job_file(warehouse, tmp_path
     assert (stored["campaign"], stored[staging.name]) == (bag(changes[1:2]), bag(changes[2:]))
 
 
+def test_draining_a_whole_staging_table(warehouse):
+    staged = [change(1, "video", at("10:00")), *[change(2, "audio", None)] * 2]
+    fill(warehouse, {UNIT_STAGING: staged})
+    assert call(warehouse, "drain unit strict") == 2
+    assert call(warehouse, "drain unit late --columns id") == 2
+    assert call(warehouse, "drain unit unambiguous --columns id unit_type") == 0
+    assert bag(warehouse.read(UNITS)) == bag([change(1, "video", None)])
+
+
 def test_a_query_takes_another_range(spark, small_dir, tmp_path):
     def query(name: str) -> int:
         two_days = ["--range", "2022-09-03", "2022-09-05"]
