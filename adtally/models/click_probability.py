@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.time import moment, slot_number
@@ -17,6 +17,8 @@ from adtally.mart.build import with_labels_if_known
 from adtally.models.factors import PAIR, Factors, fit_factors, overall_counts, shrunk_ratio
 from adtally.operators.constraints import not_null
 from adtally.operators.joins import lookup
+from adtally.operators.skew import has_hot_key
+from adtally.operators.stacking import stack
 from adtally.reports.clicks import EVENT, EXPOSURE
 from adtally.session import materialize
 
@@ -62,11 +64,14 @@ def with_types(rows: DataFrame, lineitems: DataFrame, units: DataFrame) -> DataF
     return labelled.select(*rows.columns, F.struct("revenue_type", "unit_type").alias("types"))
 
 
-def labelled_examples(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+def labelled_examples(impressions: DataFrame, clicks: DataFrame, busy: Column) -> DataFrame:
     """The distinct, complete impressions, and whether each was `clicked` within the window.
 
     With slots as long as the window, that is so if the last click of the impression's own slot
     isn't before it, or the first of the next slot is near enough. So no pairs are formed.
+
+    One shuffle serves both to drop repeats and to meet the clicks. Only the impressions of a `busy`
+    user and ad take two, so that a mass of copies is merged before it is moved.
     """
     time, slot = F.col("created_at"), slot_number("created_at", CLICK_WINDOW)
     click_slots = (
@@ -78,9 +83,13 @@ def labelled_examples(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
             F.min(F.when(F.col("slots_ahead") == 1, time)).alias("first_in_next"),
         )
     )
-    examples = impressions.where(not_null(*EVENT)).select(EVENT).distinct()
+    on = [*EXPOSURE, "slot"]
+    shown = impressions.where(not_null(*EVENT)).select(*EVENT, slot.alias("slot"))
+    matched = stack(
+        shown.where(~busy).repartition(*on).distinct().join(click_slots, on, "left"),
+        lookup(shown.where(busy).distinct(), click_slots, on, "left"),
+    )
     clicked = (F.col("last_in_slot") >= time) | (F.col("first_in_next") - time <= CLICK_WINDOW)
-    matched = lookup(examples.withColumn("slot", slot), click_slots, [*EXPOSURE, "slot"], "left")
     return matched.select(*EVENT, F.coalesce(clicked, F.lit(False)).alias("clicked"))
 
 
@@ -96,17 +105,16 @@ def score_later_impressions(
     Impressions whose window was still open at the cutoff aren't learned from, as their outcome
     wasn't known yet.
     """
-    time = F.col("created_at")
-    known = labelled_examples(
-        impressions.where(time < moment(cutoff - CLICK_WINDOW)), clicks.where(time < moment(cutoff))
-    )
+    time, busy = F.col("created_at"), has_hot_key(impressions, EXPOSURE)
+    decided = impressions.where(time < moment(cutoff - CLICK_WINDOW))
+    known = labelled_examples(decided, clicks.where(time < moment(cutoff)), busy)
     pairs = known.groupBy(PAIR).agg(
         F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks")
     )
     model = ClickRateModel.fit(materialize(with_types(pairs, lineitems, units), "pairs"))
 
     is_later = time >= moment(cutoff)
-    later = labelled_examples(impressions.where(is_later), clicks.where(is_later))
+    later = labelled_examples(impressions.where(is_later), clicks.where(is_later), busy)
     later_pairs = impressions.where(is_later).select(PAIR).distinct()
     rates = model.with_click_rate(with_types(later_pairs, lineitems, units))
     chance = F.least(F.greatest("click_rate", F.lit(_LOWEST_CHANCE)), F.lit(_HIGHEST_CHANCE))

@@ -13,6 +13,7 @@ import pytest
 from adtally.mart.build import read_facts
 from adtally.models import queries, recommendations
 from adtally.models.click_probability import ClickRateModel, with_types
+from adtally.operators.skew import HOT_ROWS
 from adtally.sources.datasets import open_tables
 from adtally.tables import CLICKS, IMPRESSIONS, LINEITEMS, UNITS
 from tests.odd_tables import odd_rows
@@ -71,6 +72,16 @@ def test_later_clicks_change_labels_but_no_chance(spark, odd_dir, tmp_path):
     assert {r[:4]: r[5] for r in unclicked} == pytest.approx({r[:4]: r[5] for r in rows})
 
 
+def test_a_mass_of_copies_changes_no_example_and_no_chance(spark, odd_dir, tmp_path):
+    rows = queries.click_probability_model(spark, odd_dir).collect()
+    user, lineitem, unit, time, *_ = min(row for row in rows if row.clicked)
+    tables = odd_rows()
+    tables[IMPRESSIONS] += [fact(time, lineitem, unit, user=user)] * HOT_ROWS
+    flooded = queries.click_probability_model(spark, write_tables(tmp_path, tables)).collect()
+    assert len(flooded) == len(rows)
+    assert {r[:5]: r[5] for r in flooded} == pytest.approx({r[:5]: r[5] for r in rows})
+
+
 def test_the_forecast_beats_repeating_the_day_before(spark, medium_dir):
     hours = "SELECT unit_id, date_trunc('hour', created_at) FROM ad_impression"
     counts = Counter(duck(medium_dir).sql(hours).fetchall())
