@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.support.arrays import count_between, flat_bytes, number_rows, owners
 from adtally.llm.support.frames import doc_id, text_bytes, unused_name
+from adtally.llm.support.scratch import store
 from adtally.llm.support.tasks import Columns, rebatch, ship_package
 from adtally.llm.support.vocabularies import load_vocabulary
 from adtally.llm.support.words import AS_WRITTEN, Words, split_words
@@ -47,7 +48,12 @@ SCRIPT_BANDS = {
 }
 
 # The vocabularies know these languages well, so their text can be held to more.
-LANGUAGE_BANDS = {(language, "latin"): Band(1.75, 7.0, 0.05) for language in ("de", "en", "es", "fr")}
+LANGUAGE_BANDS = {
+    ("de", "latin"): Band(1.9, 7.0, 0.05),
+    ("en", "latin"): Band(1.9, 7.0, 0.05),
+    ("es", "latin"): Band(1.75, 7.0, 0.05),
+    ("fr", "latin"): Band(1.75, 7.0, 0.05),
+}
 
 # The first code point of each stretch of Unicode blocks, with its script; None is not letters.
 _SCRIPT_STARTS = (
@@ -76,6 +82,9 @@ _SCRIPTS = (*SCRIPT_BANDS, None)
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _BATCH_BYTES = 4 << 20
 
+# Most documents of a language may share one value, such as no fallback token at all.
+_LEAST_SPREAD = 0.01
+
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     script string, chars_per_token double, fallback_share double, token_entropy double
@@ -110,17 +119,19 @@ def judge_quality(docs: DataFrame, rules: Rules) -> DataFrame:
     choice to the script. Rows are judged one by one, so null and repeated ids stay as they are.
     """
     measures = F.col("measures")
-    measured = docs.select(doc_id(), _language(docs).alias("lang"), _measures(docs, rules).alias("measures"))
+    measured = docs.select(
+        doc_id(), _language(docs).alias("lang"), _measures(docs, rules).alias("measures")
+    )
     reason = _reason(measures, F.col("lang"), rules)
+    columns = [f"measures.{name}" for name in measured.schema["measures"].dataType.names]
     return measured.select(
         "doc_id",
-        *(measures[name].alias(name) for name in ("n_words", "word_chars", "n_symbols")),
-        *(measures[name].alias(name) for name in ("n_dup_lines", "n_repeat_words")),
+        *columns[:5],
         _base_reason(measures, rules).isNotNull().alias("base_failed"),
         reason.isNull().alias("kept"),
         reason.alias("reason"),
-        *(measures[name].alias(name) for name in ("script", "chars_per_token")),
-        *(measures[name].alias(name) for name in ("fallback_share", "token_entropy")),
+        "lang",
+        *columns[5:],
     )
 
 
@@ -131,6 +142,31 @@ def keep_good_documents(docs: DataFrame, rules: Rules) -> DataFrame:
     return measured.where(_reason(F.col(name), _language(docs), rules).isNull()).drop(name)
 
 
+def fit_bands(
+    judged: DataFrame, spreads: float = 4.0, least_share: float = 0.001
+) -> dict[tuple[str, str], Band]:
+    """Language bands for other vocabularies or corpora, from a result of `judge_quality`.
+
+    A band reaches `spreads` interquartile ranges beyond the quartiles of all documents that pass
+    the base rules. Only languages with `least_share` of those get one, which bounds the result.
+    """
+    names = ("chars_per_token", "fallback_share", "token_entropy")
+    quartiles = [F.percentile_approx(name, [0.25, 0.75]).alias(name) for name in names]
+    usable = judged.where(~F.col("base_failed") & F.col("lang").isNotNull())
+    groups = usable.groupBy("lang", "script").agg(F.count("*").alias("rows"), *quartiles)
+    groups = store(groups, "quartiles")
+    common = groups.where(F.col("rows") >= least_share * groups.agg(F.sum("rows")).scalar())
+
+    def fences(low: float, high: float) -> tuple[float, float]:
+        margin = spreads * max(high - low, _LEAST_SPREAD)
+        return low - margin, high + margin
+
+    return {
+        (lang, script): Band(*fences(*length), fences(*fallback)[1], fences(*entropy)[0])
+        for lang, script, _, length, fallback, entropy in common.collect()
+    }
+
+
 def _language(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
 

@@ -25,7 +25,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and return each page's record as it is read back and verified."""
     folder = scratch_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    return page_captures(read_archives(spark, folder, with_payloads=False))
+    return page_captures(read_archives(spark, folder, with_payloads=False)).drop("url")
 
 
 def fertility_quality(spark: SparkSession, data_dir: str) -> DataFrame:
