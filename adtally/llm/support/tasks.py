@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 import adtally
 from adtally.llm.support.arrays import bounded_slices, run_bounds
@@ -88,10 +88,16 @@ def probe_groups(
     function: Callable[[pa.RecordBatch, Batches], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """A cogroup in which only `held` must fit in memory per key, while the probes stream by."""
+    """A cogroup in which only `held` must fit in memory per key, while the probes stream by.
+
+    Both sides come with the columns of both; those of the other side are null or empty.
+    """
     both = held.withColumn("is_probe", F.lit(0)).unionByName(
         probes.withColumn("is_probe", F.lit(1)), allowMissingColumns=True
     )
+    # Spark takes quadratic time to turn a long run of null arrays into Arrow, but not empty ones.
+    lists = [field for field in both.schema if isinstance(field.dataType, ArrayType)]
+    both = both.withColumns({each.name: F.coalesce(each.name, F.array()) for each in lists})
 
     def run(group: Batches) -> Iterable[Columns]:
         kept, parts = [], _runs(group, "is_probe")
