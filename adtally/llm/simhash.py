@@ -25,6 +25,7 @@ from adtally.llm.support.arrays import run_bounds
 from adtally.llm.support.scratch import Scratch, store
 from adtally.llm.support.tasks import Batches, Columns, map_batches, map_small_groups, ship_package
 from adtally.operators.components import component_roots
+from adtally.operators.joins import lookup
 
 _SHINGLES_PER_STEP = 2**16 - 1
 
@@ -127,13 +128,11 @@ def _group(docs: DataFrame, simhash: SimHash) -> tuple[DataFrame, DataFrame]:
     rank = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc")
     firsts = store(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")), "firsts")
     roots = component_roots(close_links(firsts, simhash), "one", "other").toDF("fingerprint", "root")
-    followers = firsts.join(roots, "fingerprint").groupBy("root").agg(F.min("first").alias("follower"))
-    leaders = (
-        firsts.join(roots, "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-        .join(followers, "root", "left")
-    )
-    return prints, leaders.select("fingerprint", F.least("first", "follower").doc.alias("leader"))
+    linked = roots.union(roots.select("root", "root").distinct())
+    leaders = firsts.join(linked, "fingerprint").groupBy("root").agg(F.min("first").alias("leader"))
+    led = firsts.join(lookup(linked, leaders, "root"), "fingerprint", "left")
+    leader = F.coalesce("leader", "first").doc.alias("leader")
+    return prints, store(led.select("fingerprint", leader), "leaders")
 
 
 def _fingerprints(spark: SparkSession, simhash: SimHash) -> Column:
