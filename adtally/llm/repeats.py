@@ -110,14 +110,13 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int, scratch: Sc
             .groupBy("doc")
             .agg(F.collect_set(F.struct("offset", "length", "anchor")).alias("cuts"))
         )
-        joined, found = frames.attach(texts, F.col("doc"), step.store(wanted), "inner", F.size("cuts"))
 
         def with_bytes(cut: Column) -> Column:
             piece = F.substring("text", cut["offset"] + 1, cut["length"]).alias("piece")
             return F.struct(cut["offset"].alias("offset"), cut["anchor"].alias("anchor"), piece)
 
-        pieces = F.transform(F.sort_array(F.col(found).cuts), with_bytes)
-        return scratch.store(joined.select("doc", F.inline(pieces)))
+        pieces = F.transform(F.sort_array("cuts"), with_bytes)
+        return scratch.store(texts.join(wanted, "doc").select("doc", F.inline(pieces)))
 
 
 def _cut(window: int, anchor_bytes: int, batches: Batches) -> Iterator[Columns]:
