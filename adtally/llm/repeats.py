@@ -26,6 +26,7 @@ from adtally.llm.support import frames
 from adtally.llm.support.arrays import binary_array, bounds_of, flat_bytes, ranges
 from adtally.llm.support.scratch import Scratch, store
 from adtally.llm.support.tasks import Batches, Columns, map_batches, map_small_groups, rebatch
+from adtally.operators.joins import lookup
 
 _SEPARATOR = 1
 
@@ -106,7 +107,7 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int, scratch: Sc
         cuts = step.store(map_batches(texts, functools.partial(_cut, window, anchor_bytes), schema))
         shared = cuts.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1")
         wanted = (
-            cuts.join(shared, "anchor", "left_semi")
+            lookup(cuts, shared, "anchor", "left_semi")
             .groupBy("doc")
             .agg(F.collect_set(F.struct("offset", "length", "anchor")).alias("cuts"))
         )
