@@ -18,6 +18,7 @@ from adtally.llm.support.frames import attach, text_bytes
 from adtally.llm.support.scratch import Scratch, store, write_table
 from adtally.llm.support.tasks import Batches, Columns, map_batches, rebatch, task_numbers
 from adtally.llm.warc_format import Record, RecordError, gzip_member, read_records, sha1_base32
+from adtally.operators.joins import lookup
 from adtally.sources.folders import Folder
 
 _SUFFIX = ".warc.gz"
@@ -102,14 +103,14 @@ def page_captures(records: DataFrame) -> DataFrame:
     captures = records.where(F.col("record_type").isin("response", "revisit")).drop("payload")
     captures = store(captures, "captures")
     responses = captures.where(F.col("record_type") == "response")
-    originals = responses.groupBy(F.col("record_id").alias("refers_to_record"), "payload_digest").agg(
-        F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes")
-    )
-    revisits = (
-        captures.where(F.col("record_type") == "revisit")
-        .drop("payload_bytes")
-        .join(originals, ["refers_to_record", "payload_digest"], "left")
+    reference = ["refers_to_record", "payload_digest"]
+    originals = (
+        responses.withColumn("refers_to_record", F.col("record_id"))
+        .groupBy(reference)
+        .agg(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes"))
     )
+    revisits = captures.where(F.col("record_type") == "revisit").drop("payload_bytes")
+    revisits = lookup(revisits, originals, reference, "left")
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
@@ -123,8 +124,9 @@ def _revisits(pages: DataFrame) -> DataFrame:
         .agg(F.min("page_id").alias("original_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    copies = hashed.join(originals, "content_hash")
-    return copies.where(~F.col("page_id").eqNullSafe(F.col("original_id"))).select("page", "original_id")
+    is_original = F.col("page_id").eqNullSafe(F.col("original_id"))
+    copies = lookup(hashed, originals, "content_hash").where(~is_original)
+    return copies.select("page", "original_id").distinct()
 
 
 def _write_partition(

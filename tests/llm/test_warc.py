@@ -22,7 +22,7 @@ PAGES = [
     (3, "http://example.com/b c\r\nWARC-Type: revisit", TRICKY),
     (None, "http://example.com/é", TRICKY),
     *[(8, None, None)] * 2,
-    (9, "", ""),
+    *[(9, "", "")] * 2,
     (-(2**63), "http://example.com/long", prose(1, 200_000)),
     (8, "http://example.com/same-id", "other"),
     (None, None, "only without an id"),
