@@ -59,7 +59,7 @@ def cut_pieces(texts: pa.Array, window: int, anchor_bytes: int) -> Pieces:
     return Pieces(text, starts[heads] - bounds[text], lengths, anchors[heads], tails > heads)
 
 
-def _minimizers(data: np.ndarray, window: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _minimizers(data: np.ndarray, window: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The windows at which the place of the smallest substring changes, and its hash."""
     previous = -1
     for offset in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):

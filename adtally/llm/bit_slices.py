@@ -51,7 +51,7 @@ def close_lanes(
     """
     digits = max(radius.bit_length(), 1)
     start = 2**digits - 1 - radius
-    counters = [np.full(len(blocks), _ALL * np.uint64(start >> digit & 1)) for digit in range(digits)]
+    counters = [np.full(len(blocks), _ALL * (start >> digit & 1)) for digit in range(digits)]
     result, running = np.zeros(len(blocks), np.uint64), np.arange(len(blocks))
     for bit in range(0, 64, 2):
         first, second = (planes[at][blocks] ^ (queries >> at & 1) * _ALL for at in (bit, bit + 1))

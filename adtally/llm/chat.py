@@ -33,8 +33,9 @@ class ChatTemplate:
         return text
 
     def header(self, message: Column) -> Column:
-        name = F.concat(F.lit(self.name_prefix), self.defused(F.regexp_replace(message["name"], r"\s", "_")))
-        return F.concat_ws("", F.lit(self.opening), message.role, name, F.lit("\n"))
+        name = self.defused(F.regexp_replace(message["name"], r"\s", "_"))
+        label = F.concat(F.lit(self.name_prefix), name)
+        return F.concat_ws("", F.lit(self.opening), message.role, label, F.lit("\n"))
 
     def body(self, message: Column) -> Column:
         return F.concat(self.defused(message.content), F.lit(self.closing))
@@ -74,7 +75,8 @@ def rotate_perspectives(
         whole_text().alias("text"),
     )
     long = rows.groupBy("conversation").count().where(F.col("count") > part_messages)
-    long_rows = rows.join(broadcast_if_small(store(long, "long-chats")), "conversation", "left_semi")
+    long = broadcast_if_small(store(long, "long-chats"))
+    long_rows = rows.join(long, "conversation", "left_semi")
     layout = broadcast_if_small(store(_part_layout(long_rows, part_messages), "chat-parts"))
     part = F.col("first_part") + F.pmod(F.xxhash64("speaker", "text"), F.col("n_parts"))
     parts = (
@@ -133,8 +135,11 @@ def _as_seen_by(perspective: Column, said: Column, template: ChatTemplate) -> Co
 
 def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
     def rendered(message: Column) -> Column:
-        header, body = template.header(message).alias("header"), template.body(message).alias("body")
-        return F.struct(header, body, message.trained.alias("trained"))
+        return F.struct(
+            template.header(message).alias("header"),
+            template.body(message).alias("body"),
+            message.trained.alias("trained"),
+        )
 
     def advance(state: Column, piece: Column) -> Column:
         start = state.at + F.length(piece.header)
@@ -143,7 +148,7 @@ def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
         spans = F.when(piece.trained, longer).otherwise(state.spans)
         return F.struct((end + 1).alias("at"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS_TYPE).alias("spans"))
+    nothing = F.struct(F.lit(0), F.array()).cast(f"struct<at: bigint, spans: {SPANS_TYPE}>")
     lines = F.transform("pieces", lambda piece: F.concat(piece.header, piece.body, F.lit("\n")))
     return (
         views.withColumn("pieces", F.transform("messages", rendered))

@@ -58,13 +58,15 @@ DETECTORS = (
     Detector(
         "passcode",
         SECRET,
-        rf"""(?i)(?<![a-z0-9])(?:pwd|pass(?:word|wd|phrase)?|pin|auth|key){_ASSIGNED}[^\s"',;]{{4,}}""",
+        r"(?i)(?<![a-z0-9])(?:pwd|pass(?:word|wd|phrase)?|pin|auth|key)"
+        rf"""{_ASSIGNED}[^\s"',;]{{4,}}""",
         weak=True,
     ),
     Detector(
         "opaque",
         SECRET,
-        r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]+={0,2}",
+        r"(?<![\w+/-])(?=[\w+/-]{20})"
+        r"(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]+={0,2}",
         weak=True,
     ),
     Detector(
@@ -119,7 +121,8 @@ def scan_secrets(
         .withColumn("findings", F.transform("findings", lambda each: each.dropFields("detector")))
     )
     nothing = F.array().cast(found.schema["findings"].dataType.simpleString())
-    return rows.join(found, "row", "left").select("doc_id", F.coalesce("findings", nothing).alias("findings"))
+    findings = F.coalesce("findings", nothing).alias("findings")
+    return rows.join(found, "row", "left").select("doc_id", findings)
 
 
 def _match_lengths(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
@@ -129,9 +132,8 @@ def _match_lengths(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """
     texts = docs.select(doc_id(), whole_text().alias("text"))
     names = [f"found_{number}" for number in range(len(detectors))]
-    found = texts.withColumns(
-        {name: F.regexp_extract_all("text", F.lit(each.pattern), 0) for name, each in zip(names, detectors)}
-    )
+    extracted = (F.regexp_extract_all("text", F.lit(each.pattern), 0) for each in detectors)
+    found = texts.withColumns(dict(zip(names, extracted)))
 
     def lengths(name: str, detector: Detector) -> Column:
         checked = F.regexp_extract_all("text", F.lit(detector.pattern), detector.group)
@@ -150,12 +152,18 @@ def _match_lengths(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
         return F.when(F.size(name) > 0, F.transform(pieces, measured))
 
-    matches = F.array(*map(lengths, names, detectors))
-    return found.select(F.monotonically_increasing_id().alias("row"), "doc_id", matches.alias("matches"))
+    matches = F.array(*map(lengths, names, detectors)).alias("matches")
+    return found.select(F.monotonically_increasing_id().alias("row"), "doc_id", matches)
 
 
 def _parts(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """One row per match that counts, with its place, its scope and what its detector says."""
+
+    def setting(name: str) -> Column:
+        """A field of the match's detector; null for a scope break, which is numbered after them."""
+        values = F.lit([getattr(detector, name) for detector in detectors])
+        return F.get(values, F.col("detector")).alias(name)
+
     matches = rows.select("row", F.posexplode("matches").alias("detector", "matches")).select(
         "row", "detector", F.posexplode("matches").alias("number", "match")
     )
@@ -171,10 +179,7 @@ def _parts(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
             "detector",
             (F.col("end") - F.col("match.length")).alias("start"),
             "end",
-            *(
-                F.get(F.lit([getattr(each, name) for each in detectors]), F.col("detector")).alias(name)
-                for name in ("kind", "role", "weak")
-            ),
+            *map(setting, ("kind", "role", "weak")),
         )
     )
     so_far = Window.partitionBy("row").orderBy("start")
@@ -201,13 +206,14 @@ def _links(parts: DataFrame, reach: int) -> DataFrame:
     )
     begins_inside = F.col("start") > F.col("cell") * reach
     depth = F.when(begins_inside, -F.col("start")).otherwise(F.col("until"))
-    furthest = cells.groupBy("row", "scope", "cell", F.col("role").alias("other_role"), begins_inside).agg(
+    cell = ["row", "scope", "cell"]
+    furthest = cells.groupBy(*cell, F.col("role").alias("other_role"), begins_inside).agg(
         F.max_by(F.struct("start", "until"), depth).alias("other")
     )
     overlap = (F.col("other.start") <= F.col("until")) & (F.col("start") <= F.col("other.until"))
     complementary = (F.col("role") == SECRET) != (F.col("other_role") == SECRET)
     return (
-        cells.join(furthest, ["row", "scope", "cell"])
+        cells.join(furthest, cell)
         .where(overlap & complementary)
         .groupBy("row", "start", "detector")
         .agg(F.sort_array(F.collect_set("other_role")).alias("linked_to"))

@@ -8,7 +8,7 @@ weights back in the same order, and then evaluates the recursion for each of its
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +27,12 @@ _SCORES = """
     doc_id bigint, trained_on boolean, n_tokens bigint, n_known bigint,
     unigram_score double, score double
 """
+_COUNTS = "shard bigint, block bigint, counts binary"
+_WEIGHTS = "shard bigint, block bigint, totals binary, backoffs array<double>"
 _QUESTION_BYTES = 4 << 20
 
+_Deal = Callable[[Figures, np.ndarray], Dealt]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -97,13 +101,13 @@ def _train(
 def _score(model: KatzModel, blocks: DataFrame, scratch: Scratch) -> DataFrame:
     figures = model.figures
 
-    def answers(table: DataFrame, deal, answer, columns: str) -> DataFrame:
+    def answers(table: DataFrame, deal: _Deal, answer: Callable, schema: str) -> DataFrame:
         questions = map_batches(blocks, functools.partial(_ask, figures, deal), CELLS)
-        schema = f"shard bigint, block bigint, {columns}"
-        return scratch.store(probe_groups(table, questions, "shard", functools.partial(answer, figures), schema))
+        answering = functools.partial(answer, figures)
+        return scratch.store(probe_groups(table, questions, "shard", answering, schema))
 
-    counts = answers(model.ngrams, _deal_ngrams, _answer_counts, "counts binary")
-    weights = answers(model.contexts, _deal_contexts, _answer_weights, "totals binary, backoffs array<double>")
+    counts = answers(model.ngrams, _deal_ngrams, _answer_counts, _COUNTS)
+    weights = answers(model.contexts, _deal_contexts, _answer_weights, _WEIGHTS)
     both = counts.unionByName(weights, allowMissingColumns=True)
     evaluate = functools.partial(_evaluate, figures)
     return store(probe_groups(both, blocks, "block", evaluate, _SCORES), "scores")
@@ -120,12 +124,14 @@ def _deal_contexts(figures: Figures, ngrams: np.ndarray) -> Dealt:
     return Dealt.of(np.concatenate(contexts), figures.n_shards)
 
 
-def _ask(figures: Figures, deal, batches: Batches) -> Iterator[Columns]:
+def _ask(figures: Figures, deal: _Deal, batches: Batches) -> Iterator[Columns]:
     for block in unpack_blocks(batches, figures.n_documents):
         yield deal(figures, block.ngrams(figures.order)).cells(block.number)
 
 
-def _answer_counts(figures: Figures, shard: pa.RecordBatch, questions: Batches) -> Iterator[Columns]:
+def _answer_counts(
+    figures: Figures, shard: pa.RecordBatch, questions: Batches
+) -> Iterator[Columns]:
     """For each n-gram, the counts of its endings of two words and more; 0 if never seen."""
     levels = shard_levels(shard["ngrams"], figures.order)
     for batch in rebatch(questions, "cell", _QUESTION_BYTES):
@@ -138,7 +144,9 @@ def _answer_counts(figures: Figures, shard: pa.RecordBatch, questions: Batches)
         yield {"shard": batch["shard"], "block": batch["block"], "counts": packed}
 
 
-def _answer_weights(figures: Figures, shard: pa.RecordBatch, questions: Batches) -> Iterator[Columns]:
+def _answer_weights(
+    figures: Figures, shard: pa.RecordBatch, questions: Batches
+) -> Iterator[Columns]:
     """For each context its total and backoff weight. An unseen one passes everything on."""
     contexts = shard["context"].flatten().to_numpy().reshape(-1, figures.order - 1)
     totals, backoffs = np.append(shard["total"], 1), np.append(shard["backoff"], 0.0)
@@ -166,7 +174,8 @@ def _evaluate(figures: Figures, answers: pa.RecordBatch, blocks: Batches) -> Ite
     def log_probabilities(length: int) -> np.ndarray:
         if length == 1:
             kept = block.counts - figures.given_up(1, block.counts)
-            return np.log10(np.where(block.counts > 0, kept, figures.unknown_mass) / figures.unigram_total)
+            kept[block.counts == 0] = figures.unknown_mass
+            return np.log10(kept / figures.unigram_total)
         result = log_probabilities(length - 1)
         counts, contexts = ngram_counts[:, length - 2][ngram_places], context_places[length - 2]
         result += backoffs[contexts]

@@ -24,6 +24,7 @@ from adtally.llm.support import arrays
 from adtally.llm.support.scratch import Scratch, store, write_table
 from adtally.llm.support.tasks import Batches, Columns, map_batches, map_groups, rebatch
 from adtally.llm.token_blocks import ANY, CELLS, Dealt, unpack_blocks
+from adtally.operators.stacking import stack
 
 # Higher counts are reliable and keep their value.
 MOST_DISCOUNTED = 5
@@ -66,8 +67,9 @@ class KatzModel:
     def save(self, folder: str) -> None:
         for name in _TABLES:
             write_table(getattr(self, name), f"{folder}/{name}")
+        one_row = self.ngrams.sparkSession.range(1, numPartitions=1)
         figures = F.lit(json.dumps(dataclasses.asdict(self.figures)))
-        self.ngrams.sparkSession.range(1, numPartitions=1).select(figures).write.text(f"{folder}/figures")
+        one_row.select(figures).write.text(f"{folder}/figures")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
@@ -77,7 +79,7 @@ class KatzModel:
 
 @dataclass(frozen=True)
 class Level:
-    """A shard's distinct n-grams of one length, their counts, and those of their shorter endings."""
+    """A shard's distinct n-grams of one length, with their counts and those of their endings."""
 
     ngrams: np.ndarray
     counts: np.ndarray
@@ -168,7 +170,8 @@ def _with_discounts(figures: Figures, vocabulary: DataFrame, ngrams: DataFrame)
         words[count] = frequency
     words[min(figures.n_documents, width)] += figures.n_documents > 0
     longer = np.zeros((figures.order - 1, width), np.int64)
-    for place, frequency in ngrams.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect():
+    summed = ngrams.select(F.posexplode("frequencies")).groupBy("pos").sum("col")
+    for place, frequency in summed.collect():
         longer.flat[place] = frequency
     discounts = [good_turing_discounts(level.tolist()) for level in (words, *longer)]
     freed = float(np.dot(discounts[0], words[: len(discounts[0])]))
@@ -201,17 +204,21 @@ def _backoff_weights(ngrams: DataFrame, figures: Figures) -> DataFrame:
     with Scratch(ngrams.sparkSession, "contexts") as scratch:
         shorter_total = F.lit(figures.unigram_total)
         if figures.order > 2:
-            sums = scratch.store(sums).withColumn("words", F.array_remove("context", ANY))
-            totals = sums.select(F.col("words").alias("ending"), F.col("total").alias("shorter_total"))
-            longer = sums.where(F.size("words") > 1).withColumn("ending", F.slice("words", 2, figures.order))
-            single = sums.where(F.size("words") == 1)
-            sums = longer.join(totals, "ending").unionByName(single, allowMissingColumns=True)
+            sums = _with_shorter_totals(scratch.store(sums))
             shorter_total = F.coalesce("shorter_total", shorter_total)
         unseen_share = (shorter_total - F.col("shorter_seen")) / shorter_total
         backoff = F.log10(F.col("freed") / F.col("total") / unseen_share)
         return store(sums.select("shard", "context", "total", backoff.alias("backoff")), "contexts")
 
 
+def _with_shorter_totals(sums: DataFrame) -> DataFrame:
+    """Add the total of each context without its oldest word; null if that leaves none."""
+    sums, length = sums.withColumn("words", F.array_remove("context", ANY)), F.size("words")
+    totals = sums.select(F.col("words").alias("ending"), F.col("total").alias("shorter_total"))
+    longer = sums.where(length > 1).withColumn("ending", F.slice("words", 2, length))
+    return stack(longer.join(totals, "ending"), sums.where(length == 1))
+
+
 def _sum_by_context(figures: Figures, batches: Batches) -> Iterator[Columns]:
     for packed in (batch["ngrams"].slice(at, 1) for batch in batches for at in range(len(batch))):
         for length, level in enumerate(shard_levels(packed, figures.order), start=2):

@@ -55,16 +55,17 @@ class Mix:
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """How often the mix takes each row of `docs` (doc_id, text, source).
 
-    The result has `doc_id`, `size` (words between ASCII white space), the `source_size` and `target`
-    of its source, the words `taken`, `copies` and `source`. Copies are the source's rate rounded
-    down or up, without bias, and each source misses its target by less than one document. The
-    result depends neither on the order of the rows nor on their partitioning.
+    The result has `doc_id`, `size` (words between ASCII white space), the `source_size` and
+    `target` of its source, the words `taken`, `copies` and `source`. Copies are the source's rate
+    rounded down or up, without bias, and each source misses its target by less than one document.
+    The result depends neither on the order of the rows nor on their partitioning.
 
     A null text has size 0, and documents of size 0 get no copy. Null is a source of its own. Rows
     with the same id, source and text count once each but are rounded together, as one document.
     Other columns are ignored.
     """
-    each_row = _round_copies(docs, mix).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    sized = _sizes(docs)
+    each_row = sized.join(_round_copies(sized, mix), "unit")
     return each_row.select(
         "unit.doc.doc_id",
         "size",
@@ -78,9 +79,10 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row of `docs`, with all its columns and its id, as often as `plan_mix` says."""
-    taken = _round_copies(docs, mix).where("copies > 0").select("unit", "copies")
+    taken = _round_copies(_sizes(docs), mix).where("copies > 0").select("unit", "copies")
     joined, found = frames.attach(docs, _unit(), taken, "inner")
-    return joined.withColumn(found, F.explode(F.sequence(F.lit(1), F.col(found).copies))).drop(found)
+    each_copy = F.explode(F.sequence(F.lit(1), F.col(found).copies))
+    return joined.withColumn(found, each_copy).drop(found)
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -118,15 +120,22 @@ def _with_weights(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
         cases = [F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         return sources.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
     ranked = frames.running_total(sources, [source.asc_nulls_last()], F.lit(1), "rank")
-    in_turn = F.get(F.lit([float(weight) for weight in weights]), (F.col("rank") % len(weights)).cast("int"))
+    in_turn = F.lit(list(map(float, weights)))[F.col("rank") % len(weights)]
     return ranked.withColumn("weight", in_turn).drop("rank")
 
 
-def _round_copies(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Per `unit`: its `rows`, `size`, `source_size`, `target` and `copies`."""
+def _sizes(docs: DataFrame) -> DataFrame:
+    """Each row's `unit` and `size`. Nothing after this step needs the texts."""
     size = F.regexp_count(frames.whole_text(), F.lit(r"\S+")).cast("bigint")
-    with Scratch(docs.sparkSession, "mix") as scratch:
-        sized = docs.select(_unit().alias("unit"), size.alias("size"))
+    return store(docs.select(_unit().alias("unit"), size.alias("size")), "sizes")
+
+
+def _round_copies(sized: DataFrame, mix: Mix) -> DataFrame:
+    """Per `unit`: its `source_size`, `target` and `copies`.
+
+    While trading, a unit has `held` some of the `full` amount that stands for one more copy.
+    """
+    with Scratch(sized.sparkSession, "mix") as scratch:
         units = scratch.store(sized.groupBy("unit", "size").agg(F.count("*").alias("rows")))
         words = F.col("size") * F.col("rows")
         sources = scratch.store(
@@ -137,7 +146,7 @@ def _round_copies(docs: DataFrame, mix: Mix) -> DataFrame:
         rate = F.when(words > 0, F.try_divide("target", "source_size")).otherwise(0.0)
         targets = source_targets(sources, mix)
         fractional = units.join(targets, F.col("unit.origin") == F.col("origin")).select(
-            *units.columns,
+            "unit",
             "source_size",
             "target",
             F.floor(rate).alias("copies"),
@@ -164,8 +173,9 @@ def _trade_up_the_tree(units: DataFrame, leaves: int, mix: Mix, scratch: Scratch
                 "draw": _draw(mix, f"level {level}"),
             }
         )
-        order = ["seat", "unit"]
-        traded = scratch.store(map_small_groups(meeting, "meeting", _trade, units.schema, 1 << 16, order))
+        traded = scratch.store(
+            map_small_groups(meeting, "meeting", _trade, units.schema, 1 << 16, ["seat", "unit"])
+        )
         if mix.fan_in**level >= leaves:
             return functools.reduce(DataFrame.unionByName, decided, traded)
         decided.append(traded.where(~undecided))

@@ -21,13 +21,22 @@ from pyspark.sql import functions as F
 
 from adtally.llm.support import arrays, frames
 from adtally.llm.support.scratch import Scratch, store, write_table
-from adtally.llm.support.tasks import Batches, Columns, map_batches, probe_groups, rebatch, task_numbers
+from adtally.llm.support.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    probe_groups,
+    rebatch,
+    task_numbers,
+)
 from adtally.llm.support.words import LETTERS_AND_DIGITS, split_words
 from adtally.session import scratch_folder
 
 # The row of a segment that lists its documents has this in place of a term.
 _DOCUMENTS = ""
 
+_CANDIDATES_PER_STEP = 1 << 20
+
 _TABLE = f"""
     segment bigint, term string, frequency int, positions binary,
     docs array<{frames.DOC_KEY_TYPE}>, lengths array<bigint>
@@ -47,7 +56,9 @@ class PhraseIndex:
     table: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = 8 << 20) -> PhraseIndex:
+    def build(
+        cls, docs: DataFrame, path: str | None = None, segment_bytes: int = 8 << 20
+    ) -> PhraseIndex:
         """Index every word of `docs` (doc_id, text) into `path`, by default a scratch folder."""
         texts = docs.select(frames.doc_key().alias("doc"), frames.text_bytes().alias("text"))
         table = map_batches(texts, functools.partial(_invert, segment_bytes), _TABLE)
@@ -75,7 +86,8 @@ class PhraseIndex:
             wanted = phrases.select("phrase").where(F.col("phrase") != "").distinct()
             wanted = scratch.store(wanted.withColumn("term", F.explode(F.split("phrase", " "))))
             terms = frames.broadcast_if_small(scratch.store(wanted.select("term").distinct()))
-            lists = scratch.store(self.table.join(terms, "term", "left_semi").where("frequency > 0"))
+            lists = self.table.where(F.col("term") != _DOCUMENTS)
+            lists = scratch.store(lists.join(terms, "term", "left_semi"))
 
             frequencies = lists.groupBy("term").agg(F.sum("frequency").alias("frequency"))
             rarest = (
@@ -119,7 +131,8 @@ def _invert(segment_bytes: int, batches: Batches) -> Iterator[Columns]:
 
 def _search_segment(slop: int, rows: pa.RecordBatch, probes: Batches) -> Iterator[Columns]:
     postings = _Postings(rows)
-    docs, doc_bounds = rows["docs"].flatten(), arrays.bounds_of(rows["lengths"].flatten().to_numpy())
+    docs = rows["docs"].flatten()
+    doc_bounds = arrays.bounds_of(rows["lengths"].flatten().to_numpy())
     for batch in probes:
         for phrase, start, end in postings.find(batch["phrase"], slop):
             doc = np.searchsorted(doc_bounds, start, "right") - 1
@@ -154,12 +167,13 @@ class _Postings:
             terms = lists[firsts[chosen, None] + np.arange(width)]
             present = (terms >= 0).all(axis=1)
             chosen, terms = chosen[present], terms[present]
-            for step in arrays.bounded_slices(self._lengths[terms].min(axis=1) * (slop + 1), 1 << 20):
+            candidates = self._lengths[terms].min(axis=1) * (slop + 1)
+            for step in arrays.bounded_slices(candidates, _CANDIDATES_PER_STEP):
                 phrase, start, end = self._intersect(terms[step], slop)
                 yield chosen[step][phrase], start, end
 
     def _intersect(self, terms: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
-        """Take the starts that a phrase's shortest list allows, and test them on the longer ones."""
+        """Take the starts that a phrase's shortest list allows, and test them on the others."""
         by_rarity = np.argsort(self._lengths[terms], axis=1, kind="stable")
         rarest = terms[np.arange(len(terms)), by_rarity[:, 0]]
         phrase = arrays.owners(self._lengths[rarest])

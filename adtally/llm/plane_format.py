@@ -82,12 +82,14 @@ class PlaneWriter:
         layout = self._layout
         sizes = (layout.id_bits, layout.plane_bits, layout.block_ids, self.n_ids, self.n_documents)
         index = np.array(self._offsets, "<i8").tobytes()
-        self._file.write(b"".join([index, *self._documents, _TRAILER.pack(*sizes, self._offsets[-1], _MAGIC)]))
+        trailer = _TRAILER.pack(*sizes, self._offsets[-1], _MAGIC)
+        self._file.write(b"".join([index, *self._documents, trailer]))
 
     def _write_block(self) -> None:
         block, self._waiting = np.split(self._waiting, [self._layout.block_ids])
         for plane in self._layout.split(block):
-            self._offsets.append(self._offsets[-1] + self._file.write(self._compressor.compress(plane)))
+            written = self._file.write(self._compressor.compress(plane))
+            self._offsets.append(self._offsets[-1] + written)
 
 
 class PlaneReader:

@@ -217,7 +217,8 @@ def _measure(vocabularies: Sequence[str], texts: pa.Array) -> Columns:
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     word_chars = np.diff(bounds) - count_between(is_space | (data & 0xC0 == 0x80), bounds)
     fertility = np.mean([_fertility(path, words, word_chars) for path in vocabularies], axis=0)
-    chars_per_token, fallback, entropy = (pa.array(row, mask=words.lengths == 0) for row in fertility)
+    wordless = words.lengths == 0
+    chars_per_token, fallback, entropy = (pa.array(row, mask=wordless) for row in fertility)
     return {
         "n_words": words.lengths,
         "word_chars": word_chars,
@@ -241,7 +242,8 @@ def _fertility(path: str, words: Words, word_chars: np.ndarray) -> list[np.ndarr
     texts = pairs // vocabulary.size
     shares = counts / tokens[texts]
     entropy = np.bincount(texts, -shares * np.log2(shares), len(lengths))
-    return [word_chars / tokens, count_between(vocabulary.is_fallback[ids], bounds) / tokens, entropy]
+    fallbacks = count_between(vocabulary.is_fallback[ids], bounds)
+    return [word_chars / tokens, fallbacks / tokens, entropy]
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -264,7 +266,7 @@ def _repeat_words(words: Words) -> np.ndarray:
 def _main_scripts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text, the index in `_SCRIPTS` of the script that has the most characters."""
     leads = np.flatnonzero((data >= 0xC2) & (data < 0xF0))
-    first, second, third = (data.take(leads + step, mode="clip").astype(np.int32) for step in range(3))
+    first, second, third = data.take(leads + np.arange(3)[:, None], mode="clip").astype(np.int32)
     two_bytes = (first & 0x1F) << 6 | second & 0x3F
     code_points = np.where(first < 0xE0, two_bytes, two_bytes << 6 | third & 0x3F)
     stretches = np.searchsorted([start for start, _ in _SCRIPT_STARTS], code_points, "right") - 1

@@ -36,8 +36,8 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_pieces: int = 1000)
 
     Texts are UTF-8 bytes, and a window never crosses documents. Every occurrence goes, also those
     within one document and overlapping ones. The result has one row per input row: `doc_id`,
-    `n_bytes`, the maximal `removed` spans [start, end), and the `kept` bytes, which can begin or end
-    inside a character.
+    `n_bytes`, the maximal `removed` spans [start, end), and the `kept` bytes, which can begin or
+    end inside a character.
 
     A null text is empty. Repeated rows are copies of each other like any others; rows that share
     an id, or have none, are told apart by their text. Other columns are ignored. A shard holds

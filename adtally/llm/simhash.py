@@ -85,13 +85,14 @@ def keep_one_per_group(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFra
     prints, leaders = _group(docs, simhash)
     rows = prints.groupBy("doc", "fingerprint").count().join(leaders, "fingerprint")
     leads = F.col("doc") == F.col("leader")
-    special = store(rows.where(~leads | (F.col("count") > 1)).select("doc", leads.alias("leads")), "copies")
+    special = rows.where(~leads | (F.col("count") > 1)).select("doc", leads.alias("leads"))
+    special = store(special, "copies")
     single, _ = frames.attach(docs, frames.doc_key(), special, "left_anti")
     if special.where("leads").isEmpty():
         return single
     repeated, _ = frames.attach(docs, frames.doc_key(), special.where("leads"), "left_semi")
-    rank = frames.unused_name()
-    same_key = Window.partitionBy(frames.doc_key()).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    rank, content = frames.unused_name(), F.xxhash64(F.struct("*").cast("string"))
+    same_key = Window.partitionBy(frames.doc_key()).orderBy(content)
     first = repeated.withColumn(rank, F.row_number().over(same_key)).where(F.col(rank) == 1)
     return single.union(first.drop(rank))
 
@@ -99,7 +100,7 @@ def keep_one_per_group(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFra
 def close_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Edges (`one`, `other`) between distinct `fingerprint`s that connect what their links do."""
     with Scratch(fingerprints.sparkSession, "buckets") as scratch:
-        crowded, settled = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), []
+        crowded, settled = fingerprints.selectExpr("fingerprint", "0L AS mask"), []
         while True:
             split = functools.partial(_fix_more_bits, simhash.radius)
             keyed = map_batches(crowded, split, "fingerprint bigint, mask bigint, bits bigint")
@@ -108,7 +109,8 @@ def close_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
             settled.append(keyed.join(sizes.where(fits), ["mask", "bits"], "left_semi"))
             if sizes.where(~fits).isEmpty():
                 break
-            crowded = scratch.store(keyed.join(sizes.where(~fits), ["mask", "bits"], "left_semi").distinct())
+            crowded = keyed.join(sizes.where(~fits), ["mask", "bits"], "left_semi")
+            crowded = scratch.store(crowded.distinct())
         members = functools.reduce(DataFrame.unionByName, settled)
         links = map_small_groups(
             members.select(F.xxhash64("mask", "bits").alias("bucket"), "fingerprint"),
@@ -127,7 +129,8 @@ def _group(docs: DataFrame, simhash: SimHash) -> tuple[DataFrame, DataFrame]:
     prints = store(docs.select(frames.doc_key().alias("doc"), fingerprint), "fingerprints")
     rank = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc")
     firsts = store(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")), "firsts")
-    roots = component_roots(close_links(firsts, simhash), "one", "other").toDF("fingerprint", "root")
+    links = close_links(firsts, simhash)
+    roots = component_roots(links, "one", "other").toDF("fingerprint", "root")
     linked = roots.union(roots.select("root", "root").distinct())
     leaders = firsts.join(linked, "fingerprint").groupBy("root").agg(F.min("first").alias("leader"))
     led = firsts.join(lookup(linked, leaders, "root"), "fingerprint", "left")

@@ -1,9 +1,9 @@
 """The suffix array of one shard by induced sorting, and its permuted common prefix lengths.
 
 After Nong, Zhang and Chan, "Linear Suffix Array Construction by Almost Pure Induced-Sorting"
-(2009), and Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (2009). A suffix
-is "smaller" if it sorts before the suffix after it, and "leftmost smaller" if the one before it is
-not. A text is an array of signed integers that ends in its only 0, the smallest symbol.
+(2009), and Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (2009). A
+suffix is "smaller" if it sorts before the suffix after it, and "leftmost smaller" if the one before
+it is not. A text is an array of signed integers that ends in its only 0, the smallest symbol.
 """
 
 from __future__ import annotations

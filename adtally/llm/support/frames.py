@@ -65,8 +65,12 @@ def attach(
 
 
 def running_total(rows: DataFrame, order: Sequence[Column], amount: Column, name: str) -> DataFrame:
-    """Add the sum of `amount` over all earlier rows, without sorting them in a single task."""
-    ranged = store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), name)
+    """Add the sum of `amount` over all earlier rows, without sorting them in a single task.
+
+    Each range of `order` is summed on its own, and only one total per partition is fetched.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = store(ranged, name)
     earlier = (Window.unboundedPreceding, -1)
     before, starts = 0, []
     for number, total in sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()):
@@ -83,11 +87,11 @@ def merged_spans(spans: DataFrame, key: str) -> DataFrame:
     edges = (
         spans.groupBy(key)
         .agg(F.collect_set(F.struct("start", "end")).alias("found"))
-        .select(key, F.sort_array(found.start).alias("starts"), F.sort_array(found.end).alias("ends"))
+        .withColumns({"starts": F.sort_array(found.start), "ends": F.sort_array(found.end)})
     )
     # With starts and ends sorted apart, there is a gap wherever an end precedes the next start.
     opening = F.filter("starts", lambda start, no: (no == 0) | (start > F.get("ends", no - 1)))
-    closing = F.filter("ends", lambda end, no: F.coalesce(F.get("starts", no + 1) > end, F.lit(True)))
+    closing = F.filter("ends", lambda end, no: F.coalesce(F.get("starts", no + 1), end + 1) > end)
     return edges.select(key, F.arrays_zip(opening, closing).cast(SPANS_TYPE).alias("spans"))
 
 
@@ -98,4 +102,5 @@ def spans_or_none(spans: Column) -> Column:
 
 def covered(spans: Column | str) -> Column:
     """The total length of disjoint spans."""
-    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda sum_, span: sum_ + span.end - span.start)
+    nothing = F.lit(0).cast("bigint")
+    return F.aggregate(spans, nothing, lambda so_far, span: so_far + span.end - span.start)

@@ -18,13 +18,22 @@ from pyspark.sql import functions as F
 
 from adtally.llm.support import arrays, frames
 from adtally.llm.support.scratch import Scratch
-from adtally.llm.support.tasks import Batches, Columns, map_batches, probe_groups, rebatch, task_numbers
+from adtally.llm.support.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    probe_groups,
+    rebatch,
+    task_numbers,
+)
 from adtally.llm.support.words import LOWER_CASE, split_words
 
 # The boundary is predicted at a text's end and is the history at its start. ANY fills the places
 # that a short context does not look at. The ids of words follow these.
 BOUNDARY, UNKNOWN, ANY = range(3)
 
+CELLS = "shard bigint, block bigint, cell binary"
+
 _DOCUMENTS = """
     block bigint, doc_ids array<bigint>, training array<boolean>, lengths array<bigint>,
     tokens binary
@@ -96,8 +105,8 @@ def unpack_blocks(batches: Batches, n_ends: int) -> Iterator[Block]:
         tokens = arrays.unpack(row["tokens"])[0].ravel()
         training = row["training"].flatten().to_numpy(zero_copy_only=False)
         lengths = row["lengths"].flatten().to_numpy()
-        number = row["block"][0].as_py()
-        yield Block(number, row["doc_ids"].flatten(), training, lengths, ids[tokens], counts[tokens])
+        number, doc_ids = row["block"][0].as_py(), row["doc_ids"].flatten()
+        yield Block(number, doc_ids, training, lengths, ids[tokens], counts[tokens])
 
 
 @dataclass(frozen=True)
@@ -137,9 +146,6 @@ class Dealt:
         }
 
 
-CELLS = "shard bigint, block bigint, cell binary"
-
-
 def _cut(block_bytes: int, batches: Batches) -> Iterator[Columns]:
     for number, batch in zip(task_numbers(), rebatch(batches, "text", block_bytes)):
         words = split_words(batch["text"], LOWER_CASE)

@@ -94,7 +94,8 @@ def _write_partition(folder: str, encoding: Encoding, batches: Batches) -> Itera
             writer = PlaneWriter(file, layout, encoding.level)
             for batch in itertools.chain([first], steps):
                 ids, bounds = vocabulary.encode_texts(batch["text"])
-                table = [batch["doc_id"].fill_null(0), batch["doc_id"].is_null(), np.diff(bounds) + 1]
+                doc_ids = batch["doc_id"]
+                table = [doc_ids.fill_null(0), doc_ids.is_null(), np.diff(bounds) + 1]
                 writer.append(np.column_stack(table), np.insert(ids, bounds[1:], encoding.end_id))
                 if writer.n_ids >= encoding.file_ids:
                     break
@@ -117,10 +118,10 @@ def _read_partition(folder: str, start: int, stop: int, batches: Batches) -> Ite
             documents, offsets = reader.documents[wanted], offsets[wanted]
             for step in bounded_slices(documents[:, 2], _IDS_PER_STEP):
                 doc_ids, is_null, lengths = documents[step].T
-                first = offsets[step.start]
+                ids = reader.ids(offsets[step.start], offsets[step.start] + lengths.sum())
                 yield {
                     "doc_id": pa.array(doc_ids, mask=is_null == 1),
                     "start": entry["start"] + offsets[step],
                     "n_tokens": lengths,
-                    "ids": binary_array(reader.ids(first, first + lengths.sum()), 4 * bounds_of(lengths)),
+                    "ids": binary_array(ids, 4 * bounds_of(lengths)),
                 }

@@ -23,7 +23,9 @@ from adtally.sources.folders import Folder
 
 _SUFFIX = ".warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 4 << 20
 
 _RECORDS = """
@@ -132,7 +134,8 @@ def _revisits(pages: DataFrame) -> DataFrame:
 def _write_partition(
     folder: str, date: str, archive_bytes: int, level: int, batches: Batches
 ) -> Iterator[Columns]:
-    pages = (page for batch in rebatch(batches, "payload", _BATCH_BYTES) for page in batch.to_pylist())
+    batches = rebatch(batches, "payload", _BATCH_BYTES)
+    pages = (page for batch in batches for page in batch.to_pylist())
     members = (_page_member(date, level, **page) for page in pages)
     for number, first in zip(task_numbers(), members):
         name, count, size = files.attempt_name(number, _SUFFIX), 0, 0
@@ -167,7 +170,8 @@ def _page_member(
         "WARC-Payload-Digest": f"sha1:{sha1_base32(payload)}",
         "Content-Type": "application/http; msgtype=response",
     }
-    return gzip_member(fields, _HTTP_HEADER % len(payload) + (b"" if is_revisit else payload), level)
+    block = _HTTP_HEADER % len(payload) + (b"" if is_revisit else payload)
+    return gzip_member(fields, block, level)
 
 
 def _record_id(page_id: int | None, content_hash: bytes) -> str:

@@ -39,7 +39,8 @@ def sha1_base32(content: bytes) -> str:
 def gzip_member(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One compressed record. Length and block digest are added, and null fields left out."""
     framing = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**fields, **framing}.items() if value is not None]
+    fields = {**fields, **framing}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     header = "\r\n".join(["WARC/1.1", *lines]).encode()
     return zlib.compress(b"".join([header, _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP)
 

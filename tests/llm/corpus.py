@@ -7,6 +7,7 @@ import re
 import string
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count, cycle
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,8 +26,8 @@ SCHEMAS = {
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "anchor", "copies", "count", "doc", "fingerprint", "kept", "measures", "origin", "page", "part",
-    "payload", "row", "size", "spans", "speaker", "start", "training", "unit", "with.dot",
+    *"anchor copies count doc fingerprint kept measures origin page part payload row".split(),
+    *"size spans speaker start training unit with.dot".split(),
 )
 
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -69,10 +70,7 @@ def odd_documents() -> list[tuple]:
         "x" * 30_000,
         prose(23, 30_000),
     ]
-    rows = [
-        (10 * number - 50, text, [None, "en", "fr"][number % 3], [None, "b", "a", "B", "é"][number % 5])
-        for number, text in enumerate(texts)
-    ]
+    rows = zip(count(-50, 10), texts, cycle([None, "en", "fr"]), cycle([None, "b", "a", "B", "é"]))
     repeated = (7, prose(24, 150), "en", "a")
     return [
         *rows,

@@ -35,7 +35,8 @@ def brute_force() -> dict[tuple, tuple[str, list[str]]]:
         for own in {message[2] for message in messages} - {"system"} or {None}:
             rendered, trained = "", []
             for *_, speaker, text in sorted(messages):
-                other = "system" if speaker == "system" else f"user name={speaker.replace(' ', '_')}"
+                name = speaker.replace(" ", "_")
+                other = "system" if speaker == "system" else f"user name={name}"
                 body = text.replace("<|im_end|>", "< |im_end|>") + "<|im_end|>"
                 rendered += f"<|im_start|>{'assistant' if speaker == own else other}\n{body}\n"
                 trained += [body] * (speaker == own)

@@ -55,7 +55,7 @@ def all_pairs_findings(text: str, reach: int) -> tuple:
 
 def test_the_interval_join_equals_comparing_all_pairs(spark):
     texts = [*mixtures(300), f"{ACCESS} {OPAQUE} " * 300]
-    rows = odd_documents() + [(number % 200 or None, text, None, None) for number, text in enumerate(texts)]
+    rows = odd_documents() + [(n % 200 or None, text, None, None) for n, text in enumerate(texts)]
     found = [
         (row.doc_id, tuple((*each[:5], tuple(each.linked_to)) for each in row.findings))
         for row in scan_secrets(table(spark, "documents", rows * 2), reach=20).collect()
@@ -79,8 +79,12 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
 
 
 def test_the_sure_kinds_equal_their_plain_definitions(spark, tmp_path):
-    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    kinds = [
+        ("assign", rf"""(?i)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     texts = [None, *mixtures(200)]
     data_dir = write_corpus(tmp_path, documents=[(*row, None, None) for row in enumerate(texts)])
     for row, text in zip(sorted(secret_spans(spark, data_dir).collect()), texts, strict=True):

@@ -5,7 +5,6 @@ import random
 from collections import Counter
 from dataclasses import replace
 
-import pytest
 import sentencepiece
 
 from adtally.llm.quality import Band, Rules, fit_bands, judge_quality, keep_good_documents
@@ -28,7 +27,8 @@ SENTENCES = {
     "שם הדייגים מוכרים את שללם ליד כנסיית עץ קטנה.",
     "indic": "नौका भोर में बंदरगाह से निकलती है और दोपहर तक अधिकांश यात्री उत्तरी द्वीपों पर "
     "पहुँच जाते हैं जहाँ मछुआरे अपनी मछलियाँ बेचते हैं।",
-    "thai": "เรือข้ามฟากออกจากท่าเรือตอนรุ่งสาง และเมื่อถึงเที่ยงผู้โดยสารส่วนใหญ่ก็ไปถึงเกาะทางเหนือ",
+    "thai": "เรือข้ามฟากออกจากท่าเรือตอนรุ่งสาง "
+    "และเมื่อถึงเที่ยงผู้โดยสารส่วนใหญ่ก็ไปถึงเกาะทางเหนือ",
     "cjk": "渡轮在黎明时分离开港口，到中午大多数旅客已经抵达北方的岛屿，渔民在小教堂旁边卖鱼。",
     "hangul": "여객선은 새벽에 항구를 떠나고 정오가 되면 대부분의 여행자가 북쪽 섬에 도착한다.",
 }

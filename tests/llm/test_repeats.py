@@ -53,7 +53,8 @@ def test_each_window_is_in_one_piece_and_equal_ones_share_their_anchor(texts, wi
         for at in range(start, start + length - window + 1):
             anchors[texts[text][at : at + window]].append(anchor)
             places.append((text, at))
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    counts = [len(text) - window + 1 for text in texts]
+    assert places == [(text, at) for text, count in enumerate(counts) for at in range(count)]
     assert all(len(set(found)) == 1 for found in anchors.values())
     assert all(weight[found[0]] > 1 for found in anchors.values() if len(found) > 1)
 

@@ -76,7 +76,9 @@ def test_encoding_word_by_word_equals_encoding_whole_texts():
     compare()
 
 
-@pytest.mark.parametrize(("name", "plane_bits"), [("word_bpe_49k.json", 8), ("byte_bpe_50k.json", 1)])
+@pytest.mark.parametrize(
+    ("name", "plane_bits"), [("word_bpe_49k.json", 8), ("byte_bpe_50k.json", 1)]
+)
 def test_the_files_hold_all_documents_in_order(spark, tmp_path, name, plane_bits):
     def place(row: tuple) -> tuple:
         text_hash = xxhash.xxh64_digest((row[1] or "").encode(), 42)
@@ -90,8 +92,8 @@ def test_the_files_hold_all_documents_in_order(spark, tmp_path, name, plane_bits
 
     sizes = {"plane_bits": plane_bits, "block_ids": 500, "file_ids": 1000}
     encoding = replace(token_encoding(), vocabulary=vocabulary_path(name), **sizes)
-    manifest = write_token_files(table(spark, "documents", odd_documents()), str(tmp_path), encoding)
-    assert manifest.count() > 5
+    docs = table(spark, "documents", odd_documents())
+    assert write_token_files(docs, str(tmp_path), encoding).count() > 5
     shutil.copy(next(tmp_path.glob("*.planes")), tmp_path / "part-of-a-lost-attempt.planes")
 
     def read(*bounds: int) -> list[tuple]:
