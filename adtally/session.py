@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +22,8 @@ SESSION_SETTINGS = {
     # A dimension too large to broadcast is hashed per partition while those measure this small,
     # which saves sorting the totals.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # An hour of impressions is too much stream state for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Cached rows keep the few, even partitions that adaptive execution gives them.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Every batch of a stream builds and compiles the same plans again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,7 +35,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     options = {**SESSION_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("adtally").config(map=options).getOrCreate()
     if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        # Streams keep a state store per partition, and one machine crawls under the default 200.
+        # One machine crawls under the default of 200.
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
@@ -70,3 +69,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows while they are used more than once. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from adtally.session import scratch_folder
 from adtally.sources.manifest import Manifest, Part
 from adtally.sources.warehouse import Snapshot, Warehouse
-from adtally.tables import CORE_TABLES, Table
+from adtally.tables import CORE_TABLES, FEED_TABLES, Table, recent_rows_of
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -16,7 +16,7 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     if warehouse.version():
         return warehouse.snapshot()
     manifest = Manifest()
-    for table in CORE_TABLES:
+    for table in (*CORE_TABLES, *FEED_TABLES):
         manifest = manifest.with_table(table, [Part(f"{warehouse.root.path}/{table.name}.parquet")])
     return Snapshot(spark, manifest)
 
@@ -31,4 +31,6 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehous
     with warehouse.transaction() as tx:
         for table in tables:
             tx.attach(table, source.parts(table))
+            if recent := source.find(recent_rows_of(table).name):
+                tx.attach(recent, source.parts(recent))
     return warehouse

@@ -31,6 +31,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._new_path(self.path)).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))
@@ -67,7 +71,7 @@ class Folder:
         return False
 
     def withdraw(self, name: str) -> None:
-        """Remove a subfolder that the caller has published."""
+        """Remove a subfolder that the caller itself has just made."""
         self._files.delete(self._child(name), True)
 
     def touch(self, name: str) -> None:

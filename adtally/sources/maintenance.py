@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from adtally.intervals import ALL_TIME
 from adtally.sources.manifest import labelled_days
-from adtally.sources.warehouse import Warehouse
+from adtally.sources.warehouse import Transaction, Warehouse
 from adtally.tables import Table
 
 
@@ -17,15 +20,24 @@ def compact(warehouse: Warehouse, table: Table) -> None:
     lie in a single folder aren't touched, and no row changes.
     """
     with warehouse.transaction() as tx:
-        folders_per_day = Counter(part.day for part in tx.parts(table))
-        if table.time_column is None:
-            period = ALL_TIME if folders_per_day[None] > 1 else None
-        elif None in folders_per_day:
-            period = ALL_TIME
-        else:
-            period = labelled_days(day for day, folders in folders_per_day.items() if folders > 1)
-        if period:
-            tx.delete(table, period, sparing=tx.read(table, period))
+        fold_parts(tx, table, most_parts=1)
+
+
+def fold_parts(
+    tx: Transaction,
+    table: Table,
+    most_parts: int,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Rewrite the days, or the undated table, that lie in more than `most_parts` folders."""
+    folders_per_day = Counter(part.day for part in tx.parts(table))
+    crowded = [day for day, folders in folders_per_day.items() if folders > most_parts]
+    if None in (folders_per_day if table.time_column else crowded):
+        period = ALL_TIME
+    else:
+        period = labelled_days(crowded)
+    if period:
+        tx.delete(table, period, sparing=combine(tx.read(table, period)))
 
 
 def superseded_folders(warehouse: Warehouse, keep_versions: int, since: int = 1) -> list[str]:

@@ -73,7 +73,7 @@ class Part:
 
 @dataclass(frozen=True)
 class Manifest:
-    """Each table's declaration and parts, and the last run id that each writer committed."""
+    """Each table's declaration and parts, and the marks of committed runs and stream batches."""
 
     tables: dict[str, Table] = field(default_factory=dict)
     parts: dict[str, tuple[Part, ...]] = field(default_factory=dict)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.errors import ConflictError, SchemaError
 from adtally.intervals import ALL_TIME, NO_TIME, Period
-from adtally.operators.upsert import without_keys
+from adtally.operators.upsert import upsert, without_keys
 from adtally.sources.folders import Folder
 from adtally.sources.locks import hold_lock
 from adtally.sources.manifest import (
@@ -36,7 +36,7 @@ from adtally.sources.manifest import (
     labelled_days,
     lies_in_one_day,
 )
-from adtally.tables import Table
+from adtally.tables import Table, recent_rows_of
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +47,17 @@ _COMMIT_ATTEMPTS = 20
 
 def days_of(rows: DataFrame, time: str) -> Period:
     """The whole mart days in which `rows` have a `time`. One row per day is fetched."""
+    return labelled_days(_day_labels(rows, time))
+
+
+def each_day_of(rows: DataFrame, time: str) -> list[Period]:
+    """The days of `days_of`, one by one."""
+    return [labelled_days([label]) for label in _day_labels(rows, time)]
+
+
+def _day_labels(rows: DataFrame, time: str) -> list[str]:
     labels = rows.select(day_label(time).alias("day")).distinct().collect()
-    return labelled_days(row.day.isoformat() if row.day else UNDATED for row in labels)
+    return [row.day.isoformat() if row.day else UNDATED for row in labels]
 
 
 class Snapshot:
@@ -70,7 +79,18 @@ class Snapshot:
 
         A table that was never written is empty.
         """
-        return self._scan(table, self.parts(table, period), period)
+        rows = self._scan(table, self.parts(table, period), period)
+        recent = self._recent_rows(table)
+        return upsert(rows, self.read(recent), recent.key) if recent else rows
+
+    def size(self, table: Table, period: Period = ALL_TIME) -> int:
+        """The bytes of the files that reading `period` would open."""
+        return sum(Folder(self.spark, part.path).size() for part in self.parts(table, period))
+
+    def _recent_rows(self, table: Table) -> Table | None:
+        """The table of the rows that `Transaction.amend` has put before those of `table`."""
+        recent = recent_rows_of(table)
+        return self.find(recent.name) if self.parts(recent) else None
 
     def _scan(self, table: Table, parts: Sequence[Part], period: Period = ALL_TIME) -> DataFrame:
         if not parts:
@@ -127,23 +147,30 @@ class Transaction(Snapshot):
         self.changes: list[Callable[[Manifest], Manifest]] = []
 
     def begin_run(self, writer: str, run_id: str | None) -> bool:
-        """Note that this is `writer`'s run `run_id`. False if that was its last committed run.
+        """Note that this is `writer`'s run `run_id`. False if that run has ever been committed.
 
         This tells the retry of a run that was stopped just after its commit from a new run.
         """
-        if run_id is None:
-            return True
-        previous = self.manifest.last_runs.get(writer)
-        if previous != run_id:
-            self._apply(_RunMark(writer, previous, run_id))
-        return previous != run_id
+        return run_id is None or self._mark(f"{writer}, run {run_id}", "done")
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows`, and return them as written so that using them again computes nothing."""
-        added = self._write(table, rows)
+    def begin_batch(self, stream: str, number: int) -> bool:
+        """Like `begin_run` for a stream. Only its last batch can be replayed, and is kept."""
+        return self._mark(stream, str(number))
+
+    def append(self, table: Table, rows: DataFrame, in_time_order: bool = False) -> DataFrame:
+        """Add `rows`, and return them as written so that using them again computes nothing.
+
+        Of files written `in_time_order`, a reader that wants a few hours can skip most.
+        """
+        added = self._write(table, rows, in_time_order=in_time_order)
         self._swap(table, (), added)
         return self._scan(table, added)
 
+    def append_if_any(self, table: Table, rows: DataFrame) -> None:
+        """Add rows of which there usually are none, such as rejects, without an empty part."""
+        added = self._write(table, rows)
+        self._swap(table, (), [] if self._scan(table, added).isEmpty() else added)
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self.attach(table, self._write(table, rows))
 
@@ -156,20 +183,37 @@ class Transaction(Snapshot):
         added = self._write(table, changes)
         written, stored = self._scan(table, added), self.parts(table)
         if stored and written.isEmpty():
-            added = stored
-        elif stored:
-            added += self._write(table, without_keys(self._scan(table, stored), written, keys))
+            self._swap(table, stored, stored, ALL_TIME)
+            return written
+        if stored:
+            added += self._write(table, without_keys(self.read(table), written, keys))
         self.attach(table, added)
         return written
 
+    def amend(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+        """An `upsert` for frequent, small `changes` to a table that isn't kept by day.
+
+        They go to a small table of recent rows, which `read` lays over the stored ones. That is
+        folded in once rewriting it batch after batch has cost about as much as one copy of `table`.
+        """
+        if not self.parts(table) or table.time_column:
+            self.upsert(table, changes, keys)
+            return
+        recent = recent_rows_of(table, keys)
+        changed = self.upsert(recent, changes, keys).count()
+        stored = self._scan(table, self.parts(table))
+        if changed and self.read(recent).count() ** 2 > changed * stored.count():
+            self.overwrite(table, self.read(table))
+
     def attach(self, table: Table, parts: Sequence[Part]) -> None:
         """Make existing Parquet files the content of `table`. They are never altered."""
         self._swap(table, self.parts(table), parts, ALL_TIME)
+        self._drop_recent_rows(table)
 
     def replace(self, table: Table, period: Period, rows: DataFrame) -> DataFrame:
         """Put `rows` in place of the rows in `period`. Only the days it touches are rewritten.
 
-        Returns `rows` as written, so that they can be counted without computing them again.
+        Returns `rows` as written, so that using them again computes nothing.
         """
         removed, added = self.parts(table, period), self._rewrite(table, period, rows)
         self._swap(table, removed, added, period)
@@ -180,6 +224,7 @@ class Transaction(Snapshot):
     ) -> None:
         """Remove the rows in `period` but for `sparing`. Rows that others append meanwhile stay."""
         self._swap(table, self.parts(table, period), self._rewrite(table, period, sparing))
+        self._drop_recent_rows(table)
 
     def side_by_side(self, *steps: Callable[[], object]) -> None:
         """Do steps that write different tables at once, so that small writes hide behind large."""
@@ -192,20 +237,33 @@ class Transaction(Snapshot):
         for step in running:
             step.result()
 
-    def _write(self, table: Table, rows: DataFrame, one_day: bool = False) -> list[Part]:
+    def _mark(self, writer: str, mark: str) -> bool:
+        previous = self.manifest.last_runs.get(writer)
+        if previous != mark:
+            self._apply(_RunMark(writer, previous, mark))
+        return previous != mark
+
+    def _drop_recent_rows(self, table: Table) -> None:
+        if recent := self._recent_rows(table):
+            self.attach(recent, [])
+
+    def _write(
+        self, table: Table, rows: DataFrame, one_day: bool = False, in_time_order: bool = False
+    ) -> list[Part]:
         """Write `rows` to a new folder, without making them part of `table` yet."""
         table.require_schema(rows.schema)
         folder = self._warehouse.root / f"{table.name}/{uuid.uuid4().hex}"
-        rows = rows.select(table.columns)
+        rows = self._warehouse.before_write(table, rows.select(table.columns))
         if table.time_column is None:
             rows.write.parquet(folder.path)
             parts = [Part(folder.path)]
         else:
             by_day = rows.withColumn(_DAY_FOLDER, day_label(table.time_column))
             if not one_day and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-                # This splits large days and joins small ones, so files come out of even size. It
-                # needs adaptive execution, which stateful streams turn off.
+                # This splits large days and joins small ones, so files come out of even size.
                 by_day = by_day.hint("rebalance", _DAY_FOLDER)
+            if in_time_order:
+                by_day = by_day.sortWithinPartitions(_DAY_FOLDER, table.time_column)
             by_day.write.partitionBy(_DAY_FOLDER).parquet(folder.path)
             names = folder.names(f"{_DAY_FOLDER}=*")
             parts = [Part(f"{folder.path}/{name}", name.partition("=")[2]) for name in names]
@@ -279,6 +337,10 @@ class Warehouse:
             if transaction.changes:
                 self._commit(transaction.changes)
 
+    def before_write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows that reach the storage when a transaction writes `rows`. Drills lose some."""
+        return rows
+
     def after_write(self, table: Table) -> None:
         """Called when a transaction has written its change of a table, before its commit."""
         log.debug("a change of %s waits for its commit", table.name)

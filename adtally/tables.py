@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DecimalType,
     LongType,
@@ -98,6 +100,11 @@ def rejects_of(table: Table) -> Table:
     return Table(f"{table.name}_rejected", schema_of(**table.types, reject_reason=TEXT))
 
 
+def recent_rows_of(table: Table, keys: Sequence[str] = ()) -> Table:
+    """Where a stream keeps the rows that replace some of `table`, until it folds them in."""
+    return Table(f"{table.name}__recent", table.schema, tuple(keys))
+
+
 _FACT = schema_of(user_id=TEXT, lineitem_id=BIGINT, unit_id=BIGINT, revenue=MONEY, created_at=TIME)
 _LINEITEM = schema_of(id=BIGINT, revenue_type=TEXT, created_at=TIME, updated_at=TIME)
 _UNIT = schema_of(id=BIGINT, unit_type=TEXT, created_at=TIME, updated_at=TIME)
@@ -138,6 +145,16 @@ CORE_TABLES = (
     MART_LOG,
 )
 
+# Inputs that only some sources offer: numbered changes with deletes, and facts with arrival times.
+LINEITEM_CHANGE_LOG = Table(
+    "ad_lineitem_change_log",
+    schema_of(**LINEITEMS.types, sequence_no=BIGINT, is_deleted=BooleanType()),
+    time_column="updated_at",
+)
+IMPRESSION_FEED = Table("ad_impression_feed", schema_of(**IMPRESSIONS.types, arrived_at=TIME))
+CLICK_FEED = Table("ad_click_feed", IMPRESSION_FEED.schema)
+FEED_TABLES = (LINEITEM_CHANGE_LOG, IMPRESSION_FEED, CLICK_FEED)
+
 
 @dataclass(frozen=True)
 class Dimension:

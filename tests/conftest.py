@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from adtally.sources.warehouse import Warehouse
-from adtally.tables import CORE_TABLES
+from adtally.tables import CORE_TABLES, FEED_TABLES
 from tests.odd_tables import odd_rows
 from tests.support import write_tables
 
@@ -32,6 +32,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,7 +59,8 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in CORE_TABLES})
+    tables = {table: [] for table in (*CORE_TABLES, *FEED_TABLES)}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
 @pytest.fixture

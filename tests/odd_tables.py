@@ -86,6 +86,17 @@ def odd_rows(seed: int = 1) -> dict[tables.Table, list[tuple]]:
         starts = [pick(ANCHORS[1:-3]) + pick([0, 0, 0, -1, 0.25]) * HOUR for _ in range(20)]
         return with_repeats([entry(start) for start in starts])
 
+    def numbered_changes() -> list[tuple]:
+        def entry(key: int | None) -> tuple:
+            times = (maybe(pick(ANCHORS[:2])), maybe(pick(ANCHORS[2:4])))
+            return (key, pick(LABELS), *times, pick([1, 2**40, None]), pick([True, False, None]))
+
+        return with_repeats([entry(maybe(pick([*STAGED_IDS, *range(30, 90)]))) for _ in range(400)])
+
+    def feed(count: int) -> list[tuple]:
+        delays = [*GAPS, HOUR, 7 * HOUR, 3 * DAY, -2 * DAY]
+        return [(*row, maybe((row[4] or time()) + pick(delays))) for row in facts(count)]
+
     lineitems, units = ([state(key) for key in STORED_IDS] for _ in range(2))
     return {
         tables.IMPRESSIONS: facts(1500),
@@ -98,4 +109,7 @@ def odd_rows(seed: int = 1) -> dict[tables.Table, list[tuple]]:
         tables.LINEITEM_LOG: log(HOUR),
         tables.UNIT_LOG: log(HOUR),
         tables.MART_LOG: log(DAY),
+        tables.LINEITEM_CHANGE_LOG: numbered_changes(),
+        tables.IMPRESSION_FEED: feed(300),
+        tables.CLICK_FEED: feed(200),
     }

@@ -16,7 +16,7 @@ from adtally.sources.folders import Folder
 from adtally.sources.locks import hold_lock
 from adtally.sources.maintenance import compact, superseded_folders
 from adtally.sources.warehouse import Warehouse, days_of
-from adtally.tables import BIGINT, TIME, UNITS, Table, schema_of
+from adtally.tables import BIGINT, TIME, UNITS, Table, recent_rows_of, schema_of
 from tests.support import at, bag, change, fill, frame, settings
 
 EVENTS = Table("events", schema_of(n=BIGINT, t=TIME), time_column="t")
@@ -77,6 +77,25 @@ def test_an_upsert_rewrites_the_table_only_if_there_are_changes(warehouse):
     assert bag(warehouse.read(NOTES)) == bag([ROWS[0], (2, None), (9, None)])
 
 
+def test_amended_rows_are_seen_by_all_and_folded_in_now_and_then(spark, warehouse):
+    units = {key: change(key, "old", None) for key in range(8)}
+    fill(warehouse, {UNITS: list(units.values())})
+    original = warehouse.snapshot().parts(UNITS)
+
+    def store(method: str, key: int) -> bool:
+        units[key] = change(key, method, None)
+        with warehouse.transaction() as tx:
+            getattr(tx, method)(UNITS, frame(spark, UNITS.schema, [units[key]]), ["id"])
+        copy = working_copy(spark, warehouse.root.path, UNITS)
+        assert bag(copy.read(UNITS)) == bag(units.values())
+        return bool(warehouse.snapshot().parts(recent_rows_of(UNITS)))
+
+    assert store("amend", 1) and store("amend", 9)
+    assert warehouse.snapshot().parts(UNITS) == original
+    assert not store("amend", 2)
+    assert store("amend", 3) and store("amend", 4) and not store("upsert", 3)
+
+
 def test_nothing_shows_before_the_commit_or_after_an_error(warehouse):
     with pytest.raises(ZeroDivisionError), warehouse.transaction() as tx:
         tx.append(EVENTS, events(warehouse, ROWS))
@@ -114,6 +133,8 @@ def test_a_run_id_commits_only_once(warehouse):
         assert slow.begin_run("job", "a")
         with warehouse.transaction() as fast:
             assert fast.begin_run("job", "a")
+    with warehouse.transaction() as tx:
+        assert tx.begin_run("job", "b")
     with warehouse.transaction() as tx:
         assert not tx.begin_run("job", "a")
         assert tx.begin_run("other job", "a")
