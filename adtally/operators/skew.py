@@ -6,14 +6,18 @@ Which keys count as hot decides only how work is spread over tasks, never what i
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.sketches import task_group
 from adtally.operators.constraints import not_null
+from adtally.sources.folders import Folder
 
 # No smaller share is looked for, so about 10,000 values at most are ever heavy.
 SMALLEST_SHARE = 0.0001
@@ -138,9 +142,13 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's estimate of `rows` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether `rows` come from files that together are within the session's broadcast threshold."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    threshold = int(amount) * 1024 ** "_kmgtp".index(unit)
+    sizes = (Folder(spark, unquote(file)).size() for file in files)
+    return bool(files) and all(so_far <= threshold for so_far in accumulate(sizes))
 
 
 def _salted(rows: DataFrame, other: DataFrame, hot: HotKeys, how: str) -> DataFrame:
