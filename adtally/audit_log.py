@@ -19,7 +19,7 @@ def entries_of_length(log: DataFrame, runs: Runs) -> DataFrame:
 
     An hourly and a daily job may share a log, so a row's start alone doesn't identify its run.
     """
-    return log.where(F.col("end_at") - F.col("started_at") == F.lit(runs.step))
+    return log.where(F.col("end_at") == runs.end_of("started_at"))
 
 
 def logged_runs(log: DataFrame, runs: Runs) -> Runs:
@@ -32,6 +32,13 @@ def clean_runs(log: DataFrame, runs: Runs) -> Runs:
     return logged_runs(log.where(counts_agree(log)), runs)
 
 
+def faulty_runs(log: DataFrame) -> list[Interval]:
+    """The intervals that `log` shows, but never with a clean row. One row per such is fetched."""
+    runs = log.where(F.col("started_at") < F.col("end_at")).groupBy("started_at", "end_at")
+    faulty = runs.agg(F.count_if(counts_agree(log)).alias("clean")).where("clean = 0")
+    return sorted(Interval(start, end) for start, end, _ in faulty.collect())
+
+
 def logged_span(log: DataFrame) -> Period:
     """The time from the first logged start to the last logged end, gaps included."""
     intervals = log.where(F.col("started_at") < F.col("end_at"))

@@ -8,6 +8,7 @@ them one by one: a key simply ends with the winner of the last run that took it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal, get_args
@@ -145,7 +146,7 @@ class MergePlan:
 
         starts = runs.to_frame(self.stored.sparkSession).select(F.col("started_at").alias(RUN))
         counts = count_per(starts, staging_count=taken, query_count=in_scope)
-        bounds = {"started_at": F.col(RUN), "end_at": F.col(RUN) + F.lit(runs.step)}
+        bounds = {"started_at": F.col(RUN), "end_at": runs.end_of(RUN)}
         return job.log.conform(counts.withColumns(bounds))
 
     def _rows_after(self, runs: Runs, taken: DataFrame) -> DataFrame:
@@ -192,3 +193,9 @@ def plan_merge(job: Merge, runs: Runs, stored: DataFrame, staged: DataFrame) ->
 def null_key_rejects(staged: DataFrame, job: Merge) -> DataFrame:
     """The staged rows with a null in a key column, ready for the table of rejects."""
     return staged.where(~not_null(*job.keys)).withColumn("reject_reason", F.lit("null key"))
+
+
+def unusable_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes without a key or without a time, ready for the table of rejects."""
+    reason = F.when(not_null(*keys), "null time").otherwise("null key")
+    return changes.where(~not_null(*keys, CHANGE_TIME)).withColumn("reject_reason", reason)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,23 +127,47 @@ def _in_any(time: str, intervals: Sequence[Interval]) -> str:
     return " AND ".join(tests) or "true"
 
 
+def _by_time(time: str, starts: Sequence[datetime], values: Sequence[datetime]) -> str:
+    """The value that goes with the last of `starts` at or before `time`, found by halving."""
+    half = len(starts) // 2
+    if not half:
+        return sql_literal(values[0] if values else datetime.min)
+    earlier = _by_time(time, starts[:half], values[:half])
+    later = _by_time(time, starts[half:], values[half:])
+    return f"if({time} < {sql_literal(starts[half])}, {earlier}, {later})"
+
+
+class Ticks(Protocol):
+    """The times of a schedule whose intervals differ in length."""
+
+    def after(self, time: datetime) -> datetime: ...
+
+
 @dataclass(frozen=True)
 class Runs:
-    """Intervals of length `step` from one schedule, in time order. There may be gaps."""
+    """Intervals from one schedule, in time order. There may be gaps.
+
+    `step` is their common length or, where there is none, the ticks at which they end.
+    """
 
     starts: tuple[datetime, ...]
-    step: timedelta
+    step: timedelta | Ticks
 
     def __post_init__(self) -> None:
         for earlier, later in zip(self.starts, self.starts[1:]):
-            if later <= earlier or (later - earlier) % self.step:
+            if later <= earlier or (self.are_even and (later - earlier) % self.step):
                 raise IntervalError(f"{later} doesn't follow {earlier} in steps of {self.step}")
 
     def __len__(self) -> int:
         return len(self.starts)
 
     def __iter__(self) -> Iterator[Interval]:
-        return (Interval(start, start + self.step) for start in self.starts)
+        for start in self.starts:
+            yield Interval(start, start + self.step if self.are_even else self.step.after(start))
+
+    @property
+    def are_even(self) -> bool:
+        return isinstance(self.step, timedelta)
 
     @property
     def period(self) -> Period:
@@ -160,8 +185,16 @@ class Runs:
         return [Runs(self.starts[at : at + size], self.step) for at in range(0, len(self), size)]
 
     def start_of(self, time: str) -> Column:
-        """The start of the schedule's interval that `time` lies in."""
-        return floor_time(time, self.step, self._anchor)
+        """The start of the interval that `time` lies in. Uneven runs know only their own."""
+        if self.are_even:
+            return floor_time(time, self.step, self._anchor)
+        return F.expr(_by_time(f"`{time}`", self.starts, self.starts))
+
+    def end_of(self, start: str) -> Column:
+        """The end of the interval that begins at `start`."""
+        if self.are_even:
+            return F.col(start) + F.lit(self.step)
+        return F.expr(_by_time(f"`{start}`", self.starts, [run.end for run in self]))
 
     def found_in(self, rows: DataFrame, start: str = "started_at") -> Runs:
         """The runs whose start occurs in `rows`. At most one row per run is fetched."""
@@ -171,12 +204,17 @@ class Runs:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per run, with its bounds as `started_at` and `end_at`."""
-        count = (self.starts[-1] - self._anchor) // self.step + 1 if self else 0
-        start = moment(self._anchor) + F.lit(self.step) * F.col("id")
+        if self.are_even:
+            count = (self.starts[-1] - self._anchor) // self.step + 1 if self else 0
+            start = moment(self._anchor) + F.lit(self.step) * F.col("id")
+        else:
+            count, listed = len(self), ", ".join(map(sql_literal, self.starts or [self._anchor]))
+            start = F.expr(f"array({listed})[id]")
         return (
             spark.range(count, numPartitions=1)
-            .select(start.alias("started_at"), (start + F.lit(self.step)).alias("end_at"))
+            .select(start.alias("started_at"))
             .where(self.period.contains("started_at"))
+            .withColumn("end_at", self.end_of("started_at"))
         )
 
     @property

@@ -10,7 +10,7 @@ from adtally.mart.build import LOADED_COLUMNS
 from adtally.operators.stacking import stack_named
 from adtally.plans.job_files import BUNDLED_JOBS, load_jobs
 from adtally.plans.refresh import refresh_warehouse
-from adtally.plans.runner import run_job
+from adtally.plans.runner import run_history, run_job
 from adtally.schedules import DAILY_RUNS, FORTNIGHT
 from adtally.sources.datasets import working_copy
 from adtally.sources.maintenance import compact
@@ -50,6 +50,16 @@ def spec_upsert_with_upstream(
     return stack_named("destination", stored)
 
 
+def spec_cron_schedule_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of two merges whose cron schedules give intervals of unequal length."""
+    warehouse = working_copy(spark, data_dir, *_MERGE_TABLES)
+    jobs = load_jobs(BUNDLED_JOBS / "uneven")
+    for name in jobs:
+        run_job(warehouse, jobs, name)
+    histories = {job.task.destination: run_history(warehouse, job) for job in jobs.values()}
+    return stack_named("destination", histories)
+
+
 def spec_sql_transform_load(
     spark: SparkSession, data_dir: str, within: Interval = FORTNIGHT
 ) -> DataFrame:

@@ -35,7 +35,7 @@ def log_health(log: DataFrame, runs: Runs, target: DataFrame, time: str) -> Data
     )
     return counts.select(
         "started_at",
-        (F.col("started_at") + F.lit(runs.step)).alias("end_at"),
+        runs.end_of("started_at").alias("end_at"),
         "run_count",
         "clean_runs",
         status.alias("status"),

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from adtally.audit_log import logged_runs
 from adtally.errors import IntervalError, NotDueError
 from adtally.functions.time import DAY, HOUR, MICROSECOND, day_start, hour_start
 from adtally.intervals import ALL_TIME, ALWAYS, Interval, Period, Runs
@@ -77,6 +78,7 @@ def test_runs_with_gaps_as_rows_and_back(spark):
         ("20 * * * *", at("10:20"), HOUR),
         ("*/15 * * * *", at("10:30"), timedelta(minutes=15)),
         ("5 */6 * * *", at("12:05"), 6 * HOUR),
+        ("0 3,15 * * *", at("15:00"), 12 * HOUR),
         ("0  15 * * *", at("15:00"), DAY),
         ("@daily", at("00:00", 7), DAY),
         ("30 9 * * 1", at("09:30", 12), 7 * DAY),
@@ -88,8 +90,43 @@ def test_a_schedule_starts_at_its_first_tick(cron, first_start, step):
     assert (schedule.first_start, schedule.step) == (first_start, step)
 
 
-@pytest.mark.parametrize("cron", ["0 0 1 * *", "*/7 * * * *", "0 24 * * *", "0 9 * * 1-5", "soon"])
-def test_uneven_schedules_are_refused(cron):
+@pytest.mark.parametrize(
+    ("cron", "ticks"),
+    [
+        ("0 3,15 * * 1-5", ["09-09T15:00", "09-12T03:00", "09-12T15:00", "09-13T03:00"]),
+        ("0 0-9/3 * * *", ["09-09T09:00", "09-10T00:00", "09-10T03:00", "09-10T06:00"]),
+        ("40/7 9 * * *", ["09-09T09:40", "09-09T09:47", "09-09T09:54", "09-10T09:40"]),
+        ("@monthly", ["10-01T00:00", "11-01T00:00", "12-01T00:00"]),
+        ("0 0 31 * *", ["10-31T00:00", "12-31T00:00"]),
+        ("0 0 1 Sep-DEC/3 mon", ["09-12T00:00", "09-19T00:00", "09-26T00:00", "12-01T00:00"]),
+        ("0 0 */10 * 6-7", ["09-11T00:00", "10-01T00:00", "12-11T00:00"]),
+    ],
+)
+def test_uneven_intervals_run_from_tick_to_tick(cron, ticks):
+    ticks = [datetime.fromisoformat(f"2022-{tick}") for tick in ticks]
+    schedule = Schedule.from_cron(cron, at("09:00", 9), end_date=ticks[-2])
+    assert list(schedule.runs(ALWAYS)) == list(map(Interval, ticks, ticks[1:]))
+    assert schedule.has_start(ticks[0]) and not schedule.has_start(ticks[0] + MICROSECOND)
+
+
+def test_uneven_runs_with_gaps_as_rows_and_back(spark):
+    every_run = Schedule.from_cron("0 3,15 * * 1-5", at("00:00", 8), at("00:00", 14)).runs(ALWAYS)
+    runs = every_run.where(lambda run: run.start.day != 12)
+    bounds = [(run.start, run.end) for run in runs]
+    assert bag(runs.to_frame(spark)) == bag(bounds)
+    assert runs.where(lambda run: False).to_frame(spark).isEmpty()
+    last_moments = frame(spark, "t timestamp_ntz", [(end - MICROSECOND,) for _, end in bounds])
+    assert bag(last_moments.select(runs.start_of("t"))) == bag([row[:1] for row in bounds])
+    entries = [bounds[3], bounds[0][::-1]]
+    log = frame(spark, "started_at timestamp_ntz, end_at timestamp_ntz", entries)
+    assert list(logged_runs(log, runs)) == [Interval(at("15:00", 9), at("03:00", 12))]
+
+
+@pytest.mark.parametrize(
+    "cron",
+    ["0 24 * * *", "soon", "* * * *", "*/0 * * * *", "5-1 * * * *", "1, * * * *", "0 0 30 2 *"],
+)
+def test_invalid_schedules_are_refused(cron):
     with pytest.raises(IntervalError):
         Schedule.from_cron(cron, at("00:00"), None)
 
