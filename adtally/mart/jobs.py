@@ -5,15 +5,15 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adtally.audit_log import clean_runs
+from adtally.audit_log import clean_runs, faulty_runs
 from adtally.errors import IntervalError
-from adtally.functions.time import HOUR
-from adtally.intervals import Interval, Outcome, Runs
+from adtally.functions.time import DAY, HOUR, MICROSECOND, day_start, is_day_start
+from adtally.intervals import Interval, Outcome, Runs, utc_now
 from adtally.mart.build import mart_rows, read_facts, separate_mart_rows
 from adtally.operators.stacking import count_per
-from adtally.sources.warehouse import Transaction, Warehouse
+from adtally.session import cached
+from adtally.sources.warehouse import Snapshot, Transaction, Warehouse
 from adtally.tables import CLICKS, IMPRESSIONS, LINEITEMS, MART, MART_LOG, UNITS, Table, load_log_of
 
 # How long after an interval's end its logs are taken to be complete.
@@ -32,8 +32,8 @@ def load_mart(
     """Replace the mart's rows of any number of intervals in one pass, and log each interval.
 
     An hour never spans two intervals, so one aggregation gives what separate loads would. With
-    `resume`, intervals that have a clean audit row are skipped. A call with the `run_id` of the
-    last committed load is a retry of it, and does nothing.
+    `resume`, intervals that have a clean audit row are skipped. A call with the `run_id` of any
+    committed load is a retry of it, and does nothing.
     """
     require_loadable(runs, delay, now)
     with warehouse.transaction() as tx:
@@ -45,6 +45,20 @@ def load_mart(
     return Outcome(succeeded=tuple(due), skipped=tuple(runs.without(due)))
 
 
+def reload_faulty_days(warehouse: Warehouse, now: datetime | None = None) -> Outcome:
+    """Load anew the mart days whose logged counts have never agreed. Only the log is consulted."""
+    faulty = faulty_runs(warehouse.read(MART_LOG))
+    starts = (run.start for run in faulty if run.length == DAY and is_day_start(run.start))
+    return load_mart(warehouse, Runs(tuple(starts), DAY), now=now)
+
+
+def days_with_facts(tables: Snapshot, now: datetime | None = None) -> Runs:
+    """The mart days that hold an impression or a click and are due. One row per day is fetched."""
+    due = Interval(datetime.min, (now or utc_now()) - LOG_DELAY - DAY + MICROSECOND)
+    starts = read_facts(tables).select(day_start("created_at").alias("day")).distinct()
+    return Runs(tuple(sorted(row.day for row in starts.where(due.contains("day")).collect())), DAY)
+
+
 def reload_without_repeats(
     warehouse: Warehouse, days: Runs, *, now: datetime | None = None
 ) -> Outcome:
@@ -95,14 +109,17 @@ def require_loadable(runs: Runs, delay: timedelta, now: datetime | None) -> None
 
 
 def replace_and_log(tx: Transaction, table: Table, runs: Runs, rows: DataFrame) -> None:
-    """Put `rows` in place of the intervals' rows, and log per interval how many were computed
-    and how many the table then holds. An interval without new rows still loses its old ones."""
-    computed = tx.replace(table, runs.period, rows)
+    """Put `rows` in place of the intervals' rows. An interval without new rows loses its old ones.
+
+    The log gets the number of rows computed per interval, counted before they reach the storage,
+    and the number that the table then holds. So a write that loses or repeats rows shows there.
+    """
     started_at = runs.start_of(table.time_column).alias("started_at")
-    counts = count_per(
-        runs.to_frame(tx.spark).select("started_at"),
-        mart_count=tx.read(table, runs.period).select(started_at),
-        query_count=computed.select(started_at),
-    )
-    end_at = F.col("started_at") + F.lit(runs.step)
-    tx.append(load_log_of(table.name), counts.withColumn("end_at", end_at))
+    with cached(rows):
+        tx.replace(table, runs.period, rows)
+        counts = count_per(
+            runs.to_frame(tx.spark).select("started_at"),
+            mart_count=tx.read(table, runs.period).select(started_at),
+            query_count=rows.select(started_at),
+        )
+        tx.append(load_log_of(table.name), counts.withColumn("end_at", runs.end_of("started_at")))

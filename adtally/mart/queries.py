@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.dimensions.changes import label_versions
-from adtally.intervals import Interval, Runs
+from adtally.intervals import ALWAYS, Interval, Period, Runs
 from adtally.mart import build, jobs, repair
-from adtally.schedules import BACKFILL_RUNS, DAILY_RUNS, ONE_DAY
+from adtally.mart.drill import rehearse_lost_write
+from adtally.mart.point_in_time import point_in_time_rows
+from adtally.schedules import BACKFILL_RUNS, DAILY_RUNS, LOST_HOURS, ONE_DAY
 from adtally.sources.datasets import open_tables, working_copy
 from adtally.sources.maintenance import compact
 from adtally.sources.warehouse import Warehouse
@@ -54,7 +56,7 @@ def mart_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = [
         label_versions(tables.read(d.table), tables.read(d.staging), d.label) for d in DIMENSIONS
     ]
-    return build.point_in_time_rows(build.read_facts(tables), *versions)
+    return point_in_time_rows(build.read_facts(tables), *versions)
 
 
 def mart_replace_daily(
@@ -96,11 +98,19 @@ def mart_resume(spark: SparkSession, data_dir: str, runs: Runs = DAILY_RUNS) ->
     return warehouse.read(MART)
 
 
+def mart_lost_write_recovery(
+    spark: SparkSession, data_dir: str, lost: Interval = LOST_HOURS
+) -> DataFrame:
+    """The audit rows of loads whose storage loses some hours, and of the reloads that mend them."""
+    return rehearse_lost_write(working_copy(spark, data_dir, *_LOAD_INPUTS), lost)
+
+
 def mart_reload_without_repeats(
-    spark: SparkSession, data_dir: str, days: Runs = DAILY_RUNS
+    spark: SparkSession, data_dir: str, within: Interval = ALWAYS
 ) -> DataFrame:
-    """The mart's rows of many days after repeated log rows were removed from their facts."""
+    """The mart's rows of all days with facts after repeated log rows were removed from them."""
     warehouse = working_copy(spark, data_dir, MART, *_LOAD_INPUTS)
+    days = jobs.days_with_facts(warehouse.snapshot()).where(Period.of([within]).covers)
     jobs.reload_without_repeats(warehouse, days)
     return warehouse.read(MART, days.period)
 

@@ -13,6 +13,6 @@ SELECT lineitem_id, revenue_type, unit_type, unit_id,
 FROM facts
 JOIN ad_lineitem ON ad_lineitem.id = lineitem_id
 JOIN unit ON unit.id = unit_id
-WHERE facts.created_at >= TIMESTAMP '2022-09-01 15:00:00'
-  AND facts.created_at < TIMESTAMP '2022-09-15 15:00:00'
+WHERE date_trunc('day', facts.created_at - INTERVAL 15 HOUR) + INTERVAL 40 HOUR
+      <= make_timestamp(epoch_us(now()))
 GROUP BY ALL

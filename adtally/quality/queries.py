@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.audit_log import logged_span
 from adtally.dimensions.queries import UNIT_MERGE
 from adtally.functions.time import DAY, HOUR
-from adtally.intervals import Interval, Period, Runs
+from adtally.intervals import ALWAYS, Interval, Period, Runs
 from adtally.mart.build import read_facts
-from adtally.mart.jobs import load_mart
+from adtally.mart.jobs import days_with_facts, load_mart
 from adtally.operators.joins import in_intervals
 from adtally.operators.stacking import stack_named
 from adtally.quality import facts, mart
@@ -74,9 +74,10 @@ def mart_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_intervals(differences, "data_at", log)
 
 
-def mart_recheck(spark: SparkSession, data_dir: str, days: Runs = DAILY_RUNS) -> DataFrame:
-    """A working copy of the mart after reloading the days on which it disagrees with the facts."""
+def mart_recheck(spark: SparkSession, data_dir: str, within: Interval = ALWAYS) -> DataFrame:
+    """A working copy of the mart after reloading every day with facts that it disagrees with."""
     warehouse = working_copy(spark, data_dir, IMPRESSIONS, CLICKS, LINEITEMS, UNITS, MART)
+    days = days_with_facts(warehouse.snapshot()).where(Period.of([within]).covers)
     reload_inconsistent_days(warehouse, days)
     return warehouse.read(MART)
 

@@ -2,11 +2,14 @@ WITH facts AS (
     SELECT 'impression' AS source, * FROM ad_impression
     UNION ALL
     SELECT 'click', * FROM ad_click
+), due_days AS (
+    SELECT DISTINCT date_trunc('day', created_at - INTERVAL 15 HOUR) AS day
+    FROM facts
+    WHERE day + INTERVAL 40 HOUR <= make_timestamp(epoch_us(now()))
 )
 SELECT * FROM m1_d_ad_unit_metrics
 WHERE data_at IS NULL
-   OR data_at < TIMESTAMP '2022-09-01 15:00:00'
-   OR data_at >= TIMESTAMP '2022-09-15 15:00:00'
+   OR date_trunc('day', data_at - INTERVAL 15 HOUR) NOT IN (SELECT day FROM due_days)
 UNION ALL BY NAME
 SELECT lineitem_id, revenue_type, unit_type, unit_id,
        date_trunc('hour', facts.created_at) AS data_at,
@@ -16,6 +19,6 @@ SELECT lineitem_id, revenue_type, unit_type, unit_id,
 FROM facts
 JOIN ad_lineitem ON ad_lineitem.id = lineitem_id
 JOIN unit ON unit.id = unit_id
-WHERE facts.created_at >= TIMESTAMP '2022-09-01 15:00:00'
-  AND facts.created_at < TIMESTAMP '2022-09-15 15:00:00'
+WHERE date_trunc('day', facts.created_at - INTERVAL 15 HOUR) + INTERVAL 40 HOUR
+      <= make_timestamp(epoch_us(now()))
 GROUP BY ALL

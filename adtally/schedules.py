@@ -16,3 +16,4 @@ BACKFILL_RUNS = Interval(DAILY_START, DAILY_START + 16 * DAY).every(DAY)
 FIRST_HOUR = Interval(HOURLY_START, HOURLY_START + HOUR)
 ONE_HOUR = Interval(datetime(2022, 9, 6, 2), datetime(2022, 9, 6, 3))
 ONE_DAY = Interval(datetime(2022, 9, 5, 15), datetime(2022, 9, 6, 15))
+LOST_HOURS = Interval(datetime(2022, 9, 5, 9), datetime(2022, 9, 6, 21))

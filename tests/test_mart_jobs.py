@@ -7,6 +7,7 @@ from adtally.errors import IntervalError, NotDueError
 from adtally.functions.time import DAY
 from adtally.intervals import Interval, Period
 from adtally.mart import jobs, repair
+from adtally.mart.drill import LossyWarehouse
 from adtally.quality.recheck import reload_inconsistent_days
 from adtally.sources.maintenance import compact
 from adtally.tables import CLICKS, IMPRESSIONS, LINEITEMS, MART, MART_LOG, UNIT_STAGING, UNITS
@@ -97,6 +98,18 @@ def test_resuming_loads_only_days_without_a_clean_audit_row(ready):
     assert ready.version() == version
 
 
+def test_a_write_that_loses_rows_shows_in_the_log_and_a_resume_mends_it(ready):
+    jobs.load_mart(LossyWarehouse(ready, Interval(at("14:00"), at("15:00"))), THREE_DAYS)
+    assert bag(ready.read(MART_LOG).where("mart_count <> query_count")) == bag(
+        [(1, 2, FIFTH.start, FIFTH.end)]
+    )
+    before = ready.snapshot()
+    assert jobs.load_mart(ready, THREE_DAYS, resume=True).succeeded == (FIFTH,)
+    assert changed_days(before, ready.snapshot()) == {"2022-09-05"}
+    assert bag(ready.read(MART, Period.of([FIFTH]))) == bag(LOADED)
+    assert not jobs.reload_faulty_days(ready).succeeded
+
+
 def test_a_recheck_reloads_only_the_day_of_a_late_fact(ready):
     jobs.load_mart(ready, THREE_DAYS)
     with ready.transaction() as tx:
@@ -110,7 +123,7 @@ def test_a_recheck_reloads_only_the_day_of_a_late_fact(ready):
 def test_appending_adds_separate_rows_once_per_run(ready):
     with pytest.raises(DrillStop):
         jobs.append_to_mart(StoppingWarehouse(ready, MART), FIFTH, run_id="first")
-    for run_id in ("first", "first", "second"):
+    for run_id in ("first", "first", "second", "first"):
         jobs.append_to_mart(ready, FIFTH, run_id=run_id)
     hour = at("15:00", 5)
     added = [mart_row(hour, 3, 0, "2"), mart_row(hour, 0, 1, "0.000000001"), LOADED[1]]
