@@ -1,19 +1,20 @@
 """The warehouse's whole day: merge the line items, merge the units, load the mart.
 
-Several days need not be walked one by one. The merges are planned for all of them at once, which
+The days of one commit need not be walked one by one. Their merges are planned at once, which
 also tells which type every id had on each day, and the facts are read a single time.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.audit_log import logged_runs
-from adtally.dimensions.jobs import apply_merge, plan_in
+from adtally.audit_log import clean_runs, logged_span
+from adtally.dimensions.jobs import apply_merge, merge_runs, plan_in
 from adtally.dimensions.merge import RUN, Merge, MergePlan
 from adtally.functions.time import moment
 from adtally.intervals import Outcome, Runs
@@ -21,10 +22,12 @@ from adtally.mart.build import hourly_totals, read_facts
 from adtally.mart.jobs import LOG_DELAY, replace_and_log, require_loadable
 from adtally.operators.joins import lookup
 from adtally.operators.stacking import stack
-from adtally.sources.warehouse import Transaction, Warehouse
-from adtally.tables import LINEITEM, LINEITEMS, MART, MART_LOG, UNIT, UNITS, Dimension
+from adtally.sources.warehouse import Snapshot, Transaction, Warehouse
+from adtally.tables import DIMENSIONS, IMPRESSIONS, LINEITEMS, MART, MART_LOG, UNITS, Dimension
 
-DAYS_PER_COMMIT = 14
+# A stop loses at most one commit's work. Large days get a commit each; small ones share it.
+BYTES_PER_COMMIT = 1 << 30
+MOST_DAYS_PER_COMMIT = 7
 
 
 def refresh_warehouse(
@@ -32,41 +35,63 @@ def refresh_warehouse(
     days: Runs,
     start_date: datetime | None = None,
     *,
-    days_per_commit: int = DAYS_PER_COMMIT,
+    days_per_commit: int | None = None,
     now: datetime | None = None,
 ) -> dict[str, Outcome]:
     """Run the three jobs for `days`, and return what each table's job did.
 
     The merges of the day at `start_date` also take all older changes. A failed line item merge
     skips that day's unit merge; the mart always loads, against the dimensions as they then stand.
-    A restart goes on where the audit logs end: it leaves out the days whose mart load is logged,
-    and within the other days the merges that are logged.
+
+    Each job does the days that its own audit log doesn't show, so a restart goes on with whatever
+    is unfinished. A day that is merged only after later ones never replaces a newer row.
     """
     require_loadable(days, LOG_DELAY, now)
-    outcomes = {table.name: Outcome() for table in (LINEITEMS, UNITS, MART)}
-    for batch in days.batches(days_per_commit):
+    outcomes, in_order, mergeable = {}, {}, days
+    for dimension in DIMENSIONS:
+        job = Merge(dimension.table, dimension.staging, start_date=start_date)
+        passed = _passed_days(warehouse.read(job.log), mergeable)
+        outcome = Outcome(skipped=tuple(days.without(mergeable)))
+        if passed:
+            outcome += merge_runs(warehouse, replace(job, only_if_newer=True), passed, resume=True)
+        outcomes[dimension.table.name], in_order[job] = outcome, mergeable.without(passed)
+        mergeable = mergeable.where(lambda day: day not in outcome.failed)
+
+    outcomes[MART.name] = Outcome()
+    for batch in days.batches(days_per_commit or _days_per_commit(warehouse.snapshot(), days)):
         with warehouse.transaction(LINEITEMS, UNITS) as tx:
-            finished = logged_runs(tx.read(MART_LOG), batch)
-            unfinished = batch.without(finished)
-            done = _refresh(tx, unfinished, start_date) if unfinished else {}
-        for name in outcomes:
-            outcomes[name] += Outcome(skipped=tuple(finished)) + done.get(name, Outcome())
+            for name, outcome in _refresh(tx, batch, in_order).items():
+                outcomes[name] += outcome
     return outcomes
 
 
-def _refresh(tx: Transaction, days: Runs, start_date: datetime | None) -> dict[str, Outcome]:
-    outcomes, merges = {}, []
-    rows = hourly_totals(read_facts(tx, days.period))
-    mergeable = days
-    for dimension in (LINEITEM, UNIT):
-        job = Merge(dimension.table, dimension.staging, start_date=start_date)
-        plan = plan_in(tx, job, mergeable, resume=True)
-        merges.append(partial(apply_merge, tx, plan))
-        outcomes[dimension.table.name] = plan.outcome(days)
-        rows = _with_label_of_the_day(rows, dimension, plan)
-        mergeable = mergeable.without(plan.failed)
-    tx.side_by_side(*merges, partial(replace_and_log, tx, MART, days, MART.conform(rows)))
-    return {**outcomes, MART.name: Outcome(succeeded=tuple(days))}
+def _passed_days(log: DataFrame, days: Runs) -> Runs:
+    """The days that end no later than a job's last logged run, whether they have run or not."""
+    logged = logged_span(log).intervals
+    return days.where(lambda day: any(day.end <= span.end for span in logged))
+
+
+def _days_per_commit(tables: Snapshot, days: Runs) -> int:
+    fitting = BYTES_PER_COMMIT * len(days) // max(tables.size(IMPRESSIONS, days.period), 1)
+    return max(1, min(fitting, MOST_DAYS_PER_COMMIT))
+
+
+def _refresh(tx: Transaction, days: Runs, in_order: dict[Merge, Runs]) -> dict[str, Outcome]:
+    """One commit's work. Each merge may do those of `days` that `in_order` lists for it."""
+    unloaded = days.without(clean_runs(tx.read(MART_LOG), days))
+    rows = hourly_totals(read_facts(tx, unloaded.period))
+    outcomes, steps, failed = {}, [], Runs((), days.step)
+    for dimension, (job, allowed) in zip(DIMENSIONS, in_order.items()):
+        own = allowed.where(days.period.covers)
+        plan = plan_in(tx, job, own.without(failed), resume=True)
+        steps.append(partial(apply_merge, tx, plan))
+        outcomes[dimension.table.name] = plan.outcome(own)
+        rows, failed = _with_label_of_the_day(rows, dimension, plan), plan.failed
+    if unloaded:
+        steps.append(partial(replace_and_log, tx, MART, unloaded, MART.conform(rows)))
+    tx.side_by_side(*steps)
+    loads = Outcome(succeeded=tuple(unloaded), skipped=tuple(days.without(unloaded)))
+    return {**outcomes, MART.name: loads}
 
 
 def _with_label_of_the_day(totals: DataFrame, dimension: Dimension, plan: MergePlan) -> DataFrame:

@@ -8,10 +8,11 @@ from adtally.dimensions.merge import Merge
 from adtally.functions.time import DAY
 from adtally.intervals import Interval
 from adtally.mart.jobs import load_mart
+from adtally.plans import refresh
 from adtally.plans.refresh import refresh_warehouse
 from adtally.sources.warehouse import Warehouse
 from adtally.tables import IMPRESSIONS, LINEITEM_STAGING, LINEITEMS, MART, UNIT_STAGING, UNITS
-from tests.support import at, change, contents, fact, fill
+from tests.support import at, bag, change, contents, fact, fill
 
 START = at("15:00", 1)
 DAYS = Interval(START, at("15:00", 4)).every(DAY)
@@ -68,3 +69,37 @@ def test_a_restart_goes_on_with_the_first_unfinished_job(warehouse, job_by_job):
     version = warehouse.version()
     refresh_warehouse(warehouse, DAYS, START)
     assert warehouse.version() == version
+
+
+def test_a_day_whose_mart_is_logged_still_gets_its_merges_and_the_backlog(warehouse, job_by_job):
+    fill(warehouse, TABLES)
+    load_mart(warehouse, DAYS.batches(1)[0])
+    assert refresh_warehouse(warehouse, DAYS, START)[MART.name].skipped == (list(DAYS)[0],)
+    for table in (LINEITEMS, LINEITEM_STAGING, UNITS, UNIT_STAGING):
+        assert bag(warehouse.read(table)) == job_by_job[table.name]
+
+
+def test_a_stop_on_a_later_day_keeps_the_earlier_days(warehouse, job_by_job, monkeypatch):
+    class StoppingInItsSecondCommit(Warehouse):
+        def after_write(self, table):
+            if self.version() > first_version:
+                raise DrillStop
+
+    fill(warehouse, TABLES)
+    first_version = warehouse.version()
+    monkeypatch.setattr(refresh, "BYTES_PER_COMMIT", 1)
+    stopping = StoppingInItsSecondCommit(warehouse.spark, warehouse.root.path)
+    with pytest.raises(DrillStop):
+        refresh_warehouse(stopping, DAYS, START)
+    outcomes = refresh_warehouse(warehouse, DAYS, START)
+    assert all(list(DAYS)[0] in outcome.skipped for outcome in outcomes.values())
+    assert contents(warehouse) == job_by_job
+
+
+def test_a_day_merged_after_later_ones_replaces_no_newer_row(warehouse):
+    newer, missed = change(1, "third day", at("12:00", 4)), change(2, "first day", at("12:00", 2))
+    fill(warehouse, {LINEITEM_STAGING: [change(1, "first day", at("12:00", 2)), missed, newer]})
+    merge_runs(warehouse, LINEITEM_MERGE, DAYS.batches(1)[2])
+    outcome = refresh_warehouse(warehouse, DAYS, START)[LINEITEMS.name]
+    assert (outcome.succeeded, outcome.skipped) == (tuple(DAYS)[:2], tuple(DAYS)[2:])
+    assert bag(warehouse.read(LINEITEMS)) == bag([newer, missed])
