@@ -39,7 +39,7 @@ def merge_runs(
 
     A failed interval keeps its staged rows and logs nothing. With `resume`, the intervals that the
     audit log shows are skipped; otherwise a repeated interval takes what has arrived since and logs
-    again. A call with the `run_id` of the job's last commit is a retry of it, and does nothing.
+    again. A call with the `run_id` of any earlier commit is a retry of it, and does nothing.
     """
     with warehouse.transaction(job.destination) as tx:
         if not tx.begin_run(job.destination.name, run_id):
@@ -78,7 +78,7 @@ def apply_merge(tx: Transaction, plan: MergePlan) -> None:
 
     steps = [store_and_log, lambda: tx.delete(job.staging, plan.consumed)]
     if job.null_keys == "set_aside":
-        steps.append(lambda: tx.append(rejects_of(job.staging), plan.set_aside()))
+        steps.append(lambda: tx.append_if_any(rejects_of(job.staging), plan.set_aside()))
     tx.side_by_side(*steps)
 
 
@@ -93,7 +93,7 @@ def merge_whole_staging(warehouse: Warehouse, job: Merge) -> None:
         winners = first_per_key(staged.where(not_null(*job.keys)), job.keys, order)
         tx.side_by_side(
             lambda: tx.upsert(job.destination, winners, job.keys),
-            lambda: tx.append(rejects_of(job.staging), null_key_rejects(staged, job)),
+            lambda: tx.append_if_any(rejects_of(job.staging), null_key_rejects(staged, job)),
         )
         tx.delete(job.staging)
 
@@ -118,7 +118,7 @@ def load_unambiguous_changes(
         loaded = tx.upsert(job.destination, lone, job.keys)
         refused = salted_join(staged, loaded.select(*job.keys), job.keys, "left_anti")
         reason = F.when(not_null(*job.keys), "repeated key").otherwise("null key")
-        tx.append(rejects_of(job.staging), refused.withColumn("reject_reason", reason))
+        tx.append_if_any(rejects_of(job.staging), refused.withColumn("reject_reason", reason))
         tx.delete(job.staging)
 
 

@@ -10,11 +10,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.dimensions import changes, jobs
+from adtally.dimensions.deletes import merge_change_log
 from adtally.dimensions.drill import rehearse_recovery
 from adtally.dimensions.merge import CHANGE_TIME, Merge
 from adtally.functions.time import HOUR
 from adtally.intervals import Interval, Runs
 from adtally.operators.compare import changed_rows
+from adtally.operators.constraints import not_null
 from adtally.operators.dedup import first_per_key, rows_at_max
 from adtally.operators.stacking import stack_named
 from adtally.schedules import FIRST_HOUR, FORTNIGHT, HOURLY_RUNS, HOURLY_START, ONE_DAY, ONE_HOUR
@@ -23,6 +25,7 @@ from adtally.sources.warehouse import Warehouse
 from adtally.tables import (
     DIMENSIONS,
     LINEITEM,
+    LINEITEM_CHANGE_LOG,
     LINEITEM_LOG,
     LINEITEM_STAGING,
     LINEITEMS,
@@ -124,6 +127,13 @@ def lineitem_upsert_latest(
     return _merged_copy(spark, data_dir, job, interval.as_run()).read(LINEITEMS)
 
 
+def lineitem_upsert_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line items after merging a numbered change log that also removes rows."""
+    warehouse = working_copy(spark, data_dir, LINEITEMS, LINEITEM_CHANGE_LOG)
+    merge_change_log(warehouse, LINEITEMS, LINEITEM_CHANGE_LOG)
+    return warehouse.read(LINEITEMS)
+
+
 def upsert_composite_key(
     spark: SparkSession,
     data_dir: str,
@@ -181,8 +191,8 @@ def upsert_change_preview(
 
 
 def staging_earliest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line item change log reduced to each id's earliest change; null ids form one group."""
-    staged = open_tables(spark, data_dir).read(LINEITEM_STAGING)
+    """The line item change log reduced to each id's earliest change that a merge could take."""
+    staged = open_tables(spark, data_dir).read(LINEITEM_STAGING).where(not_null("id", CHANGE_TIME))
     return first_per_key(staged, LINEITEM_MERGE.keys, LINEITEM_MERGE.order())
 
 
