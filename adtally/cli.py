@@ -77,6 +77,7 @@ def build_parser() -> ArgumentParser:
     drain.add_argument("mode", choices=commands.DRAINS)
     drain.add_argument("--columns", nargs="+", help="load only these; the others become null")
 
+    command(commands.merge_deletes, _warehouse, _run_id)
     command(commands.load_mart, _warehouse, _range, _retries)
     command(commands.append_mart, _warehouse, _range, _run_id)
     command(commands.recheck_mart, _warehouse, _range)
@@ -91,6 +92,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help='keep running and look for files this often: "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
 
+    command(commands.publish_mart, _warehouse, _range)
     command(commands.compact, _warehouse)
     superseded = command(commands.superseded, _warehouse)
     superseded.add_argument("--keep-versions", type=int, required=True)

@@ -12,6 +12,7 @@ from adtally.catalog import for_range, ready_made_queries
 from adtally.database.connection import Database
 from adtally.database.sync import sync_job
 from adtally.dimensions import jobs as dimension_jobs
+from adtally.dimensions.deletes import merge_change_log
 from adtally.dimensions.merge import Merge
 from adtally.errors import ConstraintError, SettingError
 from adtally.functions.time import DAY, HOUR
@@ -31,8 +32,18 @@ from adtally.sources import maintenance
 from adtally.sources.datasets import open_tables
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.jobs import STREAMS
+from adtally.streaming.mart import publish_live_mart
 from adtally.streaming.runtime import Landing
-from adtally.tables import CLICKS, DIMENSIONS, IMPRESSIONS, LINEITEM_STAGING, MART, UNIT_STAGING
+from adtally.tables import (
+    CLICKS,
+    DIMENSIONS,
+    IMPRESSIONS,
+    LINEITEM_CHANGE_LOG,
+    LINEITEM_STAGING,
+    LINEITEMS,
+    MART,
+    UNIT_STAGING,
+)
 
 Outcomes = dict[str, Outcome]
 
@@ -136,6 +147,12 @@ def drain(spark: SparkSession, options: Namespace) -> None:
     DRAINS[options.mode](Warehouse(spark, options.warehouse), MERGES[options.dimension], **rules)
 
 
+def merge_deletes(spark: SparkSession, options: Namespace) -> None:
+    """Merge the line items' numbered change log, which also removes rows."""
+    warehouse = Warehouse(spark, options.warehouse)
+    merge_change_log(warehouse, LINEITEMS, LINEITEM_CHANGE_LOG, options.run_id)
+
+
 def load_mart(spark: SparkSession, options: Namespace) -> Outcomes:
     """Replace a range of the mart from the facts, logging whole days one by one."""
     warehouse, span = Warehouse(spark, options.warehouse), _range(options)
@@ -184,6 +201,11 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     STREAMS[options.name](Warehouse(spark, options.warehouse), landing).awaitTermination()
 
 
+def publish_mart(spark: SparkSession, options: Namespace) -> None:
+    """Copy a range of the mart that the warehouse stream keeps into the mart table."""
+    publish_live_mart(Warehouse(spark, options.warehouse), Period.of([_range(options)]))
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Join the many small folders that appends have left. Merged tables never need it."""
     warehouse = Warehouse(spark, options.warehouse)

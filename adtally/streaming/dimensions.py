@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.dimensions.merge import CHANGE_TIME, Merge
+from adtally.dimensions.merge import CHANGE_TIME, Merge, unusable_changes
 from adtally.functions.measures import total
 from adtally.functions.time import hour_start
 from adtally.operators.constraints import not_null
 from adtally.operators.dedup import first_per_key, new_rows
 from adtally.operators.stacking import stack, stack_named
+from adtally.session import cached
+from adtally.sources.maintenance import fold_parts
 from adtally.sources.warehouse import Transaction, Warehouse, days_of
-from adtally.streaming.runtime import Landing, cached, start_stream
+from adtally.streaming.runtime import MOST_PARTS, Landing, start_stream
 from adtally.tables import (
     BIGINT,
     LINEITEM_STAGING,
@@ -71,10 +73,14 @@ def winning_changes(job: Merge, stored: DataFrame, changes: DataFrame) -> DataFr
     return newest.where("_new").select(stored.columns)
 
 
+def store_newest(tx: Transaction, job: Merge, changes: DataFrame) -> None:
+    """Amend the destination with the `winning_changes`, without copying its other rows."""
+    tx.amend(job.destination, winning_changes(job, tx.read(job.destination), changes), job.keys)
+
+
 def follow_changes(warehouse: Warehouse, landing: Landing, job: Merge) -> StreamingQuery:
     """Keep the destination of `job` at each key's newest change, however late that arrives."""
     is_usable = not_null(*job.keys, CHANGE_TIME)
-    reason = F.when(not_null(*job.keys), "null time").otherwise("null key")
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         audit = batch.agg(
@@ -84,13 +90,15 @@ def follow_changes(warehouse: Warehouse, landing: Landing, job: Merge) -> Stream
             F.min(CHANGE_TIME).alias("first_updated_at"),
             F.max(CHANGE_TIME).alias("last_updated_at"),
         )
-        rejects = batch.where(~is_usable).withColumn("reject_reason", reason)
-        winners = winning_changes(job, tx.read(job.destination), batch)
-        tx.side_by_side(
-            lambda: tx.upsert(job.destination, winners, job.keys),
-            lambda: tx.append(rejects_of(job.staging), rejects),
-            lambda: tx.append(batch_log_of(job.destination), audit),
-        )
+        log, rejects = batch_log_of(job.destination), rejects_of(job.staging)
+        with cached(batch):
+            tx.side_by_side(
+                lambda: store_newest(tx, job, batch),
+                lambda: tx.append_if_any(rejects, unusable_changes(batch, job.keys)),
+                lambda: tx.append(log, audit),
+            )
+        for table in (log, rejects):
+            fold_parts(tx, table, MOST_PARTS)
 
     changes = landing.stream(job.staging)
     return start_stream(changes, warehouse, job.destination.name, apply, landing.every)

@@ -1,28 +1,30 @@
-"""Streams of impressions and clicks that need no dimension."""
+"""Streams of impressions and clicks that need no dimension.
+
+What a stream has to remember is kept in tables, not in a state store. A backlog of any size then
+takes no more memory than a batch job does, and hot keys can be split like those of any other join.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.time import (
-    EPOCH,
-    MICROSECOND,
-    duration_text,
-    hour_start,
-    micros,
-    slot_number,
-)
+from adtally.functions.time import HOUR, MICROSECOND, hour_start, moment, slot_number
+from adtally.intervals import Interval, Period
 from adtally.mart.build import MART_KEY, TOTALS_SCHEMA, measure_sums, pool_facts
 from adtally.mart.jobs import LOG_DELAY
 from adtally.operators.constraints import not_null
 from adtally.operators.dedup import new_rows
+from adtally.operators.skew import salted_join
+from adtally.operators.stacking import stack
 from adtally.reports.clicks import EVENT, EXPOSURE
-from adtally.sources.warehouse import Transaction, Warehouse, days_of
-from adtally.streaming.runtime import Landing, start_stream
+from adtally.session import cached
+from adtally.sources.maintenance import fold_parts
+from adtally.sources.warehouse import Transaction, Warehouse
+from adtally.streaming.runtime import MOST_PARTS, Landing, start_settling_stream, start_stream
 from adtally.tables import (
     BIGINT,
     CLICKS,
@@ -38,6 +40,11 @@ from adtally.tables import (
 MATCH_WINDOW = timedelta(minutes=10)
 
 CLOSED_HOURS = Table("closed_hourly_metrics", TOTALS_SCHEMA, time_column="data_at")
+# The totals of rows that came after their hour was published, so that none vanishes unseen.
+LATE_TOTALS = Table("late_hourly_metrics", TOTALS_SCHEMA, time_column="data_at")
+OPEN_HOURS = Table("open_hourly_metrics", schema_of(**CLOSED_HOURS.types, created_at=TIME))
+ARRIVED_TOTALS = Table("arrived_hourly_metrics", OPEN_HOURS.schema)
+
 CLICK_MATCHES = Table(
     "click_matches",
     schema_of(
@@ -50,45 +57,70 @@ CLICK_MATCHES = Table(
     ),
     time_column="click_at",
 )
+MATCHABLE_FACTS = Table("matchable_facts", schema_of(source=TEXT, **CLICKS.types))
+ARRIVED_FACTS = Table("arrived_facts", MATCHABLE_FACTS.schema)
 
-# Spark's first watermark is the start of 1970, which would drop the rows of a clock that was reset
-# to it. Event times therefore run 2000 years ahead: a watermark in 4022 is that date in 2022.
-_EVENT_TIME_OF_YEAR_ONE = (datetime(2001, 1, 1) - EPOCH) // MICROSECOND
 
+def pooled_stream(landing: Landing) -> DataFrame:
+    """The impressions and clicks with a time, as they arrive."""
+    facts = pool_facts(landing.stream(IMPRESSIONS), landing.stream(CLICKS))
+    return facts.where(not_null("created_at"))
 
-def _event_time() -> Column:
-    """`created_at` as the zoned timestamp that watermarks need, whatever the session's zone."""
-    return F.timestamp_micros(micros("created_at") + _EVENT_TIME_OF_YEAR_ONE)
 
+def publish_closed_hours(
+    warehouse: Warehouse, landing: Landing, delay: timedelta = LOG_DELAY
+) -> StreamingQuery:
+    """Append each hour's totals once, when either stream is `delay` past the hour's end.
 
-def _with_watermark(rows: DataFrame, name: str, delay: timedelta) -> DataFrame:
-    return rows.withColumn(name, _event_time()).withWatermark(name, duration_text(delay))
+    Only the totals of the open hours are kept then. Rows that come even later go to `LATE_TOTALS`.
+    No row of a backlog is late, however the backlog is cut into batches.
+    """
 
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(MART_KEY).agg(*measure_sums(), F.max("created_at").alias("created_at"))
 
-def _start_appending(
-    rows: DataFrame, warehouse: Warehouse, table: Table, every: str | None
-) -> StreamingQuery:
-    def append(tx: Transaction, batch: DataFrame) -> None:
-        tx.append(table, batch)
+    def take(tx: Transaction, batch: DataFrame) -> None:
+        tx.append(ARRIVED_TOTALS, added_up(batch.withColumn("data_at", hour_start("created_at"))))
+
+    def settle(tx: Transaction) -> None:
+        if not tx.parts(ARRIVED_TOTALS):
+            return
+        held, arrived = tx.read(OPEN_HOURS), tx.read(ARRIVED_TOTALS)
+        hour_end = F.col("data_at") + F.lit(HOUR)
+        was_closed = hour_end <= moment(_complete_until(held, delay))
+        totals = stack(held, arrived.where(~was_closed))
+        is_closed = hour_end <= moment(_complete_until(totals, delay))
+        tx.side_by_side(
+            lambda: tx.append(CLOSED_HOURS, added_up(totals.where(is_closed)).drop("created_at")),
+            lambda: tx.append(LATE_TOTALS, added_up(arrived.where(was_closed)).drop("created_at")),
+            lambda: tx.overwrite(OPEN_HOURS, added_up(totals.where(~is_closed))),
+        )
+        tx.delete(ARRIVED_TOTALS)
+        fold_parts(tx, LATE_TOTALS, MOST_PARTS)
 
-    return start_stream(rows.select(table.columns), warehouse, table.name, append, every)
+    return start_settling_stream(pooled_stream, warehouse, landing, CLOSED_HOURS.name, take, settle)
 
 
-def publish_closed_hours(
-    warehouse: Warehouse, landing: Landing, delay: timedelta = LOG_DELAY
-) -> StreamingQuery:
-    """Append each hour's totals once, when either stream is `delay` past the hour's end.
+def click_pairs(facts: DataFrame, window: timedelta) -> DataFrame:
+    """Each impression with the clicks on the same ad up to `window` later, if either `is_new`.
 
-    The hour's state is then dropped, and rows that come even later are ignored.
+    The slot of time is part of the join key, so a click is compared only with the impressions of
+    its own slot and the one before. A key that is hot even so has its impressions salted.
     """
-    facts = pool_facts(landing.stream(IMPRESSIONS), landing.stream(CLICKS))
-    totals = (
-        _with_watermark(facts.where(not_null("created_at")), "event_time", delay)
-        .withColumn("data_at", hour_start("created_at"))
-        .groupBy(F.window("event_time", "1 hour"), *MART_KEY)
-        .agg(*measure_sums())
+    slot = slot_number("created_at", window)
+    shown = facts.where(F.col("source") == "impression").select(
+        *EXPOSURE, slot.alias("slot"), F.col("created_at").alias("impression_at"), "is_new"
+    )
+    clicked = facts.where(F.col("source") == "click").select(
+        *EXPOSURE,
+        F.explode(F.array(slot - 1, slot)).alias("slot"),
+        F.col("created_at").alias("click_at"),
+        F.col("revenue").alias("click_revenue"),
+        F.col("is_new").alias("click_is_new"),
     )
-    return _start_appending(totals, warehouse, CLOSED_HOURS, landing.every)
+    in_time = (F.col("click_at") - F.col("impression_at")).between(timedelta(0), window)
+    pairs = salted_join(shown, clicked, [*EXPOSURE, "slot"])
+    return pairs.where(in_time).where("is_new OR click_is_new").select(CLICK_MATCHES.columns)
 
 
 def match_clicks(
@@ -99,44 +131,62 @@ def match_clicks(
 ) -> StreamingQuery:
     """Append every pair of an impression and a click on the same ad at most `window` later.
 
-    Rows are kept until the streams are `delay` past their last possible match. The slot of time is
-    part of the join key, so a busy user is spread over tasks, and a click is compared only with the
-    impressions of its own slot and the one before.
+    Rows are kept until the streams are `delay` past their last possible match, so a row that comes
+    later than that may miss its partners. No row of a backlog does.
     """
-    impressions, clicks = landing.stream(IMPRESSIONS), landing.stream(CLICKS)
-    slot = slot_number("created_at", window)
-    shown = _with_watermark(impressions.where(not_null(*EVENT)), "shown", delay).select(
-        *EXPOSURE, slot.alias("slot"), "shown", F.col("created_at").alias("impression_at")
-    )
-    clicked = _with_watermark(clicks.where(not_null(*EVENT)), "clicked", delay).select(
-        *EXPOSURE,
-        F.explode(F.array(slot - 1, slot)).alias("slot"),
-        "clicked",
-        F.col("created_at").alias("click_at"),
-        F.col("revenue").alias("click_revenue"),
-    )
-    same_keys = [shown[key] == clicked[key] for key in (*EXPOSURE, "slot")]
-    in_time = F.col("clicked").between(F.col("shown"), F.col("shown") + F.lit(window))
-    pairs = shown.join(clicked, [*same_keys, in_time]).select(
-        *(shown[key] for key in EXPOSURE), "impression_at", "click_at", "click_revenue"
-    )
-    return _start_appending(pairs, warehouse, CLICK_MATCHES, landing.every)
+
+    def take(tx: Transaction, batch: DataFrame) -> None:
+        tx.append(ARRIVED_FACTS, batch.where(not_null(*EVENT)).select(ARRIVED_FACTS.columns))
+
+    def settle(tx: Transaction) -> None:
+        if not tx.parts(ARRIVED_FACTS):
+            return
+        facts = stack(
+            tx.read(MATCHABLE_FACTS).withColumn("is_new", F.lit(False)),
+            tx.read(ARRIVED_FACTS).withColumn("is_new", F.lit(True)),
+        )
+        reach = F.when(F.col("source") == "impression", window).otherwise(timedelta(0))
+        can_match = F.col("created_at") + reach >= moment(_complete_until(facts, delay))
+        tx.side_by_side(
+            lambda: tx.append(CLICK_MATCHES, click_pairs(facts, window)),
+            lambda: tx.overwrite(MATCHABLE_FACTS, facts.where(can_match).drop("is_new")),
+        )
+        tx.delete(ARRIVED_FACTS)
+        fold_parts(tx, CLICK_MATCHES, MOST_PARTS)
+
+    name = CLICK_MATCHES.name
+    return start_settling_stream(pooled_stream, warehouse, landing, name, take, settle)
 
 
 def land_once(warehouse: Warehouse, landing: Landing, table: Table) -> StreamingQuery:
     """Append the arriving rows that `table` doesn't hold yet. Undated rows are set aside.
 
-    A copy has its original's time, so a batch is compared only with the stored days that it
+    A copy has its original's time, so a batch is compared only with the stored hours that it
     touches. That needs no stream state, and no copy is too late to be recognised.
     """
     time = table.time_column
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        dated = batch.where(not_null(time))
-        undated = batch.where(F.isnull(time)).withColumn("reject_reason", F.lit("null time"))
-        tx.side_by_side(
-            lambda: tx.append(table, new_rows(dated, tx.read(table, days_of(dated, time)))),
-            lambda: tx.append(rejects_of(table), undated),
-        )
+        with cached(batch):
+            dated = batch.where(not_null(time))
+            undated = batch.where(F.isnull(time)).withColumn("reject_reason", F.lit("null time"))
+            unseen = new_rows(dated, tx.read(table, _hours_of(dated, time)))
+            tx.side_by_side(
+                lambda: tx.append(table, unseen, in_time_order=True),
+                lambda: tx.append_if_any(rejects_of(table), undated),
+            )
+        fold_parts(tx, rejects_of(table), MOST_PARTS)
 
     return start_stream(landing.stream(table), warehouse, table.name, apply, landing.every)
+
+
+def _complete_until(rows: DataFrame, delay: timedelta) -> datetime:
+    """The time before which no more rows are expected: `delay` before the latest `created_at`."""
+    latest = rows.agg(F.max("created_at")).first()[0] or datetime.min
+    return latest - min(delay, latest - datetime.min)
+
+
+def _hours_of(rows: DataFrame, time: str) -> Period:
+    """The clock hours in which `rows` have their `time`. One row per hour is fetched."""
+    starts = (row[0] for row in rows.select(hour_start(time)).distinct().collect())
+    return Period.of(Interval(at, at + MICROSECOND).extended(HOUR - MICROSECOND) for at in starts)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.dimensions.merge import Merge
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming import dimensions, facts, mart
+from adtally.streaming import dimensions, facts, lateness, mart
 from adtally.streaming.runtime import Landing
 from adtally.tables import CLICKS, IMPRESSIONS, LINEITEM_STAGING, LINEITEMS, UNIT_STAGING, UNITS
 
@@ -21,6 +21,7 @@ STREAMS: dict[str, Callable[[Warehouse, Landing], StreamingQuery]] = {
     "clicks": partial(facts.land_once, table=CLICKS),
     "closed-hours": facts.publish_closed_hours,
     "click-matches": facts.match_clicks,
+    "late-facts": lateness.report_late_facts,
     "mart": mart.maintain_mart,
     "warehouse": mart.maintain_warehouse,
 }

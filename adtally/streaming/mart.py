@@ -1,37 +1,42 @@
 """Keeping the hourly mart current from streams.
 
-Counts and sums can be added to, so the mart itself is the state: a batch's totals are added to the
-days that they fall in. No watermark is needed, and no row is ever too late.
+Counts and sums can be added to, so stored totals are all the state there is. No watermark is
+needed, and no row is ever too late.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.dimensions.merge import Merge
+from adtally.intervals import ALL_TIME, Period
 from adtally.mart.build import (
+    LOADED_COLUMNS,
     MART_KEY,
     MEASURES,
     TOTALS_SCHEMA,
     hourly_totals,
     mart_rows,
     measure_sums,
-    pool_facts,
     with_labels,
-    with_labels_if_known,
 )
-from adtally.mart.repair import apply_labels
 from adtally.operators.constraints import not_null
 from adtally.operators.stacking import stack, stack_named
-from adtally.sources.warehouse import Transaction, Warehouse, days_of
-from adtally.streaming.dimensions import winning_changes
-from adtally.streaming.runtime import Landing, cached, start_stream
-from adtally.tables import CLICKS, DIMENSIONS, IMPRESSIONS, LINEITEMS, MART, UNITS, Table
+from adtally.operators.upsert import without_keys
+from adtally.session import cached
+from adtally.sources.maintenance import fold_parts
+from adtally.sources.warehouse import Snapshot, Transaction, Warehouse, days_of, each_day_of
+from adtally.streaming.dimensions import store_newest
+from adtally.streaming.facts import pooled_stream
+from adtally.streaming.runtime import MOST_PARTS, Landing, start_stream
+from adtally.tables import DIMENSIONS, LINEITEMS, MART, UNITS, Table
 
-# The hourly totals that wait for their line item or unit to become known.
-HELD_TOTALS = Table("held_fact_totals", TOTALS_SCHEMA, time_column="data_at")
+# Every batch's totals, without types. A key can have several rows until its day is folded.
+LIVE_TOTALS = Table("live_fact_totals", TOTALS_SCHEMA, time_column="data_at")
 
 
 def maintain_mart(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
@@ -40,64 +45,69 @@ def maintain_mart(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     def apply(tx: Transaction, batch: DataFrame) -> None:
         with cached(mart_rows(batch, tx.read(LINEITEMS), tx.read(UNITS))) as rows:
             _add_to_mart(tx, rows)
+        fold_parts(tx, MART, MOST_PARTS)
 
     return start_stream(_usable_facts(landing), warehouse, MART.name, apply, landing.every)
 
 
 def maintain_warehouse(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
-    """Keep both dimensions and the mart current, whatever the order in which rows arrive.
+    """Keep both dimensions and the `live_mart` current, whatever the order in which rows arrive.
 
-    Facts with an unknown id are held back until it appears, and the mart's rows follow every later
-    change of type. The four streams share one query, so each batch moves all tables together.
+    A batch only appends its own totals and amends the ids that it changes. The four streams share
+    one query, so each batch moves all tables together.
     """
     change_streams = {each.table.name: landing.stream(each.staging) for each in DIMENSIONS}
     rows = stack_named("stream", {"facts": _usable_facts(landing), **change_streams})
-    is_fact = F.col("stream") == "facts"
+    stream = F.col("stream")
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        facts = batch.where(is_fact)
-        with cached(batch.where(~is_fact)) as changes:
-            if not changes.isEmpty():
-                _follow_changes(tx, changes)
-                facts = stack(facts, _take_held_totals(tx))
-        totals = with_labels_if_known(hourly_totals(facts), tx.read(LINEITEMS), tx.read(UNITS))
-        with cached(totals):
-            _add_to_mart(tx, totals.where("is_known"))
-            tx.append(HELD_TOTALS, totals.where(~F.col("is_known")).select(HELD_TOTALS.columns))
+        steps = [partial(tx.append, LIVE_TOTALS, hourly_totals(batch.where(stream == "facts")))]
+        with cached(batch.where(stream != "facts")) as changes:
+            for dimension in DIMENSIONS:
+                own = changes.where(stream == dimension.table.name).select(dimension.table.columns)
+                if not own.isEmpty():
+                    job = Merge(dimension.table, dimension.staging)
+                    steps.append(partial(store_newest, tx, job, own))
+            tx.side_by_side(*steps)
+        fold_parts(tx, LIVE_TOTALS, MOST_PARTS, _added_up)
 
     return start_stream(rows, warehouse, "warehouse", apply, landing.every)
 
 
-def _usable_facts(landing: Landing) -> DataFrame:
-    keys = ["created_at", "lineitem_id", "unit_id"]
-    facts = pool_facts(landing.stream(IMPRESSIONS), landing.stream(CLICKS))
-    return facts.where(not_null(*keys)).select(*keys, *MEASURES)
+def live_mart(tables: Snapshot, period: Period = ALL_TIME) -> DataFrame:
+    """The mart that `maintain_warehouse` keeps: its totals under the types that hold now.
 
+    As the types are joined on reading, facts stay out of sight until both their ids are known, and
+    all rows follow a change of type without being rewritten.
+    """
+    totals = _added_up(tables.read(LIVE_TOTALS, period))
+    return with_labels(totals, tables.read(LINEITEMS), tables.read(UNITS)).select(LOADED_COLUMNS)
 
-def _follow_changes(tx: Transaction, changes: DataFrame) -> None:
-    """Store each dimension's winning changes, and relabel the mart rows of just those ids."""
-    changed = []
-    for dimension in DIMENSIONS:
-        job, stored = Merge(dimension.table, dimension.staging), tx.read(dimension.table)
-        own = changes.where(F.col("stream") == dimension.table.name).select(stored.columns)
-        changed.append(tx.upsert(dimension.table, winning_changes(job, stored, own), job.keys))
-    apply_labels(tx, *changed)
 
+def publish_live_mart(warehouse: Warehouse, period: Period) -> None:
+    """Copy a period of the `live_mart` into the mart table, for readers that cannot join."""
+    with warehouse.transaction() as tx:
+        tx.replace(MART, period, MART.conform(live_mart(tx, period)))
 
-def _take_held_totals(tx: Transaction) -> DataFrame:
-    """Remove the days of held totals in which some have become known, and return them as facts."""
-    known = with_labels(tx.read(HELD_TOTALS), tx.read(LINEITEMS), tx.read(UNITS))
-    days = days_of(known, "data_at")
-    held = tx.read(HELD_TOTALS, days)
-    tx.delete(HELD_TOTALS, days)
-    return held.withColumnRenamed("data_at", "created_at")
+
+def _usable_facts(landing: Landing) -> DataFrame:
+    keys = ["created_at", "lineitem_id", "unit_id"]
+    return pooled_stream(landing).where(not_null(*keys)).select(*keys, *MEASURES)
+
+
+def _added_up(totals: DataFrame, *also_by: str) -> DataFrame:
+    return totals.groupBy(*MART_KEY, *also_by).agg(*measure_sums())
 
 
 def _add_to_mart(tx: Transaction, totals: DataFrame) -> None:
-    """Add labelled totals, one per key, to the stored ones. Only their days are rewritten."""
-    days, rows = days_of(totals, "data_at"), MART.conform(totals)
-    if tx.parts(MART, days):
-        both = tx.read(MART, days).unionByName(rows)
-        rows = both.groupBy(*MART_KEY, "revenue_type", "unit_type").agg(*measure_sums())
-    if days:
-        tx.replace(MART, days, MART.conform(rows))
+    """Add labelled totals, one per key, to the stored ones.
+
+    New keys are only appended. A day is rewritten only if it has one of the keys already, and then
+    its other rows are copied without a shuffle.
+    """
+    stored = tx.read(MART, days_of(totals, "data_at"))
+    with cached(stored.join(totals, MART_KEY, "left_semi")) as outdated:
+        for day in each_day_of(outdated, "data_at"):
+            tx.delete(MART, day, sparing=without_keys(tx.read(MART, day), outdated, MART_KEY))
+        updated = _added_up(stack(totals, outdated), "revenue_type", "unit_type")
+        tx.append(MART, MART.conform(updated))

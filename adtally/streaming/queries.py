@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.dimensions.merge import Merge
 from adtally.mart.build import LOADED_COLUMNS
 from adtally.sources.datasets import working_copy
-from adtally.streaming import dimensions, facts, mart
+from adtally.streaming import dimensions, facts, lateness, mart
 from adtally.streaming.runtime import Landing
 from adtally.tables import IMPRESSIONS, LINEITEM_STAGING, LINEITEMS, MART, UNITS
 
@@ -37,6 +37,15 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(facts.CLOSED_HOURS)
 
 
+def stream_late_fact_report(
+    spark: SparkSession, data_dir: str, waits_seconds: tuple[int, ...] = lateness.WAITS_SECONDS
+) -> DataFrame:
+    """Per hour and choice of wait, the facts that arrive after the hour has been published."""
+    warehouse, landing = working_copy(spark, data_dir), Landing(spark, data_dir)
+    lateness.report_late_facts(warehouse, landing, waits_seconds).awaitTermination()
+    return warehouse.read(lateness.LATE_FACTS)
+
+
 def stream_click_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed click paired with the views of the same ad in the ten minutes before it."""
     warehouse = working_copy(spark, data_dir)
@@ -62,4 +71,4 @@ def stream_mart_with_changing_dimensions(spark: SparkSession, data_dir: str) ->
     """A new mart fed by fact and change streams, which loses no fact that precedes its ids."""
     warehouse = working_copy(spark, data_dir, LINEITEMS, UNITS)
     mart.maintain_warehouse(warehouse, Landing(spark, data_dir)).awaitTermination()
-    return warehouse.read(MART).select(LOADED_COLUMNS)
+    return mart.live_mart(warehouse.snapshot())

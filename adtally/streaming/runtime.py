@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,13 +13,16 @@ from adtally.sources.folders import ANY_FILE_AGE
 from adtally.sources.warehouse import Transaction, Warehouse
 from adtally.tables import Table
 
+# Every batch appends a folder. A day or log that has more than so many is rewritten as one.
+MOST_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Landing:
     """A folder in which each table's rows arrive as `<table>.parquet`: a file or a growing folder.
 
     A stream looks for new files `every` so often, such as "1 minute". By default it works off what
-    has arrived and ends. Without `files_per_batch` a backlog is one batch, so none of it is late.
+    has arrived and ends. `files_per_batch` cuts a backlog into batches, and changes no result.
     """
 
     spark: SparkSession
@@ -56,7 +58,7 @@ def start_stream(
 
     def commit(batch: DataFrame, number: int) -> None:
         with warehouse.transaction() as tx:
-            if tx.begin_run(writer, str(number)):
+            if tx.begin_batch(writer, number):
                 apply(tx, batch)
             else:
                 # Stateful operators store their state only when the batch is computed.
@@ -67,10 +69,30 @@ def start_stream(
     return stream.option("checkpointLocation", (checkpoints / name).path).start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while they are used more than once. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def start_settling_stream(
+    rows_of: Callable[[Landing], DataFrame],
+    warehouse: Warehouse,
+    landing: Landing,
+    name: str,
+    take: Callable[[Transaction, DataFrame], None],
+    settle: Callable[[Transaction], None],
+) -> StreamingQuery:
+    """A stream whose event time moves on only when it has seen all files that have arrived.
+
+    Files need not be in time order, so a watermark that moved with each batch of a backlog would
+    declare the rest of it late. Here `take` only stores each batch. `settle` acts on the stored
+    rows once the backlog is done, which this call waits for, and after every batch from then on.
+    """
+    backlog = start_stream(rows_of(landing), warehouse, name, take)
+    backlog.awaitTermination()
+    with warehouse.transaction() as tx:
+        settle(tx)
+    if not landing.every:
+        return backlog
+
+    def take_and_settle(tx: Transaction, batch: DataFrame) -> None:
+        take(tx, batch)
+        settle(tx)
+
+    all_new_files = rows_of(replace(landing, files_per_batch=None))
+    return start_stream(all_new_files, warehouse, name, take_and_settle, landing.every)

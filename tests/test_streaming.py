@@ -4,23 +4,36 @@ from __future__ import annotations
 
 import random
 from contextlib import contextmanager
+from itertools import chain
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from adtally.catalog import equivalent_sql
 from adtally.dimensions.drill import DrillStop, StoppingWarehouse
-from adtally.errors import ConflictError
+from adtally.errors import ConflictError, SettingError
+from adtally.intervals import ALL_TIME
 from adtally.sources.datasets import working_copy
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming import queries
 from adtally.streaming.dimensions import STAGING_COUNTS, batch_log_of
-from adtally.streaming.facts import CLICK_MATCHES, CLOSED_HOURS
+from adtally.streaming.facts import (
+    ARRIVED_FACTS,
+    ARRIVED_TOTALS,
+    CLICK_MATCHES,
+    CLOSED_HOURS,
+    LATE_TOTALS,
+    MATCHABLE_FACTS,
+    OPEN_HOURS,
+)
 from adtally.streaming.jobs import STREAMS
-from adtally.streaming.mart import HELD_TOTALS
+from adtally.streaming.lateness import LATE_FACTS, report_late_facts
+from adtally.streaming.mart import LIVE_TOTALS, live_mart, publish_live_mart
 from adtally.streaming.runtime import Landing
 from adtally.tables import (
+    CLICK_FEED,
     CLICKS,
+    IMPRESSION_FEED,
     IMPRESSIONS,
     LINEITEM_STAGING,
     LINEITEMS,
@@ -38,11 +51,12 @@ from tests.support import (
     duck,
     fact,
     fill,
+    frame,
     mart_row,
     write_tables,
 )
 
-STREAMED = (IMPRESSIONS, CLICKS, LINEITEM_STAGING, UNIT_STAGING)
+STREAMED = (IMPRESSIONS, CLICKS, LINEITEM_STAGING, UNIT_STAGING, IMPRESSION_FEED, CLICK_FEED)
 
 
 class StoppingAfterCommit(Warehouse):
@@ -62,9 +76,7 @@ def arrive(spark, tmp_path):
 
     def run(stream, warehouse, rows):
         write_tables(tmp_path / "landing", rows)
-        query = STREAMS[stream](warehouse, landing)
-        query.awaitTermination()
-        return query
+        STREAMS[stream](warehouse, landing).awaitTermination()
 
     return run
 
@@ -73,8 +85,15 @@ def stopping_after_commit(warehouse):
     return StoppingAfterCommit(warehouse.spark, warehouse.root.path)
 
 
-def rows_in_state(query) -> int:
-    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+def rows_in_state(warehouse) -> int:
+    tables = (ARRIVED_FACTS, ARRIVED_TOTALS, MATCHABLE_FACTS, OPEN_HOURS)
+    return sum(warehouse.read(table).count() for table in tables)
+
+
+def rows_written_since(before, warehouse) -> int:
+    after = warehouse.snapshot()
+    old, new = (set(chain(*tables.manifest.parts.values())) for tables in (before, after))
+    return sum(warehouse.spark.read.parquet(part.path).count() for part in new - old)
 
 
 @pytest.mark.parametrize(
@@ -84,7 +103,8 @@ def rows_in_state(query) -> int:
         ("staging-counts", STAGING_COUNTS, queries.stream_staging_audit),
         ("impressions", IMPRESSIONS, queries.stream_impression_dedup),
         ("mart", MART, queries.stream_mart_maintenance),
-        ("warehouse", MART, queries.stream_mart_with_changing_dimensions),
+        ("late-facts", LATE_FACTS, queries.stream_late_fact_report),
+        ("warehouse", LIVE_TOTALS, queries.stream_mart_with_changing_dimensions),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -101,7 +121,71 @@ def test_shuffled_batches_with_stops(spark, odd_dir, arrive, stream, result, que
     arrive(stream, warehouse, third)
 
     sql = equivalent_sql(query)
-    assert_matches_sql(warehouse.read(result).select(duck(odd_dir).sql(sql).columns), sql, odd_dir)
+    stored = live_mart(warehouse.snapshot()) if result == LIVE_TOTALS else warehouse.read(result)
+    assert_matches_sql(stored.select(duck(odd_dir).sql(sql).columns), sql, odd_dir)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+@pytest.mark.parametrize(
+    ("stream", "result", "query"),
+    [
+        ("closed-hours", CLOSED_HOURS, queries.stream_hourly_metrics),
+        ("click-matches", CLICK_MATCHES, queries.stream_click_matching),
+    ],
+    ids=["closed-hours", "click-matches"],
+)
+def test_a_backlog_of_files_that_each_span_all_days_loses_no_row(
+    spark, warehouse, odd_dir, tmp_path, stream, result, query, files_per_batch
+):
+    rows = odd_rows()
+    for start in range(4):
+        files = {table: rows[table][start::4] for table in (IMPRESSIONS, CLICKS)}
+        folder = write_tables(tmp_path / "backlog", files)
+    STREAMS[stream](warehouse, Landing(spark, folder, files_per_batch)).awaitTermination()
+
+    assert_matches_sql(warehouse.read(result), equivalent_sql(query), odd_dir)
+    times = [row[4] for row in rows[IMPRESSIONS] + rows[CLICKS] if row[4]]
+    assert 0 < rows_in_state(warehouse) <= sum(time.date() == max(times).date() for time in times)
+
+
+def test_a_running_stream_publishes_with_every_batch(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path / "landing", {IMPRESSIONS: [fact(at("10:10"))], CLICKS: []})
+    query = STREAMS["closed-hours"](warehouse, Landing(spark, folder, 1, "100 milliseconds"))
+    try:
+        frame(spark, CLICKS.schema, [fact(at("12:00"))]).write.parquet(
+            f"{folder}/{CLICKS.name}.parquet", mode="append"
+        )
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(warehouse.read(CLOSED_HOURS)) == bag([(at("10:00"), 1, 1, 1, 0, 1)])
+
+
+@pytest.mark.parametrize("stream", ["lineitems", "impressions", "mart", "warehouse"])
+def test_a_small_batch_writes_about_what_it_holds(warehouse, arrive, stream):
+    lineitems = [change(key, "cpm", None) for key in range(300)]
+    fill(warehouse, {LINEITEMS: lineitems, UNITS: [change(1, "banner", None)]})
+    facts = [fact(at("10:00", day), lineitem) for day in (5, 6) for lineitem in range(300)]
+    arrive(stream, warehouse, {IMPRESSIONS: facts})
+    before = warehouse.snapshot()
+    small = {IMPRESSIONS: [fact(at("11:00"))], LINEITEM_STAGING: [change(1, "cpc", at("11:00"))]}
+    arrive(stream, warehouse, small)
+    assert 0 < rows_written_since(before, warehouse) <= 2
+
+
+def test_a_later_batch_can_publish_an_hour_earlier_and_so_make_rows_late(warehouse, arrive):
+    def report(wait: int) -> tuple:
+        rows = warehouse.read(LATE_FACTS).where(f"wait_seconds = {wait}")
+        return rows.orderBy("data_at").first()[2:]
+
+    hour = [(*fact(at("10:30"), revenue=amount), at(f"12:0{amount}")) for amount in "123"]
+    just_too_early = (*fact(at("11:59:59.999999")), at("12:00"))
+    arrive("late-facts", warehouse, {IMPRESSION_FEED: [*hour, just_too_early]})
+    assert (report(900), report(3600)) == ((at("12:00"), 3, 0, 3, 0, 6), (None, 3, 0, 0, 0, 0))
+    arrive("late-facts", warehouse, {CLICK_FEED: [(*fact(at("16:00")), at("12:02"))]})
+    assert report(3600) == (at("12:02"), 3, 0, 1, 0, 3)
+    with pytest.raises(SettingError):
+        report_late_facts(warehouse, Landing(warehouse.spark, "unread"), [60])
 
 
 def test_each_batch_of_changes_logs_once_and_sets_unusable_rows_aside(warehouse, arrive):
@@ -127,9 +211,10 @@ def test_an_hour_is_published_once_when_either_stream_is_an_hour_past_it(warehou
         late_but_in_time = {CLICKS: [fact(at("10:20")), fact(at("12:00"))]}
         arrive("closed-hours", stopping_after_commit(warehouse), late_but_in_time)
     arrive("closed-hours", warehouse, {})
-    query = arrive("closed-hours", warehouse, {IMPRESSIONS: [fact(at("10:30"))]})
+    arrive("closed-hours", warehouse, {IMPRESSIONS: [fact(at("10:30"))]})
     assert bag(warehouse.read(CLOSED_HOURS)) == bag([(at("10:00"), 1, 1, 1, 1, 2)])
-    assert rows_in_state(query) == 2
+    assert bag(warehouse.read(LATE_TOTALS)) == bag([(at("10:00"), 1, 1, 1, 0, 1)])
+    assert rows_in_state(warehouse) == 2
 
 
 def test_clicks_match_across_batches_and_old_rows_leave_the_state(warehouse, arrive):
@@ -137,11 +222,11 @@ def test_clicks_match_across_batches_and_old_rows_leave_the_state(warehouse, arr
     with pytest.raises(StreamingQueryException):
         arrive("click-matches", stopping_after_commit(warehouse), {CLICKS: clicks})
     shown = [fact(at("10:00")), fact(at("10:00")), fact(at("10:05"), user="Ann"), fact(at("14:00"))]
-    query = arrive("click-matches", warehouse, {IMPRESSIONS: shown, CLICKS: [fact(at("13:00"))]})
+    arrive("click-matches", warehouse, {IMPRESSIONS: shown, CLICKS: [fact(at("13:00"))]})
 
     pair = ("ann", 1, 1, at("10:00"), at("10:10"), 1)
     assert bag(warehouse.read(CLICK_MATCHES)) == bag([pair] * 2)
-    assert rows_in_state(query) == 3
+    assert rows_in_state(warehouse) == 2
 
 
 def test_a_late_fact_corrects_its_hour_and_touches_no_other_day(warehouse, arrive):
@@ -158,17 +243,18 @@ def test_a_late_fact_corrects_its_hour_and_touches_no_other_day(warehouse, arriv
 def test_facts_wait_for_their_ids_and_rows_follow_a_change_of_type(warehouse, arrive):
     early = {IMPRESSIONS: [fact(at("10:00"))], UNIT_STAGING: [change(1, "banner", at("01:00"))]}
     arrive("warehouse", warehouse, early)
-    assert (warehouse.read(MART).count(), warehouse.read(HELD_TOTALS).count()) == (0, 1)
+    assert live_mart(warehouse.snapshot()).isEmpty()
 
     for label, time in (("cpm", at("01:00")), ("cpc", at("02:00"))):
         arrive("warehouse", warehouse, {LINEITEM_STAGING: [change(1, label, time)]})
         expected = mart_row(at("10:00"), 1, 0, "1", types=(label, "banner"))
-        assert bag(warehouse.read(MART)) == bag([expected])
-        assert warehouse.read(HELD_TOTALS).isEmpty()
+        assert bag(live_mart(warehouse.snapshot())) == bag([expected[:-2]])
+    publish_live_mart(warehouse, ALL_TIME)
+    assert bag(warehouse.read(MART)) == bag([expected])
 
 
 def test_a_stream_that_lost_its_checkpoint_refuses_to_count_again(warehouse, arrive):
     with warehouse.transaction() as tx:
-        tx.begin_run(f"stream {MART.name}", "0")
+        tx.begin_batch(f"stream {MART.name}", 0)
     with pytest.raises(ConflictError):
         arrive("mart", warehouse, {})
