@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from adtally.functions.measures import money_sum
 from adtally.functions.time import day_start
 from adtally.operators.constraints import not_null
+from adtally.session import cached
 from adtally.sources.csv_logs import MALFORMED_LINE, csv_stream
 from adtally.sources.folders import Folder
 from adtally.sources.warehouse import Transaction, Warehouse
-from adtally.streaming.runtime import cached, start_stream
+from adtally.streaming.runtime import start_stream
 from adtally.tables import TEXT, Table, schema_of
 
-# A large backlog is committed in steps of this many files, and a stop loses at most one step.
-FILES_PER_COMMIT = 10_000
+# A large backlog is committed in steps of about this size, and a stop loses at most one step.
+BYTES_PER_COMMIT = 16 << 30
 
 
 def malformed_lines_of(table: Table) -> Table:
@@ -31,13 +32,13 @@ def ingest_csv(warehouse: Warehouse, table: Table, folder: str) -> None:
     Files are remembered by their path, so repeated rows are kept, but no file loads twice.
     """
     source = Folder(warehouse.spark, folder).path
-    lines = csv_stream(warehouse.spark, source, table, FILES_PER_COMMIT)
+    lines = csv_stream(warehouse.spark, source, table, BYTES_PER_COMMIT)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         with cached(batch):
             tx.append(table, batch.where(F.isnull(MALFORMED_LINE)).select(table.columns))
             malformed = batch.where(not_null(MALFORMED_LINE)).select("file", MALFORMED_LINE)
-            tx.append(malformed_lines_of(table), malformed)
+            tx.append_if_any(malformed_lines_of(table), malformed)
 
     name = f"{table.name}-from-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
     start_stream(lines, warehouse, name, apply).awaitTermination()

@@ -1,13 +1,16 @@
 """The CSV form in which logs are exported.
 
-A header names the table's columns in their order. Quotes inside a quoted field are doubled, and
-such a field may span lines. An unquoted empty field is null, a quoted one is empty text, and white
-space always counts. Times are written like 2022-09-06 10:00:00.000001, without a zone.
+A header names the table's columns in their order, and every further line is one row. So a faulty
+line harms no other, and a large file is read by many tasks. Within text, a backslash followed by
+n, r or another backslash stands for a line feed, a carriage return or a backslash, and quotes
+inside a quoted field are doubled. An unquoted empty field is null, a quoted one is empty text, and
+white space always counts. Times are written like 2022-09-06 10:00:00.000001, without a zone.
 """
 
 from __future__ import annotations
 
 import operator
+import re
 import uuid
 from functools import reduce
 
@@ -33,21 +36,16 @@ _DIALECT = {
 _FINER_MONEY = DecimalType(38, 20)
 _WALL_CLOCK_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6}0*)?$"
 
-# A file whose fields may span lines can't be split among tasks, so exports are kept this short.
-_ROWS_PER_FILE = 100_000
-
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Export `rows` to a new folder so that every value can be read back exactly."""
-    rows.write.options(
-        **_DIALECT,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=_ROWS_PER_FILE,
-    ).csv(folder)
+    texts = {name: _escaped(F.col(name)) for name, kind in rows.dtypes if kind == "string"}
+    writer = rows.withColumns(texts).write.options(**_DIALECT)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
 
 
 def csv_stream(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: Table, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The lines that arrive in `folder`: `table`'s columns, `MALFORMED_LINE` and `file`.
 
@@ -58,7 +56,6 @@ def csv_stream(
     reader = spark.readStream.schema(as_text).options(
         **_DIALECT,
         **ANY_FILE_AGE,
-        multiLine=True,
         enforceSchema=False,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=MALFORMED_LINE,
@@ -66,18 +63,35 @@ def csv_stream(
         # quoted empty text would become null as well.
         nullValue=uuid.uuid4().hex,
     )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
 
     fits = reduce(operator.and_, (_converts_exactly(*column) for column in table.types.items()))
     line = F.to_csv(F.struct(*table.columns), _DIALECT)
     return reader.csv(folder).select(
-        *(F.col(name).try_cast(kind) for name, kind in table.types.items()),
+        *(_converted(name, kind).alias(name) for name, kind in table.types.items()),
         F.coalesce(MALFORMED_LINE, F.when(~fits, line)).alias(MALFORMED_LINE),
         F.col("_metadata.file_path").alias("file"),
     )
 
 
+def _escaped(text: Column) -> Column:
+    for plain, escaped in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def _converted(field: str, kind: DataType) -> Column:
+    if kind != TEXT:
+        return F.col(field).try_cast(kind)
+
+    def with_breaks(piece: Column) -> Column:
+        return F.replace(F.replace(piece, F.lit(r"\n"), F.lit("\n")), F.lit(r"\r"), F.lit("\r"))
+
+    pieces = F.transform(F.split(field, re.escape(r"\\")), with_breaks)
+    return F.when(F.col(field).contains("\\"), F.array_join(pieces, "\\")).otherwise(F.col(field))
+
+
 def _converts_exactly(field: str, kind: DataType) -> Column:
     """Whether a text field is null or stands for a value that `kind` holds without loss."""
     text = F.col(field)
