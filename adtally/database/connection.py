@@ -7,20 +7,32 @@ scratch tables in the database, and a single connection then moves them into pla
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.database.statements import ROW_NO, Statement, Upload, period_condition, sql_value
-from adtally.errors import ConflictError, SettingError
+from adtally.database.statements import (
+    LONGEST_VARCHAR,
+    ROW_NO,
+    Statement,
+    Upload,
+    period_condition,
+    sql_value,
+)
+from adtally.errors import ConflictError, ConstraintError, SettingError
 from adtally.intervals import ALL_TIME, Period
 from adtally.session import materialize
 from adtally.tables import BIGINT, TEXT, Table
 
 CONNECTION_SETTINGS = "spark.adtally.connection"
 
+_KEY_BUCKETS = 4096
+
 _DEFAULT_OPTIONS = {
     "numPartitions": "8",
     "fetchsize": "10000",
@@ -65,6 +77,10 @@ class Database:
         table.require_schema(rows.schema)
         scratch = f"adtally_{uuid.uuid4().hex}"
         numbered = materialize(rows.withColumn(ROW_NO, F.monotonically_increasing_id()), "upload")
+        for name in self._large_objects(table):
+            code_units = F.octet_length(F.encode(name, "UTF-16LE")) / 2
+            if not numbered.where(code_units > LONGEST_VARCHAR).isEmpty():
+                raise ConstraintError(f"{table.name}.{name} is too long for this database")
         numbered.where(F.lit(False)).write.jdbc(self.url, scratch, properties=self.options)
         try:
             numbered.write.jdbc(self.url, scratch, mode="append", properties=self.options)
@@ -105,21 +121,43 @@ class Database:
         return self.spark.read.jdbc(self.url, f"({sql}) AS fetched", properties=self.options)
 
     def _ranges(self, table: Table, period: Period) -> list[str]:
-        """Conditions that together select each row of `period` exactly once."""
+        """Conditions that select each row of `period` exactly once, about equally many each."""
         wanted = period_condition(table.time_column, period)
         numeric_keys = [key for key in table.key if table.types[key] == BIGINT]
         if not table.time_column and not numeric_keys:
             return [wanted]
         column = f'"{table.time_column or numeric_keys[0]}"'
-        extent = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table.name}"
-        low, high = self._query(f"{extent} WHERE {wanted}").first()
         count = int(self.options["numPartitions"])
-        if low == high or count == 1:
+        buckets = self._histogram(table, column, wanted) if count > 1 else []
+        if not buckets or buckets[0][0] == buckets[-1][1]:
             return [wanted]
-        cuts = [sql_value(low + (high - low) * step // count) for step in range(1, count)]
+        cuts = [sql_value(_quantile(buckets, step, count)) for step in range(1, count)]
         ranges = [
             f"{column} IS NULL OR {column} < {cuts[0]}",
             *(f"{column} >= {start} AND {column} < {end}" for start, end in zip(cuts, cuts[1:])),
             f"{column} >= {cuts[-1]}",
         ]
         return [f"({wanted}) AND ({condition})" for condition in ranges]
+
+    def _histogram(self, table: Table, column: str, wanted: str) -> list[tuple]:
+        """The least and greatest value and the rows of each hour, or of each range of keys."""
+        rows = f"FROM {table.name} WHERE ({wanted}) AND {column} IS NOT NULL"
+        extent = f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT(*) AS n {rows}"
+        if table.time_column:
+            bucket = f"CAST({column} AS DATE), {{fn HOUR({column})}}"
+        else:
+            low, high, count = self._query(extent).first()
+            bucket = f"{column} / {(high - low) // _KEY_BUCKETS + 1 if count else 1}"
+        return sorted(map(tuple, self._query(f"{extent} GROUP BY {bucket}").collect()))
+
+
+def _quantile(buckets: list[tuple], step: int, steps: int) -> int | datetime:
+    """The value below which `step / steps` of the rows lie, taking each bucket as evenly filled.
+
+    Cutting evenly between the extremes would let one reset clock put all other rows into one range.
+    """
+    before = [0, *accumulate(rows for *_, rows in buckets)]
+    wanted = before[-1] * step // steps
+    number = bisect_right(before, wanted) - 1
+    low, high, rows = buckets[number]
+    return low + (high - low) * (wanted - before[number]) // rows

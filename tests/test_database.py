@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from adtally.database.connection import CONNECTION_SETTINGS, Database
 from adtally.database.statements import Statement
 from adtally.database.sync import load_mart_in_database, merge_in_database, sync_job
 from adtally.dimensions.merge import Merge
-from adtally.errors import ConflictError, SettingError
+from adtally.errors import ConflictError, ConstraintError, SettingError
 from adtally.functions.time import DAY
 from adtally.ingest.initial_load import load_from_database
 from adtally.intervals import Interval, Period
@@ -66,6 +68,23 @@ def test_parallel_reads_fetch_each_row_once(spark):
     assert bag(database.read(CLICKS, Period.of([FIFTH]))) == bag(rows[:7])
 
 
+def test_reads_stay_even_when_a_few_rows_lie_far_from_the_others(spark):
+    times = [datetime(2001, 1, 1), *(FIFTH.start + DAY * number / 100 for number in range(400))]
+    units = [change(key, None, None) for key in (-(2**40), *range(400), 2**40)]
+    database = database_with(spark, {CLICKS: list(map(fact, times)), UNITS: units})
+    for table in (CLICKS, UNITS):
+        sizes = database.read(table).groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) == 8 and max(count for _, count in sizes) < 60
+
+
+def test_text_that_the_database_would_cut_short_is_refused(spark):
+    tables = {**BEFORE_THE_MERGE, LINEITEM_STAGING: [change(1, "😀" * 20_000, at("10:00"))]}
+    database = database_with(spark, tables)
+    with pytest.raises(ConstraintError, match="revenue_type is too long"):
+        merge_in_database(database, Merge(LINEITEMS, LINEITEM_STAGING), FIFTH.as_run())
+    assert_holds(database, tables)
+
+
 def test_a_job_file_merges_through_its_named_connection(spark):
     database, jobs = database_with(spark, BEFORE_THE_MERGE), load_jobs(BUNDLED_JOBS / "daily")
     with pytest.raises(SettingError, match="analytics.url"):
