@@ -1,7 +1,8 @@
 """The chance that an impression is clicked.
 
-A base rate for each combination of revenue type and unit type is multiplied by a factor for the
-line item and one for the unit. An id without history has factor 1, so it is scored by its type.
+The model is logistic: the odds for each combination of revenue type and unit type are multiplied
+by a factor for the line item and one for the unit, so every chance lies between 0 and 1. An id
+without history has factor 1, and is scored by its type.
 """
 
 from __future__ import annotations
@@ -25,37 +26,52 @@ from adtally.session import materialize
 CLICK_WINDOW = timedelta(minutes=10)
 
 _ITERATIONS = 2
-_LOWEST_CHANCE, _HIGHEST_CHANCE = 1e-6, 0.99
 
 
 @dataclass(frozen=True)
 class ClickRateModel:
-    """An `overall_rate`, a `type_rate` per struct of `types`, and the factors on top of that."""
+    """The `overall_odds`, the `odds` per struct of `types`, and the factors on top of those."""
 
-    overall_rate: float
-    type_rates: DataFrame
+    overall_odds: float
+    type_odds: DataFrame
     factors: Factors
 
     @classmethod
     def fit(cls, pairs: DataFrame) -> ClickRateModel:
-        """Learn from the stored `impressions` and `clicks` of pairs that have their `types`."""
+        """Learn from the stored `example_counts` of pairs that have their `types`.
+
+        Odds are clicks per miss, so at given odds a pair's misses say how many clicks to expect.
+        """
         clicks, impressions = overall_counts(pairs)
-        overall = (clicks + 1) / (impressions + 2)
-        type_rate = overall * shrunk_ratio(overall * F.col("impressions"))
-        type_rates = materialize(pairs.groupBy("types").agg(type_rate.alias("type_rate")), "rates")
-        expected = F.col("type_rate") * F.col("impressions")
-        pairs = pairs.join(type_rates, "types").withColumn("expected", expected)
-        return cls(overall, type_rates, fit_factors(pairs, _ITERATIONS))
-
-    def with_click_rate(self, rows: DataFrame) -> DataFrame:
-        """Add the modelled `click_rate` to rows that have both ids and their `types`."""
-        scored = rows.join(self.type_rates, "types", "left")
-        rate = F.coalesce("type_rate", F.lit(self.overall_rate))
+        overall = (clicks + 1) / (impressions - clicks + 1)
+        odds = overall * shrunk_ratio(overall * F.col("misses"))
+        type_odds = materialize(pairs.groupBy("types").agg(odds.alias("odds")), "odds")
+        expected = F.col("odds") * F.col("misses")
+        pairs = pairs.join(type_odds, "types").withColumn("expected", expected)
+        return cls(overall, type_odds, fit_factors(pairs, _ITERATIONS))
+
+    def with_odds(self, rows: DataFrame) -> DataFrame:
+        """Add the modelled `odds` of a click to rows that have both ids and their `types`."""
+        scored = rows.join(self.type_odds, "types", "left")
+        odds = F.coalesce("odds", F.lit(self.overall_odds))
         for key, side in zip(PAIR, (self.factors.lineitems, self.factors.units)):
             factor = f"{key}_factor"
             scored = lookup(scored, side.select(key, F.col("factor").alias(factor)), key, "left")
-            rate *= F.coalesce(factor, F.lit(1.0))
-        return scored.select(*rows.columns, rate.alias("click_rate"))
+            odds *= F.coalesce(factor, F.lit(1.0))
+        return scored.select(*rows.columns, odds.alias("odds"))
+
+
+def chance(odds: Column) -> Column:
+    return odds / (1 + odds)
+
+
+def example_counts(examples: DataFrame) -> DataFrame:
+    """Per line item and unit, its labelled `impressions`, split into `clicks` and `misses`."""
+    return examples.groupBy(PAIR).agg(
+        F.count("*").alias("impressions"),
+        F.count_if("clicked").alias("clicks"),
+        F.count_if(~F.col("clicked")).alias("misses"),
+    )
 
 
 def with_types(rows: DataFrame, lineitems: DataFrame, units: DataFrame) -> DataFrame:
@@ -108,14 +124,11 @@ def score_later_impressions(
     time, busy = F.col("created_at"), has_hot_key(impressions, EXPOSURE)
     decided = impressions.where(time < moment(cutoff - CLICK_WINDOW))
     known = labelled_examples(decided, clicks.where(time < moment(cutoff)), busy)
-    pairs = known.groupBy(PAIR).agg(
-        F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks")
-    )
+    pairs = example_counts(known)
     model = ClickRateModel.fit(materialize(with_types(pairs, lineitems, units), "pairs"))
 
     is_later = time >= moment(cutoff)
     later = labelled_examples(impressions.where(is_later), clicks.where(is_later), busy)
     later_pairs = impressions.where(is_later).select(PAIR).distinct()
-    rates = model.with_click_rate(with_types(later_pairs, lineitems, units))
-    chance = F.least(F.greatest("click_rate", F.lit(_LOWEST_CHANCE)), F.lit(_HIGHEST_CHANCE))
-    return lookup(later, rates, PAIR).select(*later.columns, chance.alias("click_probability"))
+    scored = lookup(later, model.with_odds(with_types(later_pairs, lineitems, units)), PAIR)
+    return scored.select(*later.columns, chance(F.col("odds")).alias("click_probability"))

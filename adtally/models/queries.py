@@ -11,7 +11,7 @@ from adtally.mart.build import read_facts
 from adtally.models import traffic
 from adtally.models.click_probability import score_later_impressions
 from adtally.models.factors import click_factors
-from adtally.models.recommendations import recommend_units
+from adtally.models.recommendations import Experience, recommend_units
 from adtally.sources.datasets import open_tables
 from adtally.tables import CLICKS, IMPRESSIONS, LINEITEMS, UNITS
 
@@ -36,7 +36,9 @@ def click_probability_model(
 def lineitem_unit_recommendations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The units on which each line item should earn most, among those it has never used."""
     tables = open_tables(spark, data_dir)
-    return recommend_units(read_facts(tables), tables.read(LINEITEMS), tables.read(UNITS), count)
+    lineitems, units = tables.read(LINEITEMS), tables.read(UNITS)
+    past = Experience.of(tables.read(IMPRESSIONS), tables.read(CLICKS), lineitems, units)
+    return recommend_units(past, lineitems, units, count)
 
 
 def unit_traffic_forecast(

@@ -1,8 +1,8 @@
 """Which new units each line item should run on.
 
-A line item's click rate on a unit is the click model's, adjusted by how the line item has done on
-that type of unit. Its yield is its revenue per impression on that type, plus that click rate times
-what its clicks pay.
+A line item's odds of a click on a unit are the click model's, adjusted by how the line item has
+done on that type of unit. Its yield is its revenue per impression on that type, plus the chance of
+a click times what its clicks pay. Where it has no history, those of its revenue type stand in.
 
 Within one unit type, both figures rise with the unit's factor for every line item. So the best new
 units are found exactly by walking one shared ranking per type past the units already used, and
@@ -11,41 +11,80 @@ line items are never scored against all units.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.measures import ratio, total
-from adtally.models.click_probability import ClickRateModel, with_types
-from adtally.models.factors import pair_totals, shrunk_ratio
+from adtally.functions.measures import total
+from adtally.mart.build import pool_facts
+from adtally.models.click_probability import (
+    ClickRateModel,
+    chance,
+    example_counts,
+    labelled_examples,
+    with_types,
+)
+from adtally.models.factors import PRIOR_CLICKS, pair_totals, shrunk_ratio
 from adtally.operators.dedup import top_per_key
 from adtally.operators.joins import lookup
 from adtally.operators.ranking import with_position
+from adtally.operators.skew import has_hot_key, salted_join
 from adtally.operators.stacking import stack
+from adtally.reports.clicks import EXPOSURE
 from adtally.session import materialize
 
-# A line item's revenue per impression on one unit type starts from its overall figure, with the
-# weight of this many impressions.
+# Revenue per impression starts from the next wider figure, with the weight of so many impressions.
 PRIOR_IMPRESSIONS = 50
 
 _PLACEMENT = ["lineitem_id", "format"]
+_EARNINGS = ("impression_revenue", "impressions", "click_revenue", "clicks")
+
+
+@dataclass(frozen=True)
+class Experience:
+    """Per line item and unit: the `earnings` of all facts, and the `outcomes` that `model` fits.
+
+    An outcome is whether an impression was clicked, so bursts and clicks without a view count for
+    nothing.
+    """
+
+    earnings: DataFrame
+    outcomes: DataFrame
+    model: ClickRateModel
+
+    @classmethod
+    def of(
+        cls, impressions: DataFrame, clicks: DataFrame, lineitems: DataFrame, units: DataFrame
+    ) -> Experience:
+        examples = labelled_examples(impressions, clicks, has_hot_key(impressions, EXPOSURE))
+        earnings, outcomes = (
+            materialize(with_types(pairs, lineitems, units), "pairs")
+            for pairs in (_pair_earnings(pool_facts(impressions, clicks)), example_counts(examples))
+        )
+        return cls(earnings, outcomes, ClickRateModel.fit(outcomes))
 
 
 def recommend_units(
-    facts: DataFrame, lineitems: DataFrame, units: DataFrame, count: int
+    past: Experience, lineitems: DataFrame, units: DataFrame, count: int
 ) -> DataFrame:
-    """For each stored line item that has run, the `count` best stored units it has never used.
+    """For every stored line item, the `count` best stored units of any type that it has never used.
 
     They are ranked by expected revenue, then by click rate, which decides for line items that are
-    billed elsewhere. A unit type is considered if the line item's revenue type has ever run on it.
+    billed elsewhere.
     """
-    history = materialize(with_types(pair_history(facts), lineitems, units), "pairs")
-    shown = history.where(F.col("impressions") > 0)
-    model = ClickRateModel.fit(shown)
-    prospects = materialize(format_prospects(shown, model, lineitems), "prospects")
-    ranking = unit_ranking(units, model)
-
-    used = history.select("lineitem_id", "unit_id").join(ranking, "unit_id")
-    candidates = _with_free_positions(prospects, used, count).join(ranking, ["format", "position"])
+    ranking = materialize(unit_ranking(units, past.model), "ranking")
+    prospects = materialize(format_prospects(past, lineitems, ranking, count), "prospects")
+    used = past.earnings.select("lineitem_id", "unit_id").join(ranking, "unit_id")
+    tops = materialize(ranking.where(F.col("position") <= count), "tops")
+    blocked = materialize(past.earnings.join(tops, "unit_id").select(_PLACEMENT).distinct(), "used")
+
+    # Most prospects take their format's top units, a small table. Only the others search further.
+    detours = materialize(_free_positions(blocked, used, count), "detours")
+    candidates = stack(
+        salted_join(prospects.join(blocked, _PLACEMENT, "left_anti"), tops, ["format"]),
+        salted_join(detours, ranking, ["format", "position"]).join(prospects, _PLACEMENT),
+    )
     order = [*map(F.desc, ("expected_revenue_per_thousand", "expected_click_rate")), "unit_id"]
     best = top_per_key(with_expectations(candidates), ["lineitem_id"], order, count, "unit_rank")
     return best.select(
@@ -58,86 +97,117 @@ def recommend_units(
     )
 
 
-def pair_history(facts: DataFrame) -> DataFrame:
-    """Counts and earnings of each line item on each unit. Refunds say nothing about a unit."""
-    earned = F.greatest("revenue", F.lit(0))
-    earnings = [
-        total(F.when(F.col("source") == source, earned)).cast("double").alias(f"{source}_revenue")
-        for source in ("impression", "click")
-    ]
-    return pair_totals(facts, *earnings)
-
-
 def unit_ranking(units: DataFrame, model: ClickRateModel) -> DataFrame:
     """Each unit's `format`, a struct of its type, its factor, and its `position` by that factor."""
-    stored = units.select(F.col("id").alias("unit_id"), F.struct("unit_type").alias("format"))
+    stored = units.select(F.col("id").alias("unit_id"), _format("unit_type"))
     rated = stored.join(model.factors.units, "unit_id", "left").select(
         "unit_id", "format", F.coalesce("factor", F.lit(1.0)).alias("unit_factor")
     )
     return with_position(rated, ["format"], [F.desc("unit_factor"), F.asc("unit_id")], "position")
 
 
-def format_prospects(shown: DataFrame, model: ClickRateModel, lineitems: DataFrame) -> DataFrame:
-    """Per line item and `format`: its click rate on a unit of factor 1, and what its events pay."""
-    totals = ("impressions", "clicks", "impression_revenue", "click_revenue")
-    per_lineitem = (
-        shown.join(lineitems.select(F.col("id").alias("lineitem_id")), "lineitem_id", "left_semi")
-        .groupBy("lineitem_id", F.struct("types.revenue_type").alias("billing"))
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .select(
-            "lineitem_id",
-            "billing",
-            ratio("impression_revenue", "impressions").alias("usual_pay"),
-            F.coalesce(ratio("click_revenue", "clicks"), F.lit(0.0)).alias("pay_per_click"),
-        )
-        .join(model.factors.lineitems.select("lineitem_id", "factor"), "lineitem_id")
-    )
-    formats = model.type_rates.select(
-        F.struct("types.revenue_type").alias("billing"),
-        F.struct("types.unit_type").alias("format"),
-        "type_rate",
-    )
-    experience = (
-        model.with_click_rate(shown)
-        .groupBy("lineitem_id", F.struct("types.unit_type").alias("format"))
-        .agg(
-            shrunk_ratio(F.col("click_rate") * F.col("impressions")).alias("affinity"),
-            F.sum("impressions").alias("shown"),
-            F.sum("impression_revenue").alias("earned"),
-        )
-    )
-    pay_per_impression = (F.col("earned") + PRIOR_IMPRESSIONS * F.col("usual_pay")) / (
-        F.col("shown") + PRIOR_IMPRESSIONS
+def format_prospects(
+    past: Experience, lineitems: DataFrame, ranking: DataFrame, count: int
+) -> DataFrame:
+    """Per line item and `format` that can hold one of its best `count` units: its `base_odds` of a
+    click on a unit of factor 1, and what its impressions and clicks pay."""
+    stored = lineitems.select(F.col("id").alias("lineitem_id"), _billing("revenue_type"))
+    own = past.earnings.groupBy("lineitem_id").agg(*(F.sum(name).alias(name) for name in _EARNINGS))
+    factors = past.model.factors.lineitems.select("lineitem_id", "factor")
+    known = stored.join(own, "lineitem_id", "left").join(factors, "lineitem_id", "left")
+
+    placement = ["lineitem_id", _format("types.unit_type")]
+    affinity = shrunk_ratio(F.col("odds") * F.col("misses")).alias("affinity")
+    affinities = past.model.with_odds(past.outcomes).groupBy(placement).agg(affinity)
+    earned = past.earnings.groupBy(placement).agg(
+        F.sum("impression_revenue").alias("earned"), F.sum("impressions").alias("shown")
     )
+    usual_pay = _drawn_to(F.col("type_pay"), "impression_revenue", "impressions", PRIOR_IMPRESSIONS)
+    click_pay = _drawn_to(F.col("type_click_pay"), "click_revenue", "clicks", PRIOR_CLICKS)
+    types = materialize(_type_prospects(past, stored, ranking, count), "types")
     return (
-        per_lineitem.join(formats, "billing")
-        .join(experience, _PLACEMENT, "left")
-        .fillna({"affinity": 1.0, "shown": 0, "earned": 0.0})
+        salted_join(known, types, ["billing"])
+        .join(affinities, _PLACEMENT, "left")
+        .join(earned, _PLACEMENT, "left")
+        .fillna({"factor": 1.0, "affinity": 1.0})
         .select(
             *_PLACEMENT,
-            (F.col("type_rate") * F.col("factor") * F.col("affinity")).alias("base_rate"),
-            pay_per_impression.alias("pay_per_impression"),
-            "pay_per_click",
+            (F.col("odds") * F.col("factor") * F.col("affinity")).alias("base_odds"),
+            _drawn_to(usual_pay, "earned", "shown", PRIOR_IMPRESSIONS).alias("impression_pay"),
+            click_pay.alias("click_pay"),
         )
     )
 
 
 def with_expectations(candidates: DataFrame) -> DataFrame:
     """Add the expected click rate and yield to rows that join a prospect with a ranked unit."""
-    click_rate = F.col("base_rate") * F.col("unit_factor")
-    revenue = F.col("pay_per_impression") + click_rate * F.col("pay_per_click")
+    click_rate = chance(F.col("base_odds") * F.col("unit_factor"))
+    revenue = F.col("impression_pay") + click_rate * F.col("click_pay")
     return candidates.withColumns(
         {"expected_click_rate": click_rate, "expected_revenue_per_thousand": 1000 * revenue}
     )
 
 
-def _with_free_positions(prospects: DataFrame, used: DataFrame, count: int) -> DataFrame:
-    """Each prospect at the `count` lowest positions of its format's ranking that it hasn't `used`.
+def _pair_earnings(facts: DataFrame) -> DataFrame:
+    """Counts and earnings of each line item on each unit. Refunds say nothing about a unit."""
+    earned = F.greatest("revenue", F.lit(0))
+    earnings = [
+        total(F.when(F.col("source") == source, earned)).cast("double").alias(f"{source}_revenue")
+        for source in ("impression", "click")
+    ]
+    return pair_totals(facts, *earnings)
+
+
+def _format(unit_type: str) -> Column:
+    return F.struct(unit_type).alias("format")
+
+
+def _billing(revenue_type: str) -> Column:
+    return F.struct(revenue_type).alias("billing")
+
+
+def _drawn_to(usual: Column, amount: str, events: str, prior_events: int) -> Column:
+    """The amount per event, as if `prior_events` more had paid the usual."""
+    return (F.zeroifnull(amount) + prior_events * usual) / (F.zeroifnull(events) + prior_events)
+
+
+def _type_prospects(
+    past: Experience, stored: DataFrame, ranking: DataFrame, count: int
+) -> DataFrame:
+    """Per `billing` in `stored` and `format`: the `odds`, and what that billing's events pay.
+
+    Formats on which a billing has never run all have the overall odds. Among them only those with
+    the `count` best top units can matter, so billings aren't paired with all formats.
+    """
+    billing = _billing("types.revenue_type")
+    tried = past.model.type_odds.select(billing, _format("types.unit_type"), "odds")
+    best_first = [F.desc("unit_factor"), F.asc("unit_id")]
+    formats = with_position(ranking.where("position = 1"), ["position"], best_first, "place")
+    places = F.sequence(F.lit(1).cast("bigint"), F.count("odds") + count)
+    promising = (
+        stack(stored.select("billing"), tried)
+        .groupBy("billing")
+        .agg(F.explode(places).alias("place"))
+        .join(formats, "place")
+    )
+    odds = F.coalesce(F.max("odds"), F.lit(past.model.overall_odds)).alias("odds")
+    wanted = stack(tried, promising).groupBy("billing", "format").agg(odds)
+
+    sums = [total(name).alias(name) for name in _EARNINGS]
+    shown_revenue, shown, click_revenue, clicks = past.earnings.agg(*sums).first()
+    pay, click_pay = F.lit(shown_revenue / max(shown, 1)), F.lit(click_revenue / max(clicks, 1))
+    return wanted.join(past.earnings.groupBy(billing).agg(*sums), "billing", "left").select(
+        *wanted.columns,
+        _drawn_to(pay, "impression_revenue", "impressions", 1).alias("type_pay"),
+        _drawn_to(click_pay, "click_revenue", "clicks", 1).alias("type_click_pay"),
+    )
+
+
+def _free_positions(blocked: DataFrame, used: DataFrame, count: int) -> DataFrame:
+    """For each `blocked` placement, the `count` lowest positions that it hasn't `used`.
 
-    For most, those are the top ones. For the others, each lies at most `count` places behind a used
-    position or the top of the ranking.
+    Each lies at most `count` places behind a used position or the top of the ranking.
     """
-    blocked = used.where(F.col("position") <= count).select(_PLACEMENT).distinct()
     taken = stack(blocked.withColumn("position", F.lit(0)), lookup(used, blocked, _PLACEMENT))
     nearby = F.posexplode(F.sequence("position", F.col("position") + count))
     free = (
@@ -147,6 +217,4 @@ def _with_free_positions(prospects: DataFrame, used: DataFrame, count: int) -> D
         .where(F.col("distance") > 0)
     )
     lowest = top_per_key(free, _PLACEMENT, [F.asc("position")], count, "place")
-    detours = lowest.groupBy(_PLACEMENT).agg(F.collect_list("position").alias("positions"))
-    positions = F.coalesce("positions", F.sequence(F.lit(1), F.lit(count)))
-    return prospects.join(detours, _PLACEMENT, "left").withColumn("position", F.explode(positions))
+    return lowest.select(*_PLACEMENT, "position")

@@ -16,7 +16,7 @@ from adtally.functions.measures import total
 from adtally.functions.time import DAY, HOUR, moment
 from adtally.intervals import Interval
 from adtally.operators.constraints import not_null
-from adtally.quality.traffic import far_above, hourly_series, median_of
+from adtally.quality.traffic import hourly_series, median_of
 from adtally.session import materialize
 
 HOURS = range(24)
@@ -26,6 +26,9 @@ LEARNING_DAYS = 14
 # Each day of history weighs this much of the day after it.
 _DAILY_DECAY = 0.9
 
+# A count this many spreads from its hour's median has half of its weight.
+_HALF_WEIGHT_SPREADS = 15
+
 # One start of k-means can waste a group on a single odd unit, so the best of several is kept.
 _SEEDS = (0, 1, 2)
 
@@ -39,18 +42,21 @@ def forecast_day(impressions: DataFrame, day: datetime) -> DataFrame:
     """Each active unit's forecast and actual impressions in the 24 hours from `day` on.
 
     The forecast is a mean of the same hour on earlier days, weighted towards recent ones and
-    blended with the two hours around it. A flood counts only as much as the smallest spike would.
+    blended with the two hours around it. Floods and outages hardly count.
     One unit's traffic is too thin to show a trend, so all forecasts are scaled to the trend of the
     whole network. Nothing from `day` on affects them.
     """
-    counts = F.col("counts")
-    past = {f"day_{no}": F.least(counts[no], "spike") for no in range(LEARNING_DAYS)}
+    counts, usual = F.col("counts"), F.col("usual")
+    history = F.slice(counts, 1, LEARNING_DAYS)
+    spread = F.sqrt(usual + 1) + median_of(F.transform(history, lambda n: F.abs(n - usual)))
+    past = {f"day_{no}": _damped(counts[no], usual, F.col("spread")) for no in range(LEARNING_DAYS)}
     series = (
         hourly_series(impressions, forecast_span(day))
-        .withColumn("spike", far_above(median_of(F.slice(counts, 1, LEARNING_DAYS))))
+        .withColumn("usual", median_of(history))
+        .withColumn("spread", spread)
         .withColumns({**past, "actual": counts[LEARNING_DAYS]})
     )
-    series = materialize(series.drop("counts", "spike"), "traffic")
+    series = materialize(series.drop("counts", "usual", "spread"), "traffic")
 
     weights = _day_weights(series.agg(*map(total, past)).first())
     level = sum(weight * F.col(name) for weight, name in zip(weights, past))
@@ -77,6 +83,16 @@ def forecast_day(impressions: DataFrame, day: datetime) -> DataFrame:
     )
 
 
+def _damped(count: Column, usual: Column, spread: Column) -> Column:
+    """One step of a redescending M-estimator: the further out a count, the less of it counts.
+
+    The spread is the series' own median deviation plus the noise of counting, so what is an outlier
+    depends on how steady a unit is.
+    """
+    distance = (count - usual) / (_HALF_WEIGHT_SPREADS * spread)
+    return usual + (count - usual) / (1 + distance**4)
+
+
 def _day_weights(totals: Sequence[int]) -> list[float]:
     """Decaying weights under which the daily `totals` add up to their trend's next value.
 

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from math import isfinite
 
 import numpy as np
 import pytest
 
-from adtally.mart.build import read_facts
+from adtally.intervals import Interval, Period
 from adtally.models import queries, recommendations
-from adtally.models.click_probability import ClickRateModel, with_types
 from adtally.operators.skew import HOT_ROWS
 from adtally.sources.datasets import open_tables
 from adtally.tables import CLICKS, IMPRESSIONS, LINEITEMS, UNITS
@@ -148,13 +147,14 @@ def test_recommendations_equal_scoring_every_unused_unit(spark, request, tables)
     data_dir = request.getfixturevalue(tables)
     stored = open_tables(spark, data_dir)
     lineitems, units = stored.read(LINEITEMS), stored.read(UNITS)
-    history = with_types(recommendations.pair_history(read_facts(stored)), lineitems, units)
-    shown = history.where("impressions > 0")
-    model = ClickRateModel.fit(shown)
-    prospects = recommendations.format_prospects(shown, model, lineitems)
-    everything = prospects.join(recommendations.unit_ranking(units, model), "format")
-
-    used = {(row.lineitem_id, row.unit_id) for row in history.collect()}
+    facts = stored.read(IMPRESSIONS), stored.read(CLICKS)
+    past = recommendations.Experience.of(*facts, lineitems, units)
+    ranking = recommendations.unit_ranking(units, past.model)
+    all_formats = recommendations.format_prospects(past, lineitems, ranking, units.count())
+    everything = all_formats.join(ranking, "format")
+    assert everything.count() == lineitems.count() * units.count()
+
+    used = {(row.lineitem_id, row.unit_id) for row in past.earnings.collect()}
     scores = {}
     for row in recommendations.with_expectations(everything).collect():
         if (row.lineitem_id, row.unit_id) not in used:
@@ -171,20 +171,37 @@ def test_recommendations_equal_scoring_every_unused_unit(spark, request, tables)
     assert {row[:2]: (row[-1], row[-2]) for row in rows} == expected
 
 
-def test_recommendations_find_the_units_that_are_truly_best(spark, tmp_path):
+def test_the_truly_best_units_are_found_despite_a_burst_and_without_history(spark, tmp_path):
     rng, true_rates = random.Random(8), [0.3] * 6 + [0.03] * 24
     impressions, clicks = [], []
     for lineitem in range(40):
         for unit in rng.sample(range(30), 8):
-            impressions += [fact(at("10:00"), lineitem, unit, "0")] * 30
-            clicked = rng.binomialvariate(30, true_rates[unit])
-            clicks += [fact(at("10:00"), lineitem, unit)] * clicked
+            impressions += [fact(at("10:00"), lineitem, unit, "0", f"u{n}") for n in range(30)]
+            clicked = range(rng.binomialvariate(30, true_rates[unit]))
+            clicks += [fact(at("10:00"), lineitem, unit, user=f"u{n}") for n in clicked]
+    burst = [fact(at("10:00") + timedelta(seconds=n), 0, 29, user="bot") for n in range(3000)]
+    impressions, clicks = [*impressions, burst[0]], clicks + burst
     tables = {
         IMPRESSIONS: impressions,
         CLICKS: clicks,
-        LINEITEMS: [change(lineitem, "cpc", None) for lineitem in range(40)],
+        LINEITEMS: [change(key, "cpc" if key < 41 else "new", None) for key in range(42)],
         UNITS: [change(unit, [None, "video"][unit % 2], None) for unit in range(30)],
     }
     rows = queries.lineitem_unit_recommendations(spark, write_tables(tmp_path, tables), 2).collect()
-    assert len(rows) == 80
+    assert len(rows) == 84 and all(0 < row.expected_click_rate < 1 for row in rows)
+    assert all(true_rates[row.unit_id] == 0.3 for row in rows if row.lineitem_id >= 40)
+    assert 29 not in {row.unit_id for row in rows}
     assert np.mean([true_rates[row.unit_id] for row in rows]) > 0.28
+
+
+def test_the_unit_ranking_holds_on_days_it_has_not_seen(spark, medium_dir):
+    stored = open_tables(spark, medium_dir)
+    earlier = Period.of([Interval(datetime.min, queries.SCORING_START)])
+    facts = stored.read(IMPRESSIONS, earlier), stored.read(CLICKS, earlier)
+    past = recommendations.Experience.of(*facts, stored.read(LINEITEMS), stored.read(UNITS))
+    ranking = recommendations.unit_ranking(stored.read(UNITS), past.model)
+    factors = dict(ranking.select("unit_id", "unit_factor").collect())
+
+    later = [(factors[row[2]], row[4]) for row in examples(medium_dir)[1] if row[2] in factors]
+    better, worse = ([clicked for f, clicked in later if (f > 1) == side] for side in (True, False))
+    assert np.mean(better) > 1.3 * np.mean(worse)
