@@ -68,7 +68,9 @@ def score_documents(model: KatzModel, docs: DataFrame, block_bytes: int = 8 << 2
     with Scratch(docs.sparkSession, "blocks") as scratch:
         with Scratch(docs.sparkSession, "words") as step:
             cut = step.store(token_blocks.cut_blocks(docs, F.lit(False), block_bytes))
-            blocks = scratch.store(token_blocks.with_lexicons(cut, model.vocabulary, step))
+            n_shards = model.figures.n_shards
+            blocks = token_blocks.with_lexicons(cut, model.vocabulary, n_shards, step)
+            blocks = scratch.store(blocks)
         return _score(model, blocks, scratch).drop("trained_on")
 
 
@@ -93,7 +95,7 @@ def _train(
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_shards = max(-(-n_tokens // training.shard_tokens), 2 * partitions)
         vocabulary = store(token_blocks.count_words(cut, n_shards), "vocabulary")
-        blocks = scratch.store(token_blocks.with_lexicons(cut, vocabulary, step))
+        blocks = scratch.store(token_blocks.with_lexicons(cut, vocabulary, n_shards, step))
     figures = Figures(training.order, n_shards, n_documents, n_tokens)
     return estimate(blocks, vocabulary, figures), blocks
 

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from adtally.llm.support import arrays
 from adtally.llm.support.scratch import Scratch, store, write_table
-from adtally.llm.support.tasks import Batches, Columns, map_batches, map_groups, rebatch
+from adtally.llm.support.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    map_groups,
+    rebatch,
+    single_rows,
+)
 from adtally.llm.token_blocks import ANY, CELLS, Dealt, unpack_blocks
 from adtally.operators.stacking import stack
 
@@ -52,11 +59,11 @@ class Figures:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """Three stored tables.
+    """Three stored tables, each partitioned by a hash `shard`.
 
     `vocabulary` has each word's id and count. `ngrams` has one row per shard, with the packed ids,
     last word's count and count of its n-grams of the full order; shorter ones are sums of these.
-    `contexts` has the shard, `total` and log10 `backoff` weight of every context of every length.
+    `contexts` has the `total` and the log10 `backoff` weight of every context of every length.
     """
 
     figures: Figures
@@ -220,8 +227,8 @@ def _with_shorter_totals(sums: DataFrame) -> DataFrame:
 
 
 def _sum_by_context(figures: Figures, batches: Batches) -> Iterator[Columns]:
-    for packed in (batch["ngrams"].slice(at, 1) for batch in batches for at in range(len(batch))):
-        for length, level in enumerate(shard_levels(packed, figures.order), start=2):
+    for shard in single_rows(batches):
+        for length, level in enumerate(shard_levels(shard["ngrams"], figures.order), start=2):
             dealt = Dealt.of(contexts_of(level.ngrams, figures.order), figures.n_shards)
             shorter = level.shorter_counts - figures.given_up(length - 1, level.shorter_counts)
             bounds = np.arange(len(dealt.rows) + 1) * (figures.order - 1)

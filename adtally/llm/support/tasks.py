@@ -154,6 +154,11 @@ def rebatch(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int) ->
         yield pa.concat_batches(waiting)
 
 
+def single_rows(batches: Batches) -> Batches:
+    """Each row as a batch of its own, for tables whose rows are large."""
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+
+
 def task_numbers() -> Iterator[int]:
     """Ascending numbers that lie above those of all earlier partitions of the running stage."""
     return itertools.count(TaskContext.get().partitionId() << 32)

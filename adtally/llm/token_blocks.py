@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.support import arrays, frames
@@ -22,8 +24,10 @@ from adtally.llm.support.tasks import (
     Batches,
     Columns,
     map_batches,
+    map_groups,
     probe_groups,
     rebatch,
+    single_rows,
     task_numbers,
 )
 from adtally.llm.support.words import LOWER_CASE, split_words
@@ -34,6 +38,8 @@ BOUNDARY, UNKNOWN, ANY = range(3)
 
 CELLS = "shard bigint, block bigint, cell binary"
 
+_WORD_BYTES_PER_STEP = 8 << 20
+
 _DOCUMENTS = """
     block bigint, doc_ids array<bigint>, training array<boolean>, lengths array<bigint>,
     tokens binary
@@ -41,10 +47,13 @@ _DOCUMENTS = """
 
 
 def cut_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
-    """Blocks whose `tokens` number their own `words` from 1, with the words' training `counts`."""
+    """Blocks whose `tokens` number their own `words` from 1, with the words' training `counts`.
+
+    Numbers are packed and words joined by spaces, so Spark handles a few values per block.
+    """
     flag = F.coalesce(training, F.lit(False)).alias("training")
     texts = docs.select(frames.doc_id(), frames.text_bytes().alias("text"), flag)
-    schema = f"{_DOCUMENTS}, n_words int, words array<string>, counts array<bigint>"
+    schema = f"{_DOCUMENTS}, words binary, counts binary"
     return map_batches(texts, functools.partial(_cut, block_bytes), schema)
 
 
@@ -54,25 +63,21 @@ def training_totals(blocks: DataFrame) -> tuple[int, int]:
     return tuple(documents.agg(F.count("*"), F.zeroifnull(F.sum("lengths"))).first())
 
 
-def count_words(blocks: DataFrame, lanes: int) -> DataFrame:
-    """Each training `word` with its `count` and `id`. Words are ranked within `lanes` by hash."""
-    counted = (
-        blocks.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count"))
-        .where("count > 0")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-    )
-    lane = F.pmod(F.xxhash64("word"), F.lit(lanes))
-    rank = F.row_number().over(Window.partitionBy(lane).orderBy(F.desc("count"), "word")) - 1
-    return counted.withColumn("id", rank.cast("bigint") * lanes + lane + ANY + 1)
+def count_words(blocks: DataFrame, n_shards: int) -> DataFrame:
+    """Each training `word` with its `shard`, its `count`, and an `id` by its rank in the shard."""
+    merge = functools.partial(_merge_words, n_shards)
+    schema = "shard bigint, word string, count bigint, id bigint"
+    return map_groups(_word_cells(blocks, n_shards), "shard", merge, schema)
 
 
-def with_lexicons(blocks: DataFrame, vocabulary: DataFrame, scratch: Scratch) -> DataFrame:
+def with_lexicons(
+    blocks: DataFrame, vocabulary: DataFrame, n_shards: int, scratch: Scratch
+) -> DataFrame:
     """The blocks with a `lexicon` in place of their words: the id and corpus count of each."""
-    entries = blocks.select("block", F.posexplode("words").alias("entry", "word"))
-    known = scratch.store(entries.join(vocabulary, "word").drop("word"))
-    documents = blocks.drop("words", "counts")
-    return probe_groups(known, documents, "block", _add_lexicon, f"{_DOCUMENTS}, lexicon binary")
+    cells = _word_cells(blocks, n_shards)
+    found = probe_groups(vocabulary, cells, "shard", _look_up_words, "block bigint, found binary")
+    documents, schema = blocks.drop("words", "counts"), f"{_DOCUMENTS}, lexicon binary"
+    return probe_groups(scratch.store(found), documents, "block", _add_lexicon, schema)
 
 
 @dataclass(frozen=True)
@@ -99,7 +104,7 @@ class Block:
 
 def unpack_blocks(batches: Batches, n_ends: int) -> Iterator[Block]:
     """The blocks in the batches. `n_ends` is the corpus count of the boundary."""
-    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+    for row in single_rows(batches):
         ids, counts = arrays.unpack(row["lexicon"], 2)[0].T.copy()
         counts[0] = n_ends
         tokens = arrays.unpack(row["tokens"])[0].ravel()
@@ -160,15 +165,66 @@ def _cut(block_bytes: int, batches: Batches) -> Iterator[Columns]:
             "training": arrays.list_array(batch["training"]),
             "lengths": arrays.list_array(words.lengths + 1),
             "tokens": arrays.pack(np.insert(tokens + 1, words.bounds[1:], 0)),
-            "n_words": [len(entries)],
-            "words": arrays.list_array(words.distinct.take(by_frequency).view(pa.large_string())),
-            "counts": arrays.list_array(np.bincount(tokens[trains], minlength=len(entries))),
+            "words": _joined(words.distinct.take(by_frequency)),
+            "counts": arrays.pack(np.bincount(tokens[trains], minlength=len(entries))),
+        }
+
+
+def _joined(words: pa.Array, bounds: np.ndarray | None = None) -> pa.Array:
+    return pc.binary_join(arrays.list_array(words.cast(pa.binary()), bounds), b" ")
+
+
+def _word_cells(blocks: DataFrame, n_shards: int) -> DataFrame:
+    """Per block and shard its `words`, and a `cell` with their numbers and counts in the block."""
+    deal = functools.partial(_deal_words, n_shards)
+    return map_batches(blocks.select("block", "words", "counts"), deal, f"{CELLS}, words binary")
+
+
+def _deal_words(n_shards: int, batches: Batches) -> Iterator[Columns]:
+    for row in single_rows(batches):
+        words = row["words"][0].as_py().split()
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64)
+        shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
+        order = np.argsort(shards, kind="stable")
+        bounds, counts = arrays.run_bounds(shards[order]), arrays.unpack(row["counts"])[0]
+        yield {
+            "shard": shards[order[bounds[:-1]]],
+            "block": np.full(len(bounds) - 1, row["block"][0].as_py()),
+            "cell": arrays.pack(np.column_stack([order + 1, counts[order]]), bounds),
+            "words": _joined(pa.array(words, pa.binary()).take(order), bounds),
         }
 
 
-def _add_lexicon(known: pa.RecordBatch, blocks: Batches) -> Iterator[Columns]:
-    for block in blocks:
-        lexicon = np.tile([UNKNOWN, 0], (block["n_words"][0].as_py() + 1, 1))
-        lexicon[0, 0] = BOUNDARY
-        lexicon[known["entry"].to_numpy() + 1] = np.column_stack([known["id"], known["count"]])
-        yield {**dict(zip(block.column_names, block.columns)), "lexicon": arrays.pack(lexicon)}
+def _merge_words(n_shards: int, cells: Batches) -> Iterator[Columns]:
+    words, counts = pa.array([], pa.binary()), np.empty(0, np.int64)
+    for batch in rebatch(cells, "words", _WORD_BYTES_PER_STEP):
+        more = pc.split_pattern(batch["words"], b" ").flatten()
+        kinds = pa.concat_arrays([words, more]).dictionary_encode()
+        counts = np.append(counts, arrays.unpack(batch["cell"], 2)[0][:, 1])
+        words, counts = kinds.dictionary, arrays.sum_by(kinds.indices.to_numpy(), counts)
+    seen = pa.record_batch({"word": words, "count": counts}).filter(counts > 0)
+    ranked = seen.sort_by([("count", "descending"), ("word", "ascending")])
+    shard = batch["shard"][0].as_py()
+    yield {
+        "shard": np.full(len(ranked), shard),
+        "word": ranked["word"].view(pa.string()),
+        "count": ranked["count"],
+        "id": np.arange(len(ranked)) * n_shards + shard + ANY + 1,
+    }
+
+
+def _look_up_words(known: pa.RecordBatch, cells: Batches) -> Iterator[Columns]:
+    ids, counts = np.append(known["id"], UNKNOWN), np.append(known["count"], 0)
+    for batch in rebatch(cells, "words", _WORD_BYTES_PER_STEP):
+        words = pc.split_pattern(batch["words"], b" ").flatten()
+        places = pc.index_in(words, known["word"].cast(pa.binary())).fill_null(len(known))
+        asked, bounds = arrays.unpack(batch["cell"], 2)
+        found = np.column_stack([asked[:, 0], ids[places], counts[places]])
+        yield {"block": batch["block"], "found": arrays.pack(found, bounds)}
+
+
+def _add_lexicon(answers: pa.RecordBatch, blocks: Batches) -> Iterator[Columns]:
+    (block,), (found, _) = blocks, arrays.unpack(answers["found"], 3)
+    lexicon = np.full((len(found) + 1, 2), BOUNDARY)
+    lexicon[found[:, 0]] = found[:, 1:]
+    yield {**dict(zip(block.column_names, block.columns)), "lexicon": arrays.pack(lexicon)}
