@@ -49,7 +49,6 @@ class Vocabulary:
         word_prefix: str = "",
     ) -> None:
         self._encode = encode
-        self._word_prefix = word_prefix
         self.is_fallback = np.array(is_fallback)
         self.size = len(is_fallback)
         self._words = pa.array([], pa.large_binary())
@@ -57,6 +56,7 @@ class Vocabulary:
         sample = " It's 12  words,\n\tor\r\x0b\x0cfewer: é ."
         whole, *apart = encode([sample, *(word_prefix + word for word in sample.split())])
         self._ignores_spacing = whole == list(itertools.chain(*apart))
+        self._word_prefix = "" if self._ignores_spacing else word_prefix
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts. Where spacing leaves no token, they are those of their words."""

@@ -20,7 +20,7 @@ from adtally.llm.support.tasks import Batches, Columns, map_batches, rebatch, ta
 from adtally.llm.support.vocabularies import load_vocabulary
 from adtally.sources.folders import Folder
 
-_TEXT_BYTES_PER_STEP = 4 << 20
+_TEXT_BYTES_PER_STEP = 8 << 20
 _IDS_PER_STEP = 1 << 21
 
 
