@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from importlib import import_module
@@ -29,9 +29,9 @@ _PACKAGES = (
 )
 
 
-def ready_made_queries() -> dict[str, Query]:
-    """The public functions of every package's `queries` module, by name."""
-    modules = [import_module(f"adtally.{package}.queries") for package in _PACKAGES]
+def ready_made_queries(packages: Sequence[str] = _PACKAGES) -> dict[str, Query]:
+    """The public functions of the packages' `queries` modules, by name."""
+    modules = [import_module(f"adtally.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

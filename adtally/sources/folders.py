@@ -51,6 +51,14 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file that doesn't exist yet."""
+        stream = self._files.create(self._child(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish(self, name: str, file_name: str, text: str) -> bool:
         """Create the subfolder `name` with one file in it, unless the subfolder exists.
 
@@ -58,11 +66,7 @@ class Folder:
         rename onto an existing folder either fails or nests the draft inside it.
         """
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._child(f"{draft}/{file_name}"), False)
-        try:
-            stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
+        self.write_bytes(f"{draft}/{file_name}", text.encode("utf-8"))
         renamed = self._files.rename(self._child(draft), self._child(name))
         leftover = f"{name}/{draft}" if renamed else draft
         if not self.exists(leftover):
