@@ -63,7 +63,7 @@ def rotate_perspectives(
     several parts is dealt to them by hash. Rows equal in all four columns are one message delivered
     twice. A null text is empty, a null speaker is `unknown_speaker`, and rows without conv_id form
     one conversation. One with only system messages is rendered once, with a null perspective.
-    Other columns are ignored.
+    Long texts are never cut. Other columns are ignored, and an empty table gives no rows.
     """
     if part_messages < 1:
         raise ValueError("a part needs room for a message")
@@ -90,7 +90,7 @@ def rotate_perspectives(
     cast = store(cast.select("conversation", F.col("speaker").alias("member")).distinct(), "casts")
     present = F.array_remove(F.array_distinct("said.speaker"), template.system_speaker)
     members = F.when(F.col("member").isNull(), present).otherwise(F.array("member"))
-    views = parts.join(cast, "conversation", "left").select(
+    views = parts.join(broadcast_if_small(cast), "conversation", "left").select(
         "conversation.conv_id", F.explode_outer(members).alias("perspective"), "part", "said"
     )
     seen = F.transform("said", lambda said: _as_seen_by(F.col("perspective"), said, template))

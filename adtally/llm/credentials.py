@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.support.frames import doc_id, whole_text
+from adtally.llm.support import frames
 from adtally.llm.support.scratch import store
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -97,8 +97,32 @@ def scan_secrets(
     as are those that lie inside a strong one.
 
     Null and empty texts have no findings. Rows are scanned one by one, so null and repeated ids
-    keep their rows. Other columns are ignored.
+    keep their rows. Other columns are ignored, and an empty table gives no rows.
     """
+    return _findings(docs, detectors, reach, scope_break).select("doc.doc_id", "findings")
+
+
+def redact_secrets(
+    docs: DataFrame,
+    mask: str = "[redacted]",
+    detectors: Sequence[Detector] = DETECTORS,
+    reach: int = 200,
+    scope_break: str = SCOPE_BREAK,
+) -> DataFrame:
+    """All rows and columns of `docs`, with `mask` in place of what `scan_secrets` finds in a text.
+
+    Findings that overlap or touch share one mask. Texts without any, also null ones, are unchanged.
+    """
+    found = _findings(docs, detectors, reach, scope_break).select("doc", F.inline("findings"))
+    spans = store(frames.merged_spans(found, "doc"), "secrets")
+    joined, name = frames.attach(docs, frames.doc_key(), spans, "left", F.size("spans"))
+    masked = F.array_join(frames.between_spans(F.col("text"), F.col(name).spans), mask)
+    return joined.withColumn("text", F.nvl2(name, masked, "text")).drop(name)
+
+
+def _findings(
+    docs: DataFrame, detectors: Sequence[Detector], reach: int, scope_break: str
+) -> DataFrame:
     if reach < 1:
         raise ValueError("the reach is at least one character")
     patterns = [*detectors, Detector("scope", "scope", scope_break)]
@@ -122,7 +146,7 @@ def scan_secrets(
     )
     nothing = F.array().cast(found.schema["findings"].dataType.simpleString())
     findings = F.coalesce("findings", nothing).alias("findings")
-    return rows.join(found, "row", "left").select("doc_id", findings)
+    return rows.join(found, "row", "left").select("doc", findings)
 
 
 def _match_lengths(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
@@ -130,7 +154,7 @@ def _match_lengths(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
     Spark can extract matches but not their places; those follow from adding up these lengths.
     """
-    texts = docs.select(doc_id(), whole_text().alias("text"))
+    texts = docs.select(frames.doc_key().alias("doc"), frames.whole_text().alias("text"))
     names = [f"found_{number}" for number in range(len(detectors))]
     extracted = (F.regexp_extract_all("text", F.lit(each.pattern), 0) for each in detectors)
     found = texts.withColumns(dict(zip(names, extracted)))
@@ -153,7 +177,7 @@ def _match_lengths(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         return F.when(F.size(name) > 0, F.transform(pieces, measured))
 
     matches = F.array(*map(lengths, names, detectors)).alias("matches")
-    return found.select(F.monotonically_increasing_id().alias("row"), "doc_id", matches)
+    return found.select(F.monotonically_increasing_id().alias("row"), "doc", matches)
 
 
 def _parts(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.phrase_index import PhraseIndex, terms_of
 from adtally.llm.support import frames
-from adtally.llm.support.scratch import store
+from adtally.llm.support.scratch import Scratch, store
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -35,7 +35,7 @@ def find_contamination(
 
     Null and empty texts have no words and no hits. Null and repeated document ids keep their rows,
     each judged by its own text. Benchmark rows with the same id are one item; one with a null id
-    causes hits but is not listed. Other columns are ignored.
+    causes hits but is not listed. Other columns are ignored, and an empty index gives no rows.
     """
     windows = benchmark_windows(benchmark, window_words)
     matches = index.search(windows, slop)
@@ -63,7 +63,12 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, in which no window of the benchmark occurs."""
-    matches = PhraseIndex.build(docs).search(benchmark_windows(benchmark, window_words), slop)
+    """The rows of `docs`, with all their columns, in which no window of the benchmark occurs.
+
+    These are the rows without hits in `find_contamination`. An empty benchmark keeps all.
+    """
+    with Scratch(docs.sparkSession, "phrase-index") as scratch:
+        index = PhraseIndex.build(docs, scratch.new_path())
+        matches = index.search(benchmark_windows(benchmark, window_words), slop)
     contaminated = store(matches.select("doc").distinct(), "contaminated")
     return frames.attach(docs, frames.doc_key(), contaminated, "left_anti")[0]

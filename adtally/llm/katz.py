@@ -62,8 +62,8 @@ def score_documents(model: KatzModel, docs: DataFrame, block_bytes: int = 8 << 2
 
     The result also has `doc_id`, `n_tokens`, `n_known` (tokens seen in training) and, to compare
     with, `unigram_score` under add-one smoothing. Each unseen word is scored as the unknown word.
-    A null or empty text is only its end. Null and repeated ids keep their rows, and other columns
-    are ignored.
+    A null or empty text is only its end. Null and repeated ids keep their rows. Other columns are
+    ignored, and an empty table gives no rows.
     """
     with Scratch(docs.sparkSession, "blocks") as scratch:
         with Scratch(docs.sparkSession, "words") as step:

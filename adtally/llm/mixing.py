@@ -62,7 +62,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A null text has size 0, and documents of size 0 get no copy. Null is a source of its own. Rows
     with the same id, source and text count once each but are rounded together, as one document.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     sized = _sizes(docs)
     each_row = sized.join(_round_copies(sized, mix), "unit")

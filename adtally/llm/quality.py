@@ -117,6 +117,7 @@ def judge_quality(docs: DataFrame, rules: Rules) -> DataFrame:
 
     A null or empty text has no words, null token measures and fails. A null language leaves the
     choice to the script. Rows are judged one by one, so null and repeated ids stay as they are.
+    Other columns are ignored, and an empty table gives no rows.
     """
     measures = F.col("measures")
     measured = docs.select(

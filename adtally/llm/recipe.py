@@ -1,8 +1,8 @@
 """The settings with which corpora are prepared, and the pipeline stages that apply them.
 
 A stage takes the session, the documents that its predecessor kept and the folder of the tables.
-All but the last return rows of those documents with all their columns. What becomes of nulls,
-empty texts and repeated rows is stated by the operator that a stage calls.
+All but the last return rows of those documents with all their columns, whatever other columns are
+called. Texts of any length are taken whole, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -37,29 +37,47 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or outside their fertility band."""
+    """Drop the documents that are too short, too repetitive or outside their fertility band.
+
+    Null and empty texts are too short. A null id, language or source drops nothing, and each of
+    several repeated rows is judged alike.
+    """
     return keep_good_documents(docs, quality_rules())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of repeated rows one stays, null ids lose to all others, and texts without words are one group.
+    """
     return keep_one_per_group(docs, NEAR_COPIES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that share a window of words with the `benchmark` table."""
+    """Drop the documents that share a window of words with the `benchmark` table.
+
+    Only a row's own text decides, so null and empty ones stay, as do null ids and repeated rows.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"), BENCHMARK_WINDOW_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. Copies keep their id."""
+    """Repeat or leave out documents until each source has its share. Copies keep their id.
+
+    Null is a source of its own, texts without words are left out, and each of several repeated
+    rows gets the same number of copies.
+    """
     return mix_documents(docs, MIX)
 
 
 def export_tokens(
     spark: SparkSession, docs: DataFrame, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write token files, by default to a scratch folder, and list what they hold per document."""
+    """Write token files, by default to a scratch folder, and list what they hold per document.
+
+    Every row is written, so a document's copies follow each other. Null ids come last, and a null
+    or empty text is only the end id.
+    """
     folder = folder or scratch_folder(spark, "tokens")
     write_token_files(docs, folder, token_encoding())
     stored = read_token_files(spark, folder)

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.anchors import cut_pieces
@@ -40,18 +40,20 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_pieces: int = 1000)
     end inside a character.
 
     A null text is empty. Repeated rows are copies of each other like any others; rows that share
-    an id, or have none, are told apart by their text. Other columns are ignored. A shard holds
-    about `shard_pieces` different pieces, which changes memory use but never the result.
+    an id, or have none, are told apart by their text. Other columns are ignored, and an empty table
+    gives no rows. Texts of any length are cut into pieces, and a shard holds about `shard_pieces`
+    different ones, which changes memory use but never the result.
     """
     texts = docs.select(frames.doc_key().alias("doc"), frames.text_bytes().alias("text"))
     spans = repeated_spans(docs, window, shard_pieces)
     joined, found = frames.attach(texts, F.col("doc"), spans, "left", F.size("spans"))
     cut = joined.withColumn("removed", frames.spans_or_none(F.col(found).spans))
+    rest = frames.between_spans(F.col("text"), F.col("removed"))
     return cut.select(
         "doc.doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
         "removed",
-        _outside(F.col("text"), F.col("removed")).alias("kept"),
+        F.array_join(rest, "").cast("binary").alias("kept"),
     )
 
 
@@ -168,14 +170,3 @@ def _shard_repeats(window: int, shard: pa.RecordBatch) -> Columns:
         "first": first - starts[piece],
         "stop": stop - starts[piece] + window - 1,
     }
-
-
-def _outside(text: Column, spans: Column) -> Column:
-    """The bytes between the spans. They are joined as strings, which takes linear time."""
-
-    def gap(number: Column) -> Column:
-        start = F.coalesce(F.get(spans, number - 1).end, F.lit(0))
-        end = F.coalesce(F.get(spans, number).start, F.length(text))
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
-
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), gap), "").cast("binary")

@@ -69,7 +69,8 @@ def near_copy_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
 
     A component is all that chains of links reach, and its id is its smallest doc_id, or null if it
     has none. Null and empty texts have the fingerprint 0 and link like any other. Rows are grouped
-    by their text alone, so null and repeated ids keep their rows. Other columns are ignored.
+    by their text alone, so null and repeated ids keep their rows. Other columns are ignored, and
+    an empty table gives no rows.
     """
     prints, leaders = _group(docs, simhash)
     return prints.join(leaders, "fingerprint").select(

@@ -100,6 +100,20 @@ def spans_or_none(spans: Column) -> Column:
     return F.coalesce(spans, F.array().cast(SPANS_TYPE))
 
 
+def between_spans(text: Column, spans: Column) -> Column:
+    """The stretches of a string or of bytes before, between and after sorted, disjoint spans.
+
+    They are strings in either case, as only those can be joined in linear time.
+    """
+
+    def gap(number: Column) -> Column:
+        start = F.coalesce(F.get(spans, number - 1).end, F.lit(0))
+        end = F.coalesce(F.get(spans, number).start, F.length(text))
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
+    return F.transform(F.sequence(F.lit(0), F.size(spans)), gap)
+
+
 def covered(spans: Column | str) -> Column:
     """The total length of disjoint spans."""
     nothing = F.lit(0).cast("bigint")

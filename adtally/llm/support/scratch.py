@@ -41,9 +41,12 @@ class Scratch:
         self._folder = Folder(spark, scratch_folder(spark, purpose))
         self._written: list[str] = []
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def new_path(self) -> str:
         self._written.append(uuid.uuid4().hex)
-        return write_table(rows, f"{self._folder.path}/{self._written[-1]}")
+        return f"{self._folder.path}/{self._written[-1]}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return write_table(rows, self.new_path())
 
     def __enter__(self) -> Scratch:
         return self

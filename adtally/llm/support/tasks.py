@@ -20,8 +20,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 import adtally
 from adtally.llm.support.arrays import bounded_slices, run_bounds
-from adtally.llm.support.files import create_file
 from adtally.session import scratch_folder
+from adtally.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
@@ -42,10 +42,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-        with create_file(path) as file:
-            file.write(content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
 def map_batches(

@@ -6,9 +6,9 @@ import hashlib
 import random
 import re
 
-from adtally.llm.credentials import DETECTORS, SCOPE_BREAK, SECRET, scan_secrets
+from adtally.llm.credentials import DETECTORS, SCOPE_BREAK, SECRET, redact_secrets, scan_secrets
 from adtally.llm.queries import secret_spans
-from tests.llm.corpus import documents, odd_documents, table, write_corpus
+from tests.llm.corpus import documents, odd_documents, original_rows, table, write_corpus
 from tests.support import bag
 
 ACCESS, HEX, OPAQUE = "AKIA" + "TEST" * 4, "0123456789ab" * 2, "MadeUp0" * 5
@@ -78,6 +78,18 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
     assert [[each.kind for each in row.findings] for row in rows] == list(expected.values())
 
 
+def test_redaction_masks_overlapping_findings_once_and_changes_nothing_else(spark):
+    texts = {
+        f'😀 token = "{HEX}" for user=ann.\n\nuser=bob': '😀 *" for *\n\nuser=bob',
+        ACCESS: "*",
+        "plain words": "plain words",
+        None: None,
+    }
+    docs = table(spark, "documents", [(1, text, None, None) for text in texts] * 2)
+    expected = [(1, text, None, None) for text in texts.values()] * 2
+    assert bag(original_rows(redact_secrets(docs, "*"))) == bag(expected)
+
+
 def test_the_sure_kinds_equal_their_plain_definitions(spark, tmp_path):
     names = "password|passwd|secret|token|api_?key"
     kinds = [

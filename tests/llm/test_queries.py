@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
 from pyspark.sql import DataFrame
 
 import corpus_pipeline
-from adtally.catalog import equivalent_sql
+from adtally.catalog import equivalent_sql, ready_made_queries
 from adtally.llm import queries
+from adtally.llm.__main__ import main
 from adtally.llm.support import scratch
 from tests.llm.corpus import odd_documents, prose, side_by_side, table, write_corpus
 from tests.support import assert_matches_sql, bag, duck
 
-QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_")
-]
+QUERIES = list(ready_made_queries(["llm"]).values())
 
 
 @pytest.mark.parametrize("query", [queries.warc_round_trip, queries.benchmark_overlap])
@@ -27,6 +23,12 @@ def test_query_matches_its_sql(spark, medium_dir, query):
     assert_matches_sql(query(spark, medium_dir), equivalent_sql(query), medium_dir)
 
 
+def test_the_command_line_stores_a_result(spark, small_dir, tmp_path):
+    main(["warc_round_trip", small_dir, "--output", str(tmp_path / "result")], spark)
+    stored = spark.read.parquet(str(tmp_path / "result"))
+    assert_matches_sql(stored, equivalent_sql(queries.warc_round_trip), small_dir)
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
     runs = [corpus_pipeline.run, *QUERIES]
