@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.llm import recipe
 from adtally.llm.support.scratch import store
+from adtally.session import build_session
 
 STAGES = [
     ("quality_rules", recipe.filter_quality),
@@ -16,13 +19,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, and return each taken copy's place in the token files.
 
     Every stage's result is written as Parquet to the shared folder and read from there, so a lost
-    executor never makes an earlier stage run again.
+    executor never makes an earlier stage run again. By default the token files go there too.
     """
+    *filters, (last_name, export) = STAGES
     docs = recipe.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in filters:
         docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    return store(export(spark, docs, sf_dir, token_folder), last_name)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session(), options.data, options.tokens)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
