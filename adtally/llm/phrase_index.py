@@ -30,6 +30,7 @@ from adtally.llm.support.tasks import (
     task_numbers,
 )
 from adtally.llm.support.words import LETTERS_AND_DIGITS, split_words
+from adtally.operators.joins import lookup
 from adtally.session import scratch_folder
 
 # The row of a segment that lists its documents has this in place of a term.
@@ -91,7 +92,7 @@ class PhraseIndex:
 
             frequencies = lists.groupBy("term").agg(F.sum("frequency").alias("frequency"))
             rarest = (
-                wanted.join(frequencies, "term", "left")
+                lookup(wanted, frequencies, "term", "left")
                 .groupBy("phrase")
                 .agg(F.min(F.struct(F.zeroifnull("frequency"), "term")).term.alias("term"))
             )
