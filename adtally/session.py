@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.errors import SettingError
+from adtally.sources.folders import NO_MARKER
 
 # No result depends on these, so the jobs also run in a session that someone else has built.
 SESSION_SETTINGS = {
@@ -67,7 +68,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**NO_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 # a copy that keeps its modification time can be. This reader option turns that off.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# A writer option for folders that are only read once their writer has returned or published them.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder on a file system that the session can reach. It need not exist yet."""

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.errors import ConflictError, SchemaError
 from adtally.intervals import ALL_TIME, NO_TIME, Period
 from adtally.operators.upsert import upsert, without_keys
-from adtally.sources.folders import Folder
+from adtally.sources.folders import NO_MARKER, Folder
 from adtally.sources.locks import hold_lock
 from adtally.sources.manifest import (
     UNDATED,
@@ -43,6 +43,7 @@ log = logging.getLogger(__name__)
 _DAY_FOLDER = "mart_day"
 _MANIFEST = "manifest.json"
 _COMMIT_ATTEMPTS = 20
+_STEPS_AT_ONCE = 8
 
 
 def days_of(rows: DataFrame, time: str) -> Period:
@@ -227,12 +228,12 @@ class Transaction(Snapshot):
         self._drop_recent_rows(table)
 
     def side_by_side(self, *steps: Callable[[], object]) -> None:
-        """Do steps that write different tables at once, so that small writes hide behind large."""
-        if not self._warehouse.overlap_writes:
+        """Do steps on different tables or days at once, so that small writes hide behind large."""
+        if len(steps) < 2 or not self._warehouse.overlap_writes:
             for step in steps:
                 step()
             return
-        with ThreadPoolExecutor(len(steps)) as pool:
+        with ThreadPoolExecutor(min(len(steps), _STEPS_AT_ONCE)) as pool:
             running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
         for step in running:
             step.result()
@@ -255,7 +256,7 @@ class Transaction(Snapshot):
         folder = self._warehouse.root / f"{table.name}/{uuid.uuid4().hex}"
         rows = self._warehouse.before_write(table, rows.select(table.columns))
         if table.time_column is None:
-            rows.write.parquet(folder.path)
+            rows.write.options(**NO_MARKER).parquet(folder.path)
             parts = [Part(folder.path)]
         else:
             by_day = rows.withColumn(_DAY_FOLDER, day_label(table.time_column))
@@ -264,7 +265,7 @@ class Transaction(Snapshot):
                 by_day = by_day.hint("rebalance", _DAY_FOLDER)
             if in_time_order:
                 by_day = by_day.sortWithinPartitions(_DAY_FOLDER, table.time_column)
-            by_day.write.partitionBy(_DAY_FOLDER).parquet(folder.path)
+            by_day.write.options(**NO_MARKER).partitionBy(_DAY_FOLDER).parquet(folder.path)
             names = folder.names(f"{_DAY_FOLDER}=*")
             parts = [Part(f"{folder.path}/{name}", name.partition("=")[2]) for name in names]
         log.info("wrote rows of %s to %s", table.name, folder.path)

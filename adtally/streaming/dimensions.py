@@ -131,6 +131,7 @@ def count_staged_changes(
             )
             sums = [total(name).alias(name) for name in STAGING_COUNTS.columns if name not in hour]
             tx.replace(STAGING_COUNTS, days, counts.groupBy(hour).agg(*sums))
+        fold_parts(tx, STAGED_IDS, MOST_PARTS)
 
     rows = stack_named("staging_table", tagged)
     return start_stream(rows, warehouse, STAGING_COUNTS.name, apply, landing.every)

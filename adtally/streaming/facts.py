@@ -176,6 +176,8 @@ def land_once(warehouse: Warehouse, landing: Landing, table: Table) -> Streaming
                 lambda: tx.append_if_any(rejects_of(table), undated),
             )
         fold_parts(tx, rejects_of(table), MOST_PARTS)
+        # A day of raw facts is dear to rewrite, so it may collect more folders than others.
+        fold_parts(tx, table, 8 * MOST_PARTS, lambda rows: rows.repartitionByRange(time))
 
     return start_stream(landing.stream(table), warehouse, table.name, apply, landing.every)
 

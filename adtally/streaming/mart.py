@@ -107,7 +107,10 @@ def _add_to_mart(tx: Transaction, totals: DataFrame) -> None:
     """
     stored = tx.read(MART, days_of(totals, "data_at"))
     with cached(stored.join(totals, MART_KEY, "left_semi")) as outdated:
-        for day in each_day_of(outdated, "data_at"):
-            tx.delete(MART, day, sparing=without_keys(tx.read(MART, day), outdated, MART_KEY))
+        removals = [
+            partial(tx.delete, MART, day, without_keys(tx.read(MART, day), outdated, MART_KEY))
+            for day in each_day_of(outdated, "data_at")
+        ]
+        tx.side_by_side(*removals)
         updated = _added_up(stack(totals, outdated), "revenue_type", "unit_type")
         tx.append(MART, MART.conform(updated))
