@@ -29,7 +29,8 @@ def quality_rules(tokenizer_dir: str | None = None) -> Rules:
 
 
 def token_encoding(tokenizer_dir: str | None = None) -> Encoding:
-    return Encoding(vocabulary_path("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    path = vocabulary_path("word_bpe_49k.json", tokenizer_dir)
+    return Encoding(path, end_id=1, match_special_tokens=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

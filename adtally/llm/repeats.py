@@ -84,7 +84,7 @@ def repeated_spans(docs: DataFrame, window: int = 400, shard_pieces: int = 1000)
 def _bounded_groups(texts: DataFrame, window: int, most: int, scratch: Scratch) -> DataFrame:
     """The pieces that may hold a repeat, with at most `most` different ones per anchor.
 
-    The last split makes every window its own anchor, which only equal pieces share.
+    The last split makes every window its own anchor, which leaves hardly any to share it.
     """
     anchor_bytes = max(window // 4, 1)
     pieces, settled = _shared_pieces(texts, window, anchor_bytes, scratch), []
@@ -151,8 +151,9 @@ def _shard_repeats(window: int, shard: pa.RecordBatch) -> Columns:
     """The stretches [first, stop) of each piece that consecutive repeated windows cover.
 
     A piece with any number of copies enters the shard twice, which is enough to be seen repeated.
+    The second ones come in reverse order, so that no common prefix runs on through many pieces.
     """
-    copied = shard["piece"].filter(shard["copies"].to_numpy() > 1)
+    copied = shard["piece"].filter(shard["copies"].to_numpy() > 1)[::-1]
     data, bounds = flat_bytes(pa.concat_arrays([shard["piece"], copied]))
     text = np.insert(data.astype(np.int16) + _SEPARATOR + 1, bounds[1:], _SEPARATOR)
     text[-1] = 0

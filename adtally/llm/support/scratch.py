@@ -9,12 +9,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.session import scratch_folder
-from adtally.sources.folders import Folder
+from adtally.sources.folders import NO_MARKER, Folder
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Some tables have rows of megabytes. Small row groups keep them splittable and readers small.
 _LAYOUT = {
+    **NO_MARKER,
     "compression": "zstd",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",

@@ -101,12 +101,14 @@ class Vocabulary:
 
 
 @functools.lru_cache(maxsize=4)
-def load_vocabulary(path: str) -> Vocabulary:
+def load_vocabulary(path: str, match_special_tokens: bool = False) -> Vocabulary:
     """A tokenizers `.json`, sentencepiece `.model` or `.tiktoken` rank file.
 
     The strings of special tokens are ordinary text, so a document cannot smuggle in control ids.
+    With `match_special_tokens` a `.json` file gives them their ids, as its library does by default.
     """
-    loaders = {".json": _from_json, ".model": _from_pieces, ".tiktoken": _from_ranks}
+    from_json = functools.partial(_from_json, match_special_tokens)
+    loaders = {".json": from_json, ".model": _from_pieces, ".tiktoken": _from_ranks}
     loader = loaders.get(os.path.splitext(path)[1])
     if loader is None:
         raise SettingError(f"{path} is none of these kinds of file: {', '.join(loaders)}")
@@ -114,11 +116,11 @@ def load_vocabulary(path: str) -> Vocabulary:
         return loader(file.read())
 
 
-def _from_json(content: bytes) -> Vocabulary:
+def _from_json(match_special_tokens: bool, content: bytes) -> Vocabulary:
     # Spark gives a task one core, so the library must not start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not match_special_tokens
     tokenizer.no_truncation()
     tokenizer.no_padding()
 

@@ -28,12 +28,14 @@ _IDS_PER_STEP = 1 << 21
 class Encoding:
     """`vocabulary` is a tokenizer file that every executor can read; `end_id` closes a document.
 
+    The strings of special tokens in a text are ordinary text unless `match_special_tokens` is set.
     Blocks of `block_ids` are cut into planes of `plane_bits`, 1 or 8, and compressed at zstandard's
     `level`. A task begins another file once one holds `file_ids`.
     """
 
     vocabulary: str
     end_id: int
+    match_special_tokens: bool = False
     plane_bits: int = 8
     block_ids: int = 1 << 16
     level: int = 1
@@ -86,7 +88,7 @@ def read_token_files(
 def _write_partition(folder: str, encoding: Encoding, batches: Batches) -> Iterator[Columns]:
     steps = rebatch(batches, "text", min(_TEXT_BYTES_PER_STEP, encoding.file_ids))
     for number, first in zip(task_numbers(), steps):
-        vocabulary = load_vocabulary(encoding.vocabulary)
+        vocabulary = load_vocabulary(encoding.vocabulary, encoding.match_special_tokens)
         id_bits = max(vocabulary.size - 1, encoding.end_id).bit_length()
         layout = Layout(id_bits, encoding.plane_bits, encoding.block_ids)
         name = files.attempt_name(number, ".planes")

@@ -105,14 +105,14 @@ def page_captures(records: DataFrame) -> DataFrame:
     captures = records.where(F.col("record_type").isin("response", "revisit")).drop("payload")
     captures = store(captures, "captures")
     responses = captures.where(F.col("record_type") == "response")
-    reference = ["refers_to_record", "payload_digest"]
+    target = ["refers_to_record", "payload_digest"]
     originals = (
         responses.withColumn("refers_to_record", F.col("record_id"))
-        .groupBy(reference)
+        .groupBy(target)
         .agg(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes"))
     )
     revisits = captures.where(F.col("record_type") == "revisit").drop("payload_bytes")
-    revisits = lookup(revisits, originals, reference, "left")
+    revisits = lookup(revisits, originals, target, "left")
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )

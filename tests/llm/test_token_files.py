@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import io
 import shutil
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +13,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from adtally.llm.plane_format import Layout, PlaneReader, PlaneWriter
-from adtally.llm.recipe import token_encoding
+from adtally.llm.support import vocabularies
 from adtally.llm.support.vocabularies import load_vocabulary, vocabulary_path
-from adtally.llm.token_files import read_token_files, write_token_files
+from adtally.llm.token_files import Encoding, read_token_files, write_token_files
 from tests.llm.corpus import odd_documents, table
 
 
-def tokenizer(name: str) -> Tokenizer:
+def tokenizer(name: str, match_special_tokens: bool = False) -> Tokenizer:
     loaded = Tokenizer.from_file(vocabulary_path(name))
-    loaded.encode_special_tokens = True
+    loaded.encode_special_tokens = not match_special_tokens
     return loaded
 
 
@@ -63,7 +62,8 @@ def test_damage_is_noticed_and_confined_to_its_chunk():
         PlaneReader(io.BytesIO(content[:-1]))
 
 
-def test_encoding_word_by_word_equals_encoding_whole_texts():
+def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch):
+    monkeypatch.setattr(vocabularies, "_REMEMBERED_WORDS", 20)
     whole = tokenizer("word_bpe_49k.json")
     vocabulary = load_vocabulary(vocabulary_path("word_bpe_49k.json"))
 
@@ -77,21 +77,22 @@ def test_encoding_word_by_word_equals_encoding_whole_texts():
 
 
 @pytest.mark.parametrize(
-    ("name", "plane_bits"), [("word_bpe_49k.json", 8), ("byte_bpe_50k.json", 1)]
+    ("name", "match_special", "plane_bits"),
+    [("word_bpe_49k.json", True, 8), ("byte_bpe_50k.json", False, 1)],
 )
-def test_the_files_hold_all_documents_in_order(spark, tmp_path, name, plane_bits):
+def test_the_files_hold_all_documents_in_order(spark, tmp_path, name, match_special, plane_bits):
     def place(row: tuple) -> tuple:
         text_hash = xxhash.xxh64_digest((row[1] or "").encode(), 42)
         return row[0] is None, row[0] or 0, int.from_bytes(text_hash, signed=True)
 
-    whole, expected, start = tokenizer(name), [], 0
+    whole, expected, start = tokenizer(name, match_special), [], 0
     for doc_id, text, *_ in sorted(odd_documents(), key=place):
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, 1]
         expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)
 
     sizes = {"plane_bits": plane_bits, "block_ids": 500, "file_ids": 1000}
-    encoding = replace(token_encoding(), vocabulary=vocabulary_path(name), **sizes)
+    encoding = Encoding(vocabulary_path(name), 1, match_special, **sizes)
     docs = table(spark, "documents", odd_documents())
     assert write_token_files(docs, str(tmp_path), encoding).count() > 5
     shutil.copy(next(tmp_path.glob("*.planes")), tmp_path / "part-of-a-lost-attempt.planes")
