@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.support.frames import SPANS_TYPE, broadcast_if_small, whole_text
+from adtally.llm.support.frames import SPANS_TYPE, broadcast_if_small, running_total, whole_text
 from adtally.llm.support.scratch import store
-
-_TURNS_PER_RANGE_BITS = 12
+from adtally.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -98,23 +97,12 @@ def rotate_perspectives(
 
 
 def _part_layout(rows: DataFrame, part_messages: int) -> DataFrame:
-    """Per turn its `first_part`, from the rows before it, and the `n_parts` that it fills.
-
-    The rows before a turn are added up within ranges of turns and then over those ranges.
-    """
-    earlier = (Window.unboundedPreceding, -1)
-    range_ = F.shiftright("place.turn", _TURNS_PER_RANGE_BITS)
-    turns = rows.groupBy("conversation", "place").count()
-    turns = turns.withColumn("range", F.struct("place.unnumbered", range_.alias("number")))
-    across = Window.partitionBy("conversation").orderBy("range").rowsBetween(*earlier)
-    within = Window.partitionBy("conversation", "range").orderBy("place").rowsBetween(*earlier)
-    ranges = (
-        turns.groupBy("conversation", "range")
-        .agg(F.sum("count").alias("rows"))
-        .select("conversation", "range", F.sum("rows").over(across).alias("before"))
-    )
-    before = F.zeroifnull("before") + F.zeroifnull(F.sum("count").over(within))
-    return turns.join(ranges, ["conversation", "range"]).select(
+    """Per turn its `first_part`, from the rows before it, and the `n_parts` that it fills."""
+    order = [F.col("conversation"), F.col("place")]
+    turns = running_total(rows.groupBy(order).count(), order, F.col("count"), "offset")
+    beginnings = turns.groupBy("conversation").agg(F.min("offset").alias("beginning"))
+    before = F.col("offset") - F.col("beginning")
+    return lookup(turns, beginnings, "conversation").select(
         "conversation",
         "place",
         F.floor(before / part_messages).alias("first_part"),

@@ -23,6 +23,9 @@ from adtally.sources.folders import Folder
 _TEXT_BYTES_PER_STEP = 8 << 20
 _IDS_PER_STEP = 1 << 21
 
+# A file's table of documents is held in memory, so very short ones end a file early.
+_FILE_DOCUMENTS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -99,7 +102,7 @@ def _write_partition(folder: str, encoding: Encoding, batches: Batches) -> Itera
                 doc_ids = batch["doc_id"]
                 table = [doc_ids.fill_null(0), doc_ids.is_null(), np.diff(bounds) + 1]
                 writer.append(np.column_stack(table), np.insert(ids, bounds[1:], encoding.end_id))
-                if writer.n_ids >= encoding.file_ids:
+                if writer.n_ids >= encoding.file_ids or writer.n_documents >= _FILE_DOCUMENTS:
                     break
             writer.finish()
             size = file.tell()
