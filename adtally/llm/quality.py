@@ -20,7 +20,7 @@ from adtally.llm.support.arrays import count_between, flat_bytes, number_rows, o
 from adtally.llm.support.frames import doc_id, text_bytes, unused_name
 from adtally.llm.support.scratch import store
 from adtally.llm.support.tasks import Columns, rebatch, ship_package
-from adtally.llm.support.vocabularies import load_vocabulary
+from adtally.llm.support.vocabularies import Vocabulary, load_vocabularies
 from adtally.llm.support.words import AS_WRITTEN, Words, split_words
 
 
@@ -212,12 +212,13 @@ def _measures(docs: DataFrame, rules: Rules) -> Column:
     return measure_texts.asNondeterministic()(text_bytes())
 
 
-def _measure(vocabularies: Sequence[str], texts: pa.Array) -> Columns:
+def _measure(paths: Sequence[str], texts: pa.Array) -> Columns:
     data, bounds = flat_bytes(texts)
     words = split_words(texts, AS_WRITTEN)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     word_chars = np.diff(bounds) - count_between(is_space | (data & 0xC0 == 0x80), bounds)
-    fertility = np.mean([_fertility(path, words, word_chars) for path in vocabularies], axis=0)
+    vocabularies = load_vocabularies(*paths)
+    fertility = np.mean([_fertility(each, words, word_chars) for each in vocabularies], axis=0)
     wordless = words.lengths == 0
     chars_per_token, fallback, entropy = (pa.array(row, mask=wordless) for row in fertility)
     return {
@@ -233,9 +234,8 @@ def _measure(vocabularies: Sequence[str], texts: pa.Array) -> Columns:
     }
 
 
-def _fertility(path: str, words: Words, word_chars: np.ndarray) -> list[np.ndarray]:
+def _fertility(vocabulary: Vocabulary, words: Words, word_chars: np.ndarray) -> list[np.ndarray]:
     """Per text: characters per token, the share of raw-byte tokens, and the tokens' entropy."""
-    vocabulary = load_vocabulary(path)
     ids, bounds = vocabulary.encode_words(words)
     lengths = np.diff(bounds)
     tokens = np.maximum(lengths, 1)

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.session import scratch_folder
 from adtally.sources.folders import NO_MARKER, Folder
 
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_JOB_SETTINGS = {
+    # Otherwise shuffle files pile up until the JVM happens to collect its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all of it outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 # Some tables have rows of megabytes. Small row groups keep them splittable and readers small.
 _LAYOUT = {
@@ -25,7 +30,7 @@ _LAYOUT = {
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` to a new folder and read them from there. The job's shuffle files are freed."""
     spark = rows.sparkSession
-    with _dropping_shuffles(spark):
+    with _job_settings(spark):
         rows.write.options(**_LAYOUT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -58,12 +63,13 @@ class Scratch:
 
 
 @contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Otherwise shuffle files pile up until the JVM happens to collect its garbage."""
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
+def _job_settings(spark: SparkSession) -> Iterator[None]:
+    """For the block, fill in those of `_JOB_SETTINGS` that the session leaves unset."""
+    unset = [key for key in _JOB_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _JOB_SETTINGS[key])
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_DROP_SHUFFLES, before)
+        for key in unset:
+            spark.conf.unset(key)

@@ -60,6 +60,7 @@ def map_batches(
             batch = pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
             if batch.num_rows:
                 yield batch
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

@@ -16,13 +16,14 @@ import tiktoken
 import tokenizers
 
 from adtally.errors import SettingError
-from adtally.llm.support.arrays import bounded_slices, bounds_of, ranges
+from adtally.llm.support.arrays import bounded_slices, bounds_of
 from adtally.llm.support.files import open_file
 from adtally.llm.support.words import AS_WRITTEN, Words, split_words
 
 # How texts are cut before the byte pairs of a rank file are merged.
 _RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ID_LISTS = pa.list_(pa.uint32())
 _REMEMBERED_WORDS = 1_000_000
 _BYTES_PER_CALL = 1 << 16
 
@@ -51,8 +52,7 @@ class Vocabulary:
         self._encode = encode
         self.is_fallback = np.array(is_fallback)
         self.size = len(is_fallback)
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
         sample = " It's 12  words,\n\tor\r\x0b\x0cfewer: é ."
         whole, *apart = encode([sample, *(word_prefix + word for word in sample.split())])
         self._ignores_spacing = whole == list(itertools.chain(*apart))
@@ -62,58 +62,60 @@ class Vocabulary:
         """The ids of whole texts. Where spacing leaves no token, they are those of their words."""
         if self._ignores_spacing:
             return self.encode_words(split_words(texts, AS_WRITTEN))
-        ids, lengths = self._encode_all(texts, "")
-        return ids, bounds_of(lengths)
+        return _flat(self._encode_all(texts, ""))
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text's words, every word encoded as if it followed a single space."""
-        entries = self._remember(words.distinct)
-        starts = self._bounds[entries]
-        lengths = (self._bounds[entries + 1] - starts)[words.codes]
-        return self._ids[ranges(starts[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+        ids, bounds = _flat(self._look_up(words.distinct).take(words.codes))
+        return ids, bounds[words.bounds]
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS:
             # Frequent words turn up early, so the older half is the one worth keeping.
             kept = _REMEMBERED_WORDS // 2
-            self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
-            self._ids = self._ids[: self._bounds[-1]]
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
         missing = np.flatnonzero(entries < 0)
         entries[missing] = len(self._words) + np.arange(len(missing))
         new_words = words.take(missing)
-        ids, lengths = self._encode_all(new_words, self._word_prefix)
+        self._ids = pa.concat_arrays([self._ids, self._encode_all(new_words, self._word_prefix)])
         self._words = pa.concat_arrays([self._words, new_words])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
-        return entries
+        return self._ids.take(entries)
 
-    def _encode_all(self, texts: pa.Array, prefix: str) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.uint32)], []
+    def _encode_all(self, texts: pa.Array, prefix: str) -> pa.Array:
+        encoded = [pa.array([], _ID_LISTS)]
         for part in bounded_slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
             decoded = [prefix + text.decode(errors="replace") for text in texts[part].to_pylist()]
-            encoded = self._encode(decoded)
-            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
-            lengths.extend(map(len, encoded))
-        return np.concatenate(ids), np.array(lengths, np.int64)
+            encoded.append(pa.array(self._encode(decoded), _ID_LISTS))
+        return pa.concat_arrays(encoded)
 
 
-@functools.lru_cache(maxsize=4)
-def load_vocabulary(path: str, match_special_tokens: bool = False) -> Vocabulary:
-    """A tokenizers `.json`, sentencepiece `.model` or `.tiktoken` rank file.
+def _flat(id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return id_lists.flatten().to_numpy(), bounds_of(id_lists.value_lengths().to_numpy())
+
+
+@functools.lru_cache(maxsize=1)
+def load_vocabularies(*paths: str, match_special_tokens: bool = False) -> list[Vocabulary]:
+    """Tokenizers `.json`, sentencepiece `.model` or `.tiktoken` rank files.
+
+    A worker keeps those that it loaded last for its next task, and lets go of all earlier ones.
 
     The strings of special tokens are ordinary text, so a document cannot smuggle in control ids.
     With `match_special_tokens` a `.json` file gives them their ids, as its library does by default.
     """
     from_json = functools.partial(_from_json, match_special_tokens)
     loaders = {".json": from_json, ".model": _from_pieces, ".tiktoken": _from_ranks}
-    loader = loaders.get(os.path.splitext(path)[1])
-    if loader is None:
-        raise SettingError(f"{path} is none of these kinds of file: {', '.join(loaders)}")
-    with open_file(path) as file:
-        return loader(file.read())
+
+    def load(path: str) -> Vocabulary:
+        loader = loaders.get(os.path.splitext(path)[1])
+        if loader is None:
+            raise SettingError(f"{path} is none of these kinds of file: {', '.join(loaders)}")
+        with open_file(path) as file:
+            return loader(file.read())
+
+    return list(map(load, paths))
 
 
 def _from_json(match_special_tokens: bool, content: bytes) -> Vocabulary:

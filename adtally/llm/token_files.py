@@ -17,10 +17,10 @@ from adtally.llm.support import files, frames
 from adtally.llm.support.arrays import binary_array, bounded_slices, bounds_of
 from adtally.llm.support.scratch import Scratch, write_table
 from adtally.llm.support.tasks import Batches, Columns, map_batches, rebatch, task_numbers
-from adtally.llm.support.vocabularies import load_vocabulary
+from adtally.llm.support.vocabularies import load_vocabularies
 from adtally.sources.folders import Folder
 
-_TEXT_BYTES_PER_STEP = 8 << 20
+_TEXT_BYTES_PER_STEP = 4 << 20
 _IDS_PER_STEP = 1 << 21
 
 # A file's table of documents is held in memory, so very short ones end a file early.
@@ -91,7 +91,9 @@ def read_token_files(
 def _write_partition(folder: str, encoding: Encoding, batches: Batches) -> Iterator[Columns]:
     steps = rebatch(batches, "text", min(_TEXT_BYTES_PER_STEP, encoding.file_ids))
     for number, first in zip(task_numbers(), steps):
-        vocabulary = load_vocabulary(encoding.vocabulary, encoding.match_special_tokens)
+        (vocabulary,) = load_vocabularies(
+            encoding.vocabulary, match_special_tokens=encoding.match_special_tokens
+        )
         id_bits = max(vocabulary.size - 1, encoding.end_id).bit_length()
         layout = Layout(id_bits, encoding.plane_bits, encoding.block_ids)
         name = files.attempt_name(number, ".planes")
