@@ -80,7 +80,7 @@ _SCRIPT_STARTS = (
 _SCRIPTS = (*SCRIPT_BANDS, None)
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 # Most documents of a language may share one value, such as no fallback token at all.
 _LEAST_SPREAD = 0.01

@@ -40,7 +40,7 @@ class Vocabulary:
     """A tokenizer. `is_fallback[id]` tells whether a token is raw bytes instead of characters.
 
     Results are flat ids with the bounds of each text. Most words of a corpus are repeats, so the
-    ids of up to a million words are remembered instead of being merged from their bytes again.
+    ids of about `most_words` are remembered instead of being merged from their bytes again.
     """
 
     def __init__(
@@ -52,6 +52,7 @@ class Vocabulary:
         self._encode = encode
         self.is_fallback = np.array(is_fallback)
         self.size = len(is_fallback)
+        self.most_words = _REMEMBERED_WORDS
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
         sample = " It's 12  words,\n\tor\r\x0b\x0cfewer: é ."
         whole, *apart = encode([sample, *(word_prefix + word for word in sample.split())])
@@ -70,9 +71,9 @@ class Vocabulary:
         return ids, bounds[words.bounds]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > _REMEMBERED_WORDS:
+        if len(self._words) > self.most_words:
             # Frequent words turn up early, so the older half is the one worth keeping.
-            kept = _REMEMBERED_WORDS // 2
+            kept = self.most_words // 2
             self._words, self._ids = self._words[:kept], self._ids[:kept]
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
@@ -82,6 +83,8 @@ class Vocabulary:
         new_words = words.take(missing)
         self._ids = pa.concat_arrays([self._ids, self._encode_all(new_words, self._word_prefix)])
         self._words = pa.concat_arrays([self._words, new_words])
+        # Arrow would hold on to the memory of the two arrays just replaced.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(entries)
 
     def _encode_all(self, texts: pa.Array, prefix: str) -> pa.Array:
@@ -101,6 +104,7 @@ def load_vocabularies(*paths: str, match_special_tokens: bool = False) -> list[V
     """Tokenizers `.json`, sentencepiece `.model` or `.tiktoken` rank files.
 
     A worker keeps those that it loaded last for its next task, and lets go of all earlier ones.
+    They share one allowance of remembered words.
 
     The strings of special tokens are ordinary text, so a document cannot smuggle in control ids.
     With `match_special_tokens` a `.json` file gives them their ids, as its library does by default.
@@ -113,7 +117,9 @@ def load_vocabularies(*paths: str, match_special_tokens: bool = False) -> list[V
         if loader is None:
             raise SettingError(f"{path} is none of these kinds of file: {', '.join(loaders)}")
         with open_file(path) as file:
-            return loader(file.read())
+            vocabulary = loader(file.read())
+        vocabulary.most_words //= len(paths)
+        return vocabulary
 
     return list(map(load, paths))
 

@@ -13,7 +13,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from adtally.llm.plane_format import Layout, PlaneReader, PlaneWriter
-from adtally.llm.support import vocabularies
 from adtally.llm.support.vocabularies import load_vocabularies, vocabulary_path
 from adtally.llm.token_files import Encoding, read_token_files, write_token_files
 from tests.llm.corpus import odd_documents, table
@@ -63,9 +62,9 @@ def test_damage_is_noticed_and_confined_to_its_chunk():
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch):
-    monkeypatch.setattr(vocabularies, "_REMEMBERED_WORDS", 20)
     whole = tokenizer("word_bpe_49k.json")
     (vocabulary,) = load_vocabularies(vocabulary_path("word_bpe_49k.json"))
+    monkeypatch.setattr(vocabulary, "most_words", 20)
 
     @settings(database=None, deadline=None, derandomize=True, max_examples=300)
     @given(st.text() | st.text("aΣİ's1.̸́  \x1c\x85 \t\n\x0b\x0c\r<"))
