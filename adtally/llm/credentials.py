@@ -115,7 +115,8 @@ def redact_secrets(
     """
     found = _findings(docs, detectors, reach, scope_break).select("doc", F.inline("findings"))
     spans = store(frames.merged_spans(found, "doc"), "secrets")
-    joined, name = frames.attach(docs, frames.doc_key(), spans, "left", F.size("spans"))
+    spans = frames.broadcast_if_small(spans, F.size("spans"))
+    joined, name = frames.attach(docs, frames.doc_key(), spans, "left")
     masked = F.array_join(frames.between_spans(F.col("text"), F.col(name).spans), mask)
     return joined.withColumn("text", F.nvl2(name, masked, "text")).drop(name)
 

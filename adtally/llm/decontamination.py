@@ -70,5 +70,5 @@ def drop_contaminated(
     with Scratch(docs.sparkSession, "phrase-index") as scratch:
         index = PhraseIndex.build(docs, scratch.new_path())
         matches = index.search(benchmark_windows(benchmark, window_words), slop)
-    contaminated = store(matches.select("doc").distinct(), "contaminated")
+    contaminated = frames.broadcast_if_small(store(matches.select("doc").distinct(), "leaks"))
     return frames.attach(docs, frames.doc_key(), contaminated, "left_anti")[0]

@@ -45,8 +45,8 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_pieces: int = 1000)
     different ones, which changes memory use but never the result.
     """
     texts = docs.select(frames.doc_key().alias("doc"), frames.text_bytes().alias("text"))
-    spans = repeated_spans(docs, window, shard_pieces)
-    joined, found = frames.attach(texts, F.col("doc"), spans, "left", F.size("spans"))
+    spans = frames.broadcast_if_small(repeated_spans(docs, window, shard_pieces), F.size("spans"))
+    joined, found = frames.attach(texts, F.col("doc"), spans, "left")
     cut = joined.withColumn("removed", frames.spans_or_none(F.col(found).spans))
     rest = frames.between_spans(F.col("text"), F.col("removed"))
     return cut.select(

@@ -87,7 +87,7 @@ def keep_one_per_group(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFra
     rows = prints.groupBy("doc", "fingerprint").count().join(leaders, "fingerprint")
     leads = F.col("doc") == F.col("leader")
     special = rows.where(~leads | (F.col("count") > 1)).select("doc", leads.alias("leads"))
-    special = store(special, "copies")
+    special = frames.broadcast_if_small(store(special, "copies"))
     single, _ = frames.attach(docs, frames.doc_key(), special, "left_anti")
     if special.where("leads").isEmpty():
         return single

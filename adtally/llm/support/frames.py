@@ -46,21 +46,22 @@ def unused_name() -> str:
 
 
 def broadcast_if_small(stored: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Hint a broadcast if the table's rows, or the sum of their `entries`, are few enough."""
+    """Hint a broadcast if the table's rows, or the sum of their `entries`, are few enough.
+
+    The texts that it is joined to then stay where they are. Otherwise both sides are shuffled.
+    """
     size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_ENTRIES else stored
 
 
-def attach(
-    rows: DataFrame, key: Column, findings: DataFrame, how: str, entries: Column | None = None
-) -> tuple[DataFrame, str]:
-    """Join stored `findings`, keyed by their first column, to the wide rows they are about.
+def attach(rows: DataFrame, key: Column, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
+    """Join `findings`, keyed by their first column, to the rows that they are about.
 
     They arrive as one struct column, whose name is returned too, so no column of `rows` can clash
-    with theirs. Few findings are broadcast and the texts stay where they are; many are shuffled.
+    with theirs.
     """
     name = unused_name()
-    side = broadcast_if_small(findings, entries).select(F.struct("*").alias(name))
+    side = findings.select(F.struct("*").alias(name))
     return rows.join(side, key == F.col(name)[findings.columns[0]], how), name
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.support import files
-from adtally.llm.support.frames import attach, text_bytes
+from adtally.llm.support.frames import broadcast_if_small, text_bytes
 from adtally.llm.support.scratch import Scratch, store, write_table
 from adtally.llm.support.tasks import Batches, Columns, map_batches, rebatch, task_numbers
 from adtally.llm.warc_format import Record, RecordError, gzip_member, read_records, sha1_base32
@@ -65,8 +65,8 @@ def write_archives(
         large = content.where(F.length("payload") >= revisit_from_bytes)
         revisits = scratch.store(_revisits(scratch.store(large.select(page.alias("page")))))
         keyed = content.select(page.alias("page"), "url", "payload")
-        planned, found = attach(keyed, F.col("page"), revisits, "left")
-        records = planned.select("page.*", "url", "payload", f"{found}.original_id")
+        planned = keyed.join(broadcast_if_small(revisits), "page", "left")
+        records = planned.select("page.*", "url", "payload", "original_id")
         date = f"{captured_at.replace(microsecond=0, tzinfo=None).isoformat()}Z"
         write = functools.partial(_write_partition, folder, date, archive_bytes, level)
         written = map_batches(records, write, "file string, n_records bigint, file_bytes bigint")

@@ -94,7 +94,7 @@ def test_merged_spans_cover_the_same_places(spark):
 def test_findings_are_broadcast_only_while_they_are_few(spark, capsys):
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for extra in (0, 1):
-            findings = spark.range(frames.BROADCAST_ENTRIES + extra)
+            findings = frames.broadcast_if_small(spark.range(frames.BROADCAST_ENTRIES + extra))
             joined, _ = frames.attach(spark.range(5), F.col("id"), findings, "left")
             joined.explain()
             assert ("BroadcastHashJoin" in capsys.readouterr().out) == (not extra)
