@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from adtally.audit_log import clean_runs, faulty_runs
 from adtally.errors import IntervalError
-from adtally.functions.time import DAY, HOUR, MICROSECOND, day_start, is_day_start
+from adtally.functions.time import DAY, DAY_OFFSET, HOUR, MICROSECOND, day_start, is_day_start
 from adtally.intervals import Interval, Outcome, Runs, utc_now
 from adtally.mart.build import mart_rows, read_facts, separate_mart_rows
 from adtally.operators.stacking import count_per
@@ -54,7 +54,8 @@ def reload_faulty_days(warehouse: Warehouse, now: datetime | None = None) -> Out
 
 def days_with_facts(tables: Snapshot, now: datetime | None = None) -> Runs:
     """The mart days that hold an impression or a click and are due. One row per day is fetched."""
-    due = Interval(datetime.min, (now or utc_now()) - LOG_DELAY - DAY + MICROSECOND)
+    last_start = (now or utc_now()) - LOG_DELAY - DAY
+    due = Interval(datetime.min + DAY_OFFSET, last_start + MICROSECOND)
     starts = read_facts(tables).select(day_start("created_at").alias("day")).distinct()
     return Runs(tuple(sorted(row.day for row in starts.where(due.contains("day")).collect())), DAY)
 
