@@ -44,6 +44,7 @@ _DAY_FOLDER = "mart_day"
 _MANIFEST = "manifest.json"
 _COMMIT_ATTEMPTS = 20
 _STEPS_AT_ONCE = 8
+_RECENT_SHARE = 0.05
 
 
 def days_of(rows: DataFrame, time: str) -> Period:
@@ -195,15 +196,16 @@ class Transaction(Snapshot):
         """An `upsert` for frequent, small `changes` to a table that isn't kept by day.
 
         They go to a small table of recent rows, which `read` lays over the stored ones. That is
-        folded in once rewriting it batch after batch has cost about as much as one copy of `table`.
+        folded in once it is no longer small, or once rewriting it batch after batch has cost about
+        as much as one copy of `table`.
         """
         if not self.parts(table) or table.time_column:
             self.upsert(table, changes, keys)
             return
         recent = recent_rows_of(table, keys)
         changed = self.upsert(recent, changes, keys).count()
-        stored = self._scan(table, self.parts(table))
-        if changed and self.read(recent).count() ** 2 > changed * stored.count():
+        waiting, stored = self.read(recent).count(), self._scan(table, self.parts(table)).count()
+        if changed and (waiting > _RECENT_SHARE * stored or waiting**2 > changed * stored):
             self.overwrite(table, self.read(table))
 
     def attach(self, table: Table, parts: Sequence[Part]) -> None:

@@ -78,7 +78,7 @@ def test_an_upsert_rewrites_the_table_only_if_there_are_changes(warehouse):
 
 
 def test_amended_rows_are_seen_by_all_and_folded_in_now_and_then(spark, warehouse):
-    units = {key: change(key, "old", None) for key in range(8)}
+    units = {key: change(key, "old", None) for key in range(50)}
     fill(warehouse, {UNITS: list(units.values())})
     original = warehouse.snapshot().parts(UNITS)
 
@@ -90,7 +90,7 @@ def test_amended_rows_are_seen_by_all_and_folded_in_now_and_then(spark, warehous
         assert bag(copy.read(UNITS)) == bag(units.values())
         return bool(warehouse.snapshot().parts(recent_rows_of(UNITS)))
 
-    assert store("amend", 1) and store("amend", 9)
+    assert store("amend", 1) and store("amend", 99)
     assert warehouse.snapshot().parts(UNITS) == original
     assert not store("amend", 2)
     assert store("amend", 3) and store("amend", 4) and not store("upsert", 3)
