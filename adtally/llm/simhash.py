@@ -87,9 +87,11 @@ def keep_one_per_group(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFra
     rows = prints.groupBy("doc", "fingerprint").count().join(leaders, "fingerprint")
     leads = F.col("doc") == F.col("leader")
     special = rows.where(~leads | (F.col("count") > 1)).select("doc", leads.alias("leads"))
-    special = frames.broadcast_if_small(store(special, "copies"))
+    special = store(special, "copies")
+    no_leader_repeats = special.where("leads").isEmpty()
+    special = frames.broadcast_if_small(special)
     single, _ = frames.attach(docs, frames.doc_key(), special, "left_anti")
-    if special.where("leads").isEmpty():
+    if no_leader_repeats:
         return single
     repeated, _ = frames.attach(docs, frames.doc_key(), special.where("leads"), "left_semi")
     rank, content = frames.unused_name(), F.xxhash64(F.struct("*").cast("string"))
