@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.support.frames import SPANS_TYPE, broadcast_if_small, running_total, whole_text
+from adtally.llm.support.frames import SPANS_TYPE, broadcast_or_salt, running_total, whole_text
 from adtally.llm.support.scratch import store
 from adtally.operators.joins import lookup
 
@@ -74,12 +74,11 @@ def rotate_perspectives(
         whole_text().alias("text"),
     )
     long = rows.groupBy("conversation").count().where(F.col("count") > part_messages)
-    long = broadcast_if_small(store(long, "long-chats"))
-    long_rows = rows.join(long, "conversation", "left_semi")
-    layout = broadcast_if_small(store(_part_layout(long_rows, part_messages), "chat-parts"))
+    long_rows = broadcast_or_salt(rows, store(long, "long-chats"), ["conversation"], "left_semi")
+    layout = store(_part_layout(long_rows, part_messages), "chat-parts")
     part = F.col("first_part") + F.pmod(F.xxhash64("speaker", "text"), F.col("n_parts"))
     parts = (
-        rows.join(layout, ["conversation", "place"], "left")
+        broadcast_or_salt(rows, layout, ["conversation", "place"], "left")
         .groupBy("conversation", F.coalesce(part, F.lit(0)).alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("place", "speaker", "text"))).alias("said"))
     )
@@ -89,7 +88,7 @@ def rotate_perspectives(
     cast = store(cast.select("conversation", F.col("speaker").alias("member")).distinct(), "casts")
     present = F.array_remove(F.array_distinct("said.speaker"), template.system_speaker)
     members = F.when(F.col("member").isNull(), present).otherwise(F.array("member"))
-    views = parts.join(broadcast_if_small(cast), "conversation", "left").select(
+    views = broadcast_or_salt(parts, cast, ["conversation"], "left").select(
         "conversation.conv_id", F.explode_outer(members).alias("perspective"), "part", "said"
     )
     seen = F.transform("said", lambda said: _as_seen_by(F.col("perspective"), said, template))

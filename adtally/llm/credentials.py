@@ -117,8 +117,10 @@ def redact_secrets(
     spans = store(frames.merged_spans(found, "doc"), "secrets")
     spans = frames.broadcast_if_small(spans, F.size("spans"))
     joined, name = frames.attach(docs, frames.doc_key(), spans, "left")
-    masked = F.array_join(frames.between_spans(F.col("text"), F.col(name).spans), mask)
-    return joined.withColumn("text", F.nvl2(name, masked, "text")).drop(name)
+    chunks = frames.unused_name()
+    cut = joined.withColumn(chunks, F.when(F.isnotnull(name), frames.in_chunks(F.col("text"))))
+    masked = F.array_join(frames.text_between(F.col(chunks), F.col(name).spans), mask)
+    return cut.withColumn("text", F.nvl2(name, masked, "text")).drop(name, chunks)
 
 
 def _findings(

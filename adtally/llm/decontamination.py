@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.phrase_index import PhraseIndex, terms_of
 from adtally.llm.support import frames
 from adtally.llm.support.scratch import Scratch, store
+from adtally.operators.skew import salted_join
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -17,10 +18,14 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = 10) -> DataFrame
     """
     if window_words < 1:
         raise ValueError("a window needs a word")
+
+    def phrase_at(start: Column) -> Column:
+        # Inside a lambda, `slice` would copy all of an item's terms for each of its windows.
+        return F.concat_ws(" ", *(F.get("terms", start + step) for step in range(window_words)))
+
     items = benchmark.select("item_id", terms_of(frames.whole_text()).alias("terms"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window_words + 1, F.lit(1)))
-    phrases = F.transform(starts, lambda at: F.array_join(F.slice("terms", at, window_words), " "))
-    windows = items.select("item_id", F.explode(phrases).alias("phrase"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("terms") - window_words, F.lit(0)))
+    windows = items.select("item_id", F.explode(F.transform(starts, phrase_at)).alias("phrase"))
     return windows.where(F.col("phrase") != "").distinct()
 
 
@@ -37,12 +42,10 @@ def find_contamination(
     each judged by its own text. Benchmark rows with the same id are one item; one with a null id
     causes hits but is not listed. Other columns are ignored, and an empty index gives no rows.
     """
-    windows = benchmark_windows(benchmark, window_words)
+    windows = store(benchmark_windows(benchmark, window_words), "windows")
     matches = index.search(windows, slop)
     items = (
-        matches.select("doc", "phrase")
-        .distinct()
-        .join(windows, "phrase")
+        salted_join(matches.select("doc", "phrase").distinct(), windows, ["phrase"])
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -31,6 +31,7 @@ from adtally.llm.support.tasks import (
     single_rows,
 )
 from adtally.llm.token_blocks import ANY, CELLS, Dealt, unpack_blocks
+from adtally.operators.skew import salted_join
 from adtally.operators.stacking import stack
 
 # Higher counts are reliable and keep their value.
@@ -223,7 +224,7 @@ def _with_shorter_totals(sums: DataFrame) -> DataFrame:
     sums, length = sums.withColumn("words", F.array_remove("context", ANY)), F.size("words")
     totals = sums.select(F.col("words").alias("ending"), F.col("total").alias("shorter_total"))
     longer = sums.where(length > 1).withColumn("ending", F.slice("words", 2, length))
-    return stack(longer.join(totals, "ending"), sums.where(length == 1))
+    return stack(salted_join(longer, totals, ["ending"]), sums.where(length == 1))
 
 
 def _sum_by_context(figures: Figures, batches: Batches) -> Iterator[Columns]:

@@ -22,6 +22,7 @@ from adtally.llm.support import frames
 from adtally.llm.support.arrays import run_bounds
 from adtally.llm.support.scratch import Scratch, store
 from adtally.llm.support.tasks import Columns, map_small_groups
+from adtally.operators.skew import salted_join
 
 # Fractions of a word are traded as whole multiples of one part in so many, so sums stay exact.
 _PARTS_PER_WORD = 1 << 20
@@ -144,8 +145,8 @@ def _round_copies(sized: DataFrame, mix: Mix) -> DataFrame:
             )
         )
         rate = F.when(words > 0, F.try_divide("target", "source_size")).otherwise(0.0)
-        targets = source_targets(sources, mix)
-        fractional = units.join(targets, F.col("unit.origin") == F.col("origin")).select(
+        targets = scratch.store(source_targets(sources, mix))
+        fractional = salted_join(units.select("*", "unit.origin"), targets, ["origin"]).select(
             "unit",
             "source_size",
             "target",

@@ -31,6 +31,7 @@ from adtally.llm.support.tasks import (
 )
 from adtally.llm.support.words import LETTERS_AND_DIGITS, split_words
 from adtally.operators.joins import lookup
+from adtally.operators.skew import salted_join
 from adtally.session import scratch_folder
 
 # The row of a segment that lists its documents has this in place of a term.
@@ -86,9 +87,9 @@ class PhraseIndex:
         with Scratch(phrases.sparkSession, "search") as scratch:
             wanted = phrases.select("phrase").where(F.col("phrase") != "").distinct()
             wanted = scratch.store(wanted.withColumn("term", F.explode(F.split("phrase", " "))))
-            terms = frames.broadcast_if_small(scratch.store(wanted.select("term").distinct()))
+            terms = scratch.store(wanted.select("term").distinct())
             lists = self.table.where(F.col("term") != _DOCUMENTS)
-            lists = scratch.store(lists.join(terms, "term", "left_semi"))
+            lists = scratch.store(frames.broadcast_or_salt(lists, terms, ["term"], "left_semi"))
 
             frequencies = lists.groupBy("term").agg(F.sum("frequency").alias("frequency"))
             rarest = (
@@ -96,7 +97,7 @@ class PhraseIndex:
                 .groupBy("phrase")
                 .agg(F.min(F.struct(F.zeroifnull("frequency"), "term")).term.alias("term"))
             )
-            probes = lists.join(rarest, "term").select("segment", "phrase")
+            probes = salted_join(lists, scratch.store(rarest), ["term"]).select("segment", "phrase")
             segments = lists.unionByName(self.table.where(F.col("term") == _DOCUMENTS))
             schema = f"phrase string, doc {frames.DOC_KEY_TYPE}, start bigint, end bigint"
             search = functools.partial(_search_segment, slop)

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.anchors import cut_pieces
@@ -27,6 +27,7 @@ from adtally.llm.support.arrays import binary_array, bounds_of, flat_bytes, rang
 from adtally.llm.support.scratch import Scratch, store
 from adtally.llm.support.tasks import Batches, Columns, map_batches, map_small_groups, rebatch
 from adtally.operators.joins import lookup
+from adtally.operators.skew import salted_join
 
 _SEPARATOR = 1
 
@@ -48,7 +49,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_pieces: int = 1000)
     spans = frames.broadcast_if_small(repeated_spans(docs, window, shard_pieces), F.size("spans"))
     joined, found = frames.attach(texts, F.col("doc"), spans, "left")
     cut = joined.withColumn("removed", frames.spans_or_none(F.col(found).spans))
-    rest = frames.between_spans(F.col("text"), F.col("removed"))
+    rest = frames.bytes_between(F.col("text"), F.col("removed"))
     return cut.select(
         "doc.doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
@@ -73,11 +74,9 @@ def repeated_spans(docs: DataFrame, window: int = 400, shard_pieces: int = 1000)
             "digest binary, first bigint, stop bigint",
             shard_pieces,
         )
-        spans = (
-            pieces.select("doc", "offset", digest)
-            .join(scratch.store(repeats), "digest")
-            .selectExpr("doc", "offset + first AS start", "offset + stop AS end")
-        )
+        places = pieces.select("doc", "offset", digest)
+        found = salted_join(places, scratch.store(repeats), ["digest"])
+        spans = found.selectExpr("doc", "offset + first AS start", "offset + stop AS end")
         return store(frames.merged_spans(spans, "doc"), "repeats")
 
 

@@ -26,6 +26,7 @@ from adtally.llm.support.scratch import Scratch, store
 from adtally.llm.support.tasks import Batches, Columns, map_batches, map_small_groups, ship_package
 from adtally.operators.components import component_roots
 from adtally.operators.joins import lookup
+from adtally.operators.skew import salted_join
 
 _SHINGLES_PER_STEP = 2**16 - 1
 
@@ -72,8 +73,7 @@ def near_copy_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
     by their text alone, so null and repeated ids keep their rows. Other columns are ignored, and
     an empty table gives no rows.
     """
-    prints, leaders = _group(docs, simhash)
-    return prints.join(leaders, "fingerprint").select(
+    return _with_leaders(docs, simhash).select(
         "doc.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
@@ -83,8 +83,7 @@ def keep_one_per_group(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFra
 
     Where several rows have that id, exactly one of them stays, the same in every run.
     """
-    prints, leaders = _group(docs, simhash)
-    rows = prints.groupBy("doc", "fingerprint").count().join(leaders, "fingerprint")
+    rows = _with_leaders(docs, simhash).groupBy("doc", "leader").count()
     leads = F.col("doc") == F.col("leader")
     special = rows.where(~leads | (F.col("count") > 1)).select("doc", leads.alias("leads"))
     special = store(special, "copies")
@@ -126,8 +125,8 @@ def close_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
         return store(links, "links")
 
 
-def _group(docs: DataFrame, simhash: SimHash) -> tuple[DataFrame, DataFrame]:
-    """Each row's `doc` key and `fingerprint`, and each fingerprint's `leader` of its component."""
+def _with_leaders(docs: DataFrame, simhash: SimHash) -> DataFrame:
+    """Each row's `doc` key and `fingerprint`, and the key of its component's `leader`."""
     fingerprint = _fingerprints(docs.sparkSession, simhash).alias("fingerprint")
     prints = store(docs.select(frames.doc_key().alias("doc"), fingerprint), "fingerprints")
     rank = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc")
@@ -138,7 +137,7 @@ def _group(docs: DataFrame, simhash: SimHash) -> tuple[DataFrame, DataFrame]:
     leaders = firsts.join(linked, "fingerprint").groupBy("root").agg(F.min("first").alias("leader"))
     led = firsts.join(lookup(linked, leaders, "root"), "fingerprint", "left")
     leader = F.coalesce("leader", "first").doc.alias("leader")
-    return prints, store(led.select("fingerprint", leader), "leaders")
+    return salted_join(prints, store(led.select("fingerprint", leader), "leaders"), ["fingerprint"])
 
 
 def _fingerprints(spark: SparkSession, simhash: SimHash) -> Column:

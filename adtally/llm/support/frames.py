@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.support.scratch import store
+from adtally.operators.skew import salted_join
 
 DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
@@ -16,6 +17,8 @@ SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 # A table of up to so many narrow entries is broadcast, which takes some tens of megabytes.
 BROADCAST_ENTRIES = 300_000
 
+_CHUNK_CHARS = 256
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
@@ -54,6 +57,16 @@ def broadcast_if_small(stored: DataFrame, entries: Column | None = None) -> Data
     return F.broadcast(stored) if size <= BROADCAST_ENTRIES else stored
 
 
+def broadcast_or_salt(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on `keys` that may be hot in `rows`: by a broadcast while `stored` has few enough rows,
+    and beyond that with the hot keys spread over salts."""
+    if stored.count() <= BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how)
+
+
 def attach(rows: DataFrame, key: Column, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
     """Join `findings`, keyed by their first column, to the rows that they are about.
 
@@ -101,16 +114,39 @@ def spans_or_none(spans: Column) -> Column:
     return F.coalesce(spans, F.array().cast(SPANS_TYPE))
 
 
-def between_spans(text: Column, spans: Column) -> Column:
-    """The stretches of a string or of bytes before, between and after sorted, disjoint spans.
+def bytes_between(data: Column, spans: Column) -> Column:
+    """The stretches of `data` before, between and after sorted, disjoint spans of bytes.
 
-    They are strings in either case, as only those can be joined in linear time.
+    They are typed as strings, as only those can be joined in linear time.
     """
 
+    def cut(start: Column, end: Column) -> Column:
+        return F.substring(data, start + 1, end - start).cast("string")
+
+    return _gaps(spans, F.length(data), cut)
+
+
+def in_chunks(text: Column) -> Column:
+    """A text in pieces of equally many code points, so a place is found without counting to it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+
+
+def text_between(chunks: Column, spans: Column) -> Column:
+    """Like `bytes_between`, for a text `in_chunks` and spans of code points."""
+
+    def cut(start: Column, end: Column) -> Column:
+        first, last = ((place / _CHUNK_CHARS).cast("int") for place in (start, end))
+        touched = F.transform(F.sequence(first, last), lambda number: F.get(chunks, number))
+        return F.substring(F.array_join(touched, ""), start % _CHUNK_CHARS + 1, end - start)
+
+    return _gaps(spans, F.size(chunks) * _CHUNK_CHARS, cut)
+
+
+def _gaps(spans: Column, length: Column, cut: Callable[[Column, Column], Column]) -> Column:
     def gap(number: Column) -> Column:
         start = F.coalesce(F.get(spans, number - 1).end, F.lit(0))
-        end = F.coalesce(F.get(spans, number).start, F.length(text))
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+        end = F.coalesce(F.get(spans, number).start, length)
+        return cut(start.cast("int"), end.cast("int"))
 
     return F.transform(F.sequence(F.lit(0), F.size(spans)), gap)
 

@@ -110,3 +110,10 @@ def test_the_sure_kinds_equal_their_plain_definitions(spark, tmp_path):
         assert row[1:4] == tuple(sum(span[1] == number for span in spans) for number in range(3))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in listed] == listed
+
+
+def test_a_very_long_text_full_of_secrets_is_redacted_whole(spark):
+    lines = [f"é😀\r line {no}".ljust(0 if no % 700 else 600, ".") for no in range(20_000)]
+    text = f" {ACCESS}\n".join(lines)
+    (row,) = redact_secrets(documents(spark, [text]), "*").collect()
+    assert row.text.split(" *\n") == lines

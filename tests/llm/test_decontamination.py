@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from adtally.llm.decontamination import drop_contaminated, find_contamination
+from adtally.llm.decontamination import benchmark_windows, drop_contaminated, find_contamination
 from adtally.llm.phrase_index import PhraseIndex
 from tests.llm.corpus import (
     documents,
@@ -102,3 +102,10 @@ def test_phrase_and_proximity_matches_equal_a_scan(spark):
         assert bag(found) == bag(expected)
 
     side_by_side(compare, [0, 1, 3])
+
+
+def test_a_very_long_item_gives_all_its_windows(spark):
+    words = [f"w{number}" for number in range(60_000)]
+    windows = benchmark_windows(table(spark, "benchmark", [(1, " ".join(words))]), 3)
+    expected = [(1, " ".join(words[at : at + 3])) for at in range(len(words) - 2)]
+    assert bag(windows) == bag(expected)
