@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Literal, get_args
 
@@ -110,6 +110,11 @@ class MergePlan:
         """The change times whose rows leave the staging table."""
         return self.job.scope(self.succeeded)
 
+    def without(self, runs: Runs) -> MergePlan:
+        """The plan in which `runs` are skipped, as when the job before this one failed on them."""
+        succeeded, failed = self.succeeded.without(runs), self.failed.without(runs)
+        return replace(self, succeeded=succeeded, failed=failed)
+
     def outcome(self, asked: Runs) -> Outcome:
         """What becomes of the runs `asked` for. Those that the plan doesn't hold are skipped."""
         skipped = asked.without(self.succeeded).without(self.failed)

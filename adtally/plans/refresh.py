@@ -6,6 +6,7 @@ also tells which type every id had on each day, and the facts are read a single
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -50,7 +51,7 @@ def refresh_warehouse(
     outcomes, in_order, mergeable = {}, {}, days
     for dimension in DIMENSIONS:
         job = Merge(dimension.table, dimension.staging, start_date=start_date)
-        passed = _passed_days(warehouse.read(job.log), mergeable)
+        passed = _passed_days(warehouse.snapshot(), job, mergeable)
         outcome = Outcome(skipped=tuple(days.without(mergeable)))
         if passed:
             outcome += merge_runs(warehouse, replace(job, only_if_newer=True), passed, resume=True)
@@ -65,9 +66,9 @@ def refresh_warehouse(
     return outcomes
 
 
-def _passed_days(log: DataFrame, days: Runs) -> Runs:
+def _passed_days(tables: Snapshot, job: Merge, days: Runs) -> Runs:
     """The days that end no later than a job's last logged run, whether they have run or not."""
-    logged = logged_span(log).intervals
+    logged = logged_span(tables.read(job.log)).intervals if tables.parts(job.log) else ()
     return days.where(lambda day: any(day.end <= span.end for span in logged))
 
 
@@ -78,20 +79,25 @@ def _days_per_commit(tables: Snapshot, days: Runs) -> int:
 
 def _refresh(tx: Transaction, days: Runs, in_order: dict[Merge, Runs]) -> dict[str, Outcome]:
     """One commit's work. Each merge may do those of `days` that `in_order` lists for it."""
-    unloaded = days.without(clean_runs(tx.read(MART_LOG), days))
-    rows = hourly_totals(read_facts(tx, unloaded.period))
-    outcomes, steps, failed = {}, [], Runs((), days.step)
-    for dimension, (job, allowed) in zip(DIMENSIONS, in_order.items()):
-        own = allowed.where(days.period.covers)
-        plan = plan_in(tx, job, own.without(failed), resume=True)
-        steps.append(partial(apply_merge, tx, plan))
-        outcomes[dimension.table.name] = plan.outcome(own)
-        rows, failed = _with_label_of_the_day(rows, dimension, plan), plan.failed
-    if unloaded:
-        steps.append(partial(replace_and_log, tx, MART, unloaded, MART.conform(rows)))
-    tx.side_by_side(*steps)
-    loads = Outcome(succeeded=tuple(unloaded), skipped=tuple(days.without(unloaded)))
-    return {**outcomes, MART.name: loads}
+    asked = {job: allowed.where(days.period.covers) for job, allowed in in_order.items()}
+    loaded, lineitems, units = tx.side_by_side(
+        lambda: clean_runs(tx.read(MART_LOG), days),
+        *(partial(plan_in, tx, job, runs, resume=True) for job, runs in asked.items()),
+    )
+    plans, unloaded = (lineitems, units.without(lineitems.failed)), days.without(loaded)
+    merges = (partial(apply_merge, tx, plan) for plan in plans)
+    tx.side_by_side(*merges, partial(_load_mart, tx, unloaded, plans))
+    outcomes = {plan.job.destination.name: plan.outcome(asked[plan.job]) for plan in plans}
+    return {**outcomes, MART.name: Outcome(succeeded=tuple(unloaded), skipped=tuple(loaded))}
+
+
+def _load_mart(tx: Transaction, days: Runs, plans: Sequence[MergePlan]) -> None:
+    if not days:
+        return
+    rows = hourly_totals(read_facts(tx, days.period))
+    for dimension, plan in zip(DIMENSIONS, plans):
+        rows = _with_label_of_the_day(rows, dimension, plan)
+    replace_and_log(tx, MART, days, MART.conform(rows))
 
 
 def _with_label_of_the_day(totals: DataFrame, dimension: Dimension, plan: MergePlan) -> DataFrame:

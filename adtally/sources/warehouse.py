@@ -229,16 +229,16 @@ class Transaction(Snapshot):
         self._swap(table, self.parts(table, period), self._rewrite(table, period, sparing))
         self._drop_recent_rows(table)
 
-    def side_by_side(self, *steps: Callable[[], object]) -> None:
-        """Do steps on different tables or days at once, so that small writes hide behind large."""
+    def side_by_side(self, *steps: Callable[[], object]) -> list:
+        """Do steps on different tables or days at once, so that small ones hide behind large.
+
+        Returns their results in the order of `steps`.
+        """
         if len(steps) < 2 or not self._warehouse.overlap_writes:
-            for step in steps:
-                step()
-            return
+            return [step() for step in steps]
         with ThreadPoolExecutor(min(len(steps), _STEPS_AT_ONCE)) as pool:
             running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
-        for step in running:
-            step.result()
+        return [step.result() for step in running]
 
     def _mark(self, writer: str, mark: str) -> bool:
         previous = self.manifest.last_runs.get(writer)

@@ -103,3 +103,14 @@ def test_a_day_merged_after_later_ones_replaces_no_newer_row(warehouse):
     outcome = refresh_warehouse(warehouse, DAYS, START)[LINEITEMS.name]
     assert (outcome.succeeded, outcome.skipped) == (tuple(DAYS)[:2], tuple(DAYS)[2:])
     assert bag(warehouse.read(LINEITEMS)) == bag([newer, missed])
+
+
+@pytest.mark.parametrize("overlap_writes", [True, False])
+def test_a_unit_merge_that_would_fail_too_is_skipped(spark, tmp_path, overlap_writes):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), overlap_writes)
+    faulty = [change(None, "faulty", at("12:00", 3)), change(1, "waiting", at("12:00", 3))]
+    fill(warehouse, {LINEITEM_STAGING: faulty, UNIT_STAGING: faulty})
+    outcomes = refresh_warehouse(warehouse, DAYS, START)
+    assert outcomes[LINEITEMS.name].failed == outcomes[UNITS.name].skipped == (list(DAYS)[1],)
+    assert not outcomes[UNITS.name].failed
+    assert bag(warehouse.read(UNIT_STAGING)) == bag(faulty)
