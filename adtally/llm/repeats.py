@@ -92,12 +92,11 @@ def _bounded_groups(texts: DataFrame, window: int, most: int, scratch: Scratch)
         crowded = scratch.store(kinds.where(F.col("kinds") > most).select("anchor"))
         if crowded.isEmpty():
             break
-        crowded = frames.broadcast_if_small(crowded)
-        settled.append(pieces.join(crowded, "anchor", "left_anti"))
+        settled.append(frames.broadcast_or_salt(pieces, crowded, ["anchor"], "left_anti"))
+        coarse = frames.broadcast_or_salt(pieces, crowded, ["anchor"], "left_semi")
         anchor_bytes = window - (window - anchor_bytes) // 8
         recut = functools.partial(_cut_again, window, anchor_bytes)
-        finer = map_batches(pieces.join(crowded, "anchor", "left_semi"), recut, pieces.schema)
-        pieces = scratch.store(finer)
+        pieces = scratch.store(map_batches(coarse, recut, pieces.schema))
     return functools.reduce(DataFrame.unionByName, settled, pieces)
 
 
