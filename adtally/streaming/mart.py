@@ -25,6 +25,7 @@ from adtally.mart.build import (
     with_labels,
 )
 from adtally.operators.constraints import not_null
+from adtally.operators.skew import hashed_if_large
 from adtally.operators.stacking import stack, stack_named
 from adtally.operators.upsert import without_keys
 from adtally.session import cached
@@ -38,12 +39,15 @@ from adtally.tables import DIMENSIONS, LINEITEMS, MART, UNITS, Table
 # Every batch's totals, without types. A key can have several rows until its day is folded.
 LIVE_TOTALS = Table("live_fact_totals", TOTALS_SCHEMA, time_column="data_at")
 
+_KEYS_PER_TASK = 250_000
+
 
 def maintain_mart(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     """Add each batch of facts to the mart. Those with an id that isn't stored are left out."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        with cached(mart_rows(batch, tx.read(LINEITEMS), tx.read(UNITS))) as rows:
+        lineitems, units = (hashed_if_large(tx.read(table)) for table in (LINEITEMS, UNITS))
+        with cached(mart_rows(batch, lineitems, units)) as rows:
             _add_to_mart(tx, rows)
         fold_parts(tx, MART, MOST_PARTS)
 
@@ -112,5 +116,9 @@ def _add_to_mart(tx: Transaction, totals: DataFrame) -> None:
             for day in each_day_of(outdated, "data_at")
         ]
         tx.side_by_side(*removals)
-        updated = _added_up(stack(totals, outdated), "revenue_type", "unit_type")
+        # Labelling leaves all totals of a busy id in one partition, and grouping them there would
+        # hold them in one task's memory.
+        tasks = totals.count() // _KEYS_PER_TASK + 1
+        spread = stack(totals, outdated).repartition(tasks, *MART_KEY)
+        updated = _added_up(spread, "revenue_type", "unit_type")
         tx.append(MART, MART.conform(updated))

@@ -8,6 +8,7 @@ from itertools import chain
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from adtally.catalog import equivalent_sql
 from adtally.dimensions.drill import DrillStop, StoppingWarehouse
@@ -53,6 +54,7 @@ from tests.support import (
     fill,
     frame,
     mart_row,
+    settings,
     write_tables,
 )
 
@@ -240,6 +242,30 @@ def test_a_late_fact_corrects_its_hour_and_touches_no_other_day(warehouse, arriv
     assert [part.day for part in before - set(warehouse.snapshot().parts(MART))] == ["2022-09-01"]
 
 
+def test_no_task_holds_all_totals_of_a_busy_line_item(warehouse, arrive, monkeypatch, capsys):
+    largest_tasks = []
+
+    def measured(table, rows):
+        rows.explain()
+        per_task = bag(rows.select(F.spark_partition_id()))
+        largest_tasks.append(max(per_task.values(), default=0))
+        return rows
+
+    units, hour = range(200), at("10:00")
+    banners = [change(unit, "banner", None) for unit in units]
+    fill(warehouse, {LINEITEMS: [change(1, "cpm", None)], UNITS: banners})
+    monkeypatch.setattr(warehouse, "before_write", measured)
+    monkeypatch.setattr("adtally.streaming.mart._KEYS_PER_TASK", 50, raising=False)
+    with settings(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        arrive("mart", warehouse, {IMPRESSIONS: [fact(hour, unit=unit) for unit in units]})
+        first_plan = capsys.readouterr().out
+        arrive("mart", warehouse, {CLICKS: [fact(hour, unit=unit) for unit in units]})
+
+    assert bag(warehouse.read(MART)) == bag([mart_row(hour, 1, 1, "2", unit=n) for n in units])
+    assert 0 < max(largest_tasks) <= 75
+    assert "ShuffledHashJoin" in first_plan and "SortMergeJoin" not in first_plan
+
+
 def test_facts_wait_for_their_ids_and_rows_follow_a_change_of_type(warehouse, arrive):
     early = {IMPRESSIONS: [fact(at("10:00"))], UNIT_STAGING: [change(1, "banner", at("01:00"))]}
     arrive("warehouse", warehouse, early)
