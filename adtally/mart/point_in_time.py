mart_point_in_time: compute totals and versions once

Symptom: The point-in-time mart scanned all impressions and clicks seven times and rebuilt both dimensions' versions for every step.
Evidence: On 0.10 GB it read 42,106,225 rows in 39 stages. Each as-of join evaluated its input twice, so the second ran the first again, and the null ids that pad a union counted as a hot unit.
Fix: Store the versions, the hourly totals and the facts of split hours once, and find hot ids and their time slices in those stored rows, leaving null out.
Effect: at 1 GB of input CPU 904 -> 675 s, shuffle 4.64 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.56 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4083 -> 3032 s, shuffle 37.64 -> 24.70 GB, spill 0.00 -> 0.00 GB, read 29.43 -> 23.88 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 912 -> 765 s, shuffle 5.32 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 3.84 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,13 +2,16 @@
 
 Facts are totalled by hour first. A total whose two ids got no new version between its first and its
 last fact takes its types as a whole. Only the facts of the few other totals are looked at singly.
+
+Versions, totals and those facts are each needed by several steps. They are stored once, because
+Spark would otherwise compute them from the logs again for every step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.time import hour_start
@@ -35,9 +38,8 @@ def point_in_time_rows(
         rows.withColumnsRenamed({"id": dimension.fact_key, "updated_at": "created_at"})
         for dimension, rows in zip(DIMENSIONS, (lineitem_versions, unit_versions))
     ]
+    versions = [materialize(rows, "versions") for rows in versions]
     facts = facts.where(not_null("created_at", "lineitem_id", "unit_id"))
-    keys = [[dimension.fact_key] for dimension in DIMENSIONS]
-    busy = [hot.matches() for hot in find_hot_keys(stack(facts, *versions), keys)]
 
     by_hour = facts.withColumn("data_at", hour_start("created_at"))
     totals = by_hour.groupBy(MART_KEY).agg(
@@ -45,29 +47,31 @@ def point_in_time_rows(
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("created_at"),
     )
-    labelled = materialize(_with_versions(totals, versions, busy), "hours")
+    totals = materialize(totals, "totals")
+    labelled = materialize(_with_versions(totals, versions), "hours")
     last_change = F.greatest(*(f"{label}.created_at" for label in _LABELS))
     is_mixed = F.coalesce(last_change > F.col("first_at"), F.lit(False))
 
     mixed_keys = materialize(labelled.where(is_mixed).select(MART_KEY), "mixed-hours")
     mixed_facts = salted_join(by_hour, mixed_keys, MART_KEY, "left_semi")
     instants = mixed_facts.groupBy(*MART_KEY, "created_at").agg(*measure_sums())
-    split = _as_mart_rows(_with_versions(instants, versions, busy))
+    split = _as_mart_rows(_with_versions(materialize(instants, "instants"), versions))
     return stack(
         _as_mart_rows(labelled.where(~is_mixed)),
         split.groupBy(*MART_KEY, *_LABELS).agg(*measure_sums()),
     )
 
 
-def _with_versions(
-    rows: DataFrame, versions: Sequence[DataFrame], busy: Sequence[Column]
-) -> DataFrame:
+def _with_versions(rows: DataFrame, versions: Sequence[DataFrame]) -> DataFrame:
     """The rows that have both versions at their `created_at`, each named after its label."""
-    for dimension, own, is_busy in zip(DIMENSIONS, versions, busy):
-        key, label = dimension.fact_key, dimension.label
-        rows = asof_join(rows, own, [key], "created_at", into=label, busy=is_busy)
-        rows = rows.where(not_null(label))
-    return rows
+    keys = [[dimension.fact_key] for dimension in DIMENSIONS]
+    found = rows
+    for label, own, hot in zip(_LABELS, versions, find_hot_keys(stack(rows, *versions), keys)):
+        # Stacked versions have null for the other dimension's id, which makes null look hot.
+        busy = hot.without_null().matches()
+        found = asof_join(found, own, hot.keys, "created_at", into=label, busy=busy, among=rows)
+        found = found.where(not_null(label))
+    return found
 
 
 def _as_mart_rows(rows: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ HOT_ROWS = 10_000
 
 _ROWS_PER_SALT = 2_000
 
+# `xxhash64` skips nulls, so for a key of nothing else it returns its seed.
+_NULL_HASH = 42
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -41,6 +44,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.row_counts)
 
+    def without_null(self) -> HotKeys:
+        """These keys but for the one that is null in every column."""
+        counts = {value: rows for value, rows in self.row_counts.items() if value != _NULL_HASH}
+        return HotKeys(self.keys, counts)
+
     def matches(self) -> Column:
         """Whether a row has one of these keys. It is never null."""
         if not self:

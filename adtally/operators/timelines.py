@@ -35,6 +35,7 @@ def asof_join(
     into: str,
     time_slice: timedelta = TIME_SLICE,
     busy: Column | bool = True,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the version of its key with the latest `time` at or before its own.
 
@@ -44,10 +45,15 @@ def asof_join(
 
     No pairs are formed: rows and versions are sorted together, and the last version is carried
     along. Rows of equal key and time share a task, so masses of copies should be combined first.
+
+    Finding the slices of busy keys takes a second pass over `rows`. If they are dear to compute,
+    `among` names cheaper rows for that pass, which must hold every key and time that `rows` hold.
     """
     values = [name for name in versions.columns if name not in (*keys, time)]
     slice_no = _slice_number(time, time_slice, busy).alias("_slice")
-    probes = rows.select("*", slice_no, F.lit(True).alias("_is_probe"))
+    is_probe = F.lit(True).alias("_is_probe")
+    probes = rows.select("*", slice_no, is_probe)
+    probed_slices = (rows if among is None else among).select(*keys, slice_no, is_probe)
     changes = versions.where(not_null(*keys)).select(
         *keys, time, slice_no, F.struct(time, *values).alias(into)
     )
@@ -56,7 +62,7 @@ def asof_join(
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     openings = (
-        stack(probes.select(*keys, "_slice", "_is_probe"), changes)
+        stack(probed_slices, changes)
         .where(F.lit(busy))
         .groupBy(*keys, "_slice")
         .agg(F.max(into).alias(into), F.max("_is_probe").alias("_is_probe"))

@@ -60,6 +60,22 @@ def test_asof_join(spark, time_slice, busy):
     assert bag(joined) == bag([(*probe, expected(*probe)) for probe in probes])
 
 
+def test_asof_join_can_take_its_slices_from_more_rows_than_it_joins(spark):
+    versions = frame(spark, STATES, random_states(60, 1) + [(2, None, "first")])
+    probes = [row[:2] for row in random_states(300, 2)] * 2 + [(None, at("12:00")), (1, None)]
+    all_rows = frame(spark, "k long, t timestamp_ntz", probes)
+    rows = all_rows.where("t IS NULL OR minute(t) < 20")
+    joined = asof_join(rows, versions, ["k"], "t", "held", among=all_rows)
+    assert bag(joined) == bag(asof_join(rows, versions, ["k"], "t", "held"))
+
+
+def test_null_can_be_left_out_of_the_hot_keys(spark):
+    rows = frame(spark, "k long, other long", [(7, None), (None, None)])
+    hot, only_null = find_hot_keys(rows, [["k"], ["other"]], hot_rows=1)
+    assert bag(rows.where(hot.without_null().matches())) == bag([(7, None)])
+    assert only_null and not only_null.without_null()
+
+
 @pytest.mark.parametrize(("time_slice", "busy"), SLICINGS)
 def test_validity_periods(spark, time_slice, busy):
     states, expected = random_states(300, 3), []
