@@ -52,12 +52,15 @@ def rows_of_lone_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+def new_rows(rows: DataFrame, known: DataFrame | None) -> DataFrame:
     """The distinct `rows` that `known` doesn't hold; null equals null.
 
     Unlike `subtract`, this merges copies before it shuffles them. Only the known rows that share a
     hash with one of `rows` take part, so for a few `rows` the others are scanned but not shuffled.
+    Those hashes take a second pass over `rows`, which None in place of an empty `known` saves.
     """
+    if known is None:
+        return rows.distinct()
     row_hash = F.xxhash64(*rows.columns).alias("_hash")
     similar = known.select("*", row_hash).join(rows.select(row_hash).distinct(), "_hash", "semi")
     both = stack(rows, similar.withColumn("_is_known", F.lit(True)))

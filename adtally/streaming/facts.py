@@ -170,7 +170,8 @@ def land_once(warehouse: Warehouse, landing: Landing, table: Table) -> Streaming
         with cached(batch):
             dated = batch.where(not_null(time))
             undated = batch.where(F.isnull(time)).withColumn("reject_reason", F.lit("null time"))
-            unseen = new_rows(dated, tx.read(table, _hours_of(dated, time)))
+            hours = _hours_of(dated, time)
+            unseen = new_rows(dated, tx.read(table, hours) if tx.parts(table, hours) else None)
             tx.side_by_side(
                 lambda: tx.append(table, unseen, in_time_order=True),
                 lambda: tx.append_if_any(rejects_of(table), undated),

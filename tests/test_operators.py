@@ -209,6 +209,7 @@ def test_choosing_rows_of_a_key(spark):
     assert bag(rows_of_lone_keys(rows, ["k"])) == bag([(2, None, None)])
     known = frame(spark, "k long, t long, v string", [(2, None, None), (1, 5, "b"), (8, 8, "z")])
     assert bag(new_rows(rows, known)) == bag([(1, 5, "a"), (1, 4, "c"), (None, 9, "d")])
+    assert bag(new_rows(rows, None)) == bag(new_rows(rows, known.limit(0))) == bag(set(given))
 
 
 def test_upsert_matches_columns_by_name(spark):

@@ -175,6 +175,30 @@ def test_a_small_batch_writes_about_what_it_holds(warehouse, arrive, stream):
     assert 0 < rows_written_since(before, warehouse) <= 2
 
 
+def test_a_batch_is_only_compared_with_days_that_hold_rows(warehouse, arrive, monkeypatch, capsys):
+    compared = []
+
+    def note_plan(table, rows):
+        if table == IMPRESSIONS:
+            rows.explain()
+            compared.append("xxhash64" in capsys.readouterr().out)
+        return rows
+
+    monkeypatch.setattr(warehouse, "before_write", note_plan)
+    sixth, eighth = (
+        [fact(at("10:00", day), None, None, None, user) for user in (None, "", " ", "ann", "Ann")]
+        for day in (6, 8)
+    )
+    late, undated = fact(at("10:30")), [fact(None), (None,) * 5] * 2
+    for batch in (sixth * 2 + undated, eighth * 2, [*sixth, late, late], undated, []):
+        arrive("impressions", warehouse, {IMPRESSIONS: batch})
+
+    assert bag(warehouse.read(IMPRESSIONS)) == bag([*sixth, *eighth, late])
+    set_aside = [(*row, "null time") for row in undated * 2]
+    assert bag(warehouse.read(rejects_of(IMPRESSIONS))) == bag(set_aside)
+    assert compared == [False, False, True, False, False]
+
+
 def test_a_later_batch_can_publish_an_hour_earlier_and_so_make_rows_late(warehouse, arrive):
     def report(wait: int) -> tuple:
         rows = warehouse.read(LATE_FACTS).where(f"wait_seconds = {wait}")
